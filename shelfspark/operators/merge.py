@@ -1,0 +1,52 @@
+"""Upserting rows into a warehouse table, rewriting only the files that hold a changed row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.schema import Table
+from shelfspark.session import materialize_counted, materialize_measured
+from shelfspark.sources.warehouse import Commit, Warehouse, as_stored
+
+
+class Merge:
+    """How ``incoming``, which has one row per key, changes a table that has audit timestamps.
+
+    Rows that equal the stored ones change nothing, so merging the same rows again is harmless.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: Table, incoming: DataFrame):
+        self._warehouse, self._table, self._key = warehouse, table, table.keys[0]
+        self._stored = warehouse.read_with_files(table.name)
+
+        values = F.struct(*table.supplied_columns)
+        incoming, incoming_count = materialize_counted(incoming.select(*table.supplied_columns))
+        keys = broadcast_if_small(incoming.select(self._key), incoming_count)
+        matches = self._stored.join(keys, self._key, "left_semi").select(
+            self._key, values.alias("stored"), "created_timestamp", "file_path"
+        )
+        compared = incoming.join(matches, self._key, "left")
+        changes = compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+        self._changes, measured = materialize_measured(
+            changes, count=F.count("*"), files=F.collect_set("file_path")
+        )
+        self._files = measured["files"]
+        action = F.when(F.col("file_path").isNull(), "inserted").otherwise("updated")
+        actions = self._changes.select(self._key, action.alias("action"))
+        self._actions = broadcast_if_small(actions, measured["count"])
+
+    def write(self, commit: Commit) -> None:
+        """Updated rows keep ``created_timestamp`` and get ``updated_timestamp``, if there is one."""
+        in_changed_files = self._stored.where(F.col("file_path").isin(self._files))
+        neighbours = in_changed_files.join(self._actions, self._key, "left_anti").drop("file_path")
+        updated_at = F.when(F.col("file_path").isNotNull(), F.localtimestamp())
+        changed = as_stored(self._changes.withColumn("updated_timestamp", updated_at), self._table)
+        commit.replace_files(self._table.name, changed.unionByName(neighbours), self._files)
+
+    def table_with_actions(self) -> DataFrame:
+        """The table after the commit, with each row's ``action``: inserted, updated or unchanged."""
+        merged = self._warehouse.read(self._table.name).join(self._actions, self._key, "left")
+        action = F.coalesce("action", F.lit("unchanged")).alias("action")
+        return merged.select(*self._table.supplied_columns, action)
