@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import total_of
 from shelfspark.operators.distinct import WORD_BITS, bit_of, explode_bits, word_of
-from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.operators.joins import broadcast_if_small, stack
 from shelfspark.operators.ordering import with_position
 from shelfspark.session import materialize_counted, materialize_measured
 
@@ -52,7 +51,8 @@ class Baskets:
         words = self._contents_seen.select("*", F.inline("words"))
         holders = explode_bits(words, F.col("bits"), "item", self._places)
         counts = self._partner_counts(holders, "item")
-        return self._named(self._named(counts, "item"), "partner")
+        named = self._named(self._named(counts, "item"), "partner")
+        return named.select("item", "partner", "baskets")
 
     def frequent_sets(self, min_support: float) -> DataFrame:
         """The sorted ``items`` and ``baskets`` of every set that this share of baskets holds.
@@ -73,7 +73,7 @@ class Baskets:
                 break
             holders = self._holders_of(frequent, set_count, holders)
 
-        sets = reduce(DataFrame.unionByName, levels)
+        sets = stack(*levels)
         sets = sets.withColumn("members", F.array_append("members", F.col("partner")))
         named = self._named(sets.withColumn("item", F.explode("members")), "item")
         items = F.sort_array(F.collect_list("item")).alias("items")

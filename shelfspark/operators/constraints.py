@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import any_of
 from shelfspark.functions.measures import total_of
+from shelfspark.operators.joins import stack
 from shelfspark.schema import Table
 
 
@@ -61,7 +62,7 @@ def count_breaches(
         rule, column, _ = table.foreign_key
         orphans = _rows_per_value(rows, column).join(parent, column, "left_anti")
         counts.append(_as_rule(orphans, rule))
-    return reduce(DataFrame.unionByName, counts).select(F.lit(table.name).alias("table_name"), "*")
+    return stack(*counts).select(F.lit(table.name).alias("table_name"), "*")
 
 
 def _rows_per_value(rows: DataFrame, column: str) -> DataFrame:

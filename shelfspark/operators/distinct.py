@@ -7,12 +7,12 @@ up to 64 rows. Words are grouped by their position, which spreads a large group
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import line_totals, merged_totals
+from shelfspark.operators.joins import stack
 
 WORD_BITS = 64
 
@@ -47,7 +47,7 @@ def totals_with_distinct_ids(
     (first_name, first_id), *others = counts.items()
     parts = [_ids_per_word(lines, keys, first_id, first_name, *line_totals())]
     parts += [_ids_per_word(lines, keys, id_column, name) for name, id_column in others]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    stacked = stack(*parts)
     return stacked.groupBy(*keys).agg(*merged_totals(), *(F.sum(n).alias(n) for n in counts))
 
 

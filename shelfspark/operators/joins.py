@@ -7,6 +7,8 @@ Spark cannot see, and plans in which adaptive execution cannot split a hot key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,14 @@ _SALTS = 64
 _SALT = "_salt"
 
 
+def stack(*parts: DataFrame) -> DataFrame:
+    """All rows of the parts, with nulls for the columns that a part lacks.
+
+    Stacking and then grouping can take the place of a join, and has no trouble with hot keys.
+    """
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if there are few enough; otherwise the join shuffles."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

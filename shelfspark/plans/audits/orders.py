@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import mean_value, merged_totals, or_zero
 from shelfspark.functions.money import MONEY_TOTAL
+from shelfspark.operators.joins import stack
 from shelfspark.schema import ORDERS
 from shelfspark.sources.star import Star
 
@@ -24,7 +25,7 @@ def order_profile(star: Star) -> DataFrame:
     ]
     formats = star.active_stores.groupBy("store_type").agg(F.lit("format").alias("level"), *measures)
     total = star.sales_by_store.agg(F.lit("total").alias("level"), *measures)
-    profile = formats.unionByName(total, allowMissingColumns=True).select(
+    profile = stack(formats, total).select(
         "level",
         "store_type",
         or_zero("orders"),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from shelfspark.operators.constraints import count_breaches
+from shelfspark.operators.joins import stack
 from shelfspark.schema import STAR_TABLES
 from shelfspark.sources.star import Star
 
@@ -20,4 +19,4 @@ def constraint_audit(star: Star) -> DataFrame:
     for table in STAR_TABLES:
         parent = star.read(table.foreign_key.parent) if table.foreign_key else None
         counts.append(count_breaches(star.read(table), table, parent))
-    return reduce(DataFrame.unionByName, counts)
+    return stack(*counts)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,7 +23,7 @@ from shelfspark.operators.constraints import (
     first_claims,
     lacks_required,
 )
-from shelfspark.operators.joins import flag_stored
+from shelfspark.operators.joins import flag_stored, stack
 from shelfspark.schema import CSV_SOURCES, Table
 from shelfspark.session import materialize, run_together
 from shelfspark.sources.csv_files import read_csv
@@ -89,14 +89,16 @@ def load_records(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> Lo
     of verdicts shows as applied.
     """
     spark = warehouse.spark
-    parsing = [partial(parse_records, _unapplied(warehouse, t, r), t) for t, r in sources.items()]
+    sources = {table: _unapplied(warehouse, table, rows) for table, rows in sources.items()}
+    parsing = [partial(parse_records, rows, table) for table, rows in sources.items()]
     parsed = dict(zip(sources, run_together(spark, parsing)))
     judged = [
         judge_records(rows, table, warehouse).withColumn("target", F.lit(table.name))
         for table, rows in parsed.items()
     ]
+    headers = [rows.where(F.col("record_no") == _HEADER_RECORD) for rows in sources.values()]
     with warehouse.commit() as commit:
-        loads = commit.append(LOAD_JOURNAL, _load_verdicts(reduce(DataFrame.unionByName, judged)))
+        loads = commit.append(LOAD_JOURNAL, _load_verdicts(stack(*judged, *headers)))
         committed = loads.where("committed")
 
         def append(table: Table) -> tuple[Table, DataFrame]:
@@ -119,7 +121,7 @@ def quarantine_bad_records(warehouse: Warehouse, sources: Mapping[Table, DataFra
         return with_raw_text(judged, sources[table], table)
 
     parts = run_together(warehouse.spark, [partial(refused, table) for table in sources])
-    return warehouse.publish(CSV_QUARANTINE, reduce(DataFrame.unionByName, parts))
+    return warehouse.publish(CSV_QUARANTINE, stack(*parts))
 
 
 def with_raw_text(judged: DataFrame, records: DataFrame, table: Table) -> DataFrame:
@@ -133,17 +135,23 @@ def with_raw_text(judged: DataFrame, records: DataFrame, table: Table) -> DataFr
 
 def load_files(warehouse: Warehouse, paths: Mapping[Table, str]) -> dict[Table, DataFrame]:
     """Append a CSV file or folder to each table, or raise before anything is written."""
-    incoming = {t: materialize(read_csv(warehouse.spark, path, t)) for t, path in paths.items()}
-    for table, rows in incoming.items():
-        parent = warehouse.read(table.foreign_key.parent.name) if table.foreign_key else None
-        breaches = count_breaches(rows, table, parent, stored=warehouse.read(table.name))
-        broken = [f"{r.rule} ({r.breaches})" for r in breaches.where("breaches > 0").collect()]
-        if broken:
-            raise ConstraintViolation(f"{paths[table]} breaks rules: {', '.join(broken)}")
+    incoming = {table: _checked_file(warehouse, table, path) for table, path in paths.items()}
     with warehouse.commit() as commit:
         return {t: commit.append(t.name, as_stored(rows, t)) for t, rows in incoming.items()}
 
 
+def _checked_file(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
+    rows = read_csv(warehouse.spark, path, table, malformed_column="malformed")
+    rows, breaches = materialize_measured(rows, format=F.count("malformed"))
+    parent = warehouse.read(table.foreign_key.parent.name) if table.foreign_key else None
+    counted = count_breaches(rows, table, parent, stored=warehouse.read(table.name))
+    breaches.update(counted.select("rule", "breaches").collect())
+    broken = [f"{rule} ({count})" for rule, count in breaches.items() if count]
+    if broken:
+        raise ConstraintViolation(f"{path} breaks rules: {', '.join(broken)}")
+    return rows
+
+
 def _unapplied(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
     if LOAD_JOURNAL not in warehouse.table_names:
         return records
@@ -152,13 +160,14 @@ def _unapplied(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFr
 
 
 def _load_verdicts(judged: DataFrame) -> DataFrame:
+    """Headers have no ``target``. They count for nothing, but give an empty load its row."""
     committed = F.count("reason") == 0
     added = [
         F.when(committed, F.count_if(F.col("target") == t.name)).otherwise(0).alias(f"{t.name}_added")
         for t in CSV_SOURCES
     ]
     return judged.groupBy("load_id").agg(
-        F.count("*").alias("records"),
+        F.count("target").alias("records"),
         F.count("reason").alias("bad_records"),
         committed.alias("committed"),
         *added,

@@ -87,11 +87,13 @@ _ALL_RECORDS = " UNION ALL ".join(
 CSV_REJECT_REPORT = f"SELECT * FROM ({_ALL_RECORDS}) WHERE reason IS NOT NULL"
 
 COMMIT_CSV_LOADS = f"""
-SELECT load_id, count(*) AS records, count(reason) AS bad_records, bad_records = 0 AS committed,
+SELECT load_id, count(source) AS records, count(reason) AS bad_records,
+    bad_records = 0 AS committed,
     if(committed, count(*) FILTER (source = 'product_csv'), 0) AS products_added,
     if(committed, count(*) FILTER (source = 'store_csv'), 0) AS stores_added,
     if(committed, count(*) FILTER (source = 'transaction_csv'), 0) AS transactions_added
-FROM ({_ALL_RECORDS}) GROUP BY load_id
+FROM ({" UNION ".join(f"SELECT load_id FROM {source.name}" for source in CSV_SOURCES.values())})
+LEFT JOIN ({_ALL_RECORDS}) USING (load_id) GROUP BY load_id
 """
 
 UPSERT_PRODUCT_CATALOG = _merged(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import month_of
 from shelfspark.functions.money import money_sum
+from shelfspark.operators.joins import stack
 from shelfspark.schema import ORDERS, TRANSACTIONS, Table
 from shelfspark.session import run_together
 from shelfspark.sources.warehouse import Warehouse
@@ -56,4 +57,4 @@ def monthly_control_totals(copies: Mapping[Table, DataFrame]) -> DataFrame:
                 money_sum(amount).alias("total_value"),
             )
         )
-    return reduce(DataFrame.unionByName, totals)
+    return stack(*totals)

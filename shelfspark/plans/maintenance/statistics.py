@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import stack
 from shelfspark.schema import STAR_TABLES
-from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, create_database, register_table
+from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.warehouse import Warehouse
 
 STATISTICS = "table_statistics"
@@ -32,8 +31,7 @@ def collect_statistics(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -
                 F.lit(1 + sum(other > size for other in sizes.values())).alias("size_rank"),
             )
         )
-    statistics = warehouse.publish(STATISTICS, reduce(DataFrame.unionByName, described))
-    create_database(warehouse, database)
+    statistics = warehouse.publish(STATISTICS, stack(*described))
     register_table(warehouse, STATISTICS, database)
     return statistics
 

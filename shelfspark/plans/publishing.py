@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfspark.session import run_together
-from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, create_database, register_table
+from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import Warehouse
 
@@ -30,7 +30,6 @@ def publish_tables(
 
         written = dict(run_together(warehouse.spark, [partial(write, r) for r in reports]))
 
-    create_database(warehouse, database)
     for name in written:
         register_table(warehouse, name, database)
     return written

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.measures import line_totals, mean_value
 from shelfspark.functions.money import money_sum, percent
 from shelfspark.operators.baskets import Baskets
+from shelfspark.operators.joins import stack
 from shelfspark.schema import LINE_VALUE
 from shelfspark.sources.star import Star
 
@@ -64,7 +64,7 @@ def dataset_summary(star: Star) -> DataFrame:
         star.orders.agg(*_size("Orders"), *_price_range("total_value"), *_date_span("order_date")),
         star.transactions.agg(*_size("Transactions"), *_price_range("value"), *_date_span("date")),
     ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
+    return stack(*summaries)
 
 
 def _size(table_name: str) -> list[Column]:

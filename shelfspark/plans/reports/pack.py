@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.money import MONEY_TOTAL
+from shelfspark.operators.joins import stack
 from shelfspark.plans.publishing import publish_tables
 from shelfspark.plans.reports import brands, formats, overview, periods, products, stores
 from shelfspark.sources.sql_catalog import DEFAULT_DATABASE
@@ -75,4 +75,4 @@ def _control_totals(reports: Mapping[str, DataFrame]) -> DataFrame:
                 revenue.cast(MONEY_TOTAL).alias("revenue_total"),
             )
         )
-    return reduce(DataFrame.unionByName, totals)
+    return stack(*totals)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.measures import line_totals, mean_value, merged_spread, merged_totals
 from shelfspark.functions.money import MONEY_TOTAL, percent, rounded_quotient
 from shelfspark.operators.distinct import count_distinct_ids
-from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.operators.joins import broadcast_if_small, stack
 from shelfspark.operators.quantiles import exact_quantiles
 from shelfspark.session import materialize
 from shelfspark.sources.star import Star
@@ -115,7 +115,7 @@ def regional_performance(star: Star) -> DataFrame:
     brands = count_distinct_ids(star.known_lines, [*place, "brand"], "product_id", "products")
     # One row per store and one per brand, stacked rather than joined because places may be null.
     places = (
-        sales.unionByName(brands, allowMissingColumns=True)
+        stack(sales, brands)
         .groupBy(*place)
         .agg(
             *merged_totals(),

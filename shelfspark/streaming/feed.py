@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.functions.measures import line_totals, merged_totals
 from shelfspark.functions.money import percent
+from shelfspark.operators.joins import stack
 from shelfspark.plans.loading.order_feed import is_valid, latest_deliveries, with_violations
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.sinks import BUCKET, PerOrderSummary, publish_aggregate
@@ -31,7 +32,7 @@ def feed_monitor(feed: DataFrame, stores: DataFrame, warehouse: Warehouse) -> Da
     deliveries = rows.dropDuplicates(["delivery_id"]).withColumn("is_first", F.lit(True))
     arrivals = feed.select(received_date.alias("received_date"), F.lit(False).alias("is_first"))
     days = (
-        deliveries.unionByName(arrivals, allowMissingColumns=True)
+        stack(deliveries, arrivals)
         .groupBy("received_date")
         .agg(
             F.count_if(first).alias("deliveries"),
