@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 import re
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from shelfspark.schema import INPUT_TABLES
@@ -28,6 +31,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def table_of(frame: DataFrame) -> pd.DataFrame:
+    """The rows for pandas, with decimals as floats."""
+    decimals = {name: frame[name].cast("double") for name, kind in frame.dtypes if "decimal" in kind}
+    return frame.withColumns(decimals).toArrow().to_pandas()
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered=False):
     """Floats must agree to nine digits, and all else exactly."""
     actual, expected = list(actual), list(expected)
