@@ -1,4 +1,4 @@
-"""Strict parsing of one CSV record.
+"""Strict splitting of one CSV record.
 
 Spark's ``from_csv`` repairs stray quotes, accepts padded and signed numbers, and reads quoted empty
 text as null. A load must refuse or preserve all of these, so the dialect is stated as patterns:
@@ -23,20 +23,20 @@ _SPELLINGS = {
 }
 
 
-def raw_fields(record: Column, schema: T.StructType) -> Column:
-    """The fields with their quotes; null unless there is one, rightly spelled, per column."""
-    whole_record = r"\A" + ",".join(_field_pattern(f.dataType) for f in schema) + r"\z"
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
-    return F.when(record.rlike(whole_record), fields)
+def split_record(record: Column, schema: T.StructType) -> Column:
+    """The unquoted text of each field; null unless there is one, rightly spelled, per column.
 
+    A rightly spelled number or date may still be out of range, which only a cast shows.
+    """
+    whole_record = r"\A" + ",".join(_field_pattern(f.dataType) for f in schema) + r"\z"
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
+    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    return F.when(record.rlike(whole_record), F.transform(fields, _unquoted))
 
-def field_value(raw: Column, data_type: T.DataType) -> Column:
-    """A raw field as its column's type; null if it is empty or doesn't fit.
 
-    Decimals are rounded to the column's scale, halves away from zero.
-    """
-    unquoted = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.startswith('"'), unquoted).when(raw != "", raw).try_cast(data_type)
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).when(field != "", field)
 
 
 def _field_pattern(data_type: T.DataType) -> str:

@@ -1,4 +1,4 @@
-"""Conditions over many columns, and searching a sorted array."""
+"""Conditions over many columns."""
 
 from __future__ import annotations
 
@@ -16,13 +16,3 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
-
-
-def count_below(sorted_values: Column, probe: Column, longest: int) -> Column:
-    """How many of at most ``longest`` sorted values are below ``probe``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(longest, 1).bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(sorted_values, found + step - 1) < probe, found + step).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -27,14 +27,16 @@ def to_rupees(paise: Column) -> Column:
     return paise.cast("decimal(19,0)") * F.lit(Decimal("0.01"))
 
 
-def money_sum(amount: str) -> Column:
-    """The exact sum of a price or line value.
+def money_sum(amount: str, times: Column | None = None) -> Column:
+    """The exact sum of a price or line value, each taken a whole number of ``times`` if given.
 
     Spark keeps a 22-digit sum as a BigDecimal, which doubles the cost of an aggregation. Adding up
     whole rupees and leftover paise as two longs is as exact and holds 9 * 10**18 rupees.
     """
     paise = to_paise(amount)
-    return (F.sum(whole_quotient(paise, 100)) + to_rupees(F.sum(paise % 100))).cast(MONEY_TOTAL)
+    parts = (whole_quotient(paise, 100), paise % 100)
+    rupees, leftover = (F.sum(part if times is None else part * times) for part in parts)
+    return (rupees + to_rupees(leftover)).cast(MONEY_TOTAL)
 
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:

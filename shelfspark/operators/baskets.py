@@ -11,14 +11,14 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import total_of
 from shelfspark.operators.distinct import WORD_BITS, bit_of, explode_bits, word_of
 from shelfspark.operators.joins import broadcast_if_small, stack
 from shelfspark.operators.ordering import with_position
-from shelfspark.session import materialize_counted, materialize_measured
+from shelfspark.scratch import materialize_counted, materialize_measured
 
 BASKET = ["store_id", "order_date"]
 

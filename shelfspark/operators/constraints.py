@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import any_of
 from shelfspark.functions.measures import total_of
-from shelfspark.operators.joins import stack
+from shelfspark.operators.joins import narrowed_to, stack
 from shelfspark.schema import Table
 
 
@@ -26,15 +26,18 @@ def failed_checks(table: Table) -> dict[str, Column]:
     return {name: F.expr(check).eqNullSafe(False) for name, check in table.checks.items()}
 
 
-def first_claims(claims: DataFrame, table: Table, arrival: str, stored: DataFrame) -> DataFrame:
+def first_claims(
+    claims: DataFrame, at_most: int, table: Table, arrival: str, stored: DataFrame
+) -> DataFrame:
     """The ``arrival`` ids of the rows whose keys neither ``stored`` nor an earlier row holds.
 
-    Claims are reduced to one per key before any join, so a much repeated key is no hot spot.
+    There are ``at_most`` so many claims. They are reduced to one per key before any join, so a much
+    repeated key is no hot spot.
     """
     winners = []
     for key in table.keys:
         earliest = claims.groupBy(key).agg(F.min(arrival).alias(arrival))
-        taken = stored.select(key).join(earliest, key, "left_semi")
+        taken = narrowed_to(stored.select(key), claims, at_most, key)
         winners.append(earliest.join(taken, key, "left_anti").select(arrival))
     return reduce(lambda a, b: a.join(b, arrival), winners)
 

@@ -29,13 +29,15 @@ def bit_of(id_column: str) -> Column:
 
 
 def explode_bits(words: DataFrame, bits: Column, name: str, places: int = WORD_BITS) -> DataFrame:
-    """One row per bit that is set in the lowest ``places`` of a ``word``, with its id as ``name``."""
+    """A row for each set bit in the lowest ``places`` of a ``word``, with its id as ``name``."""
     every_place = words.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(places - 1))))
     held = every_place.where(F.bit_get(bits, "_place") == 1)
     return held.withColumn(name, F.col("word") * WORD_BITS + F.col("_place")).drop("_place")
 
 
-def count_distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+def count_distinct_ids(
+    rows: DataFrame, keys: Sequence[str], id_column: str, name: str
+) -> DataFrame:
     """Per group, the number of distinct values of ``id_column`` as ``name``."""
     return _ids_per_word(rows, keys, id_column, name).groupBy(*keys).agg(F.sum(name).alias(name))
 

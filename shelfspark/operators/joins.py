@@ -1,9 +1,4 @@
-"""Joins for the places where Spark's own choice of strategy is not enough.
-
-Most joins in this library carry no hint: Spark broadcasts a side that it measures to be small, and
-adaptive execution splits the hot partitions of the rest. The helpers here cover a side whose size
-Spark cannot see, and plans in which adaptive execution cannot split a hot key.
-"""
+"""Joins that hold up when one key has much of the data and no side is known to be small."""
 
 from __future__ import annotations
 
@@ -12,9 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.session import fits_broadcast, task_count
+
 BROADCAST_ROWS = 2_000_000
 
-_SALTS = 64
+_HOT_KEYS = 256
+_HOT_KEY_SAMPLE = 0.01
+_STREAM_SALTS = 16
 _SALT = "_salt"
 
 
@@ -35,34 +34,42 @@ def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
-    spread_by: str,
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    spread_by: str = "order_id",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a narrow dimension without adaptive execution, which stateful streams lack.
+    """Join each fact to its row of ``dimension``, without sending a hot key to one task.
 
-    A small dimension is broadcast. A large one is repeated once per salt, and the facts of a hot
-    key are spread over the salts by their ``spread_by`` column.
+    Spark broadcasts a dimension that is within the session's limit. Beyond it, the facts of the
+    most frequent keys are dealt over all tasks by their ``spread_by`` column, and only those keys'
+    dimension rows are repeated. ``key_source`` may be a cheaper place than ``facts`` to find them.
+    A stream's hot keys cannot be known, so there every key is dealt over a few tasks.
     """
-    if dimension.count() <= broadcast_rows:
-        return facts.join(F.broadcast(dimension), key, how)
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return facts.withColumn(_SALT, _salt(spread_by)).join(repeated, [key, _SALT], how).drop(_SALT)
-
-
-def flag_stored(
-    rows: DataFrame, stored: DataFrame, key: str, spread_by: str, flag: str
-) -> DataFrame:
-    """Add ``flag``: whether the row's key is in ``stored``, a far larger table that it is unique in.
-
-    The distinct keys go to the stored table, so that it is only scanned while they fit in a
-    broadcast. The answers come back under a salt, in case many rows ask for the same key.
+    if fits_broadcast(dimension):
+        return facts.join(dimension, key, how)
+    if facts.isStreaming:
+        salts = F.lit(_STREAM_SALTS)
+    else:
+        is_hot = _is_frequent(facts if key_source is None else key_source, key)
+        salts = F.when(is_hot, 4 * task_count(facts.sparkSession)).otherwise(1)
+    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
+
+
+def narrowed_to(stored: DataFrame, incoming: DataFrame, incoming_count: int, key: str) -> DataFrame:
+    """A huge table, cut down to the keys of ``incoming`` if those fit in a broadcast.
+
+    An outer or anti join cannot broadcast its left side, so without this even the smallest load
+    would shuffle the whole stored table.
     """
-    salted = rows.withColumn(_SALT, _salt(spread_by))
-    found = stored.select(key).join(salted.select(key, _SALT).distinct(), key)
-    answered = salted.join(found.withColumn(flag, F.lit(True)), [key, _SALT], "left")
-    return answered.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+    if incoming_count > BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(incoming.select(key)), key, "left_semi")
 
 
-def _salt(spread_by: str) -> Column:
-    return F.pmod(F.hash(spread_by), F.lit(_SALTS))
+def _is_frequent(rows: DataFrame, key: str) -> Column:
+    """Whether a key is among the most frequent. The sample decides placement, never results."""
+    counts = rows.select(key).sample(fraction=_HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    frequent = [row[key] for row in counts.orderBy(F.desc("count"), key).take(_HOT_KEYS)]
+    return F.col(key).isNull() | F.col(key).isin(frequent)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.operators.joins import broadcast_if_small, narrowed_to
 from shelfspark.schema import Table
-from shelfspark.session import materialize_counted, materialize_measured
+from shelfspark.scratch import materialize_counted, materialize_measured
 from shelfspark.sources.warehouse import Commit, Warehouse, as_stored
 
 
@@ -22,9 +22,8 @@ class Merge:
         self._stored = warehouse.read_with_files(table.name)
 
         values = F.struct(*table.supplied_columns)
-        incoming, incoming_count = materialize_counted(incoming.select(*table.supplied_columns))
-        keys = broadcast_if_small(incoming.select(self._key), incoming_count)
-        matches = self._stored.join(keys, self._key, "left_semi").select(
+        incoming, count = materialize_counted(incoming.select(*table.supplied_columns))
+        matches = narrowed_to(self._stored, incoming, count, self._key).select(
             self._key, values.alias("stored"), "created_timestamp", "file_path"
         )
         compared = incoming.join(matches, self._key, "left")
@@ -38,7 +37,7 @@ class Merge:
         self._actions = broadcast_if_small(actions, measured["count"])
 
     def write(self, commit: Commit) -> None:
-        """Updated rows keep ``created_timestamp`` and get ``updated_timestamp``, if there is one."""
+        """Updated rows keep their time of creation, and get one of update if the table has it."""
         in_changed_files = self._stored.where(F.col("file_path").isin(self._files))
         neighbours = in_changed_files.join(self._actions, self._key, "left_anti").drop("file_path")
         updated_at = F.when(F.col("file_path").isNotNull(), F.localtimestamp())
@@ -46,7 +45,7 @@ class Merge:
         commit.replace_files(self._table.name, changed.unionByName(neighbours), self._files)
 
     def table_with_actions(self) -> DataFrame:
-        """The table after the commit, with each row's ``action``: inserted, updated or unchanged."""
+        """The committed table, with each row's ``action``: inserted, updated or unchanged."""
         merged = self._warehouse.read(self._table.name).join(self._actions, self._key, "left")
         action = F.coalesce("action", F.lit("unchanged")).alias("action")
         return merged.select(*self._table.supplied_columns, action)

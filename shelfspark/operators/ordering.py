@@ -7,7 +7,6 @@ literals in the plan, so a recomputed task puts every row in the same range agai
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.functions.logic import all_of, count_below
+from shelfspark.functions.logic import all_of
+from shelfspark.operators.search import with_count_below
 from shelfspark.session import task_count
 
 ROWS_PER_RANGE = 20_000
@@ -24,7 +24,6 @@ _MAX_RANGES = 1 << 15
 _RANGES_PER_TASK = 2
 _SAMPLES_PER_RANGE = 32
 _RANGE = "_range"
-_SORT_KEY = "_sort_key"
 _CARRIED = "_carried"
 
 
@@ -39,6 +38,23 @@ class RunningTotal(NamedTuple):
     within: Sequence[str] = ()
 
 
+class IdSpan(NamedTuple):
+    """The number and the extremes of a table's unique ids."""
+
+    rows: int
+    lowest: int | None
+    highest: int | None
+
+    @classmethod
+    def of(cls, table: DataFrame, id_column: str) -> IdSpan:
+        return cls(*table.agg(F.count("*"), F.min(id_column), F.max(id_column)).first())
+
+    @property
+    def has_no_gaps(self) -> bool:
+        """If so, an id's position and existence follow from its value, without a shuffle."""
+        return self.rows > 0 and self.highest - self.lowest + 1 == self.rows
+
+
 def with_running_totals(
     rows: DataFrame,
     order_by: Sequence[str],
@@ -53,12 +69,11 @@ def with_running_totals(
     """
     row_count = rows.count() if row_count is None else row_count
     most_ranges = min(_MAX_RANGES, _RANGES_PER_TASK * task_count(rows.sparkSession))
-    ranges = min(most_ranges, math.ceil(row_count / rows_per_range))
+    ranges = min(most_ranges, row_count // rows_per_range + 1)
     splits = _split_points(rows.select(*order_by), row_count, ranges)
-    ranged = rows.withColumn(_SORT_KEY, F.struct(*order_by))
-    ranged = ranged.withColumn(_RANGE, count_below(splits, F.col(_SORT_KEY), ranges - 1))
+    ranged = with_count_below(rows, _RANGE, splits, F.struct(*order_by), ranges - 1)
 
-    result = ranged.repartitionById(max(ranges, 1), _RANGE)
+    result = ranged.repartitionById(ranges, _RANGE)
     for total in totals:
         result = result.withColumn(total.name, _total_in_range(total, order_by))
     for total in totals if ranges > 1 else ():

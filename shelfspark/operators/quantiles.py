@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.logic import any_of
 from shelfspark.functions.money import to_paise
 from shelfspark.operators.joins import broadcast_if_small
-from shelfspark.session import materialize_counted
+from shelfspark.scratch import materialize_counted
 
 
 def exact_quantiles(

@@ -23,7 +23,8 @@ def order_profile(star: Star) -> DataFrame:
         F.min("first_order").alias("first_date"),
         F.max("last_order").alias("last_date"),
     ]
-    formats = star.active_stores.groupBy("store_type").agg(F.lit("format").alias("level"), *measures)
+    formats = star.active_stores.groupBy("store_type")
+    formats = formats.agg(F.lit("format").alias("level"), *measures)
     total = star.sales_by_store.agg(F.lit("total").alias("level"), *measures)
     profile = stack(formats, total).select(
         "level",
@@ -38,13 +39,10 @@ def order_profile(star: Star) -> DataFrame:
 
 def orphan_orders(star: Star) -> DataFrame:
     """The lines whose store or product is unknown, which joined reports leave out."""
-    stores = star.stores.select("store_id", F.lit(True).alias("store_found"))
-    products = star.products.select("product_id", F.lit(True).alias("product_found"))
-    looked_up = star.orders.join(stores, "store_id", "left").join(products, "product_id", "left")
-    flagged = looked_up.select(
+    flagged = star.lines(store=["store_type"], product=["unit_price"], how="left").select(
         *ORDERS.supplied_columns,
-        F.col("store_found").isNull().alias("unknown_store"),
-        F.col("product_found").isNull().alias("unknown_product"),
+        F.col("store_type").isNull().alias("unknown_store"),
+        F.col("unit_price").isNull().alias("unknown_product"),
     )
     return flagged.where(F.col("unknown_store") | F.col("unknown_product"))
 
@@ -67,14 +65,14 @@ def price_variance_audit(star: Star, band: Decimal = Decimal("0.15")) -> DataFra
     """
     quantity, price, multiplier = map(F.col, ("quantity", "unit_price", "avg_sales_multiplier"))
     value, expected = F.col("total_value"), F.col("expected_value")
-    judged = star.known_lines.where((quantity > 0) & (price > 0) & (multiplier > 0))
+    lines = star.lines(store=["avg_sales_multiplier"], product=["unit_price"])
+    judged = lines.where((quantity > 0) & (price > 0) & (multiplier > 0))
     # Doubles are far cheaper than wide decimals, and rule out all lines well inside the band.
     rough_ratio = F.try_divide(value.cast("double"), quantity.cast("double") * price * multiplier)
-    outside = (
-        judged.where(F.abs(rough_ratio - 1) > float(band) - 1e-9)
-        .withColumn("expected_value", quantity * price * multiplier)
-        .where(F.abs(value - expected) > expected * F.lit(band) + F.lit(_HALF_PAISA))
-    )
+    is_suspect = F.abs(rough_ratio - 1) > float(band) - 1e-9
+    is_outside = F.abs(value - expected) > expected * F.lit(band) + F.lit(_HALF_PAISA)
+    priced = judged.withColumn("expected_value", quantity * price * multiplier)
+    outside = priced.where(F.when(is_suspect, is_outside))
     return outside.select(
         "order_id",
         "store_id",

@@ -22,8 +22,7 @@ _TASKS_PER_MERGE = 1000
 def reach_summaries(star: Star) -> DataFrame:
     """Per category and month, the lines and a HyperLogLog sketch each of stores and products."""
     sketches = [F.hll_sketch_agg(ids, _REACH_PRECISION).alias(n) for n, ids in _REACH_IDS.items()]
-    lines = star.orders.join(star.products, "product_id")
-    months = lines.groupBy("category", month_of("order_date"))
+    months = star.lines(product=["category"]).groupBy("category", month_of("order_date"))
     return months.agg(F.count("*").alias("orders"), *sketches)
 
 
@@ -31,7 +30,10 @@ def roll_up_reach(summaries: DataFrame) -> DataFrame:
     """Distinct stores and products per month, quarter and all time, from the summaries alone."""
     starts = {"month": F.col("month"), "quarter": F.trunc("month", "quarter"), "all": F.lit(None)}
     grains = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(n)).alias(f"{n}_estimate") for n in _REACH_IDS]
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate")
+        for name in _REACH_IDS
+    ]
     periods = summaries.select("*", F.explode(grains).alias("grain", "period_start"))
     groups = periods.groupBy("category", "grain", "period_start")
     return groups.agg(F.sum("orders").alias("orders"), *estimates)
@@ -40,7 +42,8 @@ def roll_up_reach(summaries: DataFrame) -> DataFrame:
 def approx_order_value_quartiles(star: Star, rank_error: float = 0.001) -> DataFrame:
     """Quartiles of line value per store format and category, each a value that occurs."""
     quartiles = F.percentile_approx("total_value", list(QUARTILES.values()), round(1 / rank_error))
-    return star.known_lines.groupBy("store_type", "category").agg(
+    lines = star.lines(store=["store_type"], product=["category"])
+    return lines.groupBy("store_type", "category").agg(
         F.count("*").alias("orders"), *(quartiles[at].alias(n) for at, n in enumerate(QUARTILES))
     )
 
@@ -66,5 +69,7 @@ def approx_frequent_products(orders: DataFrame, share: float = 0.002) -> DataFra
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    estimates = merged.select(F.inline(leaders).alias("product_id", "lines_estimate"), "total_lines")
+    estimates = merged.select(
+        F.inline(leaders).alias("product_id", "lines_estimate"), "total_lines"
+    )
     return estimates.where(F.col("lines_estimate") >= cut * F.col("total_lines"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import total_where
 from shelfspark.functions.money import whole_quotient
-from shelfspark.session import materialize_measured
+from shelfspark.scratch import materialize_measured
 from shelfspark.sources.star import Star
 
 HELD_OUT_WEEKS = 4
@@ -28,74 +28,74 @@ STEP_LIMIT = 4
 _WEEK = 7
 _HELD_OUT_DAYS = HELD_OUT_WEEKS * _WEEK
 _DAILY_DECAY = 0.5 ** (1 / HALF_LIFE_DAYS)
+# Rounding keeps the order in which floats were summed out of the result.
+_DECIMALS = 3
 
 
 def weekly_demand_forecast(star: Star) -> DataFrame:
     """Per series and held-out week: actual units, the four-week mean before, and the forecast."""
-    store, cycle = Window.partitionBy("store_id"), F.col("cycle")
-    history_days = F.max("oldest").over(store) + cycle
-    daily_demand = F.sum("recent_units").over(store) * (1 - _DAILY_DECAY)
-    daily_demand = daily_demand / (1 - F.pow(_DAILY_DECAY, history_days))
-    still_ordering = F.min("newest").over(store) <= CYCLES_UNTIL_STOPPED * cycle
-    store_units = F.sum("units").over(store)
-    per_visit = F.when(still_ordering, daily_demand * cycle * F.col("units") / store_units)
-
+    latest_day = star.orders.agg(F.max(F.unix_date("order_date"))).first()[0]
+    last_known_day = F.date_from_unix_date(F.lit(latest_day).cast("int") - _HELD_OUT_DAYS)
     weeks = [
         F.struct(
-            F.date_add("last_known_day", week * _WEEK + 1).alias("week_start"),
+            F.date_add(last_known_day, week * _WEEK + 1).alias("week_start"),
             F.col(f"actual_{week}").alias("actual_units"),
-            (per_visit.otherwise(0.0) * F.sum(f"due_{week}").over(store) / store_units).alias("estimate"),
+            F.col("baseline_units"),
+            (_estimate(week) - F.col("baseline_units")).alias("step"),
         )
         for week in range(HELD_OUT_WEEKS)
     ]
-    series = _series(star).withColumn("weeks", F.array(*weeks))
-    step = F.col("estimate") - F.col("baseline_units")
+    series = _series(star, last_known_day).withColumn("weeks", F.array(*weeks))
     rows, measured = materialize_measured(
-        series.select("store_id", "category", "baseline_units", F.inline("weeks")),
-        limit=F.round(STEP_LIMIT * F.avg(F.abs(step)), 3),
+        series.select("store_id", "category", F.inline("weeks")),
+        limit=F.round(STEP_LIMIT * F.avg(F.abs("step")), _DECIMALS),
     )
     limit = F.lit(measured["limit"]).cast("double")
-    forecast = F.col("baseline_units") + F.greatest(F.least(step, limit), -limit)
-    return rows.select(
-        "store_id",
-        "category",
-        "week_start",
-        "actual_units",
-        "baseline_units",
-        F.round(forecast, 3).alias("forecast_units"),
-    )
+    forecast = F.col("baseline_units") + F.greatest(F.least("step", limit), -limit)
+    return rows.withColumn("forecast_units", F.round(forecast, _DECIMALS)).drop("step")
 
 
-def _series(star: Star) -> DataFrame:
+def _estimate(week: int) -> Column:
+    """A series' units in a held-out week, from sums over the few series of its store."""
+    store, cycle = Window.partitionBy("store_id"), F.col("cycle")
+    history_days = F.max("oldest").over(store) + cycle
+    weighted_days = (1 - F.pow(_DAILY_DECAY, history_days)) / (1 - _DAILY_DECAY)
+    units_per_visit = F.sum("weighted_units").over(store) / weighted_days * cycle
+    category_share = F.col("units") / F.sum("units").over(store)
+    visits = F.sum(f"due_{week}").over(store) / F.sum("units").over(store)
+    has_stopped = F.min("newest").over(store) > CYCLES_UNTIL_STOPPED * cycle
+    return F.when(has_stopped, 0.0).otherwise(visits * units_per_visit * category_share)
+
+
+def _series(star: Star, last_known_day: Column) -> DataFrame:
     """All that the forecast needs of each series, from one pass over the lines."""
-    latest_day = star.orders.agg(F.max(F.unix_date("order_date"))).first()[0]
-    last_known_day = F.date_from_unix_date(F.lit(latest_day).cast("int") - _HELD_OUT_DAYS)
-    lines = star.known_lines.where(F.col("quantity") > 0).withColumns(
-        {
-            "age": F.datediff(last_known_day, "order_date"),
-            "cycle": F.greatest("cycle_days", F.lit(1)).cast("long"),
-        }
-    )
-    age, quantity = F.col("age"), F.col("quantity")
+    age, cycle, quantity = F.col("age"), F.col("cycle"), F.col("quantity")
     known = age >= 0
 
-    def cycles_until(day: int) -> Column:
-        return whole_quotient(age + day, F.col("cycle"))
-
     per_week = []
     for week in range(HELD_OUT_WEEKS):
         before, end = week * _WEEK, (week + 1) * _WEEK
-        due = quantity * (cycles_until(end) - cycles_until(before))
-        per_week.append(F.sum(F.when(known, due)).alias(f"due_{week}"))
-        per_week.append(total_where((-age).between(before + 1, end), "quantity").alias(f"actual_{week}"))
+        # How often a day that lies whole cycles after the line's falls into this week.
+        repeats = whole_quotient(age + end, cycle) - whole_quotient(age + before, cycle)
+        per_week += [
+            F.sum(F.when(known, quantity * repeats)).alias(f"due_{week}"),
+            total_where((-age).between(before + 1, end), "quantity").alias(f"actual_{week}"),
+        ]
 
     last_weeks = total_where(age.between(0, _HELD_OUT_DAYS - 1), "quantity")
-    series = lines.groupBy("store_id", "cycle", "category").agg(
-        total_where(known, "quantity").alias("units"),
-        F.sum(F.when(known, quantity * F.pow(_DAILY_DECAY, age))).alias("recent_units"),
-        (last_weeks / HELD_OUT_WEEKS).alias("baseline_units"),
-        F.min(F.when(known, age)).alias("newest"),
-        F.max(age).alias("oldest"),
-        *per_week,
+    return (
+        star.lines(store=["cycle_days"], product=["category"])
+        .where(quantity > 0)
+        .withColumn("age", F.datediff(last_known_day, "order_date"))
+        .withColumn("cycle", F.greatest("cycle_days", F.lit(1)).cast("long"))
+        .groupBy("store_id", "cycle", "category")
+        .agg(
+            total_where(known, "quantity").alias("units"),
+            F.sum(F.when(known, quantity * F.pow(_DAILY_DECAY, age))).alias("weighted_units"),
+            (last_weeks / HELD_OUT_WEEKS).alias("baseline_units"),
+            F.min(F.when(known, age)).alias("newest"),
+            F.max(age).alias("oldest"),
+            *per_week,
+        )
+        .where(F.col("units") > 0)
     )
-    return series.where(F.col("units") > 0).withColumn("last_known_day", last_known_day)

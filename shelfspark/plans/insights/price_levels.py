@@ -3,17 +3,19 @@
 The log of a line's value over its list value is split into a store effect and a product effect.
 The split is the limit of taking store means and product means in turn, from product effects of 0.
 Conjugate gradients reach that same limit in far fewer passes, above all when groups of stores
-share few products.
+share few products. They are used in the form of Chronopoulos and Gear, which needs one job a pass.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import all_of
-from shelfspark.operators.joins import broadcast_if_small
-from shelfspark.session import materialize_as_table, materialize_counted, materialize_measured
+from shelfspark.operators.joins import broadcast_if_small, stack
+from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 from shelfspark.sources.star import Star
 
 _STATE = ["lines", "effect", "residual", "direction", "direction_image"]
@@ -22,82 +24,83 @@ _STATE = ["lines", "effect", "residual", "direction", "direction_image"]
 def store_price_levels(star: Star, tolerance: float = 1e-9, max_passes: int = 1000) -> DataFrame:
     """Per store with usable lines, its ``price_level`` next to its listed multiplier.
 
-    It stops once one more round of means would move no store's effect by over ``tolerance``.
+    It stops once taking the means again would move no store's effect by over ``tolerance``.
     """
     value, quantity, price = map(F.col, ("total_value", "quantity", "unit_price"))
     markup = F.log(value.cast("double") / (price.cast("double") * quantity))
-    cells = materialize_as_table(
-        star.known_lines.where(all_of(column > 0 for column in (value, quantity, price)))
+    pairs = materialize(
+        star.lines(store=[], product=["unit_price"])
+        .where(all_of(column > 0 for column in (value, quantity, price)))
         .groupBy("store_id", "product_id")
-        .agg(F.count("*").alias("weight"), F.avg(markup).alias("markup"))
+        .agg(F.count("*").alias("weight"), F.avg(markup).alias("markup")),
+        columnar=True,
+    )
+    store_means, store_count = materialize_counted(
+        pairs.groupBy("store_id").agg(
+            F.sum("weight").alias("lines"), _weighted_mean(F.col("markup")).alias("effect")
+        )
     )
-    effects = _StoreEffects(cells, star.products.count()).solve(tolerance, max_passes)
+    cells = _Cells(pairs, store_count, star.products.count())
+    effects = _settle(cells, store_means, tolerance, max_passes)
     return effects.join(star.stores, "store_id").select(
         "store_id", "lines", "avg_sales_multiplier", F.exp("effect").alias("price_level")
     )
 
 
-class _StoreEffects:
-    """Conjugate gradients in the form of Chronopoulos and Gear, which needs one job per pass."""
+@dataclass(frozen=True)
+class _Cells:
+    """The ``weight`` in lines and the mean ``markup`` of each pair of store and product."""
 
-    def __init__(self, cells: DataFrame, product_count: int):
-        self._cells, self._product_count = cells, product_count
-        means = cells.groupBy("store_id").agg(
-            F.sum("weight").alias("lines"), _weighted_mean(F.col("markup")).alias("effect")
-        )
-        unset = dict.fromkeys(("residual", "direction", "direction_image"), F.lit(0.0))
-        self._start, self._store_count = materialize_counted(means.withColumns(unset))
+    pairs: DataFrame
+    store_count: int
+    product_count: int
 
-    def solve(self, tolerance: float, max_passes: int) -> DataFrame:
-        lines, effect, residual, direction, direction_image = map(F.col, _STATE)
-        image = residual - F.col("averaged")
-        largest = F.coalesce(F.max(F.abs(residual)), F.lit(0.0))
-
-        state = self._averaged(self._start, "effect", F.col("markup") - effect)
-        state, sums = materialize_measured(
-            state.withColumn("residual", -F.col("averaged")), largest=largest
-        )
-        previous_norm = previous_step = None
-        for _ in range(max_passes):
-            if sums["largest"] <= tolerance:
-                return state.select("store_id", "lines", "effect")
-            if "norm" in sums:
-                turn = sums["norm"] / previous_norm if previous_norm else 0.0
-                curvature = sums["energy"] - (turn * sums["norm"] / previous_step if turn else 0.0)
-                step = sums["norm"] / curvature
-                previous_norm, previous_step = sums["norm"], step
-                state = state.withColumns(
-                    {
-                        "direction": residual + turn * direction,
-                        "direction_image": image + turn * direction_image,
-                    }
-                ).withColumns(
-                    {"effect": effect + step * direction, "residual": residual - step * direction_image}
-                )
-            state, sums = materialize_measured(
-                self._averaged(state, "residual", residual),
-                norm=F.sum(lines * residual * residual),
-                energy=F.sum(lines * residual * image),
-                largest=largest,
-            )
-        raise RuntimeError(f"store effects did not settle in {max_passes} passes")
-
-    def _averaged(self, state: DataFrame, store_column: str, value: Column) -> DataFrame:
-        """The state with ``averaged``: the store's mean, over its lines, of product means of ``value``."""
-        per_store = broadcast_if_small(state.select("store_id", store_column), self._store_count)
+    def with_average(self, state: DataFrame, store_column: str, value: Column) -> DataFrame:
+        """Add ``averaged``: over a store's lines, the mean of their products' mean ``value``."""
+        per_store = broadcast_if_small(state.select("store_id", store_column), self.store_count)
         per_product = (
-            self._cells.join(per_store, "store_id")
+            self.pairs.join(per_store, "store_id")
             .groupBy("product_id")
             .agg(_weighted_mean(value).alias("product_mean"))
         )
         averaged = (
-            self._cells.join(broadcast_if_small(per_product, self._product_count), "product_id")
+            self.pairs.join(broadcast_if_small(per_product, self.product_count), "product_id")
             .groupBy("store_id")
             .agg(_weighted_mean(F.col("product_mean")).alias("averaged"))
         )
         # A join would square Spark's size estimate of the state on every pass.
-        stacked = state.select("store_id", *_STATE).unionByName(averaged, allowMissingColumns=True)
-        return stacked.groupBy("store_id").agg(*(F.max(c).alias(c) for c in (*_STATE, "averaged")))
+        both = stack(state.select("store_id", *_STATE), averaged).groupBy("store_id")
+        return both.agg(*(F.max(name).alias(name) for name in (*_STATE, "averaged")))
+
+
+def _settle(cells: _Cells, store_means: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
+    lines, effect, residual, direction, direction_image = map(F.col, _STATE)
+    image = residual - F.col("averaged")
+
+    state = store_means.withColumns(dict.fromkeys(_STATE[2:], F.lit(0.0)))
+    state = cells.with_average(state, "effect", F.col("markup") - effect)
+    state = materialize(state.withColumn("residual", -F.col("averaged")))
+    norm, step = float("inf"), 1.0
+    for _ in range(max_passes):
+        state, sums = materialize_measured(
+            cells.with_average(state, "residual", residual),
+            norm=F.sum(lines * residual * residual),
+            energy=F.sum(lines * residual * image),
+            unsettled=F.count_if(F.abs(residual) > tolerance),
+        )
+        if not sums["unsettled"]:
+            return state
+        turn, norm = sums["norm"] / norm, sums["norm"]
+        step = norm / (sums["energy"] - turn * norm / step)
+        state = state.withColumns(
+            {
+                "direction": residual + turn * direction,
+                "direction_image": image + turn * direction_image,
+            }
+        ).withColumns(
+            {"effect": effect + step * direction, "residual": residual - step * direction_image}
+        )
+    raise RuntimeError(f"store effects did not settle in {max_passes} passes")
 
 
 def _weighted_mean(value: Column) -> Column:

@@ -11,16 +11,19 @@ so its best candidates are the first popularity ranks that are missing from its
 from __future__ import annotations
 
 import math
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import or_zero
-from shelfspark.operators.distinct import bit_of, explode_bits, word_of
-from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.functions.money import whole_quotient
+from shelfspark.operators.distinct import WORD_BITS, bit_of, explode_bits, word_of
+from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
 from shelfspark.operators.ordering import RunningTotal, with_running_totals
 from shelfspark.schema import CATEGORY_CODES
-from shelfspark.session import materialize, materialize_as_table, materialize_counted
+from shelfspark.scratch import materialize, materialize_counted, materialize_measured
+from shelfspark.session import run_together
 from shelfspark.sources.star import Star
 
 # Taste starts at 1 with the weight of this many lines.
@@ -32,26 +35,33 @@ REQUIRED_EVIDENCE = 4.0
 _SHELVES = len(CATEGORY_CODES) + 1
 _STORE = ["is_trial", "store_id"]
 _SHELF = ["is_trial", "shelf"]
+_STORE_SHELF = ["is_trial", "store_id", "shelf"]
 
 
 def assortment_recommendations(star: Star, picks: int = 10, held_out_days: int = 90) -> DataFrame:
-    """Each store's ``picks`` best new families, and whether it ordered them in the held-out days."""
-    history = materialize_as_table(_family_history(star, held_out_days))
-    ordered = history.where(F.col("lines") > 0)
-    taken_up = history.where(F.col("lines") == 0).select(*_STORE, "psku_code", F.lit(1).alias("hit"))
+    """Each store's ``picks`` best new families, and whether it ordered them once held out."""
+    catalog = _shelved_catalog(star.products)
+    history = _family_history(star, catalog, held_out_days)
+    taken_up = history.where(F.col("lines") == 0).withColumn("hit", F.lit(True))
     scores = {"plain": F.col("stores").cast("double"), "personal": F.col("stores") * F.col("taste")}
 
-    def position(score: str):
+    def position(score: str) -> Column:
         return F.row_number().over(Window.partitionBy(*_STORE).orderBy(F.desc(score), "psku_code"))
 
-    ranked = materialize(
-        _candidates(ordered, picks)
+    personal, plain = (F.col(f"{score}_position") <= picks for score in ("personal", "plain"))
+    trial_hit = F.col("is_trial") & F.col("hit")
+    ranked, trial = materialize_measured(
+        _candidates(history.where(F.col("lines") > 0), catalog, picks)
         .withColumns(scores)
         .withColumns({f"{score}_position": position(score) for score in scores})
-        .where(F.least("plain_position", "personal_position") <= picks)
-        .join(taken_up, [*_STORE, "psku_code"], "left")
+        .where(personal | plain)
+        .join(taken_up.select(*_STORE, "family_id", "hit"), [*_STORE, "family_id"], "left"),
+        won=F.count_if(trial_hit & ~plain),
+        lost=F.count_if(trial_hit & ~personal),
     )
-    score = "personal" if _taste_wins(ranked.where("is_trial"), picks) else "plain"
+    # A sign test on the hits that only one of the two scores found.
+    margin = REQUIRED_EVIDENCE * math.sqrt(trial["won"] + trial["lost"])
+    score = "personal" if trial["won"] - trial["lost"] > margin else "plain"
     return ranked.where(~F.col("is_trial") & (F.col(f"{score}_position") <= picks)).select(
         "store_id",
         F.col(f"{score}_position").alias("position"),
@@ -61,101 +71,101 @@ def assortment_recommendations(star: Star, picks: int = 10, held_out_days: int =
     )
 
 
-def _family_history(star: Star, held_out_days: int) -> DataFrame:
+def _shelved_catalog(products: DataFrame) -> DataFrame:
+    """Each product's family, with a number that is cheaper to group by, and the family's shelf."""
+    shelf = F.array_position(F.lit(list(CATEGORY_CODES)), F.col("category")).cast("int")
+    families = products.groupBy("psku_code").agg(
+        F.min("product_id").alias("family_id"), F.max(shelf).alias("shelf")
+    )
+    packs = products.select("product_id", "psku_code")
+    return materialize(packs.join(families, "psku_code"), columnar=True)
+
+
+def _family_history(star: Star, catalog: DataFrame, held_out_days: int) -> DataFrame:
     """Per period, store and family, the ``lines`` to learn from; 0 if it was only ordered after."""
-    shelf = F.array_position(F.lit(list(CATEGORY_CODES)), F.min("category")).cast("int")
-    shelves = star.products.groupBy("psku_code").agg(shelf.alias("shelf"))
-    period = F.floor(F.datediff(star.latest_order_date(), "order_date") / held_out_days)
-    periods_ago = F.col("periods_ago")
-
-    def outcome(judged_on: int):
-        return F.struct(
-            F.lit(judged_on > 0).alias("is_trial"),
-            F.count_if(periods_ago > judged_on).alias("lines"),
-            F.count_if(periods_ago >= judged_on).alias("lines_by_then"),
-        )
-
-    return (
-        star.known_lines.withColumn("periods_ago", period)
-        .groupBy("store_id", "psku_code")
-        .agg(F.array(outcome(0), outcome(1)).alias("outcomes"))
-        .join(shelves, "psku_code")
-        .select("store_id", "psku_code", "shelf", F.inline("outcomes"))
-        .where(F.col("lines_by_then") > 0)
-        .drop("lines_by_then")
+    lines = star.lines(store=[])
+    lines = join_dimension(lines, catalog.drop("psku_code"), "product_id", key_source=star.orders)
+    pairs = materialize(
+        lines.withColumn("age", F.datediff(star.latest_order_date(), "order_date"))
+        .groupBy("store_id", "family_id", "shelf")
+        .agg(
+            F.count_if(F.col("age") >= held_out_days).alias("before_holdout"),
+            F.count_if(F.col("age") >= 2 * held_out_days).alias("before_trial"),
+        ),
+        columnar=True,
     )
+    final = pairs.withColumns({"is_trial": F.lit(False), "lines": F.col("before_holdout")})
+    trial = pairs.withColumns({"is_trial": F.lit(True), "lines": F.col("before_trial")})
+    return stack(final, trial.where(F.col("before_holdout") > 0))
 
 
-def _candidates(ordered: DataFrame, picks: int) -> DataFrame:
+def _candidates(ordered: DataFrame, catalog: DataFrame, picks: int) -> DataFrame:
     """Per store and shelf, the most popular families it lacks, with ``stores`` and ``taste``."""
-    families, family_count = materialize_counted(
-        ordered.groupBy(*_SHELF, "psku_code").agg(
-            F.count("*").alias("stores"), F.sum("lines").alias("family_lines")
-        )
+    jobs = [_popularity_ranks(ordered, catalog), _tastes(ordered)]
+    (ranks, rank_count), (tastes, taste_count) = run_together(
+        ordered.sparkSession, [partial(materialize_counted, job) for job in jobs]
     )
-    ranks = with_running_totals(
-        families.withColumn("stores_descending", -F.col("stores")),
-        [*_SHELF, "stores_descending", "psku_code"],
-        RunningTotal("rank", within=_SHELF),
-        row_count=family_count,
+    ranks = broadcast_if_small(ranks, rank_count)
+    # With n families owned, the first ranks missing cannot lie beyond n + picks.
+    last_word = whole_quotient(F.col("owned") + picks, WORD_BITS)
+    owned = (
+        ordered.join(ranks.select("is_trial", "family_id", "rank"), ["is_trial", "family_id"])
+        .join(broadcast_if_small(tastes, taste_count), _STORE_SHELF)
+        .where(word_of("rank") <= last_word)
+        .groupBy(*_STORE_SHELF, word_of("rank").alias("word"))
+        .agg(F.bit_or(bit_of("rank")).alias("bits"))
     )
-    ranks = broadcast_if_small(materialize(ranks.withColumn("rank", F.col("rank") - 1)), family_count)
-
-    owned = materialize(
-        ordered.join(ranks, [*_SHELF, "psku_code"])
-        .groupBy(*_STORE, "shelf", word_of("rank").alias("word"))
-        .agg(F.bit_or(bit_of("rank")).alias("bits"), F.sum("lines").alias("lines"))
+    words = tastes.withColumn("word", F.explode(F.sequence(F.lit(0), last_word)))
+    words = words.join(owned, [*_STORE_SHELF, "word"], "left")
+    missing = _lowest_bits(words.withColumn("bits", F.bitwise_not(or_zero("bits"))), picks)
+    candidates = missing.join(ranks, [*_SHELF, "rank"])
+    return candidates.select(*_STORE, "family_id", "psku_code", "stores", "taste")
+
+
+def _popularity_ranks(ordered: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each family's number of ``stores``, and its ``rank`` on its shelf, counted from 0."""
+    codes = catalog.where(F.col("product_id") == F.col("family_id"))
+    families, count = materialize_counted(
+        ordered.groupBy(*_SHELF, "family_id")
+        .agg(F.count("*").alias("stores"), (-F.count("*")).alias("descending"))
+        .join(codes.select("family_id", "psku_code"), "family_id")
     )
-    tastes = _tastes(owned, families)
-    missing = _first_missing_ranks(owned, tastes, picks)
-    return missing.join(tastes, [*_STORE, "shelf"]).join(ranks, [*_SHELF, "rank"])
+    order, rank = [*_SHELF, "descending", "psku_code"], RunningTotal("rank", within=_SHELF)
+    ranks = with_running_totals(families, order, rank, row_count=count)
+    return ranks.withColumn("rank", F.col("rank") - 1).drop("descending")
 
 
-def _tastes(owned: DataFrame, families: DataFrame) -> DataFrame:
-    """For each store and every shelf, its lines there over those of an average store its size."""
-    market = families.groupBy(*_SHELF).agg(F.sum("family_lines").alias("lines"))
-    market_share = F.col("lines") / F.sum("lines").over(Window.partitionBy("is_trial"))
-    market = market.select(*_SHELF, market_share.alias("market_share"))
+def _tastes(ordered: DataFrame) -> DataFrame:
+    """For each store and every shelf: the families ``owned``, and its ``taste`` for the shelf.
 
-    on_shelf = [F.sum(F.when(F.col("shelf") == at, F.col("lines"))) for at in range(_SHELVES)]
-    stores = owned.groupBy(*_STORE).agg(F.sum("lines").alias("size"), F.array(*on_shelf).alias("mix"))
-    shelves = stores.select(*_STORE, "size", F.posexplode("mix").alias("shelf", "lines"))
+    Taste is the store's lines there over those of an average store of its size.
+    """
+    shelves = ordered.groupBy(*_STORE_SHELF)
+    shelves = materialize(shelves.agg(F.count("*").alias("owned"), F.sum("lines").alias("lines")))
+    share = F.sum("lines") / F.sum(F.sum("lines")).over(Window.partitionBy("is_trial"))
+    market = shelves.groupBy(*_SHELF).agg(share.alias("market_share"))
+
+    every_shelf = (
+        shelves.groupBy(*_STORE)
+        .agg(F.sum("lines").alias("size"))
+        .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(_SHELVES - 1))))
+        .join(F.broadcast(market), _SHELF)
+        .join(shelves, _STORE_SHELF, "left")
+    )
     taste = (or_zero("lines") + PRIOR_LINES) / (F.col("size") * F.col("market_share") + PRIOR_LINES)
-    return shelves.join(F.broadcast(market), _SHELF).select(*_STORE, "shelf", taste.alias("taste"))
-
+    return every_shelf.select(*_STORE_SHELF, or_zero("owned"), taste.alias("taste"))
 
-def _first_missing_ranks(owned: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
-    """The lowest ``picks`` ranks whose bit is not set, per store and shelf.
 
-    They lie in words that have a bit set, or in the first few empty words after one or after the start.
-    """
-    keys = [*_STORE, "shelf"]
-    empty_words = F.sequence(F.col("word") + 1, F.col("word") + math.ceil(picks / 64))
-    known = owned.select(*keys, "word", "bits")
-    starts = known.drop("bits").unionByName(shelves.select(*keys, F.lit(-1).alias("word")))
-    empty = starts.select(*keys, F.explode(empty_words).alias("word"), F.lit(0).alias("bits"))
-    words = known.unionByName(empty).groupBy(*keys, "word")
-    words = words.agg(F.bitwise_not(F.bit_or("bits")).alias("free")).where(F.col("free") != 0)
-
-    shelf = Window.partitionBy(*keys)
-    free_ranks = F.bit_count("free")
-    needed = (
-        words.withColumn("nth", F.row_number().over(shelf.orderBy("word")))
+def _lowest_bits(words: DataFrame, picks: int) -> DataFrame:
+    """Per store and shelf, one row with its ``rank`` for each of the first ``picks`` set bits."""
+    bits, in_order = F.col("bits"), Window.partitionBy(*_STORE_SHELF).orderBy("word")
+    first_words = (
+        words.where(bits != 0)
+        .withColumn("nth", F.row_number().over(in_order))
         .where(F.col("nth") <= picks)
-        .withColumn("free_before", F.sum(free_ranks).over(shelf.orderBy("word")) - free_ranks)
-        .where(F.col("free_before") < picks)
+        .withColumn("in_earlier_words", F.sum(F.bit_count(bits)).over(in_order) - F.bit_count(bits))
+        .where(F.col("in_earlier_words") < picks)
     )
-    ranks = explode_bits(needed, F.col("free"), "rank")
-    lower_bits = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), (F.col("rank") % 64).cast("int")))
-    free_below = F.col("free_before") + F.bit_count(F.col("free").bitwiseAND(lower_bits))
-    return ranks.where(free_below < picks).select(*keys, "rank")
-
-
-def _taste_wins(trial: DataFrame, picks: int) -> bool:
-    """A sign test on the hits that only one of the two scores found."""
-    personal, plain = (F.col(f"{score}_position") <= picks for score in ("personal", "plain"))
-    won, lost = trial.agg(
-        F.count(F.when(personal & ~plain, F.col("hit"))),
-        F.count(F.when(plain & ~personal, F.col("hit"))),
-    ).first()
-    return won - lost > REQUIRED_EVIDENCE * math.sqrt(won + lost)
+    ranks = explode_bits(first_words, bits, "rank")
+    nth = F.row_number().over(Window.partitionBy(*_STORE_SHELF).orderBy("rank"))
+    return ranks.withColumn("nth", nth).where(F.col("nth") <= picks)

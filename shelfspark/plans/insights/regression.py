@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,8 @@ def order_quantity_model(star: Star) -> DataFrame:
     """
     multiplier = F.col("avg_sales_multiplier")
     cells = (
-        star.known_lines.where((F.col("quantity") > 0) & (multiplier > 0))
+        star.lines(store=["avg_sales_multiplier"], product=["category"])
+        .where((F.col("quantity") > 0) & (multiplier > 0))
         .groupBy("category", multiplier)
         .agg(
             F.count("*").alias("lines"),
@@ -51,7 +53,8 @@ def order_quantity_model(star: Star) -> DataFrame:
     fitted = categories.withColumn(
         "multiplier_exponent", F.when(F.size("cells") > 1, _likeliest_exponent())
     ).withColumn(
-        "peak_mean", F.col("units") / _over_cells(lambda c: c["lines"] * _relative_mean(c, exponent))
+        "peak_mean",
+        F.col("units") / _over_cells(lambda cell: cell["lines"] * _relative_mean(cell, exponent)),
     )
 
     def pearson(cell: Column) -> Column:
@@ -89,7 +92,7 @@ def _relative_mean(cell: Column, exponent: Column) -> Column:
     return F.exp(exponent * (cell["x"] - _peak_x(exponent)))
 
 
-def _over_cells(term) -> Column:
+def _over_cells(term: Callable[[Column], Column]) -> Column:
     return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + term(cell))
 
 
@@ -100,7 +103,8 @@ def order_value_model(star: Star) -> DataFrame:
     """
     variables = [*_VALUE_FACTORS.values(), "total_value"]
     factors, target = range(len(_VALUE_FACTORS)), len(_VALUE_FACTORS)
-    lines = star.known_lines.where(all_of(F.col(name) > 0 for name in variables))
+    lines = star.lines(store=["avg_sales_multiplier"], product=["category", "unit_price"])
+    lines = lines.where(all_of(F.col(name) > 0 for name in variables))
     logs = lines.select("category", *(F.log(name).alias(name) for name in variables))
     covariance = {}
     for a, b in combinations_with_replacement(variables, 2):
@@ -133,10 +137,8 @@ def _sweep(matrix: Column, at: Column) -> Column:
     pivot = matrix[at][at]
 
     def reduced(row: Column, row_no: Column) -> Column:
-        return F.zip_with(
-            row,
-            matrix[at],
-            lambda own, lead: F.when(row_no == at, lead / pivot).otherwise(own - row[at] * lead / pivot),
-        )
+        scaled = F.transform(row, lambda own: own / pivot)
+        cleared = F.zip_with(row, matrix[at], lambda own, lead: own - row[at] * lead / pivot)
+        return F.when(row_no == at, scaled).otherwise(cleared)
 
     return F.when(pivot > _REDUNDANT * F.col("cov")[at][at], F.transform(matrix, reduced))

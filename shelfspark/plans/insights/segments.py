@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import chain
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfspark.functions.draws import DEFAULT_SEED
 from shelfspark.functions.measures import merged_revenue
 from shelfspark.functions.money import money_sum
-from shelfspark.session import materialize, materialize_measured, run_together
+from shelfspark.scratch import materialize, materialize_measured
+from shelfspark.session import run_together
 from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import Warehouse
 
@@ -26,7 +28,7 @@ _STORES_PER_TASK = 100_000
 
 def store_profiles(star: Star) -> DataFrame:
     """Each store's ``revenue`` from positive lines, and its ``mix``: category to share of that."""
-    lines = star.known_lines.where(F.col("total_value") > 0)
+    lines = star.lines(store=[], product=["category"]).where(F.col("total_value") > 0)
     sales = lines.groupBy("store_id", "category").agg(money_sum("total_value").alias("revenue"))
     by_category = F.map_from_entries(F.collect_list(F.struct("category", "revenue")))
     stores = sales.groupBy("store_id").agg(merged_revenue(), by_category.alias("mix"))
@@ -54,7 +56,7 @@ def segment_stores(
     )
     members = _clustered(points, points.select("shares").distinct().limit(segments).count(), seed)
 
-    means = [part for at, c in enumerate(categories) for part in (F.lit(c), F.avg(F.col("shares")[at]))]
+    means = chain(*((F.lit(c), F.avg(F.col("shares")[at])) for at, c in enumerate(categories)))
     clusters = members.groupBy("cluster").agg(
         F.min("store_id").alias("first_store"),
         F.create_map(*means).cast("map<string,double>").alias("centre"),

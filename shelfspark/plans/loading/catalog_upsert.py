@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators.merge import Merge
 from shelfspark.plans.loading.csv_loads import parse_records, with_raw_text
 from shelfspark.schema import PRODUCTS
-from shelfspark.session import materialize, run_together
+from shelfspark.scratch import materialize
+from shelfspark.session import run_together
 from shelfspark.sources.warehouse import Warehouse
 
 PRODUCT_QUARANTINE = "product_quarantine"
@@ -20,7 +21,7 @@ def upsert_products(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     A latest record whose ``sku_code`` also belongs to another product is dropped. It is
     quarantined along with the unusable records, none of which harms the rest of its file.
     """
-    parsed = parse_records(records, PRODUCTS)
+    parsed = parse_records(records, PRODUCTS).rows
     usable = parsed.where(F.col("fault").isNull())
     latest_ids = usable.groupBy("product_id").agg(F.max("record_id").alias("record_id"))
     latest = usable.join(latest_ids, "record_id", "left_semi")
@@ -34,7 +35,8 @@ def upsert_products(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         .where("contested")
     )
     contested = materialize(contested)
-    dropped = latest.join(contested, "sku_code", "left_semi").withColumn("fault", F.lit("duplicate"))
+    dropped = latest.join(contested, "sku_code", "left_semi")
+    dropped = dropped.withColumn("fault", F.lit("duplicate"))
     refused = parsed.unionByName(dropped).withColumnRenamed("fault", "reason")
     refused = with_raw_text(refused, records, PRODUCTS)
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.csv_fields import field_value, raw_fields
+from shelfspark.functions.csv_fields import split_record
 from shelfspark.functions.logic import any_of
 from shelfspark.operators.constraints import (
     ConstraintViolation,
@@ -23,9 +23,10 @@ from shelfspark.operators.constraints import (
     first_claims,
     lacks_required,
 )
-from shelfspark.operators.joins import flag_stored, stack
+from shelfspark.operators.joins import narrowed_to, stack
 from shelfspark.schema import CSV_SOURCES, Table
-from shelfspark.session import materialize, materialize_measured, run_together
+from shelfspark.scratch import materialize_counted, materialize_measured
+from shelfspark.session import estimated_bytes, run_together, task_count
 from shelfspark.sources.csv_files import read_csv
 from shelfspark.sources.warehouse import Warehouse, as_stored
 
@@ -35,6 +36,7 @@ LOAD_JOURNAL = "csv_loads"
 CSV_QUARANTINE = "csv_quarantine"
 
 _HEADER_RECORD = 1
+_BYTES_PER_TASK = 1 << 18
 
 
 class LoadOutcome(NamedTuple):
@@ -45,40 +47,49 @@ class LoadOutcome(NamedTuple):
     failed_loads: int
 
 
-def parse_records(records: DataFrame, table: Table) -> DataFrame:
+class ParsedRecords(NamedTuple):
+    rows: DataFrame
+    row_count: int
+
+
+def parse_records(records: DataFrame, table: Table) -> ParsedRecords:
     """Every record but the headers as typed columns, with the first ``fault`` of its own.
 
-    The fault is format, missing, range or null. The result is materialized, because every later
-    check would otherwise parse the text again.
+    The fault is format, missing, range or null. Decimals are rounded to their column's scale,
+    halves away from zero. The rows are materialized, or every check would parse them again.
     """
     schema = table.supplied_schema
-    split = records.where(F.col("record_no") != _HEADER_RECORD).select(
-        "record_id", "load_id", raw_fields(F.col("record"), schema).alias("fields")
+    records = _spread_for_parsing(records.where(F.col("record_no") != _HEADER_RECORD))
+    fields = split_record(F.col("record"), schema).alias("fields")
+    texts = {field.name: F.get("fields", position) for position, field in enumerate(schema)}
+    typed = records.select("record_id", "load_id", fields).withColumns(
+        {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
     )
-    raw = {field.name: F.get("fields", position) for position, field in enumerate(schema)}
-    typed = split.withColumns({f.name: field_value(raw[f.name], f.dataType) for f in schema})
-    misfit = any_of((text != "") & F.col(name).isNull() for name, text in raw.items())
+    misfit = any_of(text.isNotNull() & F.col(name).isNull() for name, text in texts.items())
     fault = (
         F.when(F.col("fields").isNull() | misfit, "format")
         .when(lacks_required(table), "missing")
         .when(any_of(failed_checks(table).values()), "range")
     )
-    return materialize(typed.withColumn("fault", fault).drop("fields"))
+    judged = typed.withColumn("fault", fault).drop("fields")
+    return ParsedRecords(*materialize_counted(judged, columnar=True))
 
 
-def judge_records(parsed: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
+def judge_records(parsed: ParsedRecords, table: Table, warehouse: Warehouse) -> DataFrame:
     """Each parsed record's ``reason`` for being refused, or null if there is none.
 
     A well-formed record claims its keys even if it or its load fails for another reason.
     """
-    well_formed = parsed.where(~F.col("fault").eqNullSafe("format"))
-    first = first_claims(well_formed, table, "record_id", warehouse.read(table.name))
+    rows, count = parsed
+    well_formed = rows.where(~F.col("fault").eqNullSafe("format"))
+    first = first_claims(well_formed, count, table, "record_id", warehouse.read(table.name))
     reason = F.when(F.col("is_first").isNull(), "duplicate")
     if table.foreign_key:
-        parent = warehouse.read(table.foreign_key.parent.name)
-        parsed = flag_stored(parsed, parent, table.foreign_key.column, "record_id", "has_parent")
-        reason = reason.when(~F.col("has_parent"), "orphan")
-    judged = parsed.join(first.withColumn("is_first", F.lit(True)), "record_id", "left")
+        _, key, parent = table.foreign_key
+        parents = narrowed_to(warehouse.read(parent.name), rows, count, key)
+        rows = rows.join(parents.select(key, F.lit(True).alias("has_parent")), key, "left")
+        reason = reason.when(F.col("has_parent").isNull(), "orphan")
+    judged = rows.join(first.withColumn("is_first", F.lit(True)), "record_id", "left")
     return judged.select("record_id", "load_id", F.coalesce("fault", reason).alias("reason"))
 
 
@@ -102,7 +113,7 @@ def load_records(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> Lo
         committed = loads.where("committed")
 
         def append(table: Table) -> tuple[Table, DataFrame]:
-            rows = parsed[table].join(committed, "load_id", "left_semi")
+            rows = parsed[table].rows.join(committed, "load_id", "left_semi")
             return table, commit.append(table.name, as_stored(rows, table))
 
         added = dict(run_together(spark, [partial(append, table) for table in parsed]))
@@ -142,7 +153,7 @@ def load_files(warehouse: Warehouse, paths: Mapping[Table, str]) -> dict[Table,
 
 def _checked_file(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
     rows = read_csv(warehouse.spark, path, table, malformed_column="malformed")
-    rows, breaches = materialize_measured(rows, format=F.count("malformed"))
+    rows, breaches = materialize_measured(rows, columnar=True, format=F.count("malformed"))
     parent = warehouse.read(table.foreign_key.parent.name) if table.foreign_key else None
     counted = count_breaches(rows, table, parent, stored=warehouse.read(table.name))
     breaches.update(counted.select("rule", "breaches").collect())
@@ -152,6 +163,13 @@ def _checked_file(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
     return rows
 
 
+def _spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, and a few well compressed files make few tasks."""
+    tasks = min(estimated_bytes(records) // _BYTES_PER_TASK, task_count(records.sparkSession))
+    has_few_files = 0 < len(records.inputFiles()) < tasks
+    return records.repartition(tasks, "record_id") if has_few_files else records
+
+
 def _unapplied(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
     if LOAD_JOURNAL not in warehouse.table_names:
         return records
@@ -163,7 +181,9 @@ def _load_verdicts(judged: DataFrame) -> DataFrame:
     """Headers have no ``target``. They count for nothing, but give an empty load its row."""
     committed = F.count("reason") == 0
     added = [
-        F.when(committed, F.count_if(F.col("target") == t.name)).otherwise(0).alias(f"{t.name}_added")
+        F.when(committed, F.count_if(F.col("target") == t.name))
+        .otherwise(0)
+        .alias(f"{t.name}_added")
         for t in CSV_SOURCES
     ]
     return judged.groupBy("load_id").agg(

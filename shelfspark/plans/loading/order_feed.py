@@ -11,10 +11,11 @@ from shelfspark.operators.constraints import (
     first_claims,
     lacks_required,
 )
-from shelfspark.operators.joins import join_dimension
+from shelfspark.operators.joins import broadcast_if_small, join_dimension
 from shelfspark.operators.merge import Merge
 from shelfspark.schema import ORDERS, STORES
-from shelfspark.session import materialize_measured, run_together
+from shelfspark.scratch import materialize_counted
+from shelfspark.session import run_together
 from shelfspark.sources.warehouse import Warehouse, as_stored
 
 FEED_QUARANTINE = "order_quarantine"
@@ -50,19 +51,21 @@ def screen_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
     With ``strict``, any refusal raises ConstraintViolation before anything is written.
     """
     distinct = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    deliveries = with_violations(distinct, warehouse.read(STORES.name))
-    stored = warehouse.read(ORDERS.name)
-    first = first_claims(deliveries.where(is_valid()), ORDERS, "delivery_id", stored)
-    claimed = deliveries.join(first.withColumn("accepted", F.lit(True)), "delivery_id", "left")
+    checked = with_violations(distinct, warehouse.read(STORES.name))
+    deliveries, count = materialize_counted(checked, columnar=True)
+    valid, stored = deliveries.where(is_valid()), warehouse.read(ORDERS.name)
+    first, accepted_count = materialize_counted(
+        first_claims(valid, count, ORDERS, "delivery_id", stored)
+    )
+    if strict and accepted_count < count:
+        raise ConstraintViolation(f"{count - accepted_count} deliveries break the order rules")
+
+    first = broadcast_if_small(first.withColumn("accepted", F.lit(True)), accepted_count)
     accepted = F.col("accepted").isNotNull()
     violations = F.when(is_valid() & ~accepted, "duplicate").otherwise(F.col("violations"))
-    verdicts, measured = materialize_measured(
-        claimed.withColumns({"violations": violations, "accepted": accepted}),
-        refused=F.count_if(~F.col("accepted")),
+    verdicts = deliveries.join(first, "delivery_id", "left").withColumns(
+        {"violations": violations, "accepted": accepted}
     )
-    if strict and measured["refused"]:
-        raise ConstraintViolation(f"{measured['refused']} deliveries break the order rules")
-
     new_lines = as_stored(verdicts.where(is_valid()), ORDERS)
     refused = verdicts.where(~is_valid()).select(*feed.columns, "violations")
     with warehouse.commit() as commit:

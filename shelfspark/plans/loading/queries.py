@@ -16,7 +16,7 @@ from shelfspark.schema import (
     TRANSACTIONS,
     Table,
 )
-from shelfspark.session import scratch_folder
+from shelfspark.scratch import scratch_folder
 from shelfspark.sources import csv_files, policy
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.sql_catalog import create_database

@@ -41,7 +41,8 @@ def _judged(table: Table) -> str:
         f"OR record_id > min(record_id) FILTER (well_formed) OVER (PARTITION BY {key})"
         for key in table.keys
     ]
-    orphan = "order_id NOT IN (SELECT order_id FROM retail_orders)" if table.foreign_key else "false"
+    has_no_order = "order_id NOT IN (SELECT order_id FROM retail_orders)"
+    orphan = has_no_order if table.foreign_key else "false"
     return f"""(
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(record || ',', '(({_FIELD}),)*') THEN

@@ -20,7 +20,7 @@ def number_order_lines(orders: DataFrame) -> DataFrame:
 
 
 def cap_by_whole_days(orders: DataFrame, row_limit: int) -> DataFrame:
-    """The lines of the earliest days, through the day that reaches ``row_limit``; all if it is 0."""
+    """The lines of the earliest days, through the one that reaches ``row_limit``; 0 keeps all."""
     if not row_limit:
         return orders
     earlier_lines = F.sum("count").over(Window.orderBy("order_date")) - F.col("count")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import month_of
-from shelfspark.functions.money import money_sum
+from shelfspark.functions.money import MONEY_TOTAL, money_sum
 from shelfspark.operators.joins import stack
 from shelfspark.schema import ORDERS, TRANSACTIONS, Table
 from shelfspark.session import run_together
@@ -33,10 +33,10 @@ def cluster_facts(warehouse: Warehouse) -> dict[Table, DataFrame]:
 
         def rewrite(table: Table) -> tuple[Table, DataFrame]:
             day, _ = _FACTS[table]
-            # With the id last, even one store's rows of one day can be cut into several tasks.
-            order = ["month", "store_id", day, *table.keys]
+            order = ["month", "store_id", day]
             rows = warehouse.read(table.name).select("*", month_of(day))
-            clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            # With the id last, even one store's rows of one day can be cut into several tasks.
+            clustered = rows.repartitionByRange(*order, *table.keys).sortWithinPartitions(*order)
             return table, commit.replace(clustered_name(table), clustered, partition_by="month")
 
         return dict(run_together(warehouse.spark, [partial(rewrite, table) for table in _FACTS]))
@@ -47,14 +47,23 @@ def monthly_control_totals(copies: Mapping[Table, DataFrame]) -> DataFrame:
     totals = []
     for table, rows in copies.items():
         day, amount = _FACTS[table]
-        totals.append(
-            rows.groupBy(F.lit(table.name).alias("table_name"), "month").agg(
-                F.count("*").alias("row_count"),
-                F.count_distinct("store_id").alias("stores"),
-                F.min(day).alias("first_date"),
-                F.max(day).alias("last_date"),
-                F.sum("quantity").alias("units"),
-                money_sum(amount).alias("total_value"),
-            )
+        per_store = rows.groupBy("month", "store_id").agg(
+            F.count("*").alias("row_count"),
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.sum("quantity").alias("units"),
+            money_sum(amount).alias("total_value"),
+        )
+        totals.append(per_store.withColumn("table_name", F.lit(table.name)))
+    return (
+        stack(*totals)
+        .groupBy("table_name", "month")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("stores"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("units").alias("units"),
+            F.sum("total_value").cast(MONEY_TOTAL).alias("total_value"),
         )
-    return stack(*totals)
+    )

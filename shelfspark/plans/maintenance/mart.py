@@ -6,21 +6,22 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfspark.functions.measures import line_totals, merged_totals, month_of
-from shelfspark.session import materialize_measured
+from shelfspark.operators.joins import join_dimension, stack
 from shelfspark.sources.warehouse import Warehouse
 
 MONTHLY_MART = "monthly_mart"
 
 _KEYS = ["month", "store_id", "category"]
+_COLUMNS = """month date, store_id bigint, category string,
+    orders bigint, units bigint, revenue decimal(22,2)"""
 
 
 def refresh_mart(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Apply the order history as one increment per year of posting, and return the summary."""
-    if MONTHLY_MART not in warehouse.table_names:
-        with warehouse.commit() as commit:
-            commit.create(MONTHLY_MART, _summarize(orders, products).schema)
+    warehouse.create_missing({MONTHLY_MART: T.StructType.fromDDL(_COLUMNS)})
     for name, lines in yearly_increments(orders):
         apply_increment(warehouse, name, lines, products)
     return warehouse.read(MONTHLY_MART)
@@ -35,30 +36,27 @@ def apply_increment(warehouse: Warehouse, name: str, lines: DataFrame, products:
     mark = f"{MONTHLY_MART} increment {name}"
     if warehouse.mark(mark):
         return
-    rows, touched = materialize_measured(_summarize(lines, products), months=F.collect_set("month"))
+    months = [row.month for row in lines.select(month_of("order_date")).distinct().collect()]
+    known = join_dimension(lines, products.select("product_id", "category"), "product_id")
+    rows = known.select("*", month_of("order_date")).groupBy(*_KEYS).agg(*line_totals())
     if MONTHLY_MART in warehouse.table_names:
-        stored = warehouse.read(MONTHLY_MART, touched["months"])
-        rows = rows.unionByName(stored).groupBy(*_KEYS).agg(*merged_totals())
+        stored = warehouse.read(MONTHLY_MART, months)
+        rows = stack(rows, stored).groupBy(*_KEYS).agg(*merged_totals())
     with warehouse.commit() as commit:
-        commit.replace_partitions(MONTHLY_MART, rows, "month", touched["months"])
+        commit.replace_partitions(MONTHLY_MART, rows, "month", months)
         commit.mark(mark)
 
 
 def yearly_increments(orders: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The lines of each year of posting, oldest first, then those without a time of posting."""
     posted = F.col("created_timestamp")
-    years, undated = orders.agg(F.collect_set(F.year(posted)), F.bool_or(posted.isNull())).first()
-    for year in sorted(years):
+    years = {row[0] for row in orders.select(F.year(posted)).distinct().collect()}
+    for year in sorted(years - {None}):
         # Unlike a test of the year, a range of timestamps reaches the Parquet scan.
         yield str(year), orders.where((posted >= _new_year(year)) & (posted < _new_year(year + 1)))
-    if undated:
+    if None in years:
         yield "undated", orders.where(posted.isNull())
 
 
 def _new_year(year: int) -> Column:
     return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")
-
-
-def _summarize(lines: DataFrame, products: DataFrame) -> DataFrame:
-    known = lines.join(products, "product_id").withColumn("month", month_of("order_date"))
-    return known.groupBy(*_KEYS).agg(*line_totals())

@@ -37,4 +37,6 @@ def cap_orders_by_whole_days(
 ) -> DataFrame:
     """The order history up to the day that reaches ``row_limit``, by default half of its lines."""
     orders = read_input(spark, data_dir, ORDERS).select(*ORDERS.supplied_columns)
-    return history.cap_by_whole_days(orders, orders.count() // 2 if row_limit is None else row_limit)
+    if row_limit is None:
+        row_limit = orders.count() // 2
+    return history.cap_by_whole_days(orders, row_limit)

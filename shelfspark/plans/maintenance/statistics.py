@@ -42,6 +42,6 @@ def _column_statistics(name: str) -> Column:
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count("*").alias("table_rows"),
-        F.count_if(F.col(name).isNull()).alias("null_count"),
+        (F.count("*") - F.count(name)).alias("null_count"),
         F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
     )

@@ -35,7 +35,7 @@ def brand_performance(star: Star) -> DataFrame:
         F.count_distinct("sku_code").alias("sku_count"),
         *merged_totals(),
     )
-    lines = star.orders.join(star.products, "product_id")
+    lines = star.lines(product=keys)
     brands = sales.join(count_distinct_ids(lines, keys, "store_id", "store_reach"), keys)
     return brands.select(
         *keys,

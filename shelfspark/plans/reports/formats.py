@@ -12,7 +12,8 @@ from shelfspark.sources.star import Star
 
 def order_value_by_type_and_category(star: Star) -> DataFrame:
     """Mean and spread of line values per store format and category."""
-    groups = star.known_lines.groupBy("store_type", "category").agg(
+    lines = star.lines(store=["store_type"], product=["category"])
+    groups = lines.groupBy("store_type", "category").agg(
         *line_totals(), F.stddev_samp("total_value").alias("stddev_order_value")
     )
     return groups.select(

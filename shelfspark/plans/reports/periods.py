@@ -69,7 +69,7 @@ def quarterly_sales(star: Star) -> DataFrame:
 
 def category_growth(star: Star) -> DataFrame:
     """Each category's monthly revenue against its latest earlier month with sales."""
-    lines = star.orders.join(star.products, "product_id")
+    lines = star.lines(product=["category"])
     months = lines.groupBy(month_of("order_date"), "category").agg(*line_totals())
     by_month = Window.partitionBy("category").orderBy("month")
     compared = months.withColumn("prev_month_revenue", F.lag("revenue").over(by_month))
@@ -87,7 +87,7 @@ def category_growth(star: Star) -> DataFrame:
 
 def quarterly_year_over_year(star: Star) -> DataFrame:
     """Each category's quarterly revenue against the same quarter exactly one year before."""
-    lines = _with_quarter(star.orders).join(star.products, "product_id")
+    lines = _with_quarter(star.lines(product=["category"]))
     quarters = lines.groupBy("category", "year", "quarter").agg(*line_totals())
     year_before = Window.partitionBy("category", "quarter").orderBy("year").rangeBetween(-1, -1)
     compared = quarters.withColumn("prior_year_revenue", F.max("revenue").over(year_before))

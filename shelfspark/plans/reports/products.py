@@ -14,7 +14,7 @@ from shelfspark.functions.money import MONEY_TOTAL, RATIO, rounded_quotient
 from shelfspark.operators.distinct import count_distinct_ids
 from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.operators.ordering import RunningTotal, with_running_totals
-from shelfspark.session import materialize, materialize_counted, materialize_measured
+from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 from shelfspark.sources.star import Star
 
 FAST_MOVER_LINES = 10

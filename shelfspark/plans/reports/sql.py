@@ -138,7 +138,8 @@ placed AS (
     SELECT *, (rank() OVER (peers ORDER BY total_revenue DESC))::INT AS rank_within_type,
         rank() OVER (peers ORDER BY total_revenue) - 1 AS below, count(*) OVER peers - 1 AS others
     FROM sales WINDOW peers AS (PARTITION BY store_type))
-SELECT * EXCLUDE (below, others), coalesce({percent("below", "others")}, 0) AS percentile_within_type
+SELECT * EXCLUDE (below, others),
+    coalesce({percent("below", "others")}, 0) AS percentile_within_type
 FROM placed
 ORDER BY total_revenue DESC, store_id LIMIT 500
 """

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shelfspark.functions.measures import line_totals, mean_value, merged_spread, merged_totals
 from shelfspark.functions.money import MONEY_TOTAL, percent, rounded_quotient
 from shelfspark.operators.distinct import count_distinct_ids
-from shelfspark.operators.joins import broadcast_if_small, stack
+from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
 from shelfspark.operators.quantiles import exact_quantiles
-from shelfspark.session import materialize
+from shelfspark.scratch import materialize
 from shelfspark.sources.star import Star
 
 QUARTILES = {"p25_order_value": 0.25, "median_order_value": 0.5, "p75_order_value": 0.75}
@@ -51,7 +51,7 @@ def format_comparison(
         .groupBy(*_STORE_PROFILE)
         .agg(F.count("*").alias("store_count"), *merged_totals(), *merged_spread())
     )
-    lines = star.orders.join(stores, "store_id")
+    lines = join_dimension(star.orders, stores.select("store_id", *_STORE_PROFILE), "store_id")
     quartiles = exact_quantiles(lines, _STORE_PROFILE, "total_value", QUARTILES)
     compared = profiles.join(quartiles, _STORE_PROFILE)
     return compared.select(
@@ -107,12 +107,13 @@ def regional_performance(star: Star) -> DataFrame:
     """Sales, range and revenue per store for each region and state, over known products."""
     place = ["region", "state"]
     sales = (
-        star.orders.join(star.products, "product_id", "left_semi")
+        star.lines(product=[])
         .groupBy("store_id")
         .agg(*line_totals())
         .join(star.stores.select("store_id", *place), "store_id")
     )
-    brands = count_distinct_ids(star.known_lines, [*place, "brand"], "product_id", "products")
+    lines = star.lines(store=place, product=["brand"])
+    brands = count_distinct_ids(lines, [*place, "brand"], "product_id", "products")
     # One row per store and one per brand, stacked rather than joined because places may be null.
     places = (
         stack(sales, brands)

@@ -35,4 +35,5 @@ def percent(part: str, whole: str) -> str:
 
 
 LEDGER_COLUMNS = f"""order_id, store_id, product_id, order_date AS date, quantity,
-    total_value AS value, {rounded("total_value", "quantity::BIGINT", "DECIMAL(10,2)")} AS unit_price"""
+    total_value AS value,
+    {rounded("total_value", "quantity::BIGINT", "DECIMAL(10,2)")} AS unit_price"""

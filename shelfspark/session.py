@@ -1,33 +1,31 @@
-"""The Spark session, its shared scratch folder, and running independent jobs side by side."""
+"""The Spark session, what its settings mean for a job, and running jobs side by side."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-import threading
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
 # No result depends on these settings: the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 _JOBS_AT_ONCE = 8
-_scratch_lock = threading.Lock()
 
 
 def open_session(
@@ -40,61 +38,23 @@ def open_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """The folder that all executors share, as named by ``spark.checkpoint.dir``.
-
-    A local session that names none gets a temporary folder. On a cluster that folder would exist
-    on one machine only, so there the setting is required.
-    """
-    context = spark.sparkContext
-    with _scratch_lock:
-        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if root is None:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="shelfspark-")
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new, still empty folder in the shared scratch space."""
-    return f"{scratch_root(spark)}/shelfspark-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and compute the named aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
-
-
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, count=F.count("*"))
-    return stored, measured["count"]
-
-
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as Parquet: slower to set up, and faster to scan many times."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have in this session."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a scan comes from its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the size up to which this session broadcasts a join's side."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import line_spread, line_totals
+from shelfspark.operators.joins import join_dimension
 from shelfspark.schema import ORDERS, PRODUCTS, STORES, TRANSACTIONS, Table
-from shelfspark.session import materialize, run_together
+from shelfspark.scratch import materialize
+from shelfspark.session import run_together
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.warehouse import Warehouse
 
@@ -54,11 +56,23 @@ class Star:
     def transactions(self) -> DataFrame:
         return self.read(TRANSACTIONS)
 
-    @cached_property
-    def known_lines(self) -> DataFrame:
-        """The order lines whose store and product are both known, with the columns of both."""
-        catalog = self.products.select(*PRODUCTS.supplied_columns)
-        return self.orders.join(self.stores, "store_id").join(catalog, "product_id")
+    def lines(
+        self,
+        store: Sequence[str] | None = None,
+        product: Sequence[str] | None = None,
+        how: str = "inner",
+    ) -> DataFrame:
+        """The order lines with the named columns of their store and of their product.
+
+        Naming a list, even an empty one, leaves out the lines that have no row in that table.
+        """
+        lines = self.orders
+        if store is not None:
+            lines = join_dimension(lines, self.stores.select("store_id", *store), "store_id", how)
+        if product is not None:
+            products = self.products.select("product_id", *product)
+            lines = join_dimension(lines, products, "product_id", how, key_source=self.orders)
+        return lines
 
     @cached_property
     def sales_by_product(self) -> DataFrame:
@@ -83,7 +97,7 @@ class Star:
 
     @cached_property
     def sales_by_format_and_product(self) -> DataFrame:
-        lines = self.orders.join(self.stores, "store_id")
+        lines = self.lines(store=["store_type"])
         return lines.groupBy("store_type", "product_id").agg(*line_totals())
 
     @property

@@ -11,7 +11,7 @@ import copy
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark.schema import Table
-from shelfspark.session import scratch_folder
+from shelfspark.scratch import scratch_folder
 from shelfspark.sources.files import Files
 from shelfspark.sources.inputs import input_path
 
@@ -92,6 +92,14 @@ class Warehouse:
         self.files.create_text(path, json.dumps(draft))
         self._manifest = draft
 
+    def create_missing(self, schemas: Mapping[str, T.StructType]) -> None:
+        """Create, empty, those of the tables that don't exist yet."""
+        missing = schemas.keys() - set(self.table_names)
+        if missing:
+            with self.commit() as commit:
+                for name in missing:
+                    commit.create(name, schemas[name])
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table with ``rows`` and return it as read back."""
         with self.commit() as commit:
@@ -159,7 +167,7 @@ class Commit:
         files, folders = self._warehouse.files, self._tables[name]["folders"]
         retired = {files.absolute(unquote(path)) for path in file_paths}
         for folder in {posixpath.dirname(path) for path in retired} & folders.keys():
-            parts = [f"{folder}/{n}" for n in files.names_in(folder) if not n.startswith(("_", "."))]
+            parts = [f"{folder}/{n}" for n in files.names_in(folder) if n[0] not in "_."]
             folders.update(dict.fromkeys(parts, folders.pop(folder)))
         for path in retired:
             del folders[path]
@@ -188,7 +196,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def as_stored(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows in the table's columns, with the present time for a lacking ``created_timestamp``."""
+    """The rows in the table's columns, with the present time for a null ``created_timestamp``."""
     lacking = [f for f in table.schema if f.name not in (*rows.columns, *table.supplied_columns)]
     rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in lacking))
     if "created_timestamp" in table.schema.fieldNames():

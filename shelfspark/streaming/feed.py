@@ -8,10 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfspark.functions.measures import line_totals, merged_totals
 from shelfspark.functions.money import percent
-from shelfspark.operators.joins import stack
 from shelfspark.plans.loading.order_feed import is_valid, latest_deliveries, with_violations
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.sinks import BUCKET, PerOrderSummary, publish_aggregate
+from shelfspark.streaming.sinks import BUCKET, RevisableSummary
 
 FEED_MONITOR = "live_feed_monitor"
 BRAND_MARKET_SHARE = "live_brand_market_share"
@@ -26,23 +25,31 @@ def feed_monitor(feed: DataFrame, stores: DataFrame, warehouse: Warehouse) -> Da
         received_date.alias("received_date"),
         is_valid().alias("valid"),
         F.when(is_valid() & (delay > 0), delay).alias("delay"),
+        F.lit(1).alias("copies"),
     )
-    # Every row is counted once as an arrival, and the first of each delivery again as itself.
-    first = F.col("is_first")
-    deliveries = rows.dropDuplicates(["delivery_id"]).withColumn("is_first", F.lit(True))
-    arrivals = feed.select(received_date.alias("received_date"), F.lit(False).alias("is_first"))
-    days = (
-        stack(deliveries, arrivals)
-        .groupBy("received_date")
-        .agg(
-            F.count_if(first).alias("deliveries"),
-            (F.count_if(~first) - F.count_if(first)).alias("repeats"),
-            F.count_if(~F.col("valid")).alias("invalid"),
-            F.count("delay").alias("late"),
-            F.max("delay").alias("max_delay_days"),
+    counts = {
+        "deliveries": F.count("*"),
+        "repeats": F.sum(F.col("copies") - 1),
+        "invalid": F.count_if(~F.col("valid")),
+        "late": F.count("delay"),
+    }
+
+    def merge(rows: DataFrame) -> DataFrame:
+        deliveries = rows.groupBy("delivery_id", "received_date", "valid", "delay")
+        return deliveries.agg(F.sum("copies").alias("copies"))
+
+    def subtotal(deliveries: DataFrame) -> DataFrame:
+        return deliveries.groupBy(BUCKET, "received_date").agg(
+            *(count.alias(name) for name, count in counts.items()), F.max("delay").alias("delay")
         )
-    )
-    return publish_aggregate(days, warehouse, FEED_MONITOR)
+
+    def finish(subtotals: DataFrame) -> DataFrame:
+        return subtotals.groupBy("received_date").agg(
+            *(F.sum(name).alias(name) for name in counts), F.max("delay").alias("max_delay_days")
+        )
+
+    summary = RevisableSummary(FEED_MONITOR, "delivery_id", merge, subtotal, finish)
+    return summary.writer(rows, warehouse)
 
 
 def brand_market_share(
@@ -52,6 +59,9 @@ def brand_market_share(
     counted = ["product_id", "quantity", "total_value"]
     keys = ["category", "brand"]
 
+    def merge(deliveries: DataFrame) -> DataFrame:
+        return latest_deliveries(deliveries, counted)
+
     def subtotal(orders: DataFrame) -> DataFrame:
         per_product = orders.groupBy(BUCKET, "product_id").agg(*line_totals())
         return per_product.join(products, "product_id").groupBy(BUCKET, *keys).agg(*merged_totals())
@@ -62,7 +72,5 @@ def brand_market_share(
         return brands.withColumn("category_market_share_pct", share)
 
     valid = with_violations(feed, stores).where(is_valid())
-    summary = PerOrderSummary(
-        BRAND_MARKET_SHARE, lambda rows: latest_deliveries(rows, counted), subtotal, finish
-    )
+    summary = RevisableSummary(BRAND_MARKET_SHARE, "order_id", merge, subtotal, finish)
     return summary.writer(valid.select("order_id", "delivery_id", *counted), warehouse)

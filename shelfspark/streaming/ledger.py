@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfspark.operators.joins import stack
 from shelfspark.plans.generation.ledger import ledger_extent, ledger_rows
 from shelfspark.schema import LEDGER_COPIES
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.sinks import BUCKET, PerOrderSummary
+from shelfspark.streaming.sinks import BUCKET, RevisableSummary
 
 TRANSACTION_AUDIT = "live_transaction_audit"
 
@@ -55,7 +56,9 @@ def transaction_audit(
     def finish(subtotals: DataFrame) -> DataFrame:
         return subtotals.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in counts))
 
-    both = orders.select("order_id", "order_date", F.lit(0).alias("ledger_rows")).unionByName(
-        transactions.select("order_id", F.lit(1).alias("ledger_rows")), allowMissingColumns=True
+    both = stack(
+        orders.select("order_id", "order_date", F.lit(0).alias("ledger_rows")),
+        transactions.select("order_id", F.lit(1).alias("ledger_rows")),
     )
-    return PerOrderSummary(TRANSACTION_AUDIT, merge, subtotal, finish).writer(both, warehouse)
+    summary = RevisableSummary(TRANSACTION_AUDIT, "order_id", merge, subtotal, finish)
+    return summary.writer(both, warehouse)

@@ -25,13 +25,14 @@ def daily_volume(orders: DataFrame, stores: DataFrame, warehouse: Warehouse) ->
     Streams cannot count distinct values, so the state holds each day's stores as a bit set.
     """
     keys = ["order_date", "store_type"]
-    lines = join_dimension(orders, stores.select("store_id", "store_type"), "store_id", "order_id")
+    lines = join_dimension(orders, stores.select("store_id", "store_type"), "store_id")
     words = lines.groupBy(*keys, word_of("store_id").alias("word")).agg(
         *line_totals(), F.bit_or(bit_of("store_id")).alias("bits")
     )
 
     def finish(words: DataFrame) -> DataFrame:
-        days = words.groupBy(*keys).agg(*merged_totals(), F.sum(F.bit_count("bits")).alias("stores"))
+        store_count = F.sum(F.bit_count("bits")).alias("stores")
+        days = words.groupBy(*keys).agg(*merged_totals(), store_count)
         return days.select(
             *keys,
             F.col("orders").alias("daily_orders"),
@@ -50,7 +51,7 @@ def ordering_spells(orders: DataFrame, stores: DataFrame, warehouse: Warehouse)
     store and day before the shuffle, and a spell's set of days is bounded by the calendar.
     """
     cycle = F.least(F.greatest("cycle_days", F.lit(0)), F.lit(_CALENDAR_DAYS)).alias("cycle")
-    lines = join_dimension(orders, stores.select("store_id", cycle), "store_id", "order_id")
+    lines = join_dimension(orders, stores.select("store_id", cycle), "store_id")
     # The extra hour keeps a spell open for an order exactly one cycle later.
     gap = F.make_interval(days=F.col("cycle"), hours=F.lit(1))
     spell = F.session_window(F.col("order_date").cast("timestamp_ntz"), gap).alias("spell")

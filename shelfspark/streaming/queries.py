@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.schema import ORDER_FEED, ORDERS, PRODUCTS, STORES, TRANSACTIONS
-from shelfspark.session import scratch_folder
+from shelfspark.scratch import scratch_folder
 from shelfspark.sources.inputs import read_input, stream_input
 from shelfspark.sources.warehouse import scratch_warehouse
 from shelfspark.streaming import feed, ledger, orders
@@ -53,5 +53,6 @@ def stream_brand_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand shares over the feed, in which a correction replaces what it corrects."""
     warehouse = scratch_warehouse(spark)
     dimensions = (read_input(spark, data_dir, table) for table in (STORES, PRODUCTS))
-    drain(feed.brand_market_share(stream_input(spark, data_dir, ORDER_FEED), *dimensions, warehouse))
+    deliveries = stream_input(spark, data_dir, ORDER_FEED)
+    drain(feed.brand_market_share(deliveries, *dimensions, warehouse))
     return warehouse.read(feed.BRAND_MARKET_SHARE)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ Step = Callable[[DataFrame], DataFrame]
 BUCKET = "bucket"
 
 _BUCKETS_PER_TASK = 4
+_BUCKET_WIDTH_BITS = 24
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -28,7 +30,7 @@ def publish_aggregate(
     aggregate: DataFrame, warehouse: Warehouse, name: str, finish: Step = lambda rows: rows
 ) -> DataStreamWriter:
     """After each batch, replace the table by ``finish`` of the whole streaming aggregate."""
-    _create_missing(warehouse, {name: finish(aggregate)})
+    warehouse.create_missing({name: finish(aggregate).schema})
 
     def publish(rows: DataFrame, _: int) -> None:
         warehouse.publish(name, finish(rows))
@@ -37,60 +39,62 @@ def publish_aggregate(
 
 
 @dataclass(frozen=True)
-class PerOrderSummary:
-    """A summary of orders in which later rows can revise what an order has already contributed.
+class RevisableSummary:
+    """A summary in which later rows can revise what their integer ``key`` has contributed.
 
     Spark cannot chain a second streaming aggregate onto one that revises its rows, so the state of
-    each order is kept in a table. It is partitioned into buckets of neighbouring ids, each with a
-    subtotal, and a batch rewrites only the buckets that it touches.
+    each key is kept in a table. It is partitioned into buckets of neighbouring keys, each with its
+    subtotals, and a batch rewrites only the buckets that it touches.
 
-    ``merge`` reduces rows to one per ``order_id`` with the same columns. ``subtotal`` aggregates
-    such rows per ``BUCKET`` and more keys, and ``finish`` makes the result from all subtotals.
+    ``merge`` reduces rows to one per key with the same columns. ``subtotal`` aggregates such rows
+    per ``BUCKET`` and further columns, and ``finish`` makes the result from all subtotals.
     """
 
     name: str
+    key: str
     merge: Step
     subtotal: Step
     finish: Step
-    ids_per_bucket: int = 1 << 24
+
+    @property
+    def state_table(self) -> str:
+        return f"{self.name}_state"
+
+    @property
+    def subtotal_table(self) -> str:
+        return f"{self.name}_subtotals"
 
     def writer(self, stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-        state_table, subtotal_table = f"{self.name}_orders", f"{self.name}_subtotals"
-        batch_mark, bucket_mark = f"{self.name} next batch", f"{self.name} buckets"
-        buckets = warehouse.mark(bucket_mark) or _BUCKETS_PER_TASK * task_count(warehouse.spark)
-        bucket = F.pmod(F.floor(F.col("order_id") / self.ids_per_bucket), F.lit(buckets)).cast("int")
-
-        shape = self.merge(stream).withColumn(BUCKET, bucket)
-        subtotals = self.subtotal(shape)
-        tables = {state_table: shape, subtotal_table: subtotals, self.name: self.finish(subtotals)}
-        _create_missing(warehouse, tables)
-
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            if batch_id < (warehouse.mark(batch_mark) or 0):
-                return
-            touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-            earlier = warehouse.read(state_table, touched).drop(BUCKET)
-            state = self.merge(earlier.unionByName(batch)).withColumn(BUCKET, bucket)
-            untouched = warehouse.read(subtotal_table).where(~F.col(BUCKET).isin(touched))
-            with warehouse.commit() as commit:
-                state = commit.replace_partitions(state_table, state, BUCKET, touched)
-                subtotals = commit.replace(subtotal_table, untouched.unionByName(self.subtotal(state)))
-                commit.replace(self.name, self.finish(subtotals))
-                commit.mark(batch_mark, batch_id + 1)
-                commit.mark(bucket_mark, buckets)
-
-        return _checkpointed(stream, warehouse, self.name).foreachBatch(apply)
+        state = self.merge(stream).withColumn(BUCKET, F.lit(0))
+        subtotals = self.subtotal(state)
+        warehouse.create_missing(
+            {
+                self.state_table: state.schema,
+                self.subtotal_table: subtotals.schema,
+                self.name: self.finish(subtotals).schema,
+            }
+        )
+        writer = _checkpointed(stream, warehouse, self.name)
+        return writer.foreachBatch(partial(self._apply, warehouse))
+
+    def _apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        """Commit a batch together with its id, so that one offered again is passed over."""
+        at_first = {"next_batch": 0, "buckets": _BUCKETS_PER_TASK * task_count(warehouse.spark)}
+        progress = warehouse.mark(self.name) or at_first
+        if batch_id < progress["next_batch"]:
+            return
+        bucket = F.pmod(F.shiftright(self.key, _BUCKET_WIDTH_BITS), progress["buckets"]).cast("int")
+        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+        earlier = warehouse.read(self.state_table, touched).drop(BUCKET)
+        state = self.merge(earlier.unionByName(batch)).withColumn(BUCKET, bucket)
+        untouched = warehouse.read(self.subtotal_table).where(~F.col(BUCKET).isin(touched))
+        with warehouse.commit() as commit:
+            state = commit.replace_partitions(self.state_table, state, BUCKET, touched)
+            subtotals = untouched.unionByName(self.subtotal(state))
+            commit.replace(self.name, self.finish(commit.replace(self.subtotal_table, subtotals)))
+            commit.mark(self.name, {**progress, "next_batch": batch_id + 1})
 
 
 def _checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
     """The checkpoint lives with the tables, so that neither can be reused without the other."""
     return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-
-
-def _create_missing(warehouse: Warehouse, shapes: dict[str, DataFrame]) -> None:
-    """Create the tables empty, so that they can be read before the first batch."""
-    missing = shapes.keys() - set(warehouse.table_names)
-    if missing:
-        with warehouse.commit() as commit:
-            for name in missing:
-                commit.create(name, shapes[name].schema)

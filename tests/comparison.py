@@ -5,13 +5,14 @@ from __future__ import annotations
 import io
 import math
 import re
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.schema import INPUT_TABLES
 
@@ -27,13 +28,24 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+@contextmanager
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """As if every table were too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch("shelfspark.operators.joins.BROADCAST_ROWS", -1):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
 def table_of(frame: DataFrame) -> pd.DataFrame:
     """The rows for pandas, with decimals as floats."""
-    decimals = {name: frame[name].cast("double") for name, kind in frame.dtypes if "decimal" in kind}
+    decimals = {n: frame[n].cast("double") for n, kind in frame.dtypes if "decimal" in kind}
     return frame.withColumns(decimals).toArrow().to_pandas()
 
 
@@ -56,7 +68,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], o
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str):
     """Row order counts too if the statement ends in an ORDER BY on a line of its own."""
     expected = connect(data_dir).execute(statement)
-    assert frame.columns == [column[0] for column in expected.description]
+    columns = [column[0] for column in expected.description]
+    assert frame.columns == columns, f"{frame.columns} != {columns}"
     ordered = bool(re.search(r"\nORDER BY .*\n\Z", statement))
     assert_same_rows(rows_of(frame), expected.fetchall(), ordered)
 
@@ -68,4 +81,4 @@ def _same_value(got, wanted) -> bool:
 
 
 def _sort_key(row: Sequence) -> list:
-    return [(value is None, round(value, 5) if isinstance(value, float) else value) for value in row]
+    return [(v is None, round(v, 5) if isinstance(v, float) else v) for v in row]

@@ -12,8 +12,6 @@ from shelfspark.sources.files import Files
 from shelfspark.sources.warehouse import Warehouse
 from tests.datasets import awkward_tables, write_tables
 
-pytest.register_assert_rewrite("tests.comparison")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -127,7 +127,7 @@ def csv_records(files: Mapping[int, Sequence[str | None]]) -> list[dict]:
     numbered = [
         {"load_id": load_id, "record_no": record_no, "record": record}
         for load_id, records in files.items()
-        for record_no, record in enumerate(["﻿header", *records], start=1)
+        for record_no, record in enumerate(["\ufeffheader", *records], start=1)
     ]
     return [{"record_id": record_id, **row} for record_id, row in enumerate(numbered, start=1)]
 
@@ -197,7 +197,7 @@ def awkward_tables() -> dict[Table, Rows]:
 
 
 def _awkward_products(chance: random.Random) -> list[dict]:
-    brands = ["Acme", "acme", "Acme ", "Bolt", "Café", "Café", "CafÃ©", "Idle"]
+    brands = ["Acme", "acme", "Acme ", "Bolt", "Café", "Cafe\u0301", "CafÃ©", "Idle"]
     products = [
         product(
             number * 37 - 100,
@@ -245,7 +245,9 @@ def _awkward_orders(chance: random.Random, products: Rows, stores: Rows) -> list
     drawn = [
         order(
             number * 11 - 30,
-            *map(chance.choice, (store_ids, product_ids, days, [0, -2, 1, 1, 2, 3, 2**31 - 1], values)),
+            *map(chance.choice, (store_ids, product_ids, days)),
+            chance.choice([0, -2, 1, 1, 2, 3, 2**31 - 1]),
+            chance.choice(values),
             created_timestamp=chance.choice(posted),
         )
         for number in range(600)
@@ -265,7 +267,8 @@ def _awkward_ledger(chance: random.Random, orders: Rows) -> list[dict]:
 
 def _awkward_feed(chance: random.Random, orders: Rows) -> list[dict]:
     new_lines = [order(10**10 + number, 1, -100) for number in (0, 0, 0, 0, 1, 2, 3, 4, 5, 6)]
-    changes = [{}] * 6 + [{"product_id": 404}, {"product_id": -63}, {"order_date": date(2025, 1, 1)}]
+    changes = [{}] * 6 + [{"product_id": 404}, {"product_id": -63}]
+    changes += [{"order_date": date(2025, 1, 1)}]
     changes += [{name: None} for name in schema.ORDERS.required]
     received = [None, POSTED, datetime(2026, 1, 1), datetime(2025, 12, 31, 23, 59, 59)]
     feed = [
@@ -282,8 +285,8 @@ def _awkward_feed(chance: random.Random, orders: Rows) -> list[dict]:
 
 
 def _awkward_product_records() -> list[dict]:
-    def record(product_id, code, name="Pack", category="Snacks", price="1.005", sub_brand="") -> str:
-        return f"{product_id},{category},Crisps,Acme,{sub_brand},Fam,F,{name},{code},1.0005,G,,{price}"
+    def record(key, code, name="Pack", category="Snacks", price="1.005", sub_brand="") -> str:
+        return f"{key},{category},Crisps,Acme,{sub_brand},Fam,F,{name},{code},1.0005,G,,{price}"
 
     good = [
         record(9001, "N1", '"a,""b""\nc\\"', sub_brand='""'),
@@ -349,7 +352,7 @@ def _awkward_transaction_records(known_order: int) -> list[dict]:
 
 def _awkward_templates() -> list[dict]:
     return [
-        template(9, (12.75, 12.1, 450, 0, 0.5), (1, 2, 3, 4, 5), labels=["g", None], flavour="épicé"),
+        template(9, (12.75, 12.1, 450, 0, 0.5), range(1, 6), labels=["g", None], flavour="épicé"),
         template(-3, (), ()),
         template(4, (6, 1200, 0), (9, 8), unit="PC", brand="Bolt", flavour=""),
         template(5, (None, 10, 20), (1, None, 0.35, 7), per_unit=True, sub_category="Nut Mix"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, no_broadcasts
 
 PACKAGES = [
     "shelfspark.plans.reports",
@@ -33,18 +34,27 @@ def stated_jobs() -> dict:
 
 JOBS = stated_jobs()
 
+# Each setting with its data set, and whether tables count as small enough to broadcast.
+SETTINGS = {
+    "sample": ("medium_data", True),
+    "awkward": ("awkward_data", True),
+    "shuffled": ("awkward_data", False),
+    "empty": ("empty_data", True),
+}
 
-@pytest.fixture(scope="module", params=["medium_data", "awkward_data", "empty_data"])
+
+@pytest.fixture(scope="module", params=SETTINGS)
 def comparisons(request, spark):
-    """The selected comparisons on one data set. They run side by side, being mostly planning."""
-    data_dir = request.getfixturevalue(request.param)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    """The selected comparisons in one setting. They run side by side, being mostly planning."""
+    data, may_broadcast = SETTINGS[request.param]
+    data_dir = request.getfixturevalue(data)
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
 
     def compare(name: str) -> None:
         job, statement = JOBS[name]
         assert_matches_sql(job(spark, data_dir), statement, data_dir)
 
-    with ThreadPoolExecutor(6) as pool:
+    with nullcontext() if may_broadcast else no_broadcasts(spark), ThreadPoolExecutor(6) as pool:
         names = [case["name"] for case in cases if case["comparisons"] == request.param]
         yield {name: pool.submit(compare, name) for name in names}
 

@@ -61,7 +61,11 @@ def test_price_per_unit(spark):
 
 @pytest.mark.parametrize(
     "values",
-    [[0.1] * 7, [1, 2, 50, -4, 7, 7, 900], [99999999.98, 99999999.99, 99999999.97] * 2 + [99999999.9]],
+    [
+        [0.1] * 7,
+        [1, 2, 50, -4, 7, 7, 900],
+        [99999999.98, 99999999.99, 99999999.97] * 2 + [99999999.9],
+    ],
 )
 def test_merged_spread_equals_the_spread_of_all_lines(spark, values):
     lines = frame(spark, ORDERS, [order(at, at % 3, value=v) for at, v in enumerate(values)])

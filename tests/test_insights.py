@@ -97,7 +97,8 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir
 @pytest.mark.parametrize("partitions", [1, 11])
 def test_frequent_products_stand_out_of_far_more_than_the_sketch_holds(spark, partitions):
     line = F.col("id")
-    product_id = F.when(line < 1001, -1).when(line < 1500, -2).when(line > 350_000, -3).otherwise(line)
+    planted = F.when(line < 1001, -1).when(line < 1500, -2).when(line > 350_000, -3)
+    product_id = planted.otherwise(line)
     lines = spark.range(0, 500_000, 1, partitions).select(product_id.alias("product_id"))
     found = sorted(rows_of(estimates.approx_frequent_products(lines)))
     assert [(row[0], row[2]) for row in found] == [(-3, 500_000), (-1, 500_000)]
@@ -125,7 +126,8 @@ def test_value_model_matches_least_squares(spark, data_dir):
     positive = " AND ".join(f"{name} > 0" for name in [*factors, "total_value"])
     expected = []
     for category, lines in known_lines(data_dir, positive).groupby("category"):
-        design, target = np.c_[np.ones(len(lines)), np.log(lines[factors])], np.log(lines.total_value)
+        design = np.c_[np.ones(len(lines)), np.log(lines[factors])]
+        target = np.log(lines.total_value)
         weights, _, rank, _ = np.linalg.lstsq(design, target)
         rmse = np.sqrt(np.mean((design @ weights - target) ** 2))
         fit = (np.exp(weights[0]), *weights[1:], rmse) if rank == 4 else (None,) * 5
@@ -146,7 +148,8 @@ def test_value_model_has_no_fit_when_one_factor_follows_from_another(spark):
 def alternating_means(data_dir: str) -> dict[int, float]:
     lines = known_lines(data_dir, "quantity > 0 AND total_value > 0 AND unit_price > 0")
     markup = np.log(lines.total_value / lines.quantity / lines.unit_price).to_numpy()
-    (stores, store_ids), (products, _) = pd.factorize(lines.store_id), pd.factorize(lines.product_id)
+    stores, store_ids = pd.factorize(lines.store_id)
+    products, _ = pd.factorize(lines.product_id)
     product_effects = np.zeros(products.max() + 1)
     for _ in range(5000):
         effects = np.bincount(stores, markup - product_effects[products]) / np.bincount(stores)
@@ -196,7 +199,11 @@ def test_segments_are_tight_stable_and_saved(spark, data_dir, warehouse):
 
 @pytest.mark.parametrize("profiles", [1, 3])
 def test_there_are_no_more_segments_than_distinct_profiles(spark, warehouse, profiles):
-    lines = [order(1, s, p, value=(s + 1) * (0.1 + p * (s % profiles))) for s in range(9) for p in (0, 1)]
+    lines = [
+        order(1, outlet, item, value=(outlet + 1) * (0.1 + item * (outlet % profiles)))
+        for outlet in range(9)
+        for item in (0, 1)
+    ]
     catalog = [product(0), product(1, category="Health")]
     star = star_of(spark, products=catalog, stores=[store(s) for s in range(9)], orders=lines)
     segments = segment_stores(star, warehouse).select("store_id", "segment", "distance")
@@ -239,7 +246,8 @@ def test_held_out_lines_change_no_forecast_or_score(spark, small_data):
         (assortment_recommendations, 90, "product_id", "hit"),
     ]
     for model, days, column, outcome in models:
-        before, after = (sorted(rows_of(model(altered(d, column)).drop(outcome))) for d in (0, days))
+        before = sorted(rows_of(model(altered(0, column)).drop(outcome)))
+        after = sorted(rows_of(model(altered(days, column)).drop(outcome)))
         assert before == after
 
 
@@ -257,19 +265,25 @@ def by_popularity(data_dir: str) -> list[tuple]:
 
 
 def test_without_clear_evidence_recommendations_follow_popularity(spark, data_dir):
-    assert_same_rows(rows_of(queries.assortment_recommendations(spark, data_dir)), by_popularity(data_dir))
+    picks = queries.assortment_recommendations(spark, data_dir)
+    assert_same_rows(rows_of(picks), by_popularity(data_dir))
 
 
 def test_recommendations_learn_a_marked_taste(spark, tmp_path):
     chance = random.Random(5)
 
     def pick(store_id: int) -> int:
-        return 6 * chance.randrange(150) + (store_id % 6 if chance.random() < 0.9 else chance.randrange(6))
+        first_of_six = 6 * chance.randrange(150)
+        return first_of_six + (store_id % 6 if chance.random() < 0.9 else chance.randrange(6))
 
     tables = {
         PRODUCTS: [product(n, category=CATEGORIES[n % 6], psku_code=f"F{n}") for n in range(900)],
         STORES: [store(number) for number in range(60)],
-        ORDERS: [order(1, s, pick(s), DAY + timedelta(d)) for s in range(60) for d in range(0, 360, 2)],
+        ORDERS: [
+            order(1, outlet, pick(outlet), DAY + timedelta(days))
+            for outlet in range(60)
+            for days in range(0, 360, 2)
+        ],
     }
     data = write_tables(tmp_path, tables)
     picks = table_of(queries.assortment_recommendations(spark, data))

@@ -14,7 +14,17 @@ from shelfspark.plans.loading.order_feed import FEED_QUARANTINE, merge_feed, scr
 from shelfspark.schema import CSV_SOURCES, ORDER_FEED, ORDERS, PRODUCTS, STORES
 from shelfspark.sources.warehouse import Warehouse
 from tests.comparison import rows_of
-from tests.datasets import POSTED, csv_records, delivery, fill, frame, order, product, star_of, store
+from tests.datasets import (
+    POSTED,
+    csv_records,
+    delivery,
+    fill,
+    frame,
+    order,
+    product,
+    star_of,
+    store,
+)
 
 
 def product_record(product_id: int, code: str | None = None, price="10") -> str:
@@ -50,7 +60,7 @@ def test_setup_twice_gives_commented_tables_with_single_rows(spark, warehouse):
 
 def test_fields_are_unquoted_and_rounded_but_never_trimmed(spark):
     text = '"7",Small,5,2.504," a,""b""\n\\","",,-0012, ,2012-02-29'
-    parsed = csv_loads.parse_records(records(spark, STORES, {1: [text]}), STORES)
+    parsed = csv_loads.parse_records(records(spark, STORES, {1: [text]}), STORES).rows
     assert rows_of(parsed.select(*STORES.supplied_columns, "fault")) == [
         (7, "Small", 5, Decimal("2.5"), ' a,"b"\n\\', "", None, -12, " ", date(2012, 2, 29), None)
     ]
@@ -149,7 +159,7 @@ def test_merge_rewrites_only_the_files_with_a_corrected_line(spark, warehouse, s
     with stopped_at_commit():
         merge_feed(warehouse, feed)
     changed = merge_feed(warehouse, feed).where("action <> 'unchanged'")
-    assert sorted(rows_of(changed.select("order_id", "action"))) == [(0, "updated"), (20, "inserted")]
+    assert dict(rows_of(changed.select("order_id", "action"))) == {0: "updated", 20: "inserted"}
     assert len(files_before & set(warehouse.read("orders").inputFiles())) == 2
     merged = column(warehouse, "orders", "order_id", "order_date", "created_timestamp")
     assert len(merged) == 10 and merged[0] == (0, moved, POSTED) and merged[-1][2] > POSTED

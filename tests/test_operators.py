@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from shelfspark.operators.baskets import Baskets
 from shelfspark.operators.constraints import count_breaches
 from shelfspark.operators.distinct import count_distinct_ids
-from shelfspark.operators.joins import flag_stored, join_dimension
+from shelfspark.operators.joins import join_dimension
 from shelfspark.operators.ordering import RunningTotal, with_position, with_running_totals
 from shelfspark.operators.quantiles import exact_quantiles
 from shelfspark.schema import ORDERS, PRODUCTS, STORES
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, no_broadcasts, rows_of
 from tests.datasets import frame, order, product, store
 
 
@@ -23,7 +23,8 @@ from tests.datasets import frame, order, product, store
 def test_running_totals_carry_over_ranges_and_restart_per_group(spark, rows_per_range):
     chance = random.Random(2)
     groups = ["hot"] * 6 + ["", 'a"b', "é", "\U0001f6d2", "z\\"]
-    rows = [(chance.choice(groups), key, key % 5) for key in chance.sample(range(-(2**60), 2**60), 900)]
+    keys = chance.sample(range(-(2**60), 2**60), 900)
+    rows = [(chance.choice(groups), key, key % 5) for key in keys]
     totals = with_running_totals(
         spark.createDataFrame(rows, "name string, key long, amount long"),
         ["name", "key"],
@@ -43,7 +44,8 @@ def test_running_totals_carry_over_ranges_and_restart_per_group(spark, rows_per_
 def test_a_hot_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(400_000).withColumn("name", F.lit("hot"))
     numbered = with_running_totals(rows, ["name", "id"], RunningTotal("nth", within=["name"]))
-    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("nth") == F.col("id") + 1))
+    rightly_numbered = F.count_if(F.col("nth") == F.col("id") + 1)
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(rightly_numbered)
     sizes = [size for _, size in rows_of(per_task)]
     assert sum(sizes) == 400_000 and max(sizes) < 100_000
 
@@ -67,22 +69,31 @@ def test_exact_quantiles_match_sorting(spark):
     }
     lines = frame(spark, ORDERS, [order(1, key, value=v) for key in groups for v in groups[key]])
     shares = {"lowest": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "highest": 1.0}
-    expected = [(key, *np.quantile(values, list(shares.values()))) for key, values in groups.items()]
+    expected = [(key, *np.quantile(groups[key], list(shares.values()))) for key in groups]
     assert_same_rows(rows_of(exact_quantiles(lines, ["store_id"], "total_value", shares)), expected)
 
 
+@pytest.fixture
+def without_broadcasts(spark):
+    with no_broadcasts(spark):
+        yield
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_dimension_too_large_to_broadcast_joins_the_same(spark, how):
-    lines = frame(spark, ORDERS, [order(at, [1, 1, 1, 2, 404, None][at % 6]) for at in range(300)])
+def test_a_dimension_too_large_to_broadcast_joins_the_same(spark, without_broadcasts, how):
+    lines = frame(spark, ORDERS, [order(at, [1, 1, 1, 2, 404, None][at % 6]) for at in range(900)])
     stores = frame(spark, STORES, [store(1), store(2), store(3)])
-    salted = join_dimension(lines, stores, "store_id", "order_id", how, broadcast_rows=2)
+    salted = join_dimension(lines, stores, "store_id", how)
     assert_same_rows(rows_of(salted), rows_of(lines.join(stores, "store_id", how)))
 
 
-def test_flag_stored_keeps_every_row_once(spark):
-    lines = frame(spark, ORDERS, [order(at, [1, 1, 404, None][at % 4]) for at in range(200)])
-    flagged = flag_stored(lines, frame(spark, STORES, [store(1)]), "store_id", "order_id", "known")
-    assert sorted(rows_of(flagged.select("order_id", "known"))) == [(n, n % 4 < 2) for n in range(200)]
+def test_a_hot_key_is_joined_by_many_tasks(spark, without_broadcasts):
+    store_id = F.when(F.col("id") < 1_000_000, 0).otherwise(F.col("id") % 5000)
+    lines = spark.range(2_000_000).select(F.xxhash64("id").alias("order_id"), store_id.alias("key"))
+    joined = join_dimension(lines, spark.range(5000).toDF("key"), "key")
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("order_id"))
+    sizes = [size for _, size, _ in rows_of(per_task)]
+    assert sum(sizes) == 2_000_000 and max(sizes) < 600_000
 
 
 @pytest.mark.parametrize("item_count", [9, 64, 150])
@@ -106,7 +117,8 @@ def test_baskets_match_counting_by_hand(spark, item_count):
 
 
 def test_each_broken_rule_is_counted(spark):
-    lines = [order(1), order(1), order(2, 404), order(3, None), order(4, quantity=0), order(5, value=0)]
+    lines = [order(1), order(1), order(2, 404), order(3, None)]
+    lines += [order(4, quantity=0), order(5, value=0)]
     breaches = count_breaches(
         frame(spark, ORDERS, lines),
         ORDERS,

@@ -76,7 +76,8 @@ def test_a_value_on_a_bound_is_in_the_higher_segment(star):
 
 def test_mean_gap_between_lines(star):
     fast = products.product_velocity(star, min_lines=2)
-    assert rows_of(fast.select("product_id", "avg_days_between_orders")) == [(3, 31.5), (1, 1), (4, 211)]
+    gaps = fast.select("product_id", "avg_days_between_orders")
+    assert rows_of(gaps) == [(3, 31.5), (1, 1), (4, 211)]
 
 
 def test_units_are_listed_in_order_or_null(star):

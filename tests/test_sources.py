@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.schema import ORDERS, PRODUCTS
-from shelfspark.session import materialize, scratch_folder, scratch_root
+from shelfspark.scratch import materialize, scratch_folder, scratch_root
 from shelfspark.sources.csv_files import export_csv, latest_export, read_csv
 from shelfspark.sources.policy import allowed_categories, read_policy_files
 from shelfspark.sources.sql_catalog import register_table, register_views
@@ -88,8 +88,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_csv_keeps_awkward_text(spark, tmp_path):
     # Made-up names with every character that CSV writers and readers tend to damage.
-    names = [" ", " a ", '"', '""', 'a"b', "\\", 'a\\"', ",", "\n", "\r", "a\r\nb", "#x", "\t", "null"]
-    names += ["\\N", "é\U0001f6d2", "﻿x", "\x00", '"a",b', "x" * 100_000]
+    names = [" ", " a ", '"', '""', 'a"b', "\\", 'a\\"', ","]
+    names += ["\n", "\r", "a\r\nb", "#x", "\t", "null"]
+    names += ["\\N", "é\U0001f6d2", "\ufeffx", "\x00", '"a",b', "x" * 100_000]
     rows = frame(spark, PRODUCTS, [product(at, sku=name) for at, name in enumerate(names)])
     for partitions in (1, len(names)):
         path = export_csv(rows.repartition(partitions), PRODUCTS, str(tmp_path))

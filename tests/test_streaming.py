@@ -21,7 +21,13 @@ from tests.datasets import arrow_table, awkward_tables, order
 # Each stream with its streamed inputs, its static inputs, its result table and its SQL.
 STREAMS = [
     (orders.daily_volume, [ORDERS], [STORES], orders.DAILY_VOLUME, sql.STREAM_DAILY_VOLUME),
-    (orders.ordering_spells, [ORDERS], [STORES], orders.ORDERING_SPELLS, sql.STREAM_ORDERING_SPELLS),
+    (
+        orders.ordering_spells,
+        [ORDERS],
+        [STORES],
+        orders.ORDERING_SPELLS,
+        sql.STREAM_ORDERING_SPELLS,
+    ),
     (feed.feed_monitor, [ORDER_FEED], [STORES], feed.FEED_MONITOR, sql.STREAM_FEED_MONITOR),
     (
         feed.brand_market_share,
@@ -67,7 +73,9 @@ def lose_last_batch_commit(checkpoint: Path) -> None:
         path.unlink()
 
 
-@pytest.mark.parametrize("job, streamed, static, table, statement", STREAMS, ids=[s[3] for s in STREAMS])
+@pytest.mark.parametrize(
+    "job, streamed, static, table, statement", STREAMS, ids=[case[3] for case in STREAMS]
+)
 def test_result_is_current_after_each_batch_and_restart(
     spark, tmp_path, stopped_at_commit, job, streamed, static, table, statement
 ):
@@ -110,7 +118,7 @@ def test_orders_are_posted_exactly_once(spark, tmp_path):
 
 
 def test_a_batch_rewrites_only_the_state_of_nearby_orders(spark, tmp_path, warehouse):
-    arrivals, state = Arrivals(tmp_path / "data", [], []), f"{ledger.TRANSACTION_AUDIT}_orders"
+    arrivals, state = Arrivals(tmp_path / "data", [], []), f"{ledger.TRANSACTION_AUDIT}_state"
     arrivals.add(TRANSACTIONS, "none", [])
 
     def state_after(order_id: int) -> set[str]:
