@@ -145,7 +145,10 @@ def with_raw_text(judged: DataFrame, records: DataFrame, table: Table) -> DataFr
 
 
 def load_files(warehouse: Warehouse, paths: Mapping[Table, str]) -> dict[Table, DataFrame]:
-    """Append a CSV file or folder to each table, or raise before anything is written."""
+    """Append a CSV file or folder to each table, or raise before anything is written.
+
+    Fields may hold line breaks, so a file is read by one task. Supply a large load as many files.
+    """
     incoming = {table: _checked_file(warehouse, table, path) for table, path in paths.items()}
     with warehouse.commit() as commit:
         return {t: commit.append(t.name, as_stored(rows, t)) for t, rows in incoming.items()}

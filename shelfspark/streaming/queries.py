@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.schema import ORDER_FEED, ORDERS, PRODUCTS, STORES, TRANSACTIONS
+from shelfspark.schema import ORDERS, TRANSACTIONS
 from shelfspark.scratch import scratch_folder
 from shelfspark.sources.inputs import read_input, stream_input
 from shelfspark.sources.warehouse import scratch_warehouse
 from shelfspark.streaming import feed, ledger, orders
+from shelfspark.streaming.live_tables import LIVE_TABLES
 from shelfspark.streaming.sinks import drain
 
 
@@ -22,37 +23,30 @@ def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each day's orders are posted, from the streams of both fact tables."""
-    warehouse = scratch_warehouse(spark)
-    streams = (stream_input(spark, data_dir, table) for table in (ORDERS, TRANSACTIONS))
-    drain(ledger.transaction_audit(*streams, warehouse))
-    return warehouse.read(ledger.TRANSACTION_AUDIT)
+    return _drained(spark, data_dir, ledger.TRANSACTION_AUDIT)
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, revenue and ordering stores per day and store format, from the order stream."""
-    warehouse, stores = scratch_warehouse(spark), read_input(spark, data_dir, STORES)
-    drain(orders.daily_volume(stream_input(spark, data_dir, ORDERS), stores, warehouse))
-    return warehouse.read(orders.DAILY_VOLUME)
+    return _drained(spark, data_dir, orders.DAILY_VOLUME)
 
 
 def stream_ordering_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's unbroken runs of replenishment, from the order stream."""
-    warehouse, stores = scratch_warehouse(spark), read_input(spark, data_dir, STORES)
-    drain(orders.ordering_spells(stream_input(spark, data_dir, ORDERS), stores, warehouse))
-    return warehouse.read(orders.ORDERING_SPELLS)
+    return _drained(spark, data_dir, orders.ORDERING_SPELLS)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, invalid and late deliveries per day of receipt, from the feed."""
-    warehouse, stores = scratch_warehouse(spark), read_input(spark, data_dir, STORES)
-    drain(feed.feed_monitor(stream_input(spark, data_dir, ORDER_FEED), stores, warehouse))
-    return warehouse.read(feed.FEED_MONITOR)
+    return _drained(spark, data_dir, feed.FEED_MONITOR)
 
 
 def stream_brand_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand shares over the feed, in which a correction replaces what it corrects."""
+    return _drained(spark, data_dir, feed.BRAND_MARKET_SHARE)
+
+
+def _drained(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
-    dimensions = (read_input(spark, data_dir, table) for table in (STORES, PRODUCTS))
-    deliveries = stream_input(spark, data_dir, ORDER_FEED)
-    drain(feed.brand_market_share(deliveries, *dimensions, warehouse))
-    return warehouse.read(feed.BRAND_MARKET_SHARE)
+    drain(LIVE_TABLES[table].writer(warehouse, data_dir))
+    return warehouse.read(table)

@@ -95,7 +95,8 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir
 
 
 @pytest.mark.parametrize("partitions", [1, 11])
-def test_frequent_products_stand_out_of_far_more_than_the_sketch_holds(spark, partitions):
+def test_frequent_products_are_found_among_too_many_to_track(spark, monkeypatch, partitions):
+    monkeypatch.setattr(estimates, "_TASKS_PER_MERGE", 3)
     line = F.col("id")
     planted = F.when(line < 1001, -1).when(line < 1500, -2).when(line > 350_000, -3)
     product_id = planted.otherwise(line)

@@ -10,40 +10,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfspark.schema import ORDER_FEED, ORDERS, PRODUCTS, STORES, TRANSACTIONS, Table
+from shelfspark.schema import ORDERS, TRANSACTIONS, Table
 from shelfspark.sources.inputs import input_path, read_input, stream_input
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming import feed, ledger, orders, sql
+from shelfspark.streaming.live_tables import LIVE_TABLES
 from shelfspark.streaming.sinks import drain
 from tests.comparison import assert_matches_sql
 from tests.datasets import arrow_table, awkward_tables, order
 
-# Each stream with its streamed inputs, its static inputs, its result table and its SQL.
-STREAMS = [
-    (orders.daily_volume, [ORDERS], [STORES], orders.DAILY_VOLUME, sql.STREAM_DAILY_VOLUME),
-    (
-        orders.ordering_spells,
-        [ORDERS],
-        [STORES],
-        orders.ORDERING_SPELLS,
-        sql.STREAM_ORDERING_SPELLS,
-    ),
-    (feed.feed_monitor, [ORDER_FEED], [STORES], feed.FEED_MONITOR, sql.STREAM_FEED_MONITOR),
-    (
-        feed.brand_market_share,
-        [ORDER_FEED],
-        [STORES, PRODUCTS],
-        feed.BRAND_MARKET_SHARE,
-        sql.STREAM_BRAND_MARKET_SHARE,
-    ),
-    (
-        ledger.transaction_audit,
-        [ORDERS, TRANSACTIONS],
-        [],
-        ledger.TRANSACTION_AUDIT,
-        sql.STREAM_TRANSACTION_AUDIT,
-    ),
-]
+STATEMENTS = {
+    orders.DAILY_VOLUME: sql.STREAM_DAILY_VOLUME,
+    orders.ORDERING_SPELLS: sql.STREAM_ORDERING_SPELLS,
+    feed.FEED_MONITOR: sql.STREAM_FEED_MONITOR,
+    feed.BRAND_MARKET_SHARE: sql.STREAM_BRAND_MARKET_SHARE,
+    ledger.TRANSACTION_AUDIT: sql.STREAM_TRANSACTION_AUDIT,
+}
 
 
 class Arrivals:
@@ -73,19 +55,15 @@ def lose_last_batch_commit(checkpoint: Path) -> None:
         path.unlink()
 
 
-@pytest.mark.parametrize(
-    "job, streamed, static, table, statement", STREAMS, ids=[case[3] for case in STREAMS]
-)
-def test_result_is_current_after_each_batch_and_restart(
-    spark, tmp_path, stopped_at_commit, job, streamed, static, table, statement
-):
-    arrivals, root = Arrivals(tmp_path / "data", streamed, static), tmp_path / "warehouse"
+@pytest.mark.parametrize("table", LIVE_TABLES)
+def test_result_is_current_after_each_batch_and_restart(spark, tmp_path, stopped_at_commit, table):
+    live, root = LIVE_TABLES[table], tmp_path / "warehouse"
+    arrivals = Arrivals(tmp_path / "data", live.streamed, live.static)
 
     def run() -> None:
-        streams = [stream_input(spark, arrivals.data_dir, t, files_per_batch=1) for t in streamed]
-        dimensions = [read_input(spark, arrivals.data_dir, t) for t in static]
-        drain(job(*streams, *dimensions, Warehouse(spark, str(root))))
-        assert_matches_sql(Warehouse(spark, str(root)).read(table), statement, arrivals.data_dir)
+        warehouse = Warehouse(spark, str(root))
+        drain(live.writer(warehouse, arrivals.data_dir, files_per_batch=1))
+        assert_matches_sql(warehouse.read(table), STATEMENTS[table], arrivals.data_dir)
 
     arrivals.deliver(0)
     run()
