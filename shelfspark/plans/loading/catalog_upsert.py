@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.merge import Merge
 from shelfspark.plans.loading.csv_loads import parse_records, with_raw_text
+from shelfspark.plans.loading.merge import Merge
 from shelfspark.schema import PRODUCTS
 from shelfspark.scratch import materialize
 from shelfspark.session import run_together

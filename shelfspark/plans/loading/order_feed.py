@@ -12,7 +12,7 @@ from shelfspark.operators.constraints import (
     lacks_required,
 )
 from shelfspark.operators.joins import broadcast_if_small, join_dimension
-from shelfspark.operators.merge import Merge
+from shelfspark.plans.loading.merge import Merge
 from shelfspark.schema import ORDERS, STORES
 from shelfspark.scratch import materialize_counted
 from shelfspark.session import run_together
