@@ -1,62 +1,65 @@
-"""A monthly summary per store and category that is kept up to date from newly posted orders."""
+"""A monthly summary per store and category that is kept up to date from newly posted orders.
+
+An increment's name is committed with its rows, and a name seen before is passed over. So an
+increment must be complete when it is offered, and lines posted later need a new name.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfspark.functions.measures import line_totals, merged_totals, month_of
 from shelfspark.operators.joins import join_dimension, stack
+from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.sources.warehouse import Warehouse
 
 MONTHLY_MART = "monthly_mart"
 
 _KEYS = ["month", "store_id", "category"]
-_COLUMNS = """month date, store_id bigint, category string,
-    orders bigint, units bigint, revenue decimal(22,2)"""
+
+
+def apply_increment(warehouse: Warehouse, name: str, lines: DataFrame, products: DataFrame) -> None:
+    """Add lines to the months they were ordered in, and rewrite only those months."""
+    summary, touched = materialize_measured(
+        _summarize(lines, products), columnar=True, months=F.collect_set("month")
+    )
+    _merge(warehouse, name, summary, touched["months"])
 
 
 def refresh_mart(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Apply the order history as one increment per year of posting, and return the summary."""
-    warehouse.create_missing({MONTHLY_MART: T.StructType.fromDDL(_COLUMNS)})
-    for name, lines in yearly_increments(orders):
-        apply_increment(warehouse, name, lines, products)
+    """Apply a whole order history in increments, and return the summary.
+
+    There is one increment per year of posting, oldest first, and a last one for the lines without
+    a time of posting. All of them are summed up in one pass over the orders.
+    """
+    posted = F.year("created_timestamp").alias("posted")
+    summaries = materialize(_summarize(orders, products, posted), columnar=True)
+    warehouse.create_missing({MONTHLY_MART: summaries.drop("posted").schema})
+    months_by_year = dict(summaries.groupBy("posted").agg(F.collect_set("month")).collect())
+    for year in sorted(months_by_year, key=lambda year: (year is None, year)):
+        summary = summaries.where(F.col("posted").eqNullSafe(year)).drop("posted")
+        name = "undated" if year is None else str(year)
+        _merge(warehouse, name, summary, months_by_year[year])
     return warehouse.read(MONTHLY_MART)
 
 
-def apply_increment(warehouse: Warehouse, name: str, lines: DataFrame, products: DataFrame) -> None:
-    """Add lines to the months they were ordered in, and rewrite only those months.
+def _summarize(lines: DataFrame, products: DataFrame, *further_keys: Column) -> DataFrame:
+    known = join_dimension(lines, products.select("product_id", "category"), "product_id")
+    groups = known.select("*", month_of("order_date")).groupBy(*_KEYS, *further_keys)
+    return groups.agg(*line_totals())
 
-    The increment's name is committed with its rows, and a name seen before is passed over. So an
-    increment must be complete when it is offered, and later lines need a new name.
-    """
+
+def _merge(warehouse: Warehouse, name: str, summary: DataFrame, months: Collection[date]) -> None:
     mark = f"{MONTHLY_MART} increment {name}"
     if warehouse.mark(mark):
         return
-    months = [row.month for row in lines.select(month_of("order_date")).distinct().collect()]
-    known = join_dimension(lines, products.select("product_id", "category"), "product_id")
-    rows = known.select("*", month_of("order_date")).groupBy(*_KEYS).agg(*line_totals())
     if MONTHLY_MART in warehouse.table_names:
         stored = warehouse.read(MONTHLY_MART, months)
-        rows = stack(rows, stored).groupBy(*_KEYS).agg(*merged_totals())
+        summary = stack(summary, stored).groupBy(*_KEYS).agg(*merged_totals())
     with warehouse.commit() as commit:
-        commit.replace_partitions(MONTHLY_MART, rows, "month", months)
+        commit.replace_partitions(MONTHLY_MART, summary, "month", months)
         commit.mark(mark)
-
-
-def yearly_increments(orders: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The lines of each year of posting, oldest first, then those without a time of posting."""
-    posted = F.col("created_timestamp")
-    years = {row[0] for row in orders.select(F.year(posted)).distinct().collect()}
-    for year in sorted(years - {None}):
-        # Unlike a test of the year, a range of timestamps reaches the Parquet scan.
-        yield str(year), orders.where((posted >= _new_year(year)) & (posted < _new_year(year + 1)))
-    if None in years:
-        yield "undated", orders.where(posted.isNull())
-
-
-def _new_year(year: int) -> Column:
-    return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast("timestamp_ntz")

@@ -7,7 +7,6 @@ import re
 import pytest
 
 from shelfspark.plans.maintenance.history import cap_by_whole_days
-from shelfspark.plans.maintenance.mart import yearly_increments
 from shelfspark.plans.reports import brands, formats, products
 from shelfspark.plans.reports.pack import STANDARD_REPORTS
 from shelfspark.sources.star import Star
@@ -43,7 +42,5 @@ def test_top_lists_are_cut_before_they_are_gathered(star):
     assert "WindowGroupLimit" in plan_of(formats.top_products_per_format(star))
 
 
-def test_cut_off_dates_reach_the_scan(star):
-    _, first_year = next(yearly_increments(star.orders))
-    assert "LessThan(created_timestamp" in plan_of(first_year)
+def test_the_last_kept_day_reaches_the_scan(star):
     assert "LessThanOrEqual(order_date" in plan_of(cap_by_whole_days(star.orders, 100))
