@@ -111,7 +111,10 @@ def _total_in_range(total: RunningTotal, order_by: Sequence[str]) -> Column:
 
 
 def _carried_totals(ranged: DataFrame, splits: Column, total: RunningTotal) -> DataFrame:
-    """One row per range: what the group that straddles its start has gathered before it."""
+    """What the group that straddles a range's start has gathered before it.
+
+    There is one row per range, so ``_MAX_RANGES`` bounds both the window here and the broadcast.
+    """
     last_key = F.get(splits, F.col(_RANGE))
     open_at_end = all_of(F.col(name) == last_key[name] for name in total.within)
     amount = F.count("*") if total.of is None else F.sum(total.of)

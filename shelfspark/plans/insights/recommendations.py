@@ -149,7 +149,7 @@ def _tastes(ordered: DataFrame) -> DataFrame:
         shelves.groupBy(*_STORE)
         .agg(F.sum("lines").alias("size"))
         .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(_SHELVES - 1))))
-        .join(F.broadcast(market), _SHELF)
+        .join(broadcast_if_small(market, 2 * _SHELVES), _SHELF)
         .join(shelves, _STORE_SHELF, "left")
     )
     taste = (or_zero("lines") + PRIOR_LINES) / (F.col("size") * F.col("market_share") + PRIOR_LINES)

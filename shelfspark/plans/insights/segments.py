@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.draws import DEFAULT_SEED
 from shelfspark.functions.measures import merged_revenue
 from shelfspark.functions.money import money_sum
+from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.session import run_together
 from shelfspark.sources.star import Star
@@ -63,7 +64,7 @@ def segment_stores(
     )
     numbered = clusters.withColumn("segment", F.row_number().over(Window.orderBy("first_store")))
     centres = warehouse.publish(SEGMENT_CENTRES, numbered.drop("first_store"))
-    placed = members.join(F.broadcast(centres), "cluster")
+    placed = members.join(broadcast_if_small(centres, segments), "cluster")
     distance = _distance(F.col("mix"), F.col("centre")).alias("distance")
     return placed.select("store_id", "revenue", "segment", distance)
 

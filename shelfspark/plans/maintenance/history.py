@@ -23,6 +23,7 @@ def cap_by_whole_days(orders: DataFrame, row_limit: int) -> DataFrame:
     """The lines of the earliest days, through the one that reaches ``row_limit``; 0 keeps all."""
     if not row_limit:
         return orders
+    # The window has one row per calendar day.
     earlier_lines = F.sum("count").over(Window.orderBy("order_date")) - F.col("count")
     days = orders.groupBy("order_date").count().withColumn("earlier_lines", earlier_lines)
     kept_days = days.where(F.col("earlier_lines") < row_limit)

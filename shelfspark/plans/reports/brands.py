@@ -58,5 +58,6 @@ def top_brands(star: Star, limit: int = 10) -> DataFrame:
 def category_share(star: Star) -> DataFrame:
     """Each category's share of the revenue of all known products."""
     categories = star.sold_products.groupBy("category").agg(merged_revenue())
+    # The window has one row per category.
     share = percent(F.col("revenue"), F.sum("revenue").over(Window.partitionBy()))
     return categories.withColumn("pct", share).orderBy(F.desc("revenue"), "category")

@@ -24,7 +24,7 @@ def price_segments(star: Star, bounds: Sequence[int] = SEGMENT_BOUNDS) -> DataFr
     labels = [f"₹{low}-{high}" for low, high in pairwise((0, *bounds))] + [f"₹{bounds[-1]}+"]
     band = sum((F.col("total_value") >= bound).cast("int") for bound in bounds)
     bands = star.orders.groupBy(band.alias("band")).agg(*line_totals())
-    everything = Window.partitionBy()
+    all_bands = Window.partitionBy()
     segments = bands.select(
         "band",
         F.get(F.lit(labels), "band").alias("price_segment"),
@@ -32,8 +32,8 @@ def price_segments(star: Star, bounds: Sequence[int] = SEGMENT_BOUNDS) -> DataFr
         F.col("revenue").alias("total_revenue"),
         mean_value().alias("avg_order_value"),
         (F.col("units") / F.col("orders")).alias("avg_quantity"),
-        percent(F.col("orders"), F.sum("orders").over(everything)).alias("order_pct"),
-        percent(F.col("revenue"), F.sum("revenue").over(everything)).alias("revenue_pct"),
+        percent(F.col("orders"), F.sum("orders").over(all_bands)).alias("order_pct"),
+        percent(F.col("revenue"), F.sum("revenue").over(all_bands)).alias("revenue_pct"),
     )
     return segments.orderBy("band").drop("band")
 

@@ -27,6 +27,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def make_folder(self, folder: str) -> None:
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)

@@ -50,7 +50,10 @@ def qualified_name(database: str, name: str) -> str:
 
 def _location(warehouse: Warehouse, name: str) -> str:
     """One path, or path pattern, that covers exactly the table's folders."""
-    folders = list(warehouse.folders(name)) or [f"{warehouse.root}/{name}/empty"]
+    folders = list(warehouse.folders(name))
+    if not folders:
+        folders = [f"{warehouse.root}/{name}/empty"]
+        warehouse.files.make_folder(folders[0])
     stored_in_paths = {posixpath.basename(folder).partition("=")[0] for folder in folders}
     if stored_in_paths & set(warehouse.schema(name).fieldNames()):
         raise ValueError(f"{name} is partitioned by one of its columns; use register_views")

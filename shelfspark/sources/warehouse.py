@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfspark.operators.joins import stack
 from shelfspark.schema import Table
 from shelfspark.scratch import scratch_folder
 from shelfspark.sources.files import Files
@@ -29,6 +30,10 @@ from shelfspark.sources.inputs import input_path
 Folders = dict[str, str | None]
 
 
+class MissingTable(LookupError):
+    """A job needs a table that the warehouse doesn't have."""
+
+
 class Warehouse:
     """The tables under ``root``, as they were when opened or last committed through this object.
 
@@ -72,15 +77,16 @@ class Warehouse:
         return self.scan(name, self.schema(name), self.folders(name), "_metadata.file_path")
 
     def scan(self, name: str, schema: T.StructType, folders: Folders, *extra: str) -> DataFrame:
+        """The rows in some folders of a table, which need not be committed yet."""
         whole = [folder for folder, value in folders.items() if value is None]
         split = [folder for folder, value in folders.items() if value is not None]
-        columns = [*schema.fieldNames(), *extra]
-        rows = self.spark.read.schema(schema).parquet(*whole).select(*columns)
-        if not split:
-            return rows
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        partitioned = reader.parquet(*split).select(*columns)
-        return rows.unionByName(partitioned) if whole else partitioned
+        scans = []
+        if whole or not split:
+            scans.append(self.spark.read.schema(schema).parquet(*whole))
+        if split:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            scans.append(reader.parquet(*split))
+        return stack(*(rows.select(*schema.fieldNames(), *extra) for rows in scans))
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -111,7 +117,7 @@ class Warehouse:
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self._manifest["tables"]:
-            raise LookupError(f"the warehouse at {self.root} has no table {name}")
+            raise MissingTable(f"the warehouse at {self.root} has no table {name}")
         return self._manifest["tables"][name]
 
 
