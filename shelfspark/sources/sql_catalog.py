@@ -8,6 +8,8 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterable
 
+from pyspark.sql import SparkSession
+
 from shelfspark.schema import STAR_TABLES, Table
 from shelfspark.sources.warehouse import Warehouse
 
@@ -37,7 +39,7 @@ def register_table(warehouse: Warehouse, name: str, database: str = DEFAULT_DATA
         columns.append(f"{definition} COMMENT {_literal(comment)}" if comment else definition)
     full_name, location = qualified_name(database, name), _location(warehouse, name)
     create_database(warehouse, database)
-    warehouse.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    _drop_entry(warehouse.spark, full_name)
     warehouse.spark.sql(
         f"CREATE TABLE {full_name} ({', '.join(columns)}) USING parquet "
         f"COMMENT {_literal(table.comment)} LOCATION {_literal(location)}"
@@ -48,6 +50,14 @@ def qualified_name(database: str, name: str) -> str:
     return f"{_quoted(database)}.{_quoted(name)}"
 
 
+def _drop_entry(spark: SparkSession, full_name: str) -> None:
+    if not spark.catalog.tableExists(full_name):
+        return
+    if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+        raise ValueError(f"{full_name} is not an external table, so dropping it could lose data")
+    spark.sql(f"DROP TABLE {full_name}")
+
+
 def _location(warehouse: Warehouse, name: str) -> str:
     """One path, or path pattern, that covers exactly the table's folders."""
     folders = list(warehouse.folders(name))

@@ -72,6 +72,14 @@ def test_a_working_copy_is_open_to_sql_and_leaves_its_source_alone(spark, awkwar
     assert source.read_bytes() == before
 
 
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
+    spark.range(5).write.saveAsTable("default.precious")
+    warehouse.publish("precious", spark.range(1))
+    with pytest.raises(ValueError, match="not an external table"):
+        register_table(warehouse, "precious", "default")
+    assert spark.table("default.precious").count() == 5
+
+
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     before = set(Path(shared).rglob("rdd-*"))
