@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import total_of
 from shelfspark.operators.distinct import WORD_BITS, bit_of, explode_bits, word_of
-from shelfspark.operators.joins import broadcast_if_small, stack
+from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
 from shelfspark.operators.ordering import with_position
 from shelfspark.scratch import materialize_counted, materialize_measured
 
@@ -38,7 +38,7 @@ class Baskets:
 
         catalog = catalog.join(broadcast_if_small(self._items, self._item_count), "name")
         catalog, product_count = materialize_counted(catalog.drop("name"))
-        lines = orders.join(broadcast_if_small(catalog, product_count), "product_id", "left")
+        lines = join_dimension(orders, catalog, "product_id", "left", at_most=product_count)
         contents = self._contents(lines).groupBy("words").agg(F.count("*").alias("baskets"))
         self._contents_seen, measured = materialize_measured(contents, count=total_of("baskets"))
         self.count: int = measured["count"]

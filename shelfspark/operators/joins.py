@@ -35,17 +35,22 @@ def join_dimension(
     dimension: DataFrame,
     key: str,
     how: str = "inner",
+    *,
     spread_by: str = "order_id",
     key_source: DataFrame | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join each fact to its row of ``dimension``, without sending a hot key to one task.
 
-    Spark broadcasts a dimension that is within the session's limit. Beyond it, the facts of the
-    most frequent keys are dealt over all tasks by their ``spread_by`` column, and only those keys'
-    dimension rows are repeated. ``key_source`` may be a cheaper place than ``facts`` to find them.
-    A stream's hot keys cannot be known, so there every key is dealt over a few tasks.
+    The dimension is broadcast if its size is within the session's limit, or if it is known to have
+    ``at_most`` few enough rows. Otherwise the facts of the most frequent keys are dealt over all
+    tasks by their ``spread_by`` column, and only those keys' dimension rows are repeated.
+    ``key_source`` may be a cheaper place than ``facts`` to find them. A stream's hot keys cannot be
+    known, so there every key is dealt over a few tasks.
     """
-    if fits_broadcast(dimension):
+    if at_most is not None and at_most <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(dimension), key, how)
+    if at_most is None and fits_broadcast(dimension):
         return facts.join(dimension, key, how)
     if facts.isStreaming:
         salts = F.lit(_STREAM_SALTS)

@@ -78,7 +78,8 @@ def _shelved_catalog(products: DataFrame) -> DataFrame:
         F.min("product_id").alias("family_id"), F.max(shelf).alias("shelf")
     )
     packs = products.select("product_id", "psku_code")
-    return materialize(packs.join(families, "psku_code"), columnar=True)
+    shelved = join_dimension(packs, families, "psku_code", spread_by="product_id")
+    return materialize(shelved, columnar=True)
 
 
 def _family_history(star: Star, catalog: DataFrame, held_out_days: int) -> DataFrame:

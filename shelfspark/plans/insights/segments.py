@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 from itertools import chain
 
@@ -15,7 +14,7 @@ from shelfspark.functions.draws import DEFAULT_SEED
 from shelfspark.functions.measures import merged_revenue
 from shelfspark.functions.money import money_sum
 from shelfspark.operators.joins import broadcast_if_small
-from shelfspark.scratch import materialize, materialize_measured
+from shelfspark.scratch import materialize, materialize_counted
 from shelfspark.session import run_together
 from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import Warehouse
@@ -45,25 +44,9 @@ def segment_stores(
     Segments are numbered by their lowest ``store_id``. There are fewer than asked for only if
     there are fewer distinct profiles.
     """
-    profiles, measured = materialize_measured(store_profiles(star), stores=F.count("*"))
     categories = sorted(star.products.agg(F.collect_set("category")).first()[0])
-    # MLlib seeds each partition, so the same rows must always meet in the same order.
-    tasks = max(1, math.ceil(measured["stores"] / _STORES_PER_TASK))
-    points = materialize(
-        profiles.withColumn("shares", F.array(*(_share("mix", F.lit(name)) for name in categories)))
-        .withColumn("shares", F.col("shares").cast("array<double>"))
-        .repartition(tasks, "store_id")
-        .sortWithinPartitions("store_id")
-    )
-    members = _clustered(points, points.select("shares").distinct().limit(segments).count(), seed)
-
-    means = chain(*((F.lit(c), F.avg(F.col("shares")[at])) for at, c in enumerate(categories)))
-    clusters = members.groupBy("cluster").agg(
-        F.min("store_id").alias("first_store"),
-        F.create_map(*means).cast("map<string,double>").alias("centre"),
-    )
-    numbered = clusters.withColumn("segment", F.row_number().over(Window.orderBy("first_store")))
-    centres = warehouse.publish(SEGMENT_CENTRES, numbered.drop("first_store"))
+    members = _clustered(_as_points(store_profiles(star), categories), segments, seed)
+    centres = warehouse.publish(SEGMENT_CENTRES, _centres(members, categories))
     placed = members.join(broadcast_if_small(centres, segments), "cluster")
     distance = _distance(F.col("mix"), F.col("centre")).alias("distance")
     return placed.select("store_id", "revenue", "segment", distance)
@@ -73,17 +56,30 @@ def place_stores(star: Star, warehouse: Warehouse) -> DataFrame:
     """Put stores, such as new ones, into the saved segment whose centre is nearest."""
     saved = warehouse.read(SEGMENT_CENTRES).agg(F.collect_list(F.struct("segment", "centre")))
 
-    def option(saved: Column) -> Column:
-        distance = _distance(F.col("mix"), saved["centre"])
-        return F.struct(distance.alias("distance"), saved["segment"].alias("segment"))
+    def option(entry: Column) -> Column:
+        distance = _distance(F.col("mix"), entry["centre"])
+        return F.struct(distance.alias("distance"), entry["segment"].alias("segment"))
 
     stores = store_profiles(star).withColumn("centres", saved.scalar())
     placed = stores.withColumn("nearest", F.array_min(F.transform("centres", option)))
     return placed.select("store_id", "revenue", "nearest.segment", "nearest.distance")
 
 
-def _clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _as_points(profiles: DataFrame, categories: list[str]) -> DataFrame:
+    """Add ``shares``, one per category.
+
+    MLlib seeds each partition, so the same stores must always meet in the same order.
+    """
+    profiles, store_count = materialize_counted(profiles)
+    shares = [F.coalesce(F.try_element_at("mix", F.lit(name)), F.lit(0)) for name in categories]
+    points = profiles.withColumn("shares", F.array(*shares).cast("array<double>"))
+    tasks = store_count // _STORES_PER_TASK + 1
+    return materialize(points.repartition(tasks, "store_id").sortWithinPartitions("store_id"))
+
+
+def _clustered(points: DataFrame, at_most: int, seed: int) -> DataFrame:
     """Add ``cluster``, from the best of several starts that leaves no cluster empty."""
+    clusters = min(at_most, points.select("shares").distinct().count())
     if clusters < 2:
         return points.withColumn("cluster", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("shares"))
@@ -98,8 +94,13 @@ def _clustered(points: DataFrame, clusters: int, seed: int) -> DataFrame:
     raise RuntimeError(f"k-means found no {clusters} non-empty segments in {_MAX_STARTS} starts")
 
 
-def _share(mix: Column | str, category: Column) -> Column:
-    return F.coalesce(F.try_element_at(mix, category), F.lit(0.0))
+def _centres(members: DataFrame, categories: list[str]) -> DataFrame:
+    """One row per cluster, with its mean mix as ``centre`` and its number as ``segment``."""
+    means = chain(*((F.lit(c), F.avg(F.col("shares")[at])) for at, c in enumerate(categories)))
+    return members.groupBy("cluster").agg(
+        F.row_number().over(Window.orderBy(F.min("store_id"))).alias("segment"),
+        F.create_map(*means).cast("map<string,double>").alias("centre"),
+    )
 
 
 def _distance(mix: Column, centre: Column) -> Column:

@@ -23,7 +23,7 @@ from shelfspark.operators.constraints import (
     first_claims,
     lacks_required,
 )
-from shelfspark.operators.joins import narrowed_to, stack
+from shelfspark.operators.joins import join_dimension, narrowed_to, stack
 from shelfspark.schema import CSV_SOURCES, Table
 from shelfspark.scratch import materialize_counted, materialize_measured
 from shelfspark.session import estimated_bytes, run_together, task_count
@@ -87,7 +87,9 @@ def judge_records(parsed: ParsedRecords, table: Table, warehouse: Warehouse) ->
     if table.foreign_key:
         _, key, parent = table.foreign_key
         parents = narrowed_to(warehouse.read(parent.name), rows, count, key)
-        rows = rows.join(parents.select(key, F.lit(True).alias("has_parent")), key, "left")
+        parents = parents.select(key, F.lit(True).alias("has_parent"))
+        # Few enough rows have narrowed the parents to as few, so their count decides for both.
+        rows = join_dimension(rows, parents, key, "left", spread_by="record_id", at_most=count)
         reason = reason.when(F.col("has_parent").isNull(), "orphan")
     judged = rows.join(first.withColumn("is_first", F.lit(True)), "record_id", "left")
     return judged.select("record_id", "load_id", F.coalesce("fault", reason).alias("reason"))
@@ -110,10 +112,10 @@ def load_records(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> Lo
     headers = [rows.where(F.col("record_no") == _HEADER_RECORD) for rows in sources.values()]
     with warehouse.commit() as commit:
         loads = commit.append(LOAD_JOURNAL, _load_verdicts(stack(*judged, *headers)))
-        committed = loads.where("committed")
+        committed = loads.where("committed").select("load_id")
 
         def append(table: Table) -> tuple[Table, DataFrame]:
-            rows = parsed[table].rows.join(committed, "load_id", "left_semi")
+            rows = join_dimension(parsed[table].rows, committed, "load_id", spread_by="record_id")
             return table, commit.append(table.name, as_stored(rows, table))
 
         added = dict(run_together(spark, [partial(append, table) for table in parsed]))

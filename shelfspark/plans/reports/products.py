@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions.measures import line_totals, mean_value, merged_totals, or_zero
 from shelfspark.functions.money import MONEY_TOTAL, RATIO, rounded_quotient
 from shelfspark.operators.distinct import count_distinct_ids
-from shelfspark.operators.joins import broadcast_if_small
+from shelfspark.operators.joins import broadcast_if_small, join_dimension
 from shelfspark.operators.ordering import RunningTotal, with_running_totals
 from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 from shelfspark.sources.star import Star
@@ -64,7 +64,7 @@ def family_performance(star: Star, limit: int = 200) -> DataFrame:
     leader_ids = broadcast_if_small(leaders.select(family, "family_id"), limit)
     packs = star.products.select(family, "product_id").join(leader_ids, "family").drop("family")
     packs, pack_count = materialize_counted(packs)
-    lines = star.orders.join(broadcast_if_small(packs, pack_count), "product_id")
+    lines = join_dimension(star.orders, packs, "product_id", at_most=pack_count)
     reach = count_distinct_ids(lines, ["family_id"], "store_id", "store_penetration")
 
     reached = reach.join(broadcast_if_small(leaders, limit), "family_id")
@@ -128,9 +128,8 @@ def slow_movers(star: Star, min_lines: int = FAST_MOVER_LINES) -> DataFrame:
     fast = star.sales_by_product.where(F.col("orders") >= min_lines)
     catalog = star.products.select("product_id", "sku_code", "category", "brand")
     slow, slow_count = materialize_counted(catalog.join(fast, "product_id", "left_anti"))
-    slow_ids = broadcast_if_small(slow.select("product_id"), slow_count)
     sales = (
-        star.orders.join(slow_ids, "product_id", "left_semi")
+        join_dimension(star.orders, slow.select("product_id"), "product_id", at_most=slow_count)
         .groupBy("product_id")
         .agg(
             *line_totals(),
