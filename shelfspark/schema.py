@@ -242,8 +242,12 @@ ORDER_FEED = Table(
         **{f.name: f.dataType for f in ORDERS.supplied_schema},
         received_at=_TIMESTAMP,
     ),
+    comment="Order lines as they arrive, unscreened; an order may come again, corrected",
+    column_comments={"delivery_id": "Rises with sending; rows that share one are exact copies"},
 )
 
+# One row per raw record. ``record_id`` rises with arrival, a load has at most one file per table,
+# and ``record_no`` is the place in that file, where 1 is the header.
 _CSV_RECORDS = _columns(record_id=_ID, load_id=_ID, record_no=_INT, record=_TEXT)
 
 # For each table that is loaded from CSV, the input that holds its files' raw records.
@@ -270,6 +274,13 @@ PACK_TEMPLATES = Table(
         sigma=T.DoubleType(),
         flavour=_TEXT,
     ),
+    comment="The curated product families; sizes, base_prices and labels match by position",
+    column_comments={
+        "unit": "G, ML, or PC for packs that are counted",
+        "per_unit": "Whether base_prices are per unit of size and not per pack",
+        "labels": "The text that follows the size in a pack's name",
+        "sigma": "Relative spread of the list price around the base price",
+    },
 )
 
 FILLER_RULES = Table(
@@ -287,13 +298,26 @@ FILLER_RULES = Table(
         min_rate=PRICE,
         max_rate=PRICE,
     ),
+    comment="How each category is topped up with generic families",
+    column_comments={
+        "category_rank": "The category's place in the catalog",
+        "sku_divisor": "How many curated packs count as one family",
+        "min_rate": "Lowest price per unit of size",
+        "max_rate": "Highest price per unit of size",
+    },
 )
 
 CODE_ABBREVIATIONS = Table(
-    "code_abbreviations", _columns(kind=_TEXT, full_name=_TEXT, abbreviation=_TEXT)
+    "code_abbreviations",
+    _columns(kind=_TEXT, full_name=_TEXT, abbreviation=_TEXT),
+    comment="Short forms for product codes; kind is brand or sub_category",
 )
 
-BRAND_POLICY = Table("brand_policy", _columns(file_name=_TEXT, content=_TEXT))
+BRAND_POLICY = Table(
+    "brand_policy",
+    _columns(file_name=_TEXT, content=_TEXT),
+    comment="JSON documents that say which brand may sell in which categories",
+)
 
 INPUT_TABLES = (
     *STAR_TABLES,
