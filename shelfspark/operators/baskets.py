@@ -31,14 +31,17 @@ class Baskets:
 
     def __init__(self, orders: DataFrame, products: DataFrame, item_column: str):
         catalog = products.select("product_id", F.col(item_column).alias("name"))
-        names, self._item_count = materialize_counted(catalog.select("name").distinct())
-        numbered = with_position(names, ["name"], "number", self._item_count)
-        self._items = numbered.withColumn("number", F.col("number") - 1)
+        names, sizes = materialize_measured(
+            catalog.groupBy("name").count(), items=F.count("*"), products=total_of("count")
+        )
+        self._item_count = sizes["items"]
         self._places = min(max(self._item_count, 1), WORD_BITS)
+        items = with_position(names.select("name"), ["name"], "number", self._item_count)
+        items = items.withColumn("number", F.col("number") - 1)
+        self._items = broadcast_if_small(items, self._item_count)
 
-        catalog = catalog.join(broadcast_if_small(self._items, self._item_count), "name")
-        catalog, product_count = materialize_counted(catalog.drop("name"))
-        lines = join_dimension(orders, catalog, "product_id", "left", at_most=product_count)
+        catalog = catalog.join(self._items, "name").drop("name")
+        lines = join_dimension(orders, catalog, "product_id", "left", at_most=sizes["products"])
         contents = self._contents(lines).groupBy("words").agg(F.count("*").alias("baskets"))
         self._contents_seen, measured = materialize_measured(contents, count=total_of("baskets"))
         self.count: int = measured["count"]
@@ -116,6 +119,5 @@ class Baskets:
 
     def _named(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the item numbers in ``column`` by their names."""
-        items = broadcast_if_small(self._items, self._item_count)
-        named = rows.withColumnRenamed(column, "number").join(items, "number")
+        named = rows.withColumnRenamed(column, "number").join(self._items, "number")
         return named.drop("number").withColumnRenamed("name", column)

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.logic import any_of
 from shelfspark.functions.money import to_paise
 from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.scratch import materialize_counted
@@ -29,8 +28,7 @@ def exact_quantiles(
     paise = F.col("paise")
     banded = rows.select(*keys, to_paise(amount).alias("paise"))
     banded = banded.withColumn("band", F.floor(F.signum(paise) * F.sqrt(F.abs(paise))))
-    positions = {name: (F.col("group_size") - 1) * p for name, p in quantiles.items()}
-    ranks = [nearest(at) for at in positions.values() for nearest in (F.floor, F.ceil)]
+    ranks = F.transform(F.lit(list(quantiles.values())), lambda p: (F.col("group_size") - 1) * p)
 
     group = Window.partitionBy(*keys)
     wanted_bands, band_count = materialize_counted(
@@ -38,7 +36,7 @@ def exact_quantiles(
         .count()
         .withColumn("below", F.sum("count").over(group.orderBy("band")) - F.col("count"))
         .withColumn("group_size", F.sum("count").over(group))
-        .where(any_of(map(_holds_rank, ranks)))
+        .where(F.exists(ranks, lambda rank: _weight(rank) > 0))
         .drop("count")
     )
 
@@ -49,14 +47,16 @@ def exact_quantiles(
         .count()
         .withColumn("below", F.col("below") + F.sum("count").over(in_band) - F.col("count"))
     )
-    return values.groupBy(*keys).agg(*(_value_at(at).alias(n) for n, at in positions.items()))
-
+    weighted = values.withColumn("weights", F.transform(ranks, _weight)).groupBy(*keys)
+    return weighted.agg(
+        *((F.sum(F.col("weights")[at] * paise) / 100).alias(n) for at, n in enumerate(quantiles))
+    )
 
-def _holds_rank(rank: Column) -> Column:
-    return (F.col("below") <= rank) & (rank < F.col("below") + F.col("count"))
 
+def _weight(rank: Column) -> Column:
+    """The part that ``count`` sorted lines, with ``below`` before them, have in a rank's value.
 
-def _value_at(position: Column) -> Column:
-    lower = F.max(F.when(_holds_rank(F.floor(position)), F.col("paise")))
-    upper = F.max(F.when(_holds_rank(F.ceil(position)), F.col("paise")))
-    return (lower + (upper - lower) * F.max(position - F.floor(position))) / 100
+    A rank that falls between two lines takes from each the more, the nearer it is.
+    """
+    end = F.least(F.col("below") + F.col("count"), rank + 1)
+    return F.greatest(end - F.greatest(F.col("below"), rank), F.lit(0))

@@ -50,6 +50,15 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark):
     assert sum(sizes) == 400_000 and max(sizes) < 100_000
 
 
+def test_numbers_stay_the_same_after_shuffle_output_is_lost(spark):
+    numbered = with_position(spark.range(50_000).select(F.xxhash64("id").alias("id")), ["id"], "n")
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(rows_of(numbered)) == sorted(before)
+    assert [number for _, number in sorted(before)] == list(range(1, 50_001))
+
+
 def test_numbering_no_rows(spark):
     assert with_position(spark.range(0), ["id"], "position").count() == 0
 
