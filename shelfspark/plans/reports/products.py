@@ -49,7 +49,6 @@ def top_skus(star: Star, limit: int = 100) -> DataFrame:
 
 def family_performance(star: Star, limit: int = 200) -> DataFrame:
     """The families with the highest revenue, described by those of their packs that sold."""
-    family = F.struct(*_FAMILY).alias("family")
     families = star.sold_products.groupBy(*_FAMILY).agg(
         F.count_distinct("sku_code").alias("sku_count"),
         F.min("unit_price").alias("min_sku_price"),
@@ -60,10 +59,8 @@ def family_performance(star: Star, limit: int = 200) -> DataFrame:
     best_first = [F.desc("revenue"), *_family_tie_break()]
     leaders = materialize(families.orderBy(*best_first).limit(limit))
 
-    # Structs compare null fields as equal, which a family without a sub-brand needs.
-    leader_ids = broadcast_if_small(leaders.select(family, "family_id"), limit)
-    packs = star.products.select(family, "product_id").join(leader_ids, "family").drop("family")
-    packs, pack_count = materialize_counted(packs)
+    packs = _packs_of(star.products, leaders, limit, "family_id")
+    packs, pack_count = materialize_counted(packs.select("product_id", "family_id"))
     lines = join_dimension(star.orders, packs, "product_id", at_most=pack_count)
     reach = count_distinct_ids(lines, ["family_id"], "store_id", "store_penetration")
 
@@ -84,10 +81,14 @@ def family_performance(star: Star, limit: int = 200) -> DataFrame:
 
 def family_price_ladder(star: Star, min_packs: int = 5, limit: int = 200) -> DataFrame:
     """The range of sizes and prices in the families with the most packs, sold or not."""
+    sizes = star.products.groupBy(*_FAMILY).agg(F.count_distinct("sku_code").alias("sku_variants"))
+    largest_first = [F.desc("sku_variants"), *_family_tie_break()]
+    leaders = sizes.where(F.col("sku_variants") >= min_packs).orderBy(*largest_first).limit(limit)
+
     units = F.sort_array(F.collect_set("weight_unit"))
     price_ratio = rounded_quotient(F.max("unit_price"), F.min("unit_price")).cast(RATIO)
-    families = star.products.groupBy(*_FAMILY).agg(
-        F.count_distinct("sku_code").alias("sku_variants"),
+    packs = _packs_of(star.products, leaders, limit, "sku_variants")
+    ladders = packs.groupBy(*_FAMILY, "sku_variants").agg(
         F.min("unit_price").alias("min_price"),
         F.max("unit_price").alias("max_price"),
         (F.sum("unit_price").cast("double") / F.count("*")).alias("avg_price"),
@@ -96,8 +97,7 @@ def family_price_ladder(star: Star, min_packs: int = 5, limit: int = 200) -> Dat
         F.max("weight_value").alias("max_weight"),
         F.when(F.size(units) > 0, F.array_join(units, ", ")).alias("units_used"),
     )
-    large = families.where(F.col("sku_variants") >= min_packs)
-    return large.orderBy(F.desc("sku_variants"), *_family_tie_break()).limit(limit)
+    return ladders.orderBy(*largest_first).limit(limit)
 
 
 def product_velocity(star: Star, min_lines: int = FAST_MOVER_LINES, limit: int = 500) -> DataFrame:
@@ -173,5 +173,13 @@ def sku_revenue_concentration(star: Star) -> DataFrame:
     )
 
 
+def _packs_of(products: DataFrame, families: DataFrame, at_most: int, column: str) -> DataFrame:
+    """The products of the given families, each with one ``column`` of its family."""
+    # Structs compare null fields as equal, which a family without a sub-brand needs.
+    family = F.struct(*_FAMILY).alias("family")
+    wanted = broadcast_if_small(families.select(family, column), at_most)
+    return products.select("*", family).join(wanted, "family")
+
+
 def _family_tie_break() -> list[Column]:
     return [F.asc_nulls_last(c) for c in ("psku_code", "psku", "category", "brand", "sub_brand")]
