@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import threading
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.session import fits_broadcast, task_count
 
-BROADCAST_ROWS = 2_000_000
-
 _HOT_KEYS = 256
 _HOT_KEY_SAMPLE = 0.01
-_STREAM_SALTS = 16
-_SALT = "_salt"
+
+_frequent_hashes: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDictionary()
+_sampling = threading.Lock()
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -25,9 +26,18 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if there are few enough; otherwise the join shuffles."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    """Mark counted rows for broadcast if their bytes are within the session's limit."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_count) else rows
 
 
 def join_dimension(
@@ -36,30 +46,30 @@ def join_dimension(
     key: str,
     how: str = "inner",
     *,
-    spread_by: str = "order_id",
+    spread_by: str | Column = "order_id",
     key_source: DataFrame | None = None,
     at_most: int | None = None,
 ) -> DataFrame:
-    """Join each fact to its row of ``dimension``, without sending a hot key to one task.
+    """Join each fact to its rows of ``dimension``, without sending a hot key to one task.
 
-    The dimension is broadcast if its size is within the session's limit, or if it is known to have
-    ``at_most`` few enough rows. Otherwise the facts of the most frequent keys are dealt over all
+    The dimension is broadcast if its bytes are within the session's limit; ``at_most`` is its
+    number of rows, if known. Otherwise the facts of the most frequent keys are dealt over all
     tasks by their ``spread_by`` column, and only those keys' dimension rows are repeated.
     ``key_source`` may be a cheaper place than ``facts`` to find them. A stream's hot keys cannot be
-    known, so there every key is dealt over a few tasks.
+    known, so there every key is dealt over a third of the tasks.
     """
-    if at_most is not None and at_most <= BROADCAST_ROWS:
+    if fits_broadcast(dimension, at_most):
         return facts.join(F.broadcast(dimension), key, how)
-    if at_most is None and fits_broadcast(dimension):
-        return facts.join(dimension, key, how)
+    tasks = task_count(facts.sparkSession)
     if facts.isStreaming:
-        salts = F.lit(_STREAM_SALTS)
+        salts = F.lit(tasks // 3 + 1)
     else:
         is_hot = _is_frequent(facts if key_source is None else key_source, key)
-        salts = F.when(is_hot, 4 * task_count(facts.sparkSession)).otherwise(1)
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    dealt = facts.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
+        salts = F.when(is_hot, 4 * tasks).otherwise(1)
+    salt = unused_name("salt", facts, dimension)
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    return dealt.join(repeated, [key, salt], how).drop(salt)
 
 
 def narrowed_to(stored: DataFrame, incoming: DataFrame, incoming_count: int, key: str) -> DataFrame:
@@ -68,13 +78,23 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, incoming_count: int, key
     An outer or anti join cannot broadcast its left side, so without this even the smallest load
     would shuffle the whole stored table.
     """
-    if incoming_count > BROADCAST_ROWS:
+    keys = incoming.select(key)
+    if not fits_broadcast(keys, incoming_count):
         return stored
-    return stored.join(F.broadcast(incoming.select(key)), key, "left_semi")
+    return stored.join(F.broadcast(keys), key, "left_semi")
 
 
 def _is_frequent(rows: DataFrame, key: str) -> Column:
-    """Whether a key is among the most frequent. The sample decides placement, never results."""
-    counts = rows.select(key).sample(fraction=_HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    frequent = [row[key] for row in counts.orderBy(F.desc("count"), key).take(_HOT_KEYS)]
-    return F.col(key).isNull() | F.col(key).isin(frequent)
+    """Whether a key is among the most frequent. The sample decides placement, never results.
+
+    Each DataFrame is sampled once per key, however many joins ask.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    with _sampling:
+        known = _frequent_hashes.setdefault(rows, {})
+        if key not in known:
+            sample = rows.select(hashed.alias("hash")).sample(fraction=_HOT_KEY_SAMPLE, seed=0)
+            counts = sample.groupBy("hash").count().where(F.col("count") > 1)
+            leaders = counts.orderBy(F.desc("count"), "hash").take(_HOT_KEYS)
+            known[key] = [row["hash"] for row in leaders]
+    return F.col(key).isNull() | hashed.isin(known[key])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from typing import Any
@@ -16,8 +15,8 @@ _root_lock = threading.Lock()
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder, as named by ``spark.checkpoint.dir``.
 
-    A local session that names none gets a temporary folder. On a cluster that folder would exist
-    on one machine only, so there the setting is required.
+    A local session that names none gets a folder below its SQL warehouse. On a cluster that may be
+    one machine's own disk, so there the setting is required.
     """
     context = spark.sparkContext
     with _root_lock:
@@ -25,7 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
         if root is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="shelfspark-")
+            root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shelfspark-scratch"
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -50,6 +49,16 @@ def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and have Spark drop the shuffles that fed them at once.
+
+    They would otherwise hold the executors' disks until some later garbage collection.
+    """
+    stored = materialize(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def materialize_measured(
     rows: DataFrame, columnar: bool = False, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

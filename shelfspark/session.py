@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 Result = TypeVar("Result")
 
@@ -26,6 +27,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 _JOBS_AT_ONCE = 8
+_SLOT_BYTES = 8
+# A generous allowance for a name, a code or a short list.
+_VARIABLE_BYTES = 256
 
 
 def open_session(
@@ -49,10 +53,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the size up to which this session broadcasts a join's side."""
+def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
+    """Whether ``rows`` are within the bytes up to which this session broadcasts a join's side.
+
+    Spark's estimate is far too high after a join or a filter. Given ``row_count``, the bytes are
+    taken from that and from the width of the columns instead.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    size = estimated_bytes(rows) if row_count is None else row_count * _width(rows.schema)
+    return size <= limit
+
+
+def _width(kind: T.DataType) -> int:
+    """The bytes of a value in one of Spark's rows."""
+    if isinstance(kind, T.StructType):
+        return _SLOT_BYTES + sum(_width(field.dataType) for field in kind)
+    if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
+        return _SLOT_BYTES + _VARIABLE_BYTES
+    return _SLOT_BYTES
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -8,7 +8,6 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -33,8 +32,7 @@ def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """As if every table were too large to broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        with patch("shelfspark.operators.joins.BROADCAST_ROWS", -1):
-            yield
+        yield
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
