@@ -93,8 +93,7 @@ def find_contamination(
     texts = docs.select(document_key(id_column, text_column).alias("key"), text_column)
     texts = texts.toDF("key", "text")
     items = benchmark.select(item_id_column, terms(item_text_column)).toDF("item_id", "words")
-    flips = _flips(radius // _BLOCKS)
-    items = _batched_items(items, len(flips), shingle_words, index_bytes)
+    items = _batched_items(items, len(_flips(radius)), shingle_words, index_bytes)
     weights = _shingle_weights(items, shingle_words)
 
     def search(batch: Row) -> DataFrame:
@@ -102,7 +101,7 @@ def find_contamination(
         scale = _SCALES[batch["scale"]]
         windows = _document_windows(texts, scale, batch["sizes"], batch["most_words"])
         item_windows = materialize(_item_windows(items.where(in_batch), scale))
-        candidates = _candidates(windows, item_windows, flips, radius)
+        candidates = _candidates(windows, item_windows, radius)
         scored = _similarities(candidates, weights.where(in_batch), shingle_words)
         return materialize(scored.where(F.col("similarity") >= min_similarity))
 
@@ -156,23 +155,22 @@ def flag_contaminated(
     return attach(docs, document_key(id_column, text_column), findings, outcome, at_most=count)
 
 
-def within_radius(
-    probes: DataFrame, indexed: DataFrame, flips: list[int], radius: int
-) -> DataFrame:
+def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Join ``probes`` to every ``match``: a fingerprint in ``indexed`` that has the same
     ``strides`` and is within ``radius``. A pair comes once for each block that finds it."""
     entries = indexed.select("strides", "fingerprint").distinct()
     entries = entries.select(F.col("fingerprint").alias("match"), _block_keys().alias("block"))
-    entries = entries.withColumn("flip", F.explode(F.lit(flips)))
+    entries = entries.withColumn("flip", F.explode(F.lit(_flips(radius))))
     index = entries.select("match", F.col("block").bitwiseXOR(F.col("flip")).alias("entry"))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius
     keyed = probes.withColumn("block", _block_keys())
     return keyed.join(F.broadcast(index), (F.col("block") == F.col("entry")) & is_near)
 
 
-def _flips(most: int) -> list[int]:
-    """Every way to flip up to ``most`` bits of a block."""
-    choices = (bits for count in range(most + 1) for bits in combinations(range(_BLOCK_BITS), count))
+def _flips(radius: int) -> list[int]:
+    """Every way in which the closest block of a fingerprint within the radius can differ."""
+    counts = range(radius // _BLOCKS + 1)
+    choices = (bits for count in counts for bits in combinations(range(_BLOCK_BITS), count))
     return [sum(1 << bit for bit in bits) for bits in choices]
 
 
@@ -297,12 +295,10 @@ def _document_windows(
     return _with_fingerprint(windows, F.col("step"), scale)
 
 
-def _candidates(
-    windows: DataFrame, item_windows: DataFrame, flips: list[int], radius: int
-) -> DataFrame:
+def _candidates(windows: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
     """Each passage, exactly as long as an item, that a near fingerprint lines up with the item."""
     owners = F.broadcast(item_windows.withColumnRenamed("fingerprint", "match"))
-    near = within_radius(windows, item_windows, flips, radius).join(owners, ["strides", "match"])
+    near = within_radius(windows, item_windows, radius).join(owners, ["strides", "match"])
     aligned = F.col("position") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start - F.col("origin") + 1, aligned + F.col("n_words") - start)
