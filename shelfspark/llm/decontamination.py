@@ -117,7 +117,8 @@ def find_contamination(
         F.max_by("start", F.struct("similarity", -F.col("start"))).alias("start"),
     )
     named = join_dimension(best, items.select("item", "item_id"), "item", spread_by="key")
-    return named.select("key", "item_id", "similarity", "start")
+    start = F.greatest("start", F.lit(0)).alias("start")
+    return named.select("key", "item_id", "similarity", start)
 
 
 def flag_contaminated(
@@ -296,14 +297,17 @@ def _document_windows(
 
 
 def _candidates(windows: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
-    """Each passage, exactly as long as an item, that a near fingerprint lines up with the item."""
+    """Each passage, exactly as long as an item, that a near fingerprint lines up with the item.
+
+    Its ``start`` may lie before the text, and then the passage is what the text has of it.
+    """
     owners = F.broadcast(item_windows.withColumnRenamed("fingerprint", "match"))
     near = within_radius(windows, item_windows, radius).join(owners, ["strides", "match"])
     aligned = F.col("position") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start - F.col("origin") + 1, aligned + F.col("n_words") - start)
     passage = F.array_join(passage, " ").alias("passage")
-    return near.select("key", "item", start.alias("start"), passage).distinct()
+    return near.select("key", "item", aligned.alias("start"), passage).distinct()
 
 
 def _shingles_or_whole(words: Column, length: int) -> Column:

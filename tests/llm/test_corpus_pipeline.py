@@ -42,8 +42,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
 
     mixed, sharded = results[-2:]
     counts = dict(rows_of(mixed.groupBy("source").count()))
-    # After the sources "" and "a" of the odd rows, these three weigh 3, 1 and 2.
-    assert [round(counts[f"source {n}"] / counts["source 1"]) for n in range(3)] == [3, 1, 2]
+    # After the source "a" of the odd rows, these three weigh 2, 3 and 1.
+    assert [round(counts[f"source {n}"] / counts["source 2"]) for n in range(3)] == [2, 3, 1]
     assert sharded.select("shard", "slot").distinct().count() == mixed.count()
     assert sharded.select("shard").distinct().count() == 24
 
