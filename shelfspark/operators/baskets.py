@@ -2,8 +2,9 @@
 
 A basket is reduced to one bit per item while the lines are scanned, so its size doesn't matter,
 and baskets with the same bits are then counted as one weighted row. No basket is expanded into
-its pairs or subsets: an item's partners are counted by adding up the bits of the baskets that
-hold it, 64 counters at a time.
+its pairs: an item's partners are counted by adding up the bits of the baskets that hold it, 64
+counters at a time. Frequent sets grow from stored projections, which keep for each set only the
+bits that can still extend it, so that ever more baskets merge or drop out.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from shelfspark.functions.measures import total_of
 from shelfspark.operators.distinct import WORD_BITS, bit_of, explode_bits, word_of
 from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
 from shelfspark.operators.ordering import with_position
-from shelfspark.scratch import materialize_counted, materialize_measured
+from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 
 BASKET = ["store_id", "order_date"]
 
@@ -105,19 +106,38 @@ class Baskets:
         return counted.where(F.col("baskets") > 0).select(key, partner, "baskets")
 
     def _holders_of(self, frequent: DataFrame, set_count: int, holders: DataFrame) -> DataFrame:
-        """From the baskets that hold each set, those that hold each of its frequent extensions."""
-        extensions = frequent.groupBy("members", word_of("partner").alias("word")).agg(
+        """For each frequent extension of a set, what its baskets hold of the later extensions."""
+        extensions = frequent.groupBy(_set_word(word_of("partner")).alias("set_word")).agg(
             F.bit_or(bit_of("partner")).alias("extensions")
         )
-        words = holders.select("*", F.inline("words")).join(
-            broadcast_if_small(extensions, set_count), ["members", "word"]
+        words = holders.withColumn("holder", F.col("words")).select("*", F.inline("words"))
+        words = words.withColumn("set_word", _set_word(F.col("word"))).drop("words")
+        words = join_dimension(words, extensions, "set_word", spread_by="holder", at_most=set_count)
+        words = words.withColumn("bits", F.col("bits").bitwiseAND(F.col("extensions")))
+        cleared = (
+            words.where(F.col("bits") != 0)
+            .groupBy("members", "holder", "baskets")
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
         )
-        held_extensions = F.col("bits").bitwiseAND(F.col("extensions"))
-        extended = explode_bits(words, held_extensions, "number", self._places)
-        members = F.array_append("members", F.col("number")).alias("members")
-        return extended.select("words", "baskets", members)
+
+        words = cleared.select("*", F.inline("words"))
+        extended = explode_bits(words, F.col("bits"), "number", self._places)
+        above = F.expr(f"shiftleft(-2L, CAST(number % {WORD_BITS} AS int))")
+        own_word = F.struct("word", F.col("bits").bitwiseAND(above).alias("bits"))
+        later = F.array_prepend(F.filter("words", lambda w: w["word"] > F.col("word")), own_word)
+        projected = extended.select(
+            F.array_append("members", F.col("number")).alias("members"),
+            F.filter(later, lambda w: w["bits"] != 0).alias("words"),
+            "baskets",
+        )
+        merged = projected.groupBy("members", "words").agg(F.sum("baskets").alias("baskets"))
+        return materialize(merged.where(F.size("words") > 0))
 
     def _named(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the item numbers in ``column`` by their names."""
         named = rows.withColumnRenamed(column, "number").join(self._items, "number")
         return named.drop("number").withColumnRenamed("name", column)
+
+
+def _set_word(word: Column) -> Column:
+    return F.struct("members", word.alias("word"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from functools import reduce
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.scratch import materialize_bucketed
 from shelfspark.session import fits_broadcast, task_count
 
 _HOT_KEYS = 256
@@ -60,16 +62,32 @@ def join_dimension(
     """
     if fits_broadcast(dimension, at_most):
         return facts.join(F.broadcast(dimension), key, how)
-    tasks = task_count(facts.sparkSession)
     if facts.isStreaming:
-        salts = F.lit(tasks // 3 + 1)
+        salts = F.lit(task_count(facts.sparkSession) // 3 + 1)
     else:
-        is_hot = _is_frequent(facts if key_source is None else key_source, key)
-        salts = F.when(is_hot, 4 * tasks).otherwise(1)
+        salts = _salt_count(facts if key_source is None else key_source, key)
     salt = unused_name("salt", facts, dimension)
-    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    dealt = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    return dealt.join(repeated, [key, salt], how).drop(salt)
+    dealt = facts.withColumn(salt, _one_salt(salts, spread_by))
+    return dealt.join(dimension.withColumn(salt, _every_salt(salts)), [key, salt], how).drop(salt)
+
+
+def repeated_join(
+    facts: DataFrame, key: str, like: DataFrame, at_most: int, spread_by: str
+) -> Callable[[DataFrame], DataFrame]:
+    """``join_dimension`` for a loop, in which the facts stay and a dimension ``like`` this changes.
+
+    If it is too large to broadcast, the facts are salted and stored in buckets once. Each join then
+    moves only the dimension.
+    """
+    if fits_broadcast(like, at_most):
+        return lambda dimension: facts.join(F.broadcast(dimension), key)
+    salts, salt = _salt_count(facts, key), unused_name("salt", facts, like)
+    stored = materialize_bucketed(facts.withColumn(salt, _one_salt(salts, spread_by)), key, salt)
+
+    def join(dimension: DataFrame) -> DataFrame:
+        return stored.join(dimension.withColumn(salt, _every_salt(salts)), [key, salt]).drop(salt)
+
+    return join
 
 
 def narrowed_to(stored: DataFrame, incoming: DataFrame, incoming_count: int, key: str) -> DataFrame:
@@ -84,6 +102,18 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, incoming_count: int, key
     return stored.join(F.broadcast(keys), key, "left_semi")
 
 
+def _salt_count(rows: DataFrame, key: str) -> Column:
+    return F.when(_is_frequent(rows, key), 4 * task_count(rows.sparkSession)).otherwise(1)
+
+
+def _one_salt(salts: Column, spread_by: str | Column) -> Column:
+    return F.pmod(F.xxhash64(spread_by), salts).cast("int")
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
 def _is_frequent(rows: DataFrame, key: str) -> Column:
     """Whether a key is among the most frequent. The sample decides placement, never results.
 

@@ -8,13 +8,14 @@ share few products. They are used in the form of Chronopoulos and Gear, which ne
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import all_of
-from shelfspark.operators.joins import broadcast_if_small, stack
+from shelfspark.operators.joins import repeated_join, stack
 from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 from shelfspark.sources.star import Star
 
@@ -40,7 +41,11 @@ def store_price_levels(star: Star, tolerance: float = 1e-9, max_passes: int = 10
             F.sum("weight").alias("lines"), _weighted_mean(F.col("markup")).alias("effect")
         )
     )
-    cells = _Cells(pairs, store_count, star.products.count())
+    one_number = store_means.select("store_id", "effect")
+    cells = _Cells(
+        repeated_join(pairs, "store_id", one_number, store_count, spread_by="product_id"),
+        repeated_join(pairs, "product_id", one_number, star.products.count(), spread_by="store_id"),
+    )
     effects = _settle(cells, store_means, tolerance, max_passes)
     return effects.join(star.stores, "store_id").select(
         "store_id", "lines", "avg_sales_multiplier", F.exp("effect").alias("price_level")
@@ -49,22 +54,23 @@ def store_price_levels(star: Star, tolerance: float = 1e-9, max_passes: int = 10
 
 @dataclass(frozen=True)
 class _Cells:
-    """The ``weight`` in lines and the mean ``markup`` of each pair of store and product."""
+    """The ``weight`` in lines and the mean ``markup`` of each pair of store and product.
+
+    The pairs stay where they are, and a pass brings one number per store or product to them.
+    """
 
-    pairs: DataFrame
-    store_count: int
-    product_count: int
+    join_stores: Callable[[DataFrame], DataFrame]
+    join_products: Callable[[DataFrame], DataFrame]
 
     def with_average(self, state: DataFrame, store_column: str, value: Column) -> DataFrame:
         """Add ``averaged``: over a store's lines, the mean of their products' mean ``value``."""
-        per_store = broadcast_if_small(state.select("store_id", store_column), self.store_count)
         per_product = (
-            self.pairs.join(per_store, "store_id")
+            self.join_stores(state.select("store_id", store_column))
             .groupBy("product_id")
             .agg(_weighted_mean(value).alias("product_mean"))
         )
         averaged = (
-            self.pairs.join(broadcast_if_small(per_product, self.product_count), "product_id")
+            self.join_products(per_product)
             .groupBy("store_id")
             .agg(_weighted_mean(F.col("product_mean")).alias("averaged"))
         )

@@ -106,14 +106,14 @@ def store_ranking(star: Star, limit: int = 500) -> DataFrame:
 def regional_performance(star: Star) -> DataFrame:
     """Sales, range and revenue per store for each region and state, over known products."""
     place = ["region", "state"]
-    sales = (
-        star.lines(product=[])
-        .groupBy("store_id")
-        .agg(*line_totals())
-        .join(star.stores.select("store_id", *place), "store_id")
-    )
-    lines = star.lines(store=place, product=["brand"])
-    brands = count_distinct_ids(lines, [*place, "brand"], "product_id", "products")
+    # The orders are scanned once. All joins and samples work on their sums per store and product.
+    pairs = materialize(star.orders.groupBy("store_id", "product_id").agg(*line_totals()))
+    brand_of = star.products.select("product_id", "brand")
+    place_of = star.stores.select("store_id", *place)
+    known = join_dimension(pairs, brand_of, "product_id", spread_by="store_id")
+    sales = known.groupBy("store_id").agg(*merged_totals()).join(place_of, "store_id")
+    placed = join_dimension(known, place_of, "store_id", spread_by="product_id", key_source=pairs)
+    brands = count_distinct_ids(placed, [*place, "brand"], "product_id", "products")
     # One row per store and one per brand, stacked rather than joined because places may be null.
     places = (
         stack(sales, brands)

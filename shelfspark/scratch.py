@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.session import task_count
+
 _root_lock = threading.Lock()
 
 
@@ -59,6 +61,17 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_bucketed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Store ``rows`` in sorted buckets, so that no join on ``keys`` shuffles them again."""
+    spark, table = rows.sparkSession, f"shelfspark_{uuid.uuid4().hex}"
+    writer = rows.repartition(task_count(spark), *keys).write.bucketBy(task_count(spark), *keys)
+    writer.sortBy(*keys).saveAsTable(table, format="parquet", path=scratch_folder(spark))
+    stored = spark.table(table)
+    # Only a table can have buckets. Its files outlive the catalog entry, as it is external.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def materialize_measured(
     rows: DataFrame, columnar: bool = False, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

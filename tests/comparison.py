@@ -5,13 +5,15 @@ from __future__ import annotations
 import io
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from shelfspark.schema import INPUT_TABLES
 
@@ -47,12 +49,32 @@ def table_of(frame: DataFrame) -> pd.DataFrame:
     return frame.withColumns(decimals).toArrow().to_pandas()
 
 
-def plan_of(frame: DataFrame) -> str:
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
+        frame.explain(mode)
     return printed.getvalue()
 
 
+def plans_of(job: Callable[[], DataFrame]) -> str:
+    """The plans of everything that a job checkpoints or writes on its way, and of its result."""
+    plans, checkpoint, parquet = [], ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(frame: DataFrame) -> DataFrame:
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    def noted_parquet(writer: DataFrameWriter, *path, **options) -> None:
+        plans.append(plan_of(writer._df))
+        parquet(writer, *path, **options)
+
+    with (
+        patch.object(ClassicDataFrame, "checkpoint", noted_checkpoint),
+        patch.object(DataFrameWriter, "parquet", noted_parquet),
+    ):
+        plans.append(plan_of(job()))
+    return "\n".join(plans)
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered=False):
     """Floats must agree to nine digits, and all else exactly."""
     actual, expected = list(actual), list(expected)

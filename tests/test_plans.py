@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from shelfspark.operators.joins import repeated_join
 from shelfspark.plans.maintenance.history import cap_by_whole_days
-from shelfspark.plans.reports import brands, formats, products
+from shelfspark.plans.reports import brands, formats, products, stores
 from shelfspark.plans.reports.pack import STANDARD_REPORTS
 from shelfspark.sources.star import Star
-from tests.comparison import no_broadcasts, plan_of
+from tests.comparison import no_broadcasts, plan_of, plans_of
 
 
 @pytest.fixture
@@ -21,7 +23,7 @@ def star(spark, small_data) -> Star:
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
 def test_a_report_needs_no_broadcast_cross_join_or_python(spark, star, name):
     with no_broadcasts(spark):
-        plan = plan_of(STANDARD_REPORTS[name](star))
+        plan = plans_of(lambda: STANDARD_REPORTS[name](star))
     assert not re.search("Broadcast|CartesianProduct|EvalPython|InPandas", plan)
 
 
@@ -44,3 +46,25 @@ def test_top_lists_are_cut_before_they_are_gathered(star):
 
 def test_the_last_kept_day_reaches_the_scan(star):
     assert "LessThanOrEqual(order_date" in plan_of(cap_by_whole_days(star.orders, 100))
+
+
+def test_hot_keys_are_sampled_once_per_table_and_key(spark, star):
+    counting = patch.object(star.orders, "select", wraps=star.orders.select)
+    with no_broadcasts(spark), counting as scans:
+        for _ in range(3):
+            star.lines(store=["region"], product=["brand"])
+    assert scans.call_count == 2
+
+
+def test_the_regional_report_scans_the_orders_once(spark, star):
+    with no_broadcasts(spark):
+        assert plans_of(lambda: stores.regional_performance(star)).count("retail_orders") == 1
+
+
+def test_a_repeated_join_moves_only_the_dimension(spark, star):
+    prices = star.products.select("product_id", "unit_price")
+    with no_broadcasts(spark):
+        joined = repeated_join(star.orders, "product_id", prices, 120, "order_id")(prices)
+        plan = plan_of(joined, "simple")
+        assert joined.count() == star.orders.join(prices, "product_id").count()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
