@@ -1,8 +1,8 @@
 """Product families that a store doesn't order yet but is likely to.
 
 A family's score is the number of stores that order it, times the store's taste for its category.
-Taste needs data to be more than noise, so the same model is first tried one period earlier, and
-taste is used only if it clearly beat plain popularity there. Both periods run in one plan.
+Taste starts at 1 and moves away as the store's lines add up, so a store with few lines gets nearly
+the popularity ranking. The one formula holds at every size.
 
 Stores are never paired with all families. Within a category, every store ranks the families alike,
 so its best candidates are the first popularity ranks that are missing from its bit set.
@@ -10,64 +10,43 @@ so its best candidates are the first popularity ranks that are missing from its
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import or_zero
 from shelfspark.functions.money import whole_quotient
 from shelfspark.operators.distinct import WORD_BITS, bit_of, explode_bits, word_of
-from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
+from shelfspark.operators.joins import broadcast_if_small, join_dimension
 from shelfspark.operators.ordering import RunningTotal, with_running_totals
 from shelfspark.schema import CATEGORY_CODES
-from shelfspark.scratch import materialize, materialize_counted, materialize_measured
+from shelfspark.scratch import materialize, materialize_counted
 from shelfspark.session import run_together
 from shelfspark.sources.star import Star
 
 # Taste starts at 1 with the weight of this many lines.
-PRIOR_LINES = 10
-# By how many standard errors taste must win the trial.
-REQUIRED_EVIDENCE = 4.0
+PRIOR_LINES = 300
 
 # One shelf per declared category, and shelf 0 for any other.
 _SHELVES = len(CATEGORY_CODES) + 1
-_STORE = ["is_trial", "store_id"]
-_SHELF = ["is_trial", "shelf"]
-_STORE_SHELF = ["is_trial", "store_id", "shelf"]
+_STORE_SHELF = ["store_id", "shelf"]
 
 
 def assortment_recommendations(star: Star, picks: int = 10, held_out_days: int = 90) -> DataFrame:
     """Each store's ``picks`` best new families, and whether it ordered them once held out."""
     catalog = _shelved_catalog(star.products)
     history = _family_history(star, catalog, held_out_days)
-    taken_up = history.where(F.col("lines") == 0).withColumn("hit", F.lit(True))
-    scores = {"plain": F.col("stores").cast("double"), "personal": F.col("stores") * F.col("taste")}
-
-    def position(score: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*_STORE).orderBy(F.desc(score), "psku_code"))
-
-    personal, plain = (F.col(f"{score}_position") <= picks for score in ("personal", "plain"))
-    trial_hit = F.col("is_trial") & F.col("hit")
-    ranked, trial = materialize_measured(
+    taken_up = history.where(F.col("lines") == 0).select("store_id", "family_id", "lines")
+    best_first = Window.partitionBy("store_id").orderBy(F.desc("score"), "psku_code")
+    hit = F.col("lines").isNotNull().alias("hit")
+    return (
         _candidates(history.where(F.col("lines") > 0), catalog, picks)
-        .withColumns(scores)
-        .withColumns({f"{score}_position": position(score) for score in scores})
-        .where(personal | plain)
-        .join(taken_up.select(*_STORE, "family_id", "hit"), [*_STORE, "family_id"], "left"),
-        won=F.count_if(trial_hit & ~plain),
-        lost=F.count_if(trial_hit & ~personal),
-    )
-    # A sign test on the hits that only one of the two scores found.
-    margin = REQUIRED_EVIDENCE * math.sqrt(trial["won"] + trial["lost"])
-    score = "personal" if trial["won"] - trial["lost"] > margin else "plain"
-    return ranked.where(~F.col("is_trial") & (F.col(f"{score}_position") <= picks)).select(
-        "store_id",
-        F.col(f"{score}_position").alias("position"),
-        "psku_code",
-        F.col(score).alias("score"),
-        F.col("hit").isNotNull().alias("hit"),
+        .withColumn("score", F.col("stores") * F.col("taste"))
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= picks)
+        .join(taken_up, ["store_id", "family_id"], "left")
+        .select("store_id", "position", "psku_code", "score", hit)
     )
 
 
@@ -83,21 +62,12 @@ def _shelved_catalog(products: DataFrame) -> DataFrame:
 
 
 def _family_history(star: Star, catalog: DataFrame, held_out_days: int) -> DataFrame:
-    """Per period, store and family, the ``lines`` to learn from; 0 if it was only ordered after."""
+    """Per store and family, the ``lines`` to learn from; 0 if it was only ordered after."""
     lines = star.lines(store=[])
     lines = join_dimension(lines, catalog.drop("psku_code"), "product_id", key_source=star.orders)
-    pairs = materialize(
-        lines.withColumn("age", F.datediff(star.latest_order_date(), "order_date"))
-        .groupBy("store_id", "family_id", "shelf")
-        .agg(
-            F.count_if(F.col("age") >= held_out_days).alias("before_holdout"),
-            F.count_if(F.col("age") >= 2 * held_out_days).alias("before_trial"),
-        ),
-        columnar=True,
-    )
-    final = pairs.withColumns({"is_trial": F.lit(False), "lines": F.col("before_holdout")})
-    trial = pairs.withColumns({"is_trial": F.lit(True), "lines": F.col("before_trial")})
-    return stack(final, trial.where(F.col("before_holdout") > 0))
+    aged = lines.withColumn("age", F.datediff(star.latest_order_date(), "order_date"))
+    earlier = F.count_if(F.col("age") >= held_out_days).alias("lines")
+    return materialize(aged.groupBy("store_id", "family_id", "shelf").agg(earlier), columnar=True)
 
 
 def _candidates(ordered: DataFrame, catalog: DataFrame, picks: int) -> DataFrame:
@@ -106,11 +76,11 @@ def _candidates(ordered: DataFrame, catalog: DataFrame, picks: int) -> DataFrame
     (ranks, rank_count), (tastes, taste_count) = run_together(
         ordered.sparkSession, [partial(materialize_counted, job) for job in jobs]
     )
-    ranks = broadcast_if_small(ranks, rank_count)
+    look_up = partial(join_dimension, spread_by="store_id", at_most=rank_count)
     # With n families owned, the first ranks missing cannot lie beyond n + picks.
     last_word = whole_quotient(F.col("owned") + picks, WORD_BITS)
     owned = (
-        ordered.join(ranks.select("is_trial", "family_id", "rank"), ["is_trial", "family_id"])
+        look_up(ordered, ranks.select("family_id", "rank"), "family_id")
         .join(broadcast_if_small(tastes, taste_count), _STORE_SHELF)
         .where(word_of("rank") <= last_word)
         .groupBy(*_STORE_SHELF, word_of("rank").alias("word"))
@@ -119,19 +89,20 @@ def _candidates(ordered: DataFrame, catalog: DataFrame, picks: int) -> DataFrame
     words = tastes.withColumn("word", F.explode(F.sequence(F.lit(0), last_word)))
     words = words.join(owned, [*_STORE_SHELF, "word"], "left")
     missing = _lowest_bits(words.withColumn("bits", F.bitwise_not(or_zero("bits"))), picks)
-    candidates = missing.join(ranks, [*_SHELF, "rank"])
-    return candidates.select(*_STORE, "family_id", "psku_code", "stores", "taste")
+    place = F.struct("shelf", "rank").alias("place")
+    missing = materialize(missing.select("store_id", place, "taste"))
+    return look_up(missing, ranks.select(place, "family_id", "psku_code", "stores"), "place")
 
 
 def _popularity_ranks(ordered: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each family's number of ``stores``, and its ``rank`` on its shelf, counted from 0."""
     codes = catalog.where(F.col("product_id") == F.col("family_id"))
     families, count = materialize_counted(
-        ordered.groupBy(*_SHELF, "family_id")
+        ordered.groupBy("shelf", "family_id")
         .agg(F.count("*").alias("stores"), (-F.count("*")).alias("descending"))
         .join(codes.select("family_id", "psku_code"), "family_id")
     )
-    order, rank = [*_SHELF, "descending", "psku_code"], RunningTotal("rank", within=_SHELF)
+    order, rank = ["shelf", "descending", "psku_code"], RunningTotal("rank", within=["shelf"])
     ranks = with_running_totals(families, order, rank, row_count=count)
     return ranks.withColumn("rank", F.col("rank") - 1).drop("descending")
 
@@ -143,14 +114,14 @@ def _tastes(ordered: DataFrame) -> DataFrame:
     """
     shelves = ordered.groupBy(*_STORE_SHELF)
     shelves = materialize(shelves.agg(F.count("*").alias("owned"), F.sum("lines").alias("lines")))
-    share = F.sum("lines") / F.sum(F.sum("lines")).over(Window.partitionBy("is_trial"))
-    market = shelves.groupBy(*_SHELF).agg(share.alias("market_share"))
+    share = F.sum("lines") / shelves.agg(F.sum("lines")).scalar()
+    market = shelves.groupBy("shelf").agg(share.alias("market_share"))
 
     every_shelf = (
-        shelves.groupBy(*_STORE)
+        shelves.groupBy("store_id")
         .agg(F.sum("lines").alias("size"))
         .withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(_SHELVES - 1))))
-        .join(broadcast_if_small(market, 2 * _SHELVES), _SHELF)
+        .join(broadcast_if_small(market, _SHELVES), "shelf")
         .join(shelves, _STORE_SHELF, "left")
     )
     taste = (or_zero("lines") + PRIOR_LINES) / (F.col("size") * F.col("market_share") + PRIOR_LINES)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from shelfspark.plans.insights import estimates, queries, regression
 from shelfspark.plans.insights.forecast import weekly_demand_forecast
 from shelfspark.plans.insights.price_levels import store_price_levels
-from shelfspark.plans.insights.recommendations import assortment_recommendations
+from shelfspark.plans.insights.recommendations import PRIOR_LINES, assortment_recommendations
 from shelfspark.plans.insights.segments import place_stores, segment_stores
 from shelfspark.plans.sql_fragments import LATEST_DAY, WITH_BOTH, WITH_PRODUCT
 from shelfspark.schema import ORDERS, PRODUCTS, STORES
 from shelfspark.sources.star import Star
-from tests.comparison import assert_same_rows, connect, rows_of, table_of
+from tests.comparison import assert_same_rows, connect, no_broadcasts, rows_of, table_of
 from tests.datasets import CATEGORIES, DAY, order, product, star_of, store, write_tables
 
 
@@ -265,9 +265,28 @@ def by_popularity(data_dir: str) -> list[tuple]:
     ]
 
 
-def test_without_clear_evidence_recommendations_follow_popularity(spark, data_dir):
-    picks = queries.assortment_recommendations(spark, data_dir)
-    assert_same_rows(rows_of(picks), by_popularity(data_dir))
+def test_recommendations_match_scoring_every_family_for_every_store(spark, medium_data):
+    lines = known_lines(medium_data, "age >= 90")
+    mix = pd.crosstab(lines.store_id, lines.category)
+    expected_mix = np.outer(mix.sum(axis=1), mix.sum() / len(lines))
+    tastes = ((mix + PRIOR_LINES) / (expected_mix + PRIOR_LINES)).stack().rename("taste")
+    families = lines.groupby(["psku_code", "category"]).store_id.nunique().rename("stores")
+    pairs = tastes.reset_index().merge(families.reset_index()).eval("score = stores * taste")
+    owned = set(zip(lines.store_id, lines.psku_code))
+    new = pairs[[pair not in owned for pair in zip(pairs.store_id, pairs.psku_code)]]
+    best = new.sort_values(["score", "psku_code"], ascending=[False, True]).groupby("store_id")
+
+    picks = table_of(queries.assortment_recommendations(spark, medium_data))
+    columns = ["store_id", "psku_code", "score"]
+    assert_same_rows(picks[columns].values.tolist(), best.head(10)[columns].values.tolist())
+    assert picks.hit.sum() >= sum(row[-1] for row in by_popularity(medium_data))
+
+
+@pytest.mark.parametrize("job", [queries.assortment_recommendations, queries.store_price_levels])
+def test_a_model_is_the_same_without_broadcasts(spark, awkward_data, job):
+    expected = rows_of(job(spark, awkward_data))
+    with no_broadcasts(spark):
+        assert_same_rows(rows_of(job(spark, awkward_data)), expected)
 
 
 def test_recommendations_learn_a_marked_taste(spark, tmp_path):
