@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from shelfspark.functions.measures import line_totals, merged_totals
-from shelfspark.functions.money import percent
-from shelfspark.plans.loading.order_feed import is_valid, latest_deliveries, with_violations
+from shelfspark.functions.measures import merged_totals
+from shelfspark.functions.money import percent, to_paise, to_rupees
+from shelfspark.plans.loading.order_feed import is_valid, with_violations
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.sinks import BUCKET, RevisableSummary
+from shelfspark.streaming.sinks import IncrementalTable, is_new_key, month_number, with_state
 
 FEED_MONITOR = "live_feed_monitor"
 BRAND_MARKET_SHARE = "live_brand_market_share"
 
+_CATEGORY_PARTS = 32
+
 
 def feed_monitor(feed: DataFrame, stores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Deliveries, repeats, invalid and late deliveries per day of receipt."""
+    """Deliveries, repeats, invalid and late deliveries per day of receipt.
+
+    The state is one counter per delivery, which tells its first coming from a repeat.
+    """
     received_date = F.col("received_at").cast("date")
     delay = F.datediff(received_date, "order_date")
     rows = with_violations(feed, stores).select(
@@ -25,52 +33,77 @@ def feed_monitor(feed: DataFrame, stores: DataFrame, warehouse: Warehouse) -> Da
         received_date.alias("received_date"),
         is_valid().alias("valid"),
         F.when(is_valid() & (delay > 0), delay).alias("delay"),
-        F.lit(1).alias("copies"),
     )
+    is_new = F.col("is_new")
     counts = {
-        "deliveries": F.count("*"),
-        "repeats": F.sum(F.col("copies") - 1),
-        "invalid": F.count_if(~F.col("valid")),
-        "late": F.count("delay"),
+        "deliveries": F.count_if(is_new),
+        "repeats": F.sum("copies") - F.count_if(is_new),
+        "invalid": F.count_if(is_new & ~F.col("valid")),
+        "late": F.count_if(is_new & F.col("delay").isNotNull()),
     }
 
-    def merge(rows: DataFrame) -> DataFrame:
-        deliveries = rows.groupBy("delivery_id", "received_date", "valid", "delay")
-        return deliveries.agg(F.sum("copies").alias("copies"))
-
-    def subtotal(deliveries: DataFrame) -> DataFrame:
-        return deliveries.groupBy(BUCKET, "received_date").agg(
-            *(count.alias(name) for name, count in counts.items()), F.max("delay").alias("delay")
+    def changes(batch: DataFrame) -> DataFrame:
+        deliveries = batch.groupBy("delivery_id").agg(
+            *(F.max(name).alias(name) for name in ("received_date", "valid", "delay")),
+            F.count_if(~F.col("is_state")).alias("copies"),
+            is_new_key().alias("is_new"),
         )
-
-    def finish(subtotals: DataFrame) -> DataFrame:
-        return subtotals.groupBy("received_date").agg(
-            *(F.sum(name).alias(name) for name in counts), F.max("delay").alias("max_delay_days")
+        return deliveries.groupBy("received_date").agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.max("delay").alias("max_delay_days"),
         )
 
-    summary = RevisableSummary(FEED_MONITOR, "delivery_id", merge, subtotal, finish)
-    return summary.writer(rows, warehouse)
+    def combine(days: DataFrame) -> DataFrame:
+        longest = F.max("max_delay_days").alias("max_delay_days")
+        return days.groupBy("received_date").agg(*(F.sum(n).alias(n) for n in counts), longest)
+
+    table = IncrementalTable(FEED_MONITOR, changes, month_number("received_date"), combine)
+    return table.writer(with_state(rows, ["delivery_id"]), warehouse)
 
 
 def brand_market_share(
     feed: DataFrame, stores: DataFrame, products: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Brand shares per category, counting each order by its latest valid delivery."""
-    counted = ["product_id", "quantity", "total_value"]
     keys = ["category", "brand"]
 
-    def merge(deliveries: DataFrame) -> DataFrame:
-        return latest_deliveries(deliveries, counted)
-
-    def subtotal(orders: DataFrame) -> DataFrame:
-        per_product = orders.groupBy(BUCKET, "product_id").agg(*line_totals())
-        return per_product.join(products, "product_id").groupBy(BUCKET, *keys).agg(*merged_totals())
+    def changes(revisions: DataFrame) -> DataFrame:
+        sign = F.col("sign")
+        per_product = revisions.groupBy("product_id").agg(
+            F.sum(sign).alias("orders"),
+            F.sum(sign * F.col("quantity")).alias("units"),
+            F.sum(to_rupees(sign * F.col("paise"))).alias("revenue"),
+        )
+        return per_product.join(products, "product_id").groupBy(*keys).agg(*merged_totals())
 
-    def finish(subtotals: DataFrame) -> DataFrame:
+    def combine(rows: DataFrame) -> DataFrame:
         share = percent(F.col("revenue"), F.sum("revenue").over(Window.partitionBy("category")))
-        brands = subtotals.groupBy(*keys).agg(*merged_totals())
+        brands = rows.groupBy(*keys).agg(*merged_totals()).where(F.col("orders") > 0)
         return brands.withColumn("category_market_share_pct", share)
 
-    valid = with_violations(feed, stores).where(is_valid())
-    summary = RevisableSummary(BRAND_MARKET_SHARE, "order_id", merge, subtotal, finish)
-    return summary.writer(valid.select("order_id", "delivery_id", *counted), warehouse)
+    part = F.pmod(F.hash("category"), F.lit(_CATEGORY_PARTS))
+    table = IncrementalTable(BRAND_MARKET_SHARE, changes, part, combine)
+    return table.writer(_revisions(with_violations(feed, stores).where(is_valid())), warehouse)
+
+
+def _revisions(deliveries: DataFrame) -> DataFrame:
+    """An order's new latest delivery with ``sign`` 1, and the one that it replaces with -1.
+
+    No aggregate gives back the row that it replaced, so this state is kept by a function. That is
+    nested, so that it travels with the tasks and executors need not have the package.
+    """
+    values = ["delivery_id", "product_id", "quantity", "paise"]
+
+    def revise(_, frames, state):
+        latest = max(row for frame in frames for row in frame.to_numpy()[:, 1:].tolist())
+        withdrawn = [[-1, *state.get]] if state.exists else []
+        if not state.exists or latest[0] > state.get[0]:
+            state.update(tuple(latest))
+            yield pd.DataFrame(np.array([[1, *latest], *withdrawn]), columns=["sign", *values])
+
+    priced = deliveries.withColumn("paise", to_paise("total_value"))
+    numbers = priced.select(*(F.col(name).cast("long") for name in ("order_id", *values)))
+    state_columns = ", ".join(f"{name} long" for name in values)
+    return numbers.groupBy("order_id").applyInPandasWithState(
+        revise, f"sign long, {state_columns}", state_columns, "update", GroupStateTimeout.NoTimeout
+    )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfspark.functions.logic import any_of
+from shelfspark.functions.measures import total_where
 from shelfspark.operators.joins import stack
 from shelfspark.plans.generation.ledger import ledger_extent, ledger_rows
 from shelfspark.schema import LEDGER_COPIES
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.sinks import BUCKET, RevisableSummary
+from shelfspark.streaming.sinks import IncrementalTable, month_number, with_state
 
 TRANSACTION_AUDIT = "live_transaction_audit"
 
+_COUNTERS = ("order_rows", "ledger_rows")
+
 
 def post_transactions(orders: DataFrame, stored_ledger: DataFrame, folder: str) -> DataStreamWriter:
     """Append to ``folder`` the ledger rows of the orders above the stored ledger's highest one.
@@ -33,32 +37,38 @@ def transaction_audit(
 ) -> DataStreamWriter:
     """Per order day, how many orders are complete, unposted or irregular in the ledger.
 
-    Transactions whose order has not come, or never does, are counted under a null day.
+    Transactions whose order has not come, or never does, are counted under a null day. The state
+    has each order's day and counts. A batch withdraws what its orders stood for, and adds it anew.
     """
     is_order, copies = F.col("order_date").isNotNull(), F.col("ledger_rows")
     counts = {
-        "orders": F.count_if(is_order),
-        "transactions": F.sum(copies),
-        "complete_orders": F.count_if(is_order & (copies == LEDGER_COPIES)),
-        "unposted_orders": F.count_if(is_order & (copies == 0)),
-        "irregular_orders": F.count_if(is_order & ~copies.isin(0, LEDGER_COPIES)),
+        "orders": is_order,
+        "transactions": copies,
+        "complete_orders": is_order & (copies == LEDGER_COPIES),
+        "unposted_orders": is_order & (copies == 0),
+        "irregular_orders": is_order & ~copies.isin(0, LEDGER_COPIES),
     }
 
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(
-            F.max("order_date").alias("order_date"), F.sum(copies).alias("ledger_rows")
-        )
+    def combine(rows: DataFrame) -> DataFrame:
+        days = rows.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in counts))
+        return days.where(any_of(F.col(name) != 0 for name in counts))
 
-    def subtotal(per_order: DataFrame) -> DataFrame:
-        days = per_order.groupBy(BUCKET, "order_date")
-        return days.agg(*(count.alias(name) for name, count in counts.items()))
+    def standing(sign: int, order_rows: Column, ledger_rows: Column) -> Column:
+        day = F.when(order_rows > 0, F.max("order_date")).alias("order_date")
+        return F.struct(F.lit(sign).alias("sign"), day, ledger_rows.alias("ledger_rows"))
 
-    def finish(subtotals: DataFrame) -> DataFrame:
-        return subtotals.groupBy("order_date").agg(*(F.sum(name).alias(name) for name in counts))
+    def changes(batch: DataFrame) -> DataFrame:
+        now = [total_where(F.col("is_state"), name) for name in _COUNTERS]
+        before = [n - total_where(~F.col("is_state"), name) for n, name in zip(now, _COUNTERS)]
+        standings = F.array(standing(1, *now), standing(-1, *before)).alias("standings")
+        signed = batch.groupBy("order_id").agg(standings).select(F.inline("standings"))
+        amounts = {name: F.col("sign") * count.cast("long") for name, count in counts.items()}
+        return combine(signed.withColumns(amounts))
 
     both = stack(
-        orders.select("order_id", "order_date", F.lit(0).alias("ledger_rows")),
+        orders.select("order_id", "order_date", F.lit(1).alias("order_rows")),
         transactions.select("order_id", F.lit(1).alias("ledger_rows")),
     )
-    summary = RevisableSummary(TRANSACTION_AUDIT, "order_id", merge, subtotal, finish)
-    return summary.writer(both, warehouse)
+    totals = [F.max("order_date").alias("order_date"), *(F.sum(n).alias(n) for n in _COUNTERS)]
+    table = IncrementalTable(TRANSACTION_AUDIT, changes, month_number("order_date"), combine)
+    return table.writer(with_state(both, ["order_id"], *totals), warehouse)

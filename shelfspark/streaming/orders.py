@@ -1,64 +1,89 @@
-"""Live views of the order stream."""
+"""Live views of the order stream. Their state is one counter per store and order day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.functions.measures import line_totals, mean_value, merged_totals
-from shelfspark.operators.distinct import bit_of, word_of
-from shelfspark.operators.joins import join_dimension
+from shelfspark.functions.measures import merged_revenue
+from shelfspark.functions.money import MONEY_TOTAL, money_sum
+from shelfspark.operators.baskets import BASKET
 from shelfspark.sources.warehouse import Warehouse
-from shelfspark.streaming.sinks import publish_aggregate
+from shelfspark.streaming.sinks import IncrementalTable, is_new_key, month_number, with_state
 
 DAILY_VOLUME = "live_daily_volume"
 ORDERING_SPELLS = "live_ordering_spells"
 
-# No two dates are further apart, so a longer cycle behaves like this one.
-_CALENDAR_DAYS = 10_000 * 366
+_STORE_PARTS = 32
 
 
 def daily_volume(orders: DataFrame, stores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Lines, revenue and the exact number of ordering stores per day and store format.
-
-    Streams cannot count distinct values, so the state holds each day's stores as a bit set.
-    """
+    """Lines, revenue and the exact number of ordering stores per day and store format."""
     keys = ["order_date", "store_type"]
-    lines = join_dimension(orders, stores.select("store_id", "store_type"), "store_id")
-    words = lines.groupBy(*keys, word_of("store_id").alias("word")).agg(
-        *line_totals(), F.bit_or(bit_of("store_id")).alias("bits")
-    )
 
-    def finish(words: DataFrame) -> DataFrame:
-        store_count = F.sum(F.bit_count("bits")).alias("stores")
-        days = words.groupBy(*keys).agg(*merged_totals(), store_count)
-        return days.select(
-            *keys,
-            F.col("orders").alias("daily_orders"),
-            F.col("revenue").alias("daily_revenue"),
-            mean_value().alias("avg_order_value"),
-            F.col("stores").alias("stores_ordering"),
+    def combine(rows: DataFrame) -> DataFrame:
+        lines, revenue = F.sum("daily_orders"), F.sum("daily_revenue").cast(MONEY_TOTAL)
+        return rows.groupBy(*keys).agg(
+            lines.alias("daily_orders"),
+            revenue.alias("daily_revenue"),
+            (revenue.cast("double") / lines).alias("avg_order_value"),
+            F.sum("stores_ordering").alias("stores_ordering"),
         )
 
-    return publish_aggregate(words, warehouse, DAILY_VOLUME, finish)
+    def changes(batch: DataFrame) -> DataFrame:
+        days = _store_days(stores, batch).select(*keys, "orders", "revenue", "new_days")
+        return combine(days.toDF(*keys, "daily_orders", "daily_revenue", "stores_ordering"))
+
+    table = IncrementalTable(DAILY_VOLUME, changes, month_number("order_date"), combine)
+    return table.writer(_counted_lines(orders), warehouse)
 
 
 def ordering_spells(orders: DataFrame, stores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Each store's runs of order days that are at most one cycle apart.
 
-    A spell is a session window, so a late line extends one or joins two. Lines are combined per
-    store and day before the shuffle, and a spell's set of days is bounded by the calendar.
+    A batch's days are spells of their own, and merge with the stored ones that are near enough. So
+    a late line extends a spell or joins two. The calendar bounds a store's rows.
     """
-    cycle = F.least(F.greatest("cycle_days", F.lit(0)), F.lit(_CALENDAR_DAYS)).alias("cycle")
-    lines = join_dimension(orders, stores.select("store_id", cycle), "store_id")
-    # The extra hour keeps a spell open for an order exactly one cycle later.
-    gap = F.make_interval(days=F.col("cycle"), hours=F.lit(1))
-    spell = F.session_window(F.col("order_date").cast("timestamp_ntz"), gap).alias("spell")
-    spells = lines.groupBy("store_id", spell).agg(
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-        F.size(F.collect_set("order_date")).cast("long").alias("order_days"),
-        *line_totals(),
+
+    def changes(batch: DataFrame) -> DataFrame:
+        days = _store_days(stores, batch).withColumn("last_date", F.col("order_date"))
+        days = days.withColumnsRenamed({"order_date": "first_date", "new_days": "order_days"})
+        return days.drop("cycle_days")
+
+    def combine(spells: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("store_id").orderBy("first_date")
+        reached = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_break = F.datediff("first_date", reached) > F.greatest("cycle_days", F.lit(0))
+        return (
+            spells.join(stores.select("store_id", "cycle_days"), "store_id", "left")
+            .withColumn("is_break", is_break)
+            .withColumn("spell", F.count_if("is_break").over(in_order))
+            .groupBy("store_id", "spell")
+            .agg(
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+                F.sum("order_days").alias("order_days"),
+                F.sum("orders").alias("orders"),
+                merged_revenue(),
+            )
+            .drop("spell")
+        )
+
+    part = F.pmod(F.hash("store_id"), F.lit(_STORE_PARTS))
+    table = IncrementalTable(ORDERING_SPELLS, changes, part, combine)
+    return table.writer(_counted_lines(orders), warehouse)
+
+
+def _counted_lines(orders: DataFrame) -> DataFrame:
+    return with_state(orders.select(*BASKET, "total_value"), BASKET)
+
+
+def _store_days(stores: DataFrame, batch: DataFrame) -> DataFrame:
+    """What a batch adds to each day of a known store. ``new_days`` is 1 for its first lines."""
+    days = batch.groupBy(*BASKET).agg(
+        F.count_if(~F.col("is_state")).alias("orders"),
+        money_sum("total_value").alias("revenue"),
+        is_new_key().cast("long").alias("new_days"),
     )
-    return publish_aggregate(spells.drop("spell", "units"), warehouse, ORDERING_SPELLS)
+    return days.join(stores.select("store_id", "store_type", "cycle_days"), "store_id")

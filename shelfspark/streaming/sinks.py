@@ -1,24 +1,28 @@
-"""Keeping warehouse tables up to date from streams, exactly once across restarts."""
+"""Keeping warehouse tables up to date from streams, exactly once across restarts.
+
+What is known of each key lives in Spark's state store. A batch emits only the keys that it changes,
+and its effect is added to the parts of the result that it touches. So a batch costs what it holds,
+however long the history is.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfspark.session import task_count
+from shelfspark.functions.measures import total_where
+from shelfspark.operators.joins import stack
+from shelfspark.scratch import materialize, materialize_measured
 from shelfspark.sources.warehouse import Warehouse
 
 Step = Callable[[DataFrame], DataFrame]
 
-BUCKET = "bucket"
-
-_BUCKETS_PER_TASK = 4
-_BUCKET_WIDTH_BITS = 24
+_PART = "part"
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -26,75 +30,59 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def publish_aggregate(
-    aggregate: DataFrame, warehouse: Warehouse, name: str, finish: Step = lambda rows: rows
-) -> DataStreamWriter:
-    """After each batch, replace the table by ``finish`` of the whole streaming aggregate."""
-    warehouse.create_missing({name: finish(aggregate).schema})
+def with_state(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A stream whose batches hold their own rows, and an ``is_state`` row for each of their keys.
 
-    def publish(rows: DataFrame, _: int) -> None:
-        warehouse.publish(name, finish(rows))
+    That row has the key's aggregates and its number of ``rows_so_far``. Taking the batch's own rows
+    off it gives the state before the batch, which Spark doesn't tell.
+    """
+    state = rows.groupBy(*keys).agg(F.count("*").alias("rows_so_far"), *aggregates)
+    state = state.withColumn("is_state", F.lit(True))
+    return stack(rows.withColumn("is_state", F.lit(False)), state)
 
-    return _checkpointed(aggregate, warehouse, name).outputMode("complete").foreachBatch(publish)
 
+def is_new_key() -> Column:
+    """Over one key's rows in a batch of ``with_state``: whether it had none before."""
+    return total_where(F.col("is_state"), "rows_so_far") == F.count_if(~F.col("is_state"))
 
-@dataclass(frozen=True)
-class RevisableSummary:
-    """A summary in which later rows can revise what their integer ``key`` has contributed.
 
-    Spark cannot chain a second streaming aggregate onto one that revises its rows, so the state of
-    each key is kept in a table. It is partitioned into buckets of neighbouring keys, each with its
-    subtotals, and a batch rewrites only the buckets that it touches.
+def month_number(day: str) -> Column:
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
-    ``merge`` reduces rows to one per key with the same columns. ``subtotal`` aggregates such rows
-    per ``BUCKET`` and further columns, and ``finish`` makes the result from all subtotals.
-    """
 
-    name: str
-    key: str
-    merge: Step
-    subtotal: Step
-    finish: Step
+@dataclass(frozen=True)
+class IncrementalTable:
+    """A result to which each batch of a stream in update mode adds its effect.
 
-    @property
-    def state_table(self) -> str:
-        return f"{self.name}_state"
+    ``changes`` makes that effect from a batch, ``part`` numbers the partition of the result that a
+    row belongs to, and ``combine`` makes new result rows from old ones stacked on the changes.
+    """
 
-    @property
-    def subtotal_table(self) -> str:
-        return f"{self.name}_subtotals"
+    name: str
+    changes: Step
+    part: Column
+    combine: Step
 
     def writer(self, stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-        state = self.merge(stream).withColumn(BUCKET, F.lit(0))
-        subtotals = self.subtotal(state)
-        warehouse.create_missing(
-            {
-                self.state_table: state.schema,
-                self.subtotal_table: subtotals.schema,
-                self.name: self.finish(subtotals).schema,
-            }
-        )
-        writer = _checkpointed(stream, warehouse, self.name)
+        """The checkpoint lives with the table, so that neither can be reused without the other."""
+        if self.name not in warehouse.table_names:
+            no_rows = warehouse.spark.read.schema(stream.schema).parquet()
+            warehouse.create_missing({self.name: self.combine(self.changes(no_rows)).schema})
+        checkpoint = f"{warehouse.root}/_checkpoints/{self.name}"
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         return writer.foreachBatch(partial(self._apply, warehouse))
 
     def _apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch together with its id, so that one offered again is passed over."""
-        at_first = {"next_batch": 0, "buckets": _BUCKETS_PER_TASK * task_count(warehouse.spark)}
-        progress = warehouse.mark(self.name) or at_first
-        if batch_id < progress["next_batch"]:
+        # Spark advances its state only by computing the batch, so that comes first in any case.
+        batch = materialize(batch)
+        if batch_id < (warehouse.mark(self.name) or 0):
             return
-        bucket = F.pmod(F.shiftright(self.key, _BUCKET_WIDTH_BITS), progress["buckets"]).cast("int")
-        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-        earlier = warehouse.read(self.state_table, touched).drop(BUCKET)
-        state = self.merge(earlier.unionByName(batch)).withColumn(BUCKET, bucket)
-        untouched = warehouse.read(self.subtotal_table).where(~F.col(BUCKET).isin(touched))
+        changes, touched = materialize_measured(
+            self.changes(batch).withColumn(_PART, self.part), parts=F.collect_set(_PART)
+        )
+        both = stack(warehouse.read(self.name, touched["parts"]), changes)
         with warehouse.commit() as commit:
-            state = commit.replace_partitions(self.state_table, state, BUCKET, touched)
-            subtotals = untouched.unionByName(self.subtotal(state))
-            commit.replace(self.name, self.finish(commit.replace(self.subtotal_table, subtotals)))
-            commit.mark(self.name, {**progress, "next_batch": batch_id + 1})
-
-
-def _checkpointed(stream: DataFrame, warehouse: Warehouse, name: str) -> DataStreamWriter:
-    """The checkpoint lives with the tables, so that neither can be reused without the other."""
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+            rows = self.combine(both).withColumn(_PART, self.part)
+            commit.replace_partitions(self.name, rows, _PART, touched["parts"])
+            commit.mark(self.name, batch_id + 1)

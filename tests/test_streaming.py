@@ -3,21 +3,31 @@
 from __future__ import annotations
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from shelfspark.schema import ORDERS, TRANSACTIONS, Table
+from shelfspark.schema import ORDER_FEED, ORDERS, PRODUCTS, STORES, TRANSACTIONS, Table
 from shelfspark.sources.inputs import input_path, read_input, stream_input
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming import feed, ledger, orders, sql
 from shelfspark.streaming.live_tables import LIVE_TABLES
 from shelfspark.streaming.sinks import drain
 from tests.comparison import assert_matches_sql
-from tests.datasets import arrow_table, awkward_tables, order
+from tests.datasets import (
+    CATEGORIES,
+    DAY,
+    POSTED,
+    arrow_table,
+    awkward_tables,
+    delivery,
+    order,
+    product,
+    store,
+)
 
 STATEMENTS = {
     orders.DAILY_VOLUME: sql.STREAM_DAILY_VOLUME,
@@ -95,15 +105,27 @@ def test_orders_are_posted_exactly_once(spark, tmp_path):
     run()
 
 
-def test_a_batch_rewrites_only_the_state_of_nearby_orders(spark, tmp_path, warehouse):
-    arrivals, state = Arrivals(tmp_path / "data", [], []), f"{ledger.TRANSACTION_AUDIT}_state"
+@pytest.mark.parametrize("table", LIVE_TABLES)
+def test_a_small_batch_after_a_long_history_updates_only_its_own_keys(tmp_path, warehouse, table):
+    live, arrivals = LIVE_TABLES[table], Arrivals(tmp_path / "data", [], [])
+    arrivals.add(STORES, "all", [store(number) for number in range(50)])
+    arrivals.add(PRODUCTS, "all", [product(at, category=CATEGORIES[at]) for at in range(6)])
     arrivals.add(TRANSACTIONS, "none", [])
 
-    def state_after(order_id: int) -> set[str]:
-        arrivals.add(ORDERS, str(order_id), [order(order_id)])
-        streams = (stream_input(spark, arrivals.data_dir, t) for t in (ORDERS, TRANSACTIONS))
-        drain(ledger.transaction_audit(*streams, warehouse))
-        return set(warehouse.folders(state))
-
-    assert state_after(1) < state_after(100_000_000)
-    assert warehouse.read(ledger.TRANSACTION_AUDIT).agg(F.sum("unposted_orders")).first()[0] == 2
+    def keys_updated_by(lines: list[dict]) -> int:
+        arrivals.add(ORDERS, str(len(lines)), lines)
+        sent = [delivery(each["order_id"], each, each["created_timestamp"]) for each in lines]
+        arrivals.add(ORDER_FEED, str(len(lines)), sent)
+        query = live.writer(warehouse, arrivals.data_dir).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress)
+
+    def line(order_id: int, store_id: int, product_id: int, days: int) -> dict:
+        later = timedelta(days)
+        return order(order_id, store_id, product_id, DAY + later, created_timestamp=POSTED + later)
+
+    assert keys_updated_by([line(at, at % 50, at % 6, at // 10) for at in range(1000)]) == 1000
+    before = set(warehouse.folders(table))
+    assert keys_updated_by([line(1000 + at, 7, 0, at) for at in range(10)]) == 10
+    assert len(before) > 1 and len(before - set(warehouse.folders(table))) == 1
+    assert_matches_sql(warehouse.read(table), STATEMENTS[table], arrivals.data_dir)
