@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.plans.audits import ledger
-from shelfspark.plans.dashboards import tables
+from shelfspark.plans.dashboards import drill_down, tables
+from shelfspark.plans.loading.order_feed import screen_feed
+from shelfspark.plans.maintenance.layout import FACT_TABLES, cluster_facts
 from shelfspark.plans.publishing import Report, publish_tables
+from shelfspark.schema import ORDER_FEED, ORDERS, STORES
+from shelfspark.sources.inputs import read_input
+from shelfspark.sources.sql_catalog import analyze_tables, run_sql
 from shelfspark.sources.star import Star
-from shelfspark.sources.warehouse import scratch_warehouse
+from shelfspark.sources.warehouse import scratch_warehouse, working_copy
+
+DRILL_DOWN_PERIOD = (date(2025, 4, 15), date(2025, 12, 15))
 
 
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +51,26 @@ def transaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, data_dir, ledger.transaction_audit)
 
 
+def publish_sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its store, place and product hierarchy."""
+    star = Star.from_folder(spark, data_dir)
+    return drill_down.publish_sales_detail(star, scratch_warehouse(spark))
+
+
+def drill_down_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the facts, append the feed, and ask by SQL for a period and for the busiest store."""
+    database = "retail_live"
+    warehouse = working_copy(spark, data_dir, STORES, *FACT_TABLES)
+    stores = warehouse.read(ORDERS.name).groupBy("store_id").count()
+    busiest = stores.orderBy(F.desc("count"), "store_id").take(1)
+    cluster_facts(warehouse)
+    screen_feed(warehouse, read_input(spark, data_dir, ORDER_FEED))
+    analyze_tables(warehouse, [table.name for table in FACT_TABLES], database)
+    selections = [drill_down.period_sales(*DRILL_DOWN_PERIOD)]
+    selections += [drill_down.store_sales(store["store_id"]) for store in busiest]
+    return run_sql(warehouse, " UNION ALL ".join(selections), database, output_table="drill_down")
+
+
 def _publish(spark: SparkSession, data_dir: str, table: Report) -> DataFrame:
     star = Star.from_folder(spark, data_dir)
     return publish_tables(star, scratch_warehouse(spark), [table])[table.__name__]

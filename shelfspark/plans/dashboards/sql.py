@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfspark.plans.sql_fragments import MONTH, WITH_PRODUCT, WITH_STORE, percent
+from shelfspark.plans.sql_fragments import MONTH, VALID_DELIVERY, WITH_PRODUCT, WITH_STORE, percent
 
 SALES_OVERVIEW = f"""
 SELECT 'month' AS level, {MONTH} AS month, count(*) AS orders, sum(quantity)::BIGINT AS units,
@@ -68,3 +68,33 @@ SELECT orders, transactions, transactions / nullif(orders, 0) AS ratio,
     orphan_transactions = 0 AND orders_with_two = orders AS passed
 FROM counted
 """
+
+PUBLISH_SALES_DETAIL = f"""
+SELECT order_id, store_id, product_id, order_date, {MONTH} AS month, quantity, total_value,
+    store_type, region, state, city, area_type, category, sub_category, brand, sub_brand, psku,
+    psku_code, sku, sku_code, unit_price AS list_price
+FROM retail_orders
+LEFT JOIN retail_stores USING (store_id) LEFT JOIN retail_products USING (product_id)
+"""
+
+DRILL_DOWN_SALES = f"""
+WITH accepted AS (
+    SELECT * FROM order_feed ANTI JOIN retail_orders USING (order_id) WHERE {VALID_DELIVERY}
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_id) = 1),
+sold AS (
+    SELECT store_id, order_date AS sales_date, count(*) AS orders, sum(quantity)::BIGINT AS units,
+        sum(total_value) AS revenue
+    FROM (FROM retail_orders UNION ALL BY NAME FROM accepted) GROUP BY ALL),
+posted AS (
+    SELECT store_id, date AS sales_date, count(*) AS ledger_rows, sum(value) AS ledger_value
+    FROM retail_transactions GROUP BY ALL),
+days AS (
+    SELECT store_id, sales_date, coalesce(orders, 0) AS orders, coalesce(units, 0) AS units,
+        coalesce(revenue, 0) AS revenue, coalesce(ledger_rows, 0) AS ledger_rows,
+        coalesce(ledger_value, 0) AS ledger_value
+    FROM sold FULL JOIN posted USING (store_id, sales_date))
+SELECT 'period' AS selection, * FROM days WHERE sales_date BETWEEN '2025-04-15' AND '2025-12-15'
+UNION ALL
+SELECT 'store', * FROM days
+WHERE store_id = (SELECT store_id FROM retail_orders GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+"""

@@ -2,47 +2,69 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import broadcast_if_small, narrowed_to
+from shelfspark.functions.measures import month_of
+from shelfspark.operators.joins import broadcast_if_small, narrowed_to, stack
 from shelfspark.schema import Table
 from shelfspark.scratch import materialize_counted, materialize_measured
 from shelfspark.sources.warehouse import Commit, Warehouse, as_stored
 
 
 class Merge:
-    """How ``incoming``, which has one row per key, changes a table that has audit timestamps.
+    """How ``incoming``, which has one row per key, and the keys in ``removed`` change a table.
 
-    Rows that equal the stored ones change nothing, so merging the same rows again is harmless.
+    Rows that equal the stored ones change nothing, so merging the same rows again is harmless. The
+    paths to rewrite are a part of the listing that Spark holds for any scan of the table. In a
+    clustered table they are month folders.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, incoming: DataFrame):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: Table,
+        incoming: DataFrame,
+        removed: DataFrame | None = None,
+    ):
         self._warehouse, self._table, self._key = warehouse, table, table.keys[0]
-        self._stored = warehouse.read_with_files(table.name)
+        incoming = incoming.select(*table.supplied_columns, F.lit(True).alias("stays"))
+        if removed is not None:
+            incoming = stack(incoming, removed.select(self._key, F.lit(False).alias("stays")))
+        incoming, count = materialize_counted(incoming)
 
         values = F.struct(*table.supplied_columns)
-        incoming, count = materialize_counted(incoming.select(*table.supplied_columns))
-        matches = narrowed_to(self._stored, incoming, count, self._key).select(
-            self._key, values.alias("stored"), "created_timestamp", "file_path"
-        )
+        stored = narrowed_to(warehouse.read_with_files(table.name), incoming, count, self._key)
+        matches = stored.withColumn("stored", values).drop(*table.supplied_columns[1:])
         compared = incoming.join(matches, self._key, "left")
-        changes = compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
         self._changes, measured = materialize_measured(
-            changes, count=F.count("*"), files=F.collect_set("file_path")
+            compared.where(~F.col("stays") | ~values.eqNullSafe(F.col("stored"))),
+            count=F.count("*"),
+            files=F.collect_set("file_path"),
         )
-        self._files = measured["files"]
+        self._count, self._files = measured["count"], measured["files"]
         action = F.when(F.col("file_path").isNull(), "inserted").otherwise("updated")
         actions = self._changes.select(self._key, action.alias("action"))
-        self._actions = broadcast_if_small(actions, measured["count"])
+        self._actions = broadcast_if_small(actions, self._count)
+
+    def months(self) -> list[date]:
+        """The months that a changed fact leaves or enters."""
+        day = self._table.day_column
+        days = self._changes.select(F.explode(F.array(day, f"stored.{day}")).alias(day))
+        return days.agg(F.collect_set(month_of(day))).first()[0]
 
     def write(self, commit: Commit) -> None:
         """Updated rows keep their time of creation, and get one of update if the table has it."""
-        in_changed_files = self._stored.where(F.col("file_path").isin(self._files))
-        neighbours = in_changed_files.join(self._actions, self._key, "left_anti").drop("file_path")
+        if not self._count:
+            return
+        in_changed_files = self._warehouse.read_files(self._table.name, self._files)
+        neighbours = in_changed_files.join(self._actions, self._key, "left_anti")
         updated_at = F.when(F.col("file_path").isNotNull(), F.localtimestamp())
-        changed = as_stored(self._changes.withColumn("updated_timestamp", updated_at), self._table)
-        commit.replace_files(self._table.name, changed.unionByName(neighbours), self._files)
+        changed = self._changes.where("stays").withColumn("updated_timestamp", updated_at)
+        rows = as_stored(changed, self._table).unionByName(neighbours)
+        commit.replace_files(self._table.name, rows, self._files)
 
     def table_with_actions(self) -> DataFrame:
         """The committed table, with each row's ``action``: inserted, updated or unchanged."""

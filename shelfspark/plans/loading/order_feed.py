@@ -16,9 +16,10 @@ from shelfspark.plans.loading.merge import Merge
 from shelfspark.schema import ORDERS, STORES
 from shelfspark.scratch import materialize_counted
 from shelfspark.session import run_together
-from shelfspark.sources.warehouse import Warehouse, as_stored
+from shelfspark.sources.warehouse import Commit, Warehouse, as_stored
 
 FEED_QUARANTINE = "order_quarantine"
+FEED_VERDICTS = "order_verdicts"
 
 
 def with_violations(feed: DataFrame, stores: DataFrame) -> DataFrame:
@@ -48,10 +49,14 @@ def latest_deliveries(deliveries: DataFrame, columns: list[str]) -> DataFrame:
 def screen_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Append the valid deliveries of new orders, quarantine the rest, and return each verdict.
 
-    With ``strict``, any refusal raises ConstraintViolation before anything is written.
+    Verdicts are stored with the rows, and a delivery that is offered again keeps its verdict. With
+    ``strict``, any new refusal raises ConstraintViolation before anything is written.
     """
-    distinct = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    checked = with_violations(distinct, warehouse.read(STORES.name))
+    offered = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
+    unjudged = offered
+    if FEED_VERDICTS in warehouse.table_names:
+        unjudged = offered.join(warehouse.read(FEED_VERDICTS), "delivery_id", "left_anti")
+    checked = with_violations(unjudged, warehouse.read(STORES.name))
     deliveries, count = materialize_counted(checked, columnar=True)
     valid, stored = deliveries.where(is_valid()), warehouse.read(ORDERS.name)
     first, accepted_count = materialize_counted(
@@ -72,21 +77,30 @@ def screen_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
         writes = [
             lambda: commit.append(ORDERS.name, new_lines),
             lambda: commit.append_missing(FEED_QUARANTINE, refused, ["delivery_id"]),
+            lambda: commit.append(FEED_VERDICTS, verdicts.select("delivery_id", "violations")),
         ]
         run_together(warehouse.spark, writes)
-    return verdicts.select("delivery_id", "order_id", "copies", "violations", "accepted")
+    judged = offered.join(warehouse.read(FEED_VERDICTS), "delivery_id")
+    accepted = is_valid().alias("accepted")
+    return judged.select("delivery_id", "order_id", "copies", "violations", accepted)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each order's latest valid delivery, and return the table with each row's action."""
+    with warehouse.commit() as commit:
+        merge = stage_feed(warehouse, commit, feed)
+    return merge.table_with_actions()
+
+
+def stage_feed(warehouse: Warehouse, commit: Commit, feed: DataFrame) -> Merge:
+    """Write the merged orders and the invalid deliveries as part of a commit."""
     deliveries = with_violations(feed, warehouse.read(STORES.name))
     latest = latest_deliveries(deliveries.where(is_valid()), ORDERS.supplied_columns[1:])
     refused = deliveries.where(~is_valid()).distinct()
     merge = Merge(warehouse, ORDERS, latest)
-    with warehouse.commit() as commit:
-        writes = [
-            lambda: merge.write(commit),
-            lambda: commit.append_missing(FEED_QUARANTINE, refused, ["delivery_id"]),
-        ]
-        run_together(warehouse.spark, writes)
-    return merge.table_with_actions()
+    writes = [
+        lambda: merge.write(commit),
+        lambda: commit.append_missing(FEED_QUARANTINE, refused, ["delivery_id"]),
+    ]
+    run_together(warehouse.spark, writes)
+    return merge

@@ -15,39 +15,26 @@ from shelfspark.schema import ORDERS, TRANSACTIONS, Table
 from shelfspark.session import run_together
 from shelfspark.sources.warehouse import Warehouse
 
-# The date and money columns of each fact table.
-_FACTS = {ORDERS: ("order_date", "total_value"), TRANSACTIONS: ("date", "value")}
-
-
-def clustered_name(table: Table) -> str:
-    return f"{table.name}_by_month"
+FACT_TABLES = (ORDERS, TRANSACTIONS)
 
 
 def cluster_facts(warehouse: Warehouse) -> dict[Table, DataFrame]:
-    """Replace the clustered copies of both fact tables, and return them as read back.
+    """Rewrite both fact tables under their own names, and return them as read back.
 
-    A copy has a folder per value of its extra column ``month``, and inside it files sorted by
-    store and day, whose Parquet statistics let a store filter skip the other stores.
+    Each gets a folder per month, with files sorted by store and day. Later appends follow the same
+    layout in folders of their own, and clustering again gathers those.
     """
     with warehouse.commit() as commit:
-
-        def rewrite(table: Table) -> tuple[Table, DataFrame]:
-            day, _ = _FACTS[table]
-            order = ["month", "store_id", day]
-            rows = warehouse.read(table.name).select("*", month_of(day))
-            # With the id last, even one store's rows of one day can be cut into several tasks.
-            clustered = rows.repartitionByRange(*order, *table.keys).sortWithinPartitions(*order)
-            return table, commit.replace(clustered_name(table), clustered, partition_by="month")
-
-        return dict(run_together(warehouse.spark, [partial(rewrite, table) for table in _FACTS]))
+        jobs = [partial(commit.cluster, t, warehouse.read(t.name)) for t in FACT_TABLES]
+        return dict(zip(FACT_TABLES, run_together(warehouse.spark, jobs)))
 
 
-def monthly_control_totals(copies: Mapping[Table, DataFrame]) -> DataFrame:
-    """What each month of the clustered copies holds, to compare with the source."""
+def monthly_control_totals(facts: Mapping[Table, DataFrame]) -> DataFrame:
+    """What each month of the clustered facts holds, to compare with the source."""
     totals = []
-    for table, rows in copies.items():
-        day, amount = _FACTS[table]
-        per_store = rows.groupBy("month", "store_id").agg(
+    for table, rows in facts.items():
+        day, amount = table.day_column, table.amount_column
+        per_store = rows.groupBy(month_of(day), "store_id").agg(
             F.count("*").alias("row_count"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),

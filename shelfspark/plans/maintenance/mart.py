@@ -1,7 +1,7 @@
 """A monthly summary per store and category that is kept up to date from newly posted orders.
 
-An increment's name is committed with its rows, and a name seen before is passed over. So an
-increment must be complete when it is offered, and lines posted later need a new name.
+The ids of the lines that it holds are committed with it, 64 to a word of bits. A line thus counts
+once however often it is offered, and whatever its time of posting.
 """
 
 from __future__ import annotations
@@ -12,54 +12,88 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.logic import any_of
 from shelfspark.functions.measures import line_totals, merged_totals, month_of
-from shelfspark.operators.joins import join_dimension, stack
-from shelfspark.scratch import materialize, materialize_measured
-from shelfspark.sources.warehouse import Warehouse
+from shelfspark.operators.distinct import bit_of, word_of
+from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
+from shelfspark.scratch import materialize, materialize_counted, materialize_measured
+from shelfspark.session import run_together
+from shelfspark.sources.warehouse import Commit, Warehouse
 
 MONTHLY_MART = "monthly_mart"
+APPLIED_LINES = "monthly_mart_lines"
+MART_KEYS = ["month", "store_id", "category"]
 
-_KEYS = ["month", "store_id", "category"]
 
-
-def apply_increment(warehouse: Warehouse, name: str, lines: DataFrame, products: DataFrame) -> None:
-    """Add lines to the months they were ordered in, and rewrite only those months."""
-    summary, touched = materialize_measured(
-        _summarize(lines, products), columnar=True, months=F.collect_set("month")
-    )
-    _merge(warehouse, name, summary, touched["months"])
+def apply_increment(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
+    """Add the lines that the summary lacks in one commit, rewriting only the months they are in."""
+    _apply(warehouse, lines, products, F.lit(0))
 
 
 def refresh_mart(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Apply a whole order history in increments, and return the summary.
+    """Add the lines that the summary lacks, and return it.
 
-    There is one increment per year of posting, oldest first, and a last one for the lines without
-    a time of posting. All of them are summed up in one pass over the orders.
+    There is one commit per year of posting, oldest first, and a last one for the lines without a
+    time of posting. A later refresh may add to any of them.
     """
-    posted = F.year("created_timestamp").alias("posted")
-    summaries = materialize(_summarize(orders, products, posted), columnar=True)
-    warehouse.create_missing({MONTHLY_MART: summaries.drop("posted").schema})
-    months_by_year = dict(summaries.groupBy("posted").agg(F.collect_set("month")).collect())
-    for year in sorted(months_by_year, key=lambda year: (year is None, year)):
-        summary = summaries.where(F.col("posted").eqNullSafe(year)).drop("posted")
-        name = "undated" if year is None else str(year)
-        _merge(warehouse, name, summary, months_by_year[year])
+    _apply(warehouse, orders, products, F.year("created_timestamp"))
     return warehouse.read(MONTHLY_MART)
 
 
-def _summarize(lines: DataFrame, products: DataFrame, *further_keys: Column) -> DataFrame:
-    known = join_dimension(lines, products.select("product_id", "category"), "product_id")
-    groups = known.select("*", month_of("order_date")).groupBy(*_KEYS, *further_keys)
-    return groups.agg(*line_totals())
+def rebuild_months(
+    commit: Commit, orders: DataFrame, products: DataFrame, months: Collection[date]
+) -> None:
+    """Make some months anew from all of their lines, which corrections call for."""
+    in_months = any_of(F.col("order_date").between(m, F.last_day(F.lit(m))) for m in months)
+    lines = _counted_lines(orders.where(in_months), products)
+    commit.append(APPLIED_LINES, _unapplied_ids(lines, commit.read(APPLIED_LINES)))
+    summary = lines.groupBy(*MART_KEYS).agg(*line_totals())
+    commit.replace_partitions(MONTHLY_MART, summary, "month", months)
+
+
+def _apply(warehouse: Warehouse, orders: DataFrame, products: DataFrame, increment: Column) -> None:
+    lines = _counted_lines(_pending(warehouse, orders), products).withColumn("increment", increment)
+    sums = lines.groupBy("increment", *MART_KEYS).agg(*line_totals())
+    touched = F.collect_set(F.struct("increment", "month"))
+    (sums, measured), ids = run_together(
+        warehouse.spark,
+        [
+            lambda: materialize_measured(sums, columnar=True, touched=touched),
+            lambda: materialize(_id_words(lines, "increment"), columnar=True),
+        ],
+    )
+    parts = {MONTHLY_MART: sums, APPLIED_LINES: ids}
+    warehouse.create_missing({name: rows.drop("increment").schema for name, rows in parts.items()})
+    for number in sorted({n for n, _ in measured["touched"]}, key=lambda n: (n is None, n)):
+        months = [month for n, month in measured["touched"] if n == number]
+        is_due = F.col("increment").eqNullSafe(number)
+        both = stack(sums.where(is_due), warehouse.read(MONTHLY_MART, months))
+        with warehouse.commit() as commit:
+            merged = both.groupBy(*MART_KEYS).agg(*merged_totals())
+            commit.replace_partitions(MONTHLY_MART, merged, "month", months)
+            commit.append(APPLIED_LINES, ids.where(is_due).drop("increment"))
+
+
+def _counted_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
+    known = join_dimension(orders, products.select("product_id", "category"), "product_id")
+    return known.select("*", month_of("order_date"))
+
+
+def _id_words(lines: DataFrame, *keys: str) -> DataFrame:
+    words = lines.groupBy(*keys, word_of("order_id").alias("word"))
+    return words.agg(F.bit_or(bit_of("order_id")).alias("bits"))
+
+
+def _unapplied_ids(lines: DataFrame, applied: DataFrame) -> DataFrame:
+    both = stack(_id_words(lines), applied.withColumnRenamed("bits", "applied")).fillna(0)
+    bits = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("applied")))
+    return both.groupBy("word").agg(bits.alias("bits")).where(F.col("bits") != 0)
 
 
-def _merge(warehouse: Warehouse, name: str, summary: DataFrame, months: Collection[date]) -> None:
-    mark = f"{MONTHLY_MART} increment {name}"
-    if warehouse.mark(mark):
-        return
-    if MONTHLY_MART in warehouse.table_names:
-        stored = warehouse.read(MONTHLY_MART, months)
-        summary = stack(summary, stored).groupBy(*_KEYS).agg(*merged_totals())
-    with warehouse.commit() as commit:
-        commit.replace_partitions(MONTHLY_MART, summary, "month", months)
-        commit.mark(mark)
+def _pending(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """The lines not applied yet. Only words of ids are shuffled, unless very many are new."""
+    if APPLIED_LINES not in warehouse.table_names:
+        return orders
+    words, count = materialize_counted(_unapplied_ids(orders, warehouse.read(APPLIED_LINES)))
+    is_new = (word_of("order_id") == words.word) & (bit_of("order_id").bitwiseAND(words.bits) != 0)
+    return orders.join(broadcast_if_small(words, count), is_new, "left_semi")

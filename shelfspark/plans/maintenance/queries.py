@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans.maintenance import history, layout, mart, statistics
+from shelfspark.plans.maintenance import history, layout, mart, quarantine, statistics
 from shelfspark.schema import ORDERS, PRODUCTS, STAR_TABLES, TRANSACTIONS
 from shelfspark.sources.inputs import read_input
+from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import scratch_warehouse, working_copy
 
+FIRST_REFRESH = date(2025, 7, 1)
+
 
 def cluster_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite orders and ledger by month and store, and return control totals of the copies."""
-    copies = layout.cluster_facts(working_copy(spark, data_dir, ORDERS, TRANSACTIONS))
-    return layout.monthly_control_totals(copies)
+    """Rewrite orders and ledger by month and store, and return their control totals."""
+    facts = layout.cluster_facts(working_copy(spark, data_dir, ORDERS, TRANSACTIONS))
+    return layout.monthly_control_totals(facts)
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,9 +27,17 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the monthly store and category summary increment by increment, and return it."""
+    """Refresh the monthly summary with the earlier postings, then with all, and return it."""
     orders, products = (read_input(spark, data_dir, table) for table in (ORDERS, PRODUCTS))
-    return mart.refresh_mart(scratch_warehouse(spark), orders, products)
+    warehouse = scratch_warehouse(spark)
+    mart.refresh_mart(warehouse, orders.where(orders.created_timestamp < FIRST_REFRESH), products)
+    return mart.refresh_mart(warehouse, orders, products)
+
+
+def quarantine_broken_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the rows that keep their table's rules, and return why each other was set aside."""
+    source, warehouse = Star.from_folder(spark, data_dir), scratch_warehouse(spark)
+    return quarantine.quarantine_broken_rows(source, warehouse, database="retail_sound")
 
 
 def number_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

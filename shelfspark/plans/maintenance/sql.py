@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfspark.plans.sql_fragments import MONTH, WITH_PRODUCT
+from shelfspark.plans.sql_fragments import JUDGED_TABLES, MONTH, WITH_PRODUCT
 
 CLUSTER_FACT_TABLES = f"""
 SELECT table_name, {MONTH} AS month, count(*) AS row_count, count(DISTINCT store_id) AS stores,
@@ -30,3 +30,11 @@ CAP_ORDERS_BY_WHOLE_DAYS = """
 SELECT * EXCLUDE (created_timestamp) FROM retail_orders
 QUALIFY count(*) OVER () < 2 OR rank() OVER (ORDER BY order_date) - 1 < count(*) OVER () // 2
 """
+
+QUARANTINE_BROKEN_ROWS = f"""{JUDGED_TABLES}
+FROM (SELECT 'products' AS table_name, product_id AS row_id, reason FROM products
+      UNION ALL SELECT 'stores', store_id, reason FROM stores
+      UNION ALL SELECT 'orders', order_id, reason FROM orders
+      UNION ALL SELECT 'transactions', transaction_id, reason FROM transactions)
+WHERE reason IS NOT NULL
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import stack
 from shelfspark.schema import STAR_TABLES
-from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
+from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, analyze_tables, register_table
 from shelfspark.sources.warehouse import Warehouse
 
 STATISTICS = "table_statistics"
@@ -17,6 +17,7 @@ def collect_statistics(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -
     """Store one row per column of the four tables, open to SQL, and return them as read back.
 
     Each table is scanned once. Counts are exact, and distinct values are estimated to about 2%.
+    The tables are also registered and analyzed, so that the optimizer knows their row counts.
     """
     sizes = {t: sum(map(warehouse.files.size, warehouse.folders(t.name))) for t in STAR_TABLES}
     described = []
@@ -33,6 +34,7 @@ def collect_statistics(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -
         )
     statistics = warehouse.publish(STATISTICS, stack(*described))
     register_table(warehouse, STATISTICS, database)
+    analyze_tables(warehouse, [table.name for table in STAR_TABLES], database)
     return statistics
 
 

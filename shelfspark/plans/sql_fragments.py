@@ -15,6 +15,48 @@ VALID_DELIVERY = """coalesce(
     AND order_date BETWEEN '2023-06-01' AND '2025-12-31'
     AND store_id IN (SELECT store_id FROM retail_stores), false)"""
 
+# Each table's range rules and required columns, stated apart from the code that enforces them.
+IN_RANGE = {
+    "products": """unit_price > 0 AND category IN ('Food & Beverages', 'Personal Care',
+        'Home Care', 'Snacks', 'Baby & Childcare', 'Health')""",
+    "stores": """cycle_days BETWEEN 5 AND 7 AND avg_sales_multiplier BETWEEN 0.01 AND 2.5
+        AND store_type IN ('Hypermarket', 'Supermarket', 'Large', 'Medium', 'Small', 'Mobile')""",
+    "orders": """quantity > 0 AND total_value > 0
+        AND order_date BETWEEN '2023-06-01' AND '2025-12-31'""",
+    "transactions": "quantity > 0 AND value > 0 AND date BETWEEN '2023-06-01' AND '2025-12-31'",
+}
+REQUIRED = {
+    "products": "product_id category sub_category brand psku psku_code sku sku_code unit_price",
+    "stores": "store_id store_type cycle_days avg_sales_multiplier",
+    "orders": "order_id store_id product_id order_date quantity total_value",
+    "transactions": "transaction_id order_id store_id product_id date quantity value",
+}
+LACKS_REQUIRED = {
+    table: " OR ".join(f"{name} IS NULL" for name in names.split())
+    for table, names in REQUIRED.items()
+}
+
+JUDGED_TABLES = f"""
+WITH products AS (
+    SELECT *, CASE WHEN NOT ({IN_RANGE["products"]}) THEN 'range'
+        WHEN product_id > min(product_id) FILTER ({IN_RANGE["products"]})
+            OVER (PARTITION BY sku_code) THEN 'duplicate' END AS reason
+    FROM retail_products),
+stores AS (SELECT *, if({IN_RANGE["stores"]}, NULL, 'range') AS reason FROM retail_stores),
+orders AS (
+    SELECT *, CASE WHEN NOT ({IN_RANGE["orders"]}) THEN 'range'
+        WHEN store_id NOT IN (SELECT store_id FROM stores) THEN 'orphan'
+        WHEN store_id IN (SELECT store_id FROM stores WHERE reason NOTNULL) THEN 'parent'
+        END AS reason
+    FROM retail_orders),
+transactions AS (
+    SELECT *, CASE WHEN NOT ({IN_RANGE["transactions"]}) THEN 'range'
+        WHEN order_id NOT IN (SELECT order_id FROM orders) THEN 'orphan'
+        WHEN order_id IN (SELECT order_id FROM orders WHERE reason NOTNULL) THEN 'parent'
+        END AS reason
+    FROM retail_transactions)
+"""
+
 LISTED_BRANDS = """(
     SELECT entry.key AS brand, list_distinct(coalesce(entry.value, [])) AS categories
     FROM (SELECT unnest(map_entries(

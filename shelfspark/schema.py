@@ -54,7 +54,8 @@ class Table:
     """A table's columns and rules.
 
     Each entry of ``keys`` is unique on its own. ``checks`` maps a rule's name to a SQL condition;
-    as in a SQL CHECK, a condition that comes out null passes.
+    as in a SQL CHECK, a condition that comes out null passes. A fact table also names the columns
+    of its day and of its amount of money.
     """
 
     name: str
@@ -64,6 +65,8 @@ class Table:
     keys: tuple[str, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
     foreign_key: ForeignKey | None = None
+    day_column: str | None = None
+    amount_column: str | None = None
     comment: str = ""
     column_comments: Mapping[str, str] = field(default_factory=dict)
 
@@ -200,6 +203,8 @@ ORDERS = Table(
         "value": "total_value > 0",
     },
     foreign_key=ForeignKey("store", "store_id", STORES),
+    day_column="order_date",
+    amount_column="total_value",
     comment="What the stores ordered: one row per order line",
     column_comments={
         "quantity": "Packs ordered",
@@ -225,6 +230,8 @@ TRANSACTIONS = Table(
     keys=("transaction_id",),
     checks={"date": _in_order_window("date"), "quantity": "quantity >= 1", "value": "value > 0"},
     foreign_key=ForeignKey("order", "order_id", ORDERS),
+    day_column="date",
+    amount_column="value",
     comment="The ledger: two full copies of every order line",
     column_comments={
         "value": "Full value of the order line in rupees, so the ledger sums to twice the revenue",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,15 @@ class Star:
         return cls(partial(read_input, spark, data_dir))
 
     @classmethod
-    def from_warehouse(cls, warehouse: Warehouse) -> Star:
-        return cls(lambda table: warehouse.read(table.name))
+    def from_warehouse(cls, warehouse: Warehouse, days: tuple[date, date] | None = None) -> Star:
+        """The warehouse's tables, with the facts of only a first to a last day if given."""
+
+        def read(table: Table) -> DataFrame:
+            if days and table.day_column:
+                return warehouse.read_days(table, *days)
+            return warehouse.read(table.name)
+
+        return cls(read)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Star:

@@ -11,8 +11,9 @@ import copy
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfspark.functions.measures import month_of
 from shelfspark.operators.joins import stack
 from shelfspark.schema import Table
 from shelfspark.scratch import scratch_folder
@@ -45,6 +47,7 @@ class Warehouse:
         self.files = Files(spark)
         self.root = self.files.absolute(root)
         self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
+        self._followers: dict[tuple[str, str], Callable[[], None]] = {}
         saved = [n for n in self.files.names_in(f"{self.root}/_manifests") if n.endswith(".json")]
         if saved:
             self._manifest = json.loads(self.files.read_text(f"{self.root}/_manifests/{saved[-1]}"))
@@ -72,9 +75,35 @@ class Warehouse:
         """All rows of the table, or all rows of the folders that may hold ``partitions``."""
         return self.scan(name, self.schema(name), self.folders(name, partitions))
 
+    def read_days(self, table: Table, first: date, last: date) -> DataFrame:
+        """The facts of a range of days. A clustered table's other months aren't opened."""
+        in_range = F.col(table.day_column).between(first, last)
+        if not self.is_clustered(table.name) or not self.folders(table.name):
+            return self.read(table.name).where(in_range)
+        rows = self.scan(table.name, table.schema, self.folders(table.name), "month")
+        in_months = F.col("month").between(first.replace(day=1), last)
+        return rows.where(in_months & in_range).drop("month")
+
+    def is_clustered(self, name: str) -> bool:
+        return "clustering" in self._entry(name)
+
     def read_with_files(self, name: str) -> DataFrame:
-        """The table, with each row's ``file_path``. A filter on that column skips other files."""
-        return self.scan(name, self.schema(name), self.folders(name), "_metadata.file_path")
+        """The table, with each row's ``file_path``: what must be rewritten to change the row.
+
+        That is its file, or in a clustered table its folder, which keeps a month's stores in order.
+        """
+        rows = self.scan(name, self.schema(name), self.folders(name), "_metadata.file_path")
+        if self.is_clustered(name):
+            return rows.withColumn("file_path", F.regexp_replace("file_path", "/[^/]*$", ""))
+        return rows
+
+    def read_files(self, name: str, file_paths: Collection[str]) -> DataFrame:
+        """The rows in some of the files that ``read_with_files`` named."""
+        return self.scan(name, self.schema(name), dict.fromkeys(map(unquote, file_paths)))
+
+    def follow(self, name: str, follower: str, refresh: Callable[[], None]) -> None:
+        """Call ``refresh`` after each commit through this object that changes the table."""
+        self._followers[name, follower] = refresh
 
     def scan(self, name: str, schema: T.StructType, folders: Folders, *extra: str) -> DataFrame:
         """The rows in some folders of a table, which need not be committed yet."""
@@ -96,7 +125,10 @@ class Warehouse:
         yield Commit(self, draft)
         path = f"{self.root}/_manifests/{draft['version']:012d}.json"
         self.files.create_text(path, json.dumps(draft))
-        self._manifest = draft
+        before, self._manifest = self._manifest["tables"], draft
+        for (name, _), refresh in list(self._followers.items()):
+            if draft["tables"][name] != before[name]:
+                refresh()
 
     def create_missing(self, schemas: Mapping[str, T.StructType]) -> None:
         """Create, empty, those of the tables that don't exist yet."""
@@ -134,10 +166,27 @@ class Commit:
         folders = dict.fromkeys(map(self._warehouse.files.absolute, existing_paths))
         self._tables[name] = {"schema": schema.jsonValue(), "folders": folders}
 
+    def cluster(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Start a fact table anew, with these rows and all later ones ``by_month_and_store``."""
+        self.create(table.name, table.schema)
+        self._tables[table.name]["clustering"] = [table.day_column, *table.keys]
+        return self.append(table.name, rows)
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it will stand after this commit."""
+        entry = self._tables[name]
+        return self._warehouse.scan(name, T.StructType.fromJson(entry["schema"]), entry["folders"])
+
+    def clear(self, table: Table) -> None:
+        """Take all rows out of a table, which stays clustered if it was."""
+        self._tables.setdefault(table.name, {}).update(schema=table.schema.jsonValue(), folders={})
+
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows. ``partition_by`` may be a date or integer column outside the table's schema."""
         if name not in self._tables:
             self.create(name, rows.schema)
+        if clustering := self._tables[name].get("clustering"):
+            rows, partition_by = by_month_and_store(rows, *clustering), "month"
         target = f"{self._warehouse.root}/{name}/write=w{uuid.uuid4().hex}"
         rows.write.options(**_encodings(rows)).parquet(target, partitionBy=partition_by)
         written: Folders = {target: None}
@@ -201,6 +250,17 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
 
 
+def by_month_and_store(rows: DataFrame, day: str, key: str) -> DataFrame:
+    """The rows with their ``month``, sorted for files that each hold one month of a few stores.
+
+    Parquet's statistics then let a filter on the day or on the store skip the other files' data.
+    """
+    order = ["month", "store_id", day]
+    # With the key last, even one store's rows of one day can be cut into several tasks.
+    ranged = rows.withColumn("month", month_of(day)).repartitionByRange(*order, key)
+    return ranged.sortWithinPartitions(*order)
+
+
 def as_stored(rows: DataFrame, table: Table) -> DataFrame:
     """The rows in the table's columns, with the present time for a null ``created_timestamp``."""
     lacking = [f for f in table.schema if f.name not in (*rows.columns, *table.supplied_columns)]

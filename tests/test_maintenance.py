@@ -8,32 +8,71 @@ import pytest
 
 from shelfspark.plans.maintenance import queries
 from shelfspark.plans.maintenance.history import cap_by_whole_days
-from shelfspark.plans.maintenance.layout import cluster_facts, clustered_name
-from shelfspark.plans.maintenance.mart import MONTHLY_MART, apply_increment
+from shelfspark.plans.maintenance.layout import cluster_facts
+from shelfspark.plans.maintenance.mart import MONTHLY_MART, apply_increment, refresh_mart
+from shelfspark.plans.maintenance.quarantine import quarantine_broken_rows
+from shelfspark.plans.reports.periods import monthly_revenue
 from shelfspark.schema import ORDERS, PRODUCTS, TRANSACTIONS
+from shelfspark.sources.sql_catalog import analyze_tables, register_table
+from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import working_copy
 from tests.comparison import assert_same_rows, connect, plan_of, rows_of
-from tests.datasets import frame, order, product
+from tests.datasets import fill, frame, order, product, star_of, store, transaction
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
 
-def test_clustered_copies_keep_every_row_and_prune_by_month(spark, awkward_data):
+def test_clustered_tables_keep_every_row_and_prune_by_month(spark, awkward_data):
     warehouse = working_copy(spark, awkward_data, ORDERS, TRANSACTIONS)
+    before = {name: rows_of(warehouse.read(name)) for name in warehouse.table_names}
     for _ in range(2):
         cluster_facts(warehouse)
-    for table in (ORDERS, TRANSACTIONS):
-        copy = warehouse.read(clustered_name(table))
-        assert_same_rows(rows_of(copy.drop("month")), rows_of(warehouse.read(table.name)))
+    for name, rows in before.items():
+        assert_same_rows(rows_of(warehouse.read(name)), rows)
 
-    orders = warehouse.read(clustered_name(ORDERS))
-    assert "PartitionFilters: [isnotnull(month" in plan_of(orders.where("month = '2024-03-01'"))
+    report = monthly_revenue(Star.from_warehouse(warehouse, (date(2024, 3, 2), APRIL)))
+    assert "PartitionFilters: [isnotnull(month" in plan_of(report)
+    in_range = [row for row in before["orders"] if MARCH < row[3] <= APRIL]
+    assert sum(row.order_count for row in report.collect()) == len(in_range) > 0
+    orders = warehouse.read("orders")
     for file in orders.inputFiles():
         rows = pq.ParquetFile(unquote(urlparse(file).path)).read().to_pylist()
         visits = [(row["store_id"], row["order_date"]) for row in rows]
         assert visits == sorted(visits)
 
 
+def test_an_append_shows_in_sql_and_in_the_optimizers_row_count(spark, warehouse):
+    cluster_facts(fill(warehouse, orders=[order(1), order(2, day=APRIL)]))
+    analyze_tables(warehouse, ["orders"], "analyzed")
+    april = warehouse.folders("orders", [APRIL])
+    with warehouse.commit() as commit:
+        commit.append("orders", frame(spark, ORDERS, [order(3)]))
+    orders = spark.table("analyzed.orders")
+    assert orders.columns == ORDERS.schema.fieldNames() and orders.count() == 3
+    assert "rowCount=3" in plan_of(orders, "cost")
+    assert "GreaterThan(order_date" in plan_of(orders.where(orders.order_date > MARCH))
+    assert warehouse.folders("orders", [APRIL]) == april
+
+
+def test_quarantine_takes_dependants_along_and_leaves_sound_tables(spark, warehouse):
+    lines = [order(1), order(2, 2), order(3, 404), order(4, 404, value=0), order(5, product_id=1)]
+    source = star_of(
+        spark,
+        products=[product(1, 0, sku_code="A"), product(2, sku_code="A"), product(3, sku_code="A")],
+        stores=[store(1), store(2, cycle_days=4)],
+        orders=lines,
+        transactions=[transaction(at, order(at)) for at in (1, 2, 3, 404)],
+    )
+    assert sorted(rows_of(quarantine_broken_rows(source, warehouse, "sound"))) == [
+        *(("orders", 2, "parent"), ("orders", 3, "orphan"), ("orders", 4, "range")),
+        *(("products", 1, "range"), ("products", 3, "duplicate"), ("stores", 2, "range")),
+        *(("transactions", 2, "parent"), ("transactions", 3, "parent")),
+        ("transactions", 404, "orphan"),
+    ]
+    assert spark.table("sound.orders").count() == 2
+    assert quarantine_broken_rows(Star.from_warehouse(warehouse), warehouse, "sound").count() == 0
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data", "empty_data"])
 def test_statistics_are_close_to_the_exact_ones_and_stored(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -50,17 +89,30 @@ def test_statistics_are_close_to_the_exact_ones_and_stored(spark, request, data)
 def test_an_increment_counts_once_and_touches_only_its_months(spark, warehouse, stopped_at_commit):
     products = frame(spark, PRODUCTS, [product(1)])
     late = frame(spark, ORDERS, [order(3, day=date(2024, 3, 31))])
-    apply_increment(warehouse, "a", frame(spark, ORDERS, [order(1), order(2, day=APRIL)]), products)
+    apply_increment(warehouse, frame(spark, ORDERS, [order(1), order(2, day=APRIL)]), products)
     april = warehouse.folders(MONTHLY_MART, [APRIL])
     with stopped_at_commit():
-        apply_increment(warehouse, "b", late, products)
+        apply_increment(warehouse, late, products)
     for _ in range(2):
-        apply_increment(warehouse, "b", late, products)
+        apply_increment(warehouse, late, products)
     months = warehouse.read(MONTHLY_MART).select("month", "orders", "revenue")
     assert sorted(rows_of(months)) == [(MARCH, 2, 20), (APRIL, 1, 10)]
     assert warehouse.folders(MONTHLY_MART, [APRIL]) == april
 
 
+def test_a_later_refresh_adds_lines_of_a_year_applied_before(spark, warehouse):
+    products = frame(spark, PRODUCTS, [product(1)])
+    undated = {"created_timestamp": None}
+    lines = [order(1), order(-2, **undated), order(3), order(4, **undated)]
+    for offered, counted in [(2, 2), (4, 4), (2, 4), (4, 4)]:
+        summary = refresh_mart(warehouse, frame(spark, ORDERS, lines[:offered]), products)
+        assert rows_of(summary.select("orders")) == [(counted,)]
+    register_table(warehouse, MONTHLY_MART, "marts")
+    by_name = spark.table(f"marts.{MONTHLY_MART}").where("month = '2024-03-01'")
+    assert rows_of(by_name) == rows_of(summary)
+    assert "PartitionFilters: [isnotnull(month" in plan_of(by_name)
+
+
 @pytest.mark.parametrize("limit, kept", [(0, 4), (1, 3), (3, 3), (4, 4), (99, 4)])
 def test_the_day_that_reaches_the_limit_is_kept_whole(spark, limit, kept):
     lines = frame(spark, ORDERS, [order(1, day=APRIL), order(2), order(3), order(4)])
