@@ -1,4 +1,4 @@
-"""Strict splitting of one CSV record.
+"""Strict splitting and spelling of one CSV record.
 
 Spark's ``from_csv`` repairs stray quotes, accepts padded and signed numbers, and reads quoted empty
 text as null. A load must refuse or preserve all of these, so the dialect is stated as patterns:
@@ -8,10 +8,12 @@ trimmed, and only an unquoted empty field is null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfspark.functions.logic import any_of
+
 # The quantifiers are possessive, so matching is linear and long fields don't exhaust the stack.
 _ANY_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _WHOLE_NUMBER = r"-?[0-9]++"
@@ -31,7 +33,33 @@ def split_record(record: Column, schema: T.StructType) -> Column:
     whole_record = r"\A" + ",".join(_field_pattern(f.dataType) for f in schema) + r"\z"
     with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
     fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
-    return F.when(record.rlike(whole_record), F.transform(fields, _unquoted))
+    is_well_formed = F.is_valid_utf8(record) & record.rlike(whole_record)
+    return F.when(is_well_formed, F.transform(fields, _unquoted))
+
+
+def with_typed_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """Replace the column ``record`` by those of ``schema``, and by whether it is ``malformed``.
+
+    Decimals are rounded to their column's scale, halves away from zero.
+    """
+    split = records.withColumn("fields", split_record(F.col("record"), schema)).drop("record")
+    texts = {field.name: F.get("fields", position) for position, field in enumerate(schema)}
+    typed = split.withColumns({f.name: texts[f.name].try_cast(f.dataType) for f in schema})
+    misfit = any_of(text.isNotNull() & F.col(name).isNull() for name, text in texts.items())
+    return typed.withColumn("malformed", F.col("fields").isNull() | misfit).drop("fields")
+
+
+def format_record(schema: T.StructType) -> Column:
+    """The columns of ``schema`` as one record, with quotes only where the dialect needs them."""
+
+    def spelled(field: T.StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        if isinstance(field.dataType, T.StringType):
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when((text == "") | text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+        return F.coalesce(text, F.lit(""))
+
+    return F.concat_ws(",", *map(spelled, schema))
 
 
 def _unquoted(field: Column) -> Column:

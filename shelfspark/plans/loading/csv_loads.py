@@ -11,11 +11,12 @@ from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.csv_fields import split_record
+from shelfspark.functions.csv_fields import with_typed_fields
 from shelfspark.functions.logic import any_of
+from shelfspark.functions.measures import total_where
 from shelfspark.operators.constraints import (
     ConstraintViolation,
     count_breaches,
@@ -25,7 +26,7 @@ from shelfspark.operators.constraints import (
 )
 from shelfspark.operators.joins import join_dimension, narrowed_to, stack
 from shelfspark.schema import CSV_SOURCES, Table
-from shelfspark.scratch import materialize_counted, materialize_measured
+from shelfspark.scratch import materialize, materialize_counted
 from shelfspark.session import estimated_bytes, run_together, task_count
 from shelfspark.sources.csv_files import read_csv
 from shelfspark.sources.warehouse import Warehouse, as_stored
@@ -35,6 +36,7 @@ log = logging.getLogger(__name__)
 LOAD_JOURNAL = "csv_loads"
 CSV_QUARANTINE = "csv_quarantine"
 
+_FILE = ["load_id", "target"]
 _HEADER_RECORD = 1
 _BYTES_PER_TASK = 1 << 18
 
@@ -58,20 +60,15 @@ def parse_records(records: DataFrame, table: Table) -> ParsedRecords:
     The fault is format, missing, range or null. Decimals are rounded to their column's scale,
     halves away from zero. The rows are materialized, or every check would parse them again.
     """
-    schema = table.supplied_schema
     records = _spread_for_parsing(records.where(F.col("record_no") != _HEADER_RECORD))
-    fields = split_record(F.col("record"), schema).alias("fields")
-    texts = {field.name: F.get("fields", position) for position, field in enumerate(schema)}
-    typed = records.select("record_id", "load_id", fields).withColumns(
-        {field.name: texts[field.name].try_cast(field.dataType) for field in schema}
-    )
-    misfit = any_of(text.isNotNull() & F.col(name).isNull() for name, text in texts.items())
+    records = records.select("record_id", "load_id", "record")
     fault = (
-        F.when(F.col("fields").isNull() | misfit, "format")
+        F.when(F.col("malformed"), "format")
         .when(lacks_required(table), "missing")
         .when(any_of(failed_checks(table).values()), "range")
     )
-    judged = typed.withColumn("fault", fault).drop("fields")
+    typed = with_typed_fields(records, table.supplied_schema)
+    judged = typed.withColumn("fault", fault).drop("malformed")
     return ParsedRecords(*materialize_counted(judged, columnar=True))
 
 
@@ -98,21 +95,27 @@ def judge_records(parsed: ParsedRecords, table: Table, warehouse: Warehouse) ->
 def load_records(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> LoadOutcome:
     """Append the loads in which no record of any source is refused.
 
-    The rows and the verdicts are one commit, and a restart passes over the files that the journal
-    of verdicts shows as applied.
+    The rows are one commit with the journal, which has the latest outcome of every file. A restart
+    passes over the files that were applied and judges the others again. Either way, each load that
+    is offered gets one verdict.
     """
     spark = warehouse.spark
-    sources = {table: _unapplied(warehouse, table, rows) for table, rows in sources.items()}
-    parsing = [partial(parse_records, rows, table) for table, rows in sources.items()]
-    parsed = dict(zip(sources, run_together(spark, parsing)))
-    judged = [
-        judge_records(rows, table, warehouse).withColumn("target", F.lit(table.name))
-        for table, rows in parsed.items()
-    ]
-    headers = [rows.where(F.col("record_no") == _HEADER_RECORD) for rows in sources.values()]
+    pending = {table: _unapplied(warehouse, table, rows) for table, rows in sources.items()}
+    parsing = [partial(parse_records, rows, table) for table, rows in pending.items()]
+    parsed = dict(zip(pending, run_together(spark, parsing)))
+    judged = {table: judge_records(rows, table, warehouse) for table, rows in parsed.items()}
+    is_header = F.col("record_no") == _HEADER_RECORD
+    headers = {table: rows.where(is_header).select("load_id") for table, rows in pending.items()}
+    journal = offered = outcomes = materialize(
+        _file_outcomes(stack(_with_targets(judged), _with_targets(headers))), columnar=True
+    )
+    if LOAD_JOURNAL in warehouse.table_names:
+        journal = stack(outcomes, warehouse.read(LOAD_JOURNAL).join(outcomes, _FILE, "left_anti"))
+        offered = journal.join(_with_targets(sources).select(*_FILE).distinct(), _FILE)
+    loads = _load_verdicts(offered)
+    committed = outcomes.where("committed").select("load_id").distinct()
     with warehouse.commit() as commit:
-        loads = commit.append(LOAD_JOURNAL, _load_verdicts(stack(*judged, *headers)))
-        committed = loads.where("committed").select("load_id")
+        commit.replace(LOAD_JOURNAL, journal)
 
         def append(table: Table) -> tuple[Table, DataFrame]:
             rows = join_dimension(parsed[table].rows, committed, "load_id", spread_by="record_id")
@@ -149,23 +152,28 @@ def with_raw_text(judged: DataFrame, records: DataFrame, table: Table) -> DataFr
 def load_files(warehouse: Warehouse, paths: Mapping[Table, str]) -> dict[Table, DataFrame]:
     """Append a CSV file or folder to each table, or raise before anything is written.
 
-    Fields may hold line breaks, so a file is read by one task. Supply a large load as many files.
+    One malformed or rule-breaking record fails the load, and so does a path without CSV files. A
+    row may refer to one that is stored or that comes in the same load.
     """
-    incoming = {table: _checked_file(warehouse, table, path) for table, path in paths.items()}
+    spark = warehouse.spark
+    reading = [partial(read_csv, spark, path, table) for table, path in paths.items()]
+    incoming = dict(zip(paths, run_together(spark, reading)))
+
+    def check(table: Table) -> None:
+        parents = None
+        if table.foreign_key:
+            parent = table.foreign_key.parent
+            parents = warehouse.read(parent.name)
+            parents = stack(parents, incoming[parent]) if parent in incoming else parents
+        counted = count_breaches(incoming[table], table, parents, warehouse.read(table.name))
+        broken = [f"{row.rule} ({row.breaches})" for row in counted.collect() if row.breaches]
+        if broken:
+            raise ConstraintViolation(f"{paths[table]} breaks rules: {', '.join(broken)}")
+
+    run_together(spark, [partial(check, table) for table in paths])
     with warehouse.commit() as commit:
-        return {t: commit.append(t.name, as_stored(rows, t)) for t, rows in incoming.items()}
-
-
-def _checked_file(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
-    rows = read_csv(warehouse.spark, path, table, malformed_column="malformed")
-    rows, breaches = materialize_measured(rows, columnar=True, format=F.count("malformed"))
-    parent = warehouse.read(table.foreign_key.parent.name) if table.foreign_key else None
-    counted = count_breaches(rows, table, parent, stored=warehouse.read(table.name))
-    breaches.update(counted.select("rule", "breaches").collect())
-    broken = [f"{rule} ({count})" for rule, count in breaches.items() if count]
-    if broken:
-        raise ConstraintViolation(f"{path} breaks rules: {', '.join(broken)}")
-    return rows
+        writes = [partial(commit.append, t.name, as_stored(incoming[t], t)) for t in paths]
+        return dict(zip(paths, run_together(spark, writes)))
 
 
 def _spread_for_parsing(records: DataFrame) -> DataFrame:
@@ -178,22 +186,31 @@ def _spread_for_parsing(records: DataFrame) -> DataFrame:
 def _unapplied(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
     if LOAD_JOURNAL not in warehouse.table_names:
         return records
-    applied = warehouse.read(LOAD_JOURNAL).where(F.col(f"{table.name}_added") > 0)
-    return records.join(applied, "load_id", "left_anti")
-
-
-def _load_verdicts(judged: DataFrame) -> DataFrame:
-    """Headers have no ``target``. They count for nothing, but give an empty load its row."""
-    committed = F.count("reason") == 0
-    added = [
-        F.when(committed, F.count_if(F.col("target") == t.name))
-        .otherwise(0)
-        .alias(f"{t.name}_added")
-        for t in CSV_SOURCES
-    ]
-    return judged.groupBy("load_id").agg(
-        F.count("target").alias("records"),
-        F.count("reason").alias("bad_records"),
-        committed.alias("committed"),
-        *added,
+    journal = warehouse.read(LOAD_JOURNAL)
+    applied = journal.where(F.col("committed") & (F.col("target") == table.name)).select("load_id")
+    return join_dimension(records, applied, "load_id", "left_anti", spread_by="record_id")
+
+
+def _with_targets(parts: Mapping[Table, DataFrame]) -> DataFrame:
+    return stack(*(rows.withColumn("target", F.lit(table.name)) for table, rows in parts.items()))
+
+
+def _file_outcomes(judged: DataFrame) -> DataFrame:
+    """Headers have no ``record_id`` here. They count for nothing, but give an empty file a row."""
+    files = judged.groupBy(*_FILE).agg(
+        F.count("record_id").alias("records"), F.count("reason").alias("bad_records")
+    )
+    bad_in_load = F.sum("bad_records").over(Window.partitionBy("load_id"))
+    return files.withColumn("committed", bad_in_load == 0)
+
+
+def _load_verdicts(files: DataFrame) -> DataFrame:
+    def added(table: Table) -> Column:
+        return total_where(F.col("committed") & (F.col("target") == table.name), "records")
+
+    return files.groupBy("load_id").agg(
+        F.sum("records").alias("records"),
+        F.sum("bad_records").alias("bad_records"),
+        F.bool_and("committed").alias("committed"),
+        *(added(table).alias(f"{table.name}_added") for table in CSV_SOURCES),
     )

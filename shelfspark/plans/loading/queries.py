@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans.loading import catalog_upsert, csv_loads, order_feed, setup
+from shelfspark.plans.loading import catalog_upsert, csv_loads, order_feed, refresh, setup, transfer
 from shelfspark.schema import (
     BRAND_POLICY,
     CSV_SOURCES,
@@ -74,8 +74,18 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the catalog as CSV, and return what the CSV reader makes of the files."""
     products = read_input(spark, data_dir, PRODUCTS)
-    path = csv_files.export_csv(products, PRODUCTS, scratch_folder(spark))
-    return csv_files.read_csv(spark, path, PRODUCTS)
+    folder = scratch_folder(spark)
+    csv_files.export_csv(products, PRODUCTS, folder, empty_as_null=True)
+    return csv_files.read_csv(spark, folder, PRODUCTS)
+
+
+def transfer_warehouse_by_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the sound rows of all four tables through CSV, and return each as it arrived."""
+    folders = transfer.table_folders(scratch_folder(spark))
+    transfer.export_warehouse(Star.from_folder(spark, data_dir), folders)
+    warehouse = scratch_warehouse(spark)
+    transfer.import_warehouse(warehouse, folders)
+    return transfer.as_records(Star.from_warehouse(warehouse))
 
 
 def load_brand_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +111,12 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_feed.merge_feed(working_copy(spark, data_dir, ORDERS, STORES), feed)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the feed through orders, ledger and summary, and return what changed in each month."""
+    warehouse = working_copy(spark, data_dir, *STAR_TABLES)
+    feed = read_input(spark, data_dir, ORDER_FEED)
+    return refresh.refresh_warehouse(warehouse, feed, database="retail_refreshed")
+
+
 def _records(spark: SparkSession, data_dir: str, *targets: Table) -> dict[Table, DataFrame]:
     return {table: read_input(spark, data_dir, CSV_SOURCES[table]) for table in targets}

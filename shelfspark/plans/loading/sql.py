@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from shelfspark.plans.sql_fragments import ALLOWED_PAIRS, LISTED_BRANDS, VALID_DELIVERY
+from shelfspark.plans.sql_fragments import (
+    ALLOWED_PAIRS,
+    IN_RANGE,
+    JUDGED_TABLES,
+    LACKS_REQUIRED,
+    LISTED_BRANDS,
+    VALID_DELIVERY,
+)
 from shelfspark.schema import (
     CSV_SOURCES,
     ORDERS,
@@ -53,8 +60,8 @@ def _judged(table: Table) -> str:
     formed AS (SELECT *, coalesce({" AND ".join(fits)}, false) AS well_formed FROM typed)
     SELECT *,
         CASE WHEN NOT well_formed THEN 'format'
-            WHEN {" OR ".join(f"{name} IS NULL" for name in table.required)} THEN 'missing'
-            WHEN NOT ({" AND ".join(table.checks.values())}) THEN 'range' END AS fault,
+            WHEN {LACKS_REQUIRED[table.name]} THEN 'missing'
+            WHEN NOT ({IN_RANGE[table.name]}) THEN 'range' END AS fault,
         coalesce(fault, CASE WHEN {" OR ".join(repeats)} THEN 'duplicate'
             WHEN {orphan} THEN 'orphan' END) AS reason
     FROM formed)"""
@@ -120,7 +127,7 @@ MERGE_ORDER_FEED = _merged(
 SCREEN_ORDER_FEED = f"""
 WITH deliveries AS (
     SELECT delivery_id, order_id, copies, concat_ws(',',
-        if({" OR ".join(f"{name} IS NULL" for name in ORDERS.required)}, 'missing', NULL),
+        if({LACKS_REQUIRED["orders"]}, 'missing', NULL),
         if(order_date NOT BETWEEN '2023-06-01' AND '2025-12-31', 'date', NULL),
         if(quantity < 1, 'quantity', NULL), if(total_value <= 0, 'value', NULL),
         if(store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM retail_stores),
@@ -162,3 +169,56 @@ SETUP_WAREHOUSE = " UNION ALL ".join(
     for table in STAR_TABLES
     for position, field in enumerate(table.schema, start=1)
 )
+
+
+def _record(table: Table) -> str:
+    fields = [
+        f"""if(regexp_matches({name}::VARCHAR, '^$|[,"\\r\\n]'),
+            '"' || replace({name}::VARCHAR, '"', '""') || '"', coalesce({name}::VARCHAR, ''))"""
+        for name in table.supplied_columns
+    ]
+    return " || ',' || ".join(fields)
+
+
+TRANSFER_WAREHOUSE_BY_CSV = JUDGED_TABLES + " UNION ALL ".join(
+    f"SELECT '{table.name}' AS table_name, {table.keys[0]} AS row_id, {_record(table)} AS record "
+    f"FROM {table.name} WHERE reason IS NULL"
+    for table in STAR_TABLES
+)
+
+_LINE = "store_id, product_id, order_date, quantity, total_value"
+
+REFRESH_WAREHOUSE = f"""
+WITH winners AS (
+    SELECT order_id, {_LINE} FROM order_feed WHERE {VALID_DELIVERY}
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_id DESC) = 1),
+stored AS (SELECT order_id, {_LINE} FROM retail_orders),
+merged AS (FROM winners UNION ALL FROM stored ANTI JOIN winners USING (order_id)),
+ledger AS (
+    SELECT order_id, store_id, product_id, date AS order_date, quantity, value AS total_value,
+        row_number() OVER (PARTITION BY order_id ORDER BY transaction_id) AS nth
+    FROM retail_transactions),
+lines AS (SELECT false AS is_new, * FROM stored UNION ALL SELECT true, * FROM merged),
+versions AS (
+    SELECT 'orders' AS table_name, is_new, order_id::VARCHAR AS key, order_date AS day,
+        total_value AS amount, ({_LINE})::VARCHAR AS content
+    FROM lines
+    UNION ALL
+    SELECT 'transactions', is_new, order_id || ' ' || nth, order_date, total_value,
+        ({_LINE})::VARCHAR
+    FROM (SELECT false AS is_new, * FROM ledger
+          UNION ALL SELECT true, *, unnest([1, 2]) FROM merged)
+    UNION ALL
+    SELECT 'summary', is_new, concat_ws(' ', day, store_id, category), day, sum(total_value),
+        (count(*), sum(quantity), sum(total_value))::VARCHAR
+    FROM (SELECT *, date_trunc('month', order_date)::DATE AS day FROM lines)
+    JOIN retail_products USING (product_id) GROUP BY is_new, day, store_id, category),
+compared AS (
+    SELECT table_name, arg_max(day, is_new::INT) AS day, arg_max(amount, is_new::INT) AS amount,
+        CASE WHEN bool_and(is_new) THEN 'inserted' WHEN NOT bool_or(is_new) THEN 'deleted'
+            WHEN min(content) = max(content) THEN 'unchanged' ELSE 'updated' END AS action
+    FROM versions GROUP BY table_name, key)
+SELECT table_name, date_trunc('month', day)::DATE AS month, action, count(*) AS row_count,
+    sum(amount) AS amount
+FROM compared GROUP BY ALL
+"""

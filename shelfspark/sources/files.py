@@ -31,6 +31,16 @@ class Files:
         system, location = self._locate(folder)
         system.mkdirs(location)
 
+    def is_file(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.isFile(location)
+
+    def move(self, path: str, target: str) -> None:
+        """Give a file a new path. Raises FileExistsError rather than replace another."""
+        system, location = self._locate(target)
+        if system.exists(location) or not system.rename(self._path_class(path), location):
+            raise FileExistsError(target)
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         system, location = self._locate(path)
@@ -53,5 +63,4 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            raise FileExistsError(path)
+        self.move(draft.toString(), path)

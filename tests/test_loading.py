@@ -11,7 +11,10 @@ from shelfspark.operators.constraints import ConstraintViolation
 from shelfspark.plans.loading import csv_loads, setup
 from shelfspark.plans.loading.catalog_upsert import PRODUCT_QUARANTINE, upsert_products
 from shelfspark.plans.loading.order_feed import FEED_QUARANTINE, merge_feed, screen_feed
-from shelfspark.schema import CSV_SOURCES, ORDER_FEED, ORDERS, PRODUCTS, STORES
+from shelfspark.plans.loading.refresh import LEDGER_QUARANTINE, refresh_warehouse
+from shelfspark.plans.maintenance.layout import cluster_facts
+from shelfspark.plans.maintenance.mart import MONTHLY_MART
+from shelfspark.schema import CSV_SOURCES, ORDER_FEED, ORDERS, PRODUCTS, STORES, TRANSACTIONS
 from shelfspark.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.datasets import (
@@ -24,6 +27,7 @@ from tests.datasets import (
     product,
     star_of,
     store,
+    transaction,
 )
 
 
@@ -82,13 +86,24 @@ def test_a_load_is_applied_whole_and_once(spark, warehouse, stopped_at_commit):
         (2, 2, 1, False, 0, 0, 0),
         (3, 0, 0, True, 0, 0, 0),
     ]
-    assert first.failed_loads == csv_loads.load_records(warehouse, sources).failed_loads == 1
+    again = csv_loads.load_records(warehouse, sources)
+    assert sorted(rows_of(again.loads)) == sorted(rows_of(first.loads))
+    assert first.failed_loads == again.failed_loads == 1
+    assert warehouse.read(csv_loads.LOAD_JOURNAL).count() == 5
     assert column(warehouse, "stores", "store_id") == [(1,)]
     ((created, updated),) = column(warehouse, "products", "created_timestamp", "updated_timestamp")
     assert created is not None and updated is None
 
 
-@pytest.mark.parametrize("bad", [store_record(2, cycle=4), store_record(1), store_record(9), "2,x"])
+# Made-up records that break a rule, or that a lenient reader would repair.
+BAD_STORES = [
+    *(store_record(2, cycle=4), store_record(1), store_record(9), "2,x", ""),
+    *('2,Small,5,"0,1",,,,,,', "+2,Small,5,0.6,,,,,,", '2,Small,5,0.6,"open,,,,,'),
+    *(store_record(2) + "2020", store_record(2) + "2020-01-05 junk", '2,Small,5,0.6,a"b"c,,,,,'),
+]
+
+
+@pytest.mark.parametrize("bad", BAD_STORES)
 def test_csv_files_load_together_or_not_at_all(warehouse, tmp_path, bad):
     paths = {PRODUCTS: tmp_path / "products.csv", STORES: tmp_path / "stores.csv"}
     paths[PRODUCTS].write_text(f"header\n{product_record(1, price='1.005')}\n")
@@ -135,13 +150,13 @@ def test_screening_appends_once_and_strict_mode_writes_nothing(spark, warehouse)
     assert FEED_QUARANTINE not in warehouse.table_names
     assert column(warehouse, "orders", "order_id") == [(1,)]
 
-    screen_feed(warehouse, feed)
-    assert column(warehouse, FEED_QUARANTINE, "delivery_id", "violations") == [
-        (0, "duplicate"),
-        (1, "quantity,store"),
-        (3, "duplicate"),
-    ]
-    screen_feed(warehouse, feed)
+    for _ in range(2):
+        assert rows_of(screen_feed(warehouse, feed).where("accepted")) == [(2, 2, 2, "", True)]
+        assert column(warehouse, FEED_QUARANTINE, "delivery_id", "violations") == [
+            (0, "duplicate"),
+            (1, "quantity,store"),
+            (3, "duplicate"),
+        ]
     assert column(warehouse, "orders", "order_id", "quantity") == [(1, 1), (2, 1)]
     assert warehouse.read("orders").where("created_timestamp IS NULL").count() == 0
 
@@ -169,3 +184,38 @@ def test_merge_rewrites_only_the_files_with_a_corrected_line(spark, warehouse, s
     assert column(warehouse, FEED_QUARANTINE, "violations") == [("value",)]
     merge_feed(warehouse, frame(spark, ORDER_FEED, [delivery(9, order(8, quantity=2))]))
     assert sum(units for (units,) in column(warehouse, "orders", "quantity")) == 11
+
+
+def test_a_refresh_makes_orders_ledger_and_summary_agree(spark, warehouse, stopped_at_commit):
+    march, april, may = (date(2024, month, 1) for month in (3, 4, 5))
+    moving, settled = order(1), order(2, day=april)
+    ledger = [transaction(at, line) for at, line in enumerate([moving, *[settled] * 3, order(404)])]
+    fill(warehouse, products=[product(1)], stores=[store(1)], orders=[moving, settled])
+    warehouse.publish("transactions", frame(spark, TRANSACTIONS, ledger))
+    cluster_facts(warehouse)
+    lines = [order(1, day=may, value=7), order(3, day=may), order(4, quantity=0)]
+    feed = frame(spark, ORDER_FEED, [delivery(at, line) for at, line in enumerate(lines)])
+
+    with stopped_at_commit(3):
+        refresh_warehouse(warehouse, feed, "refreshed")
+    april_folders = [warehouse.folders(name, [april]) for name in ("orders", MONTHLY_MART)]
+    assert sorted(rows_of(refresh_warehouse(warehouse, feed, "refreshed"))) == [
+        ("orders", april, "unchanged", 1, 10),
+        ("orders", may, "inserted", 1, 10),
+        ("orders", may, "updated", 1, 7),
+        ("summary", march, "deleted", 1, 10),
+        ("summary", april, "unchanged", 1, 10),
+        ("summary", may, "inserted", 1, 17),
+        ("transactions", march, "deleted", 1, 10),
+        ("transactions", april, "deleted", 1, 10),
+        ("transactions", april, "unchanged", 2, 20),
+        ("transactions", may, "inserted", 3, 27),
+        ("transactions", may, "updated", 1, 7),
+    ]
+    assert [warehouse.folders(name, [april]) for name in ("orders", MONTHLY_MART)] == april_folders
+    again = refresh_warehouse(warehouse, feed, "refreshed")
+    assert {row.action for row in again.collect()} == {"unchanged"}
+    assert column(warehouse, LEDGER_QUARANTINE, "transaction_id") == [(3,), (4,)]
+    assert column(warehouse, FEED_QUARANTINE, "order_id") == [(4,)]
+    ids = rows_of(spark.table("refreshed.transactions").select("transaction_id", "order_id"))
+    assert sorted(ids) == [(0, 1), (1, 2), (2, 2), (5, 1), (6, 3), (7, 3)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.schema import ORDERS, PRODUCTS
 from shelfspark.scratch import materialize, scratch_folder, scratch_root
-from shelfspark.sources.csv_files import export_csv, latest_export, read_csv
+from shelfspark.sources.csv_files import export_csv, read_csv
 from shelfspark.sources.policy import allowed_categories, read_policy_files
 from shelfspark.sources.sql_catalog import register_table, register_views
 from shelfspark.sources.warehouse import Warehouse, working_copy
@@ -98,21 +98,47 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     # Made-up names with every character that CSV writers and readers tend to damage.
     names = [" ", " a ", '"', '""', 'a"b', "\\", 'a\\"', ","]
     names += ["\n", "\r", "a\r\nb", "#x", "\t", "null"]
-    names += ["\\N", "é\U0001f6d2", "\ufeffx", "\x00", '"a",b', "x" * 100_000]
+    names += ["\\N", "é\U0001f6d2", "﻿x", "\x00", '"a",b', "x" * 100_000]
+    names += ["", None, '"\n\n""\n']
     rows = frame(spark, PRODUCTS, [product(at, sku=name) for at, name in enumerate(names)])
     for partitions in (1, len(names)):
-        path = export_csv(rows.repartition(partitions), PRODUCTS, str(tmp_path))
-        read_back = read_csv(spark, path, PRODUCTS).select("product_id", "sku")
+        export_csv(rows.repartition(partitions), PRODUCTS, str(tmp_path))
+        read_back = read_csv(spark, str(tmp_path), PRODUCTS).select("product_id", "sku")
         assert sorted(rows_of(read_back)) == list(enumerate(names))
 
 
-def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
-    export_csv(frame(spark, PRODUCTS, [product(1)]), PRODUCTS, str(tmp_path))
-    second = export_csv(frame(spark, PRODUCTS, [product(2)]).coalesce(1), PRODUCTS, str(tmp_path))
-    (tmp_path / "edition-000003").mkdir()
-    assert latest_export(spark, str(tmp_path)) == second
-    header, record = next(Path(second).glob("*.csv")).read_text().splitlines()
-    assert header.split(",") == PRODUCTS.supplied_columns and record.startswith("2,Snacks,")
+def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path, stopped_at_commit):
+    def export(product_id: int) -> None:
+        export_csv(frame(spark, PRODUCTS, [product(product_id)]), PRODUCTS, str(tmp_path))
+
+    def loaded_ids() -> list[int]:
+        return [row.product_id for row in read_csv(spark, str(tmp_path), PRODUCTS).collect()]
+
+    export(1)
+    with stopped_at_commit():
+        export(2)
+    assert loaded_ids() == [1]
+    export(3)
+    assert loaded_ids() == [3]
+    ((header, record),) = (path.read_text().splitlines() for path in tmp_path.glob("*.csv"))
+    assert header.split(",") == PRODUCTS.supplied_columns and record.startswith("3,Snacks,")
+
+
+def test_records_that_span_lines_survive_being_split_between_tasks(spark, tmp_path):
+    names = [f"line {at}\n" * (at % 30) + "end" for at in range(200)]
+    rows = frame(spark, PRODUCTS, [product(at, sku=name) for at, name in enumerate(names)])
+    export_csv(rows.coalesce(1), PRODUCTS, str(tmp_path))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    read_back = read_csv(session, str(tmp_path), PRODUCTS).select("product_id", "sku")
+    assert sorted(rows_of(read_back)) == list(enumerate(names))
+
+
+@pytest.mark.parametrize("name", ["", "missing"])
+def test_a_folder_without_csv_files_is_refused(spark, tmp_path, name):
+    (tmp_path / "notes.txt").write_text("not data")
+    with pytest.raises(FileNotFoundError):
+        read_csv(spark, str(tmp_path / name), PRODUCTS)
 
 
 def test_policy_is_read_from_a_json_file(spark, tmp_path):
