@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.draws import DEFAULT_SEED
-from shelfspark.operators.constraints import ConstraintViolation
-from shelfspark.plans.audits.validation import validate
 from shelfspark.plans.generation import catalog, codes, dataset, families, ledger, orders, stores
 from shelfspark.schema import (
     CODE_ABBREVIATIONS,
@@ -19,7 +17,6 @@ from shelfspark.schema import (
     TRANSACTIONS,
 )
 from shelfspark.sources.inputs import read_input
-from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import scratch_warehouse, working_copy
 
 _PACK_COLUMNS = ["sub_category", "brand", "sub_brand", "psku", "sku", "weight_value", "weight_unit"]
@@ -101,17 +98,14 @@ def backfill_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dataset_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a data set with as many stores as exist now, and return its validation checks.
 
-    If the brand policy blocks the catalog, the checks show the still empty tables.
+    If the catalog is refused, a failed check names that stage and counts the packs.
     """
     warehouse = scratch_warehouse(spark)
     inputs = catalog.CatalogInputs.from_folder(spark, data_dir)
     existing = read_input(spark, data_dir, STORES)
-    try:
-        built = dataset.build_dataset(
-            warehouse, inputs, existing, existing.count(), database="retail_generated"
-        )
-    except ConstraintViolation:
-        built = validate(Star.from_warehouse(warehouse), inputs.policy)
+    built = dataset.build_dataset(
+        warehouse, inputs, existing, existing.count(), database="retail_generated"
+    )
     return built.checks
 
 
