@@ -119,7 +119,7 @@ def _is_frequent(rows: DataFrame, key: str) -> Column:
 
     Each DataFrame is sampled once per key, however many joins ask.
     """
-    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
     with _sampling:
         known = _frequent_hashes.setdefault(rows, {})
         if key not in known:
