@@ -226,7 +226,8 @@ def _tiled(rows: DataFrame, sample: DataFrame, sampled_per_tile: float) -> DataF
         return F.greatest(F.ceil(F.count_if(side) / sampled_per_tile), F.lit(1))
 
     is_probe = F.col("is_probe")
-    grids = sample.groupBy("key").agg(lanes(is_probe).alias("down"), lanes(~is_probe).alias("across"))
+    sides = lanes(is_probe).alias("down"), lanes(~is_probe).alias("across")
+    grids = sample.groupBy("key").agg(*sides)
     grids, crowded = materialize_counted(grids.where(F.col("down") * F.col("across") > 1))
     rows = join_dimension(
         rows, grids, "key", "left", spread_by="fingerprint", key_source=sample, at_most=crowded

@@ -58,7 +58,7 @@ def group_near_duplicates(
     """Add each text's ``fingerprint``, its group's least id as ``component_id``, and ``is_first``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
-    is all that links reach. Only distinct fingerprints are searched, so copies cost next to nothing.
+    is all that links reach. Only distinct fingerprints are searched, so copies cost very little.
     ``is_first`` marks the one document of least id in each group, along with any rows that repeat
     both its id and its text. If different texts share that id, their hash breaks the tie.
 

@@ -204,7 +204,7 @@ def flag_toxic(
     language_column: str = "lang",
     default: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Add the ``threshold`` of each row's language, else ``default``, and ``toxic`` if it is met."""
+    """Add the ``threshold`` of each row's language, else ``default``, and ``toxic`` if met."""
     by_language = thresholds.select(null_safe("language").alias("key"), "threshold")
     by_language, count = materialize_counted(by_language)
 

@@ -37,7 +37,7 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
-    """Rows of id, text, language and source, with nulls for what is left out, and clashing extras."""
+    """Rows of id, text, language and source, null where left out, and clashing extra columns."""
     extras = (F.lit(name).alias(name) for name in CLASHING)
     return frame(spark, rows, DOCUMENTS).repartition(partitions).select("*", *extras)
 
@@ -50,7 +50,8 @@ def assert_extras_survive(result: DataFrame) -> None:
 def prose(chance: random.Random, length: int, vocabulary: int = 2000) -> str:
     """Words of letters only, of which the first in the vocabulary are the most frequent."""
     numbers = (int(vocabulary ** chance.random()) for _ in range(length))
-    return " ".join(f"w{number}".translate(str.maketrans("0123456789", "aeioubdgkm")) for number in numbers)
+    spelled = " ".join(f"w{number}" for number in numbers)
+    return spelled.translate(str.maketrans("0123456789", "aeioubdgkm"))
 
 
 def words_of(text: str | None) -> list[str]:

@@ -28,7 +28,10 @@ LABELS = "doc_id long, toxic int, quality int"
 
 @pytest.mark.parametrize(
     "query, column, folds, held_out_fold, least_accuracy",
-    [(queries.toxicity_scores, "toxic", 4, 2, 0.97), (queries.quality_scores, "quality", 5, 0, 0.98)],
+    [
+        (queries.toxicity_scores, "toxic", 4, 2, 0.97),
+        (queries.quality_scores, "quality", 5, 0, 0.98),
+    ],
 )
 def test_held_out_accuracy(spark, medium_data, query, column, folds, held_out_fold, least_accuracy):
     data_dir = medium_data.replace("sf0.01", "sf0.1")
@@ -44,7 +47,8 @@ def test_held_out_accuracy(spark, medium_data, query, column, folds, held_out_fo
 
 def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     rows = [(at, f"text {at:04}") for at in range(1000)] + ODD_ROWS
-    labels = [(at, int(at < 60)) for at in range(1000)] + [(0, 0), (None, 1), (9002, None), (9003, 7)]
+    labels = [(at, int(at < 60)) for at in range(1000)]
+    labels += [(0, 0), (None, 1), (9002, None), (9003, 7)]
     labels = one_label_each(frame(spark, labels, LABELS), "doc_id", "toxic")
     samples = [
         draw_sample(documents(spark, rows, parts), labels, "doc_id", "text", 100, max_bytes, 1)

@@ -34,11 +34,13 @@ def test_only_a_hosts_own_frequent_lines_are_removed(spark):
     bodies = [prose(chance, 12) for _ in range(40)]
     notice = prose(chance, 40)
     # Each row, with the lines that it should lose and whether that depletes it.
-    cases = [((at, f"Page {at}  of 9\n\n{bodies[at]}\npage 77 OF 9 ", "en", None), 2, False) for at in range(3)]
+    paged = [f"Page {at}  of 9\n\n{bodies[at]}\npage 77\tOF 9 " for at in range(3)]
+    cases = [((at, text, "en", None), 2, False) for at, text in enumerate(paged)]
     cases += [((at, f"{notice}\n{bodies[at]}", "en", "short"), 1, True) for at in range(3, 6)]
     cases += [((at, f"page 1 of 9\n{bodies[at]}", "en", "few"), 0, False) for at in (6, 7, 7, 7)]
     cases += [((8, "\n".join([bodies[8]] * 9), "en", "few"), 0, False)]
-    cases += [((at, "rare\n" * (at < 13) + bodies[at], "en", "big"), 0, False) for at in range(10, 40)]
+    big_host = [(at, "rare\n" * (at < 13) + bodies[at], "en", "big") for at in range(10, 40)]
+    cases += [(row, 0, False) for row in big_host]
     cases += [(row, 0, True) for row in ODD_ROWS]
     docs = documents(spark, [row for row, *_ in cases])
     with no_broadcasts(spark):

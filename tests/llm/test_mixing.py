@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -15,7 +16,8 @@ def exact_targets(sizes: dict, weights: dict, epochs: int) -> dict:
     """Clamp one source at a time, in exact arithmetic."""
     budget, free, targets = sum(sizes.values()), dict(weights), {}
     while free:
-        shares = {name: Fraction(budget * weight, sum(free.values())) for name, weight in free.items()}
+        level = Fraction(budget, sum(free.values()))
+        shares = {name: level * weight for name, weight in free.items()}
         over = [name for name in free if shares[name] > epochs * sizes[name]]
         if not over:
             return targets | shares
@@ -27,8 +29,9 @@ def exact_targets(sizes: dict, weights: dict, epochs: int) -> dict:
 
 def test_targets_are_water_filled_and_met_to_half_a_document(spark):
     chance = random.Random(0)
-    sources = ["B"] * 400 + ["a"] * 40 + ["b"] * 25 + ["c"] * 5 + ["\uffff"] * 90 + ["\U0001f6d2"] * 9
-    rows = [(at, prose(chance, chance.randint(1, 60)), "en", name) for at, name in enumerate(sources)]
+    counts = Counter({"B": 400, "a": 40, "b": 25, "c": 5, "￿": 90, "\U0001f6d2": 9})
+    sources = enumerate(counts.elements())
+    rows = [(at, prose(chance, chance.randint(1, 60)), "en", name) for at, name in sources]
     rows += ODD_ROWS
     names = sorted({row[3] for row in rows}, key=lambda name: (name is None, name))
     sizes = {name: sum(len(words_of(r[1])) for r in rows if r[3] == name) for name in names}
@@ -40,7 +43,8 @@ def test_targets_are_water_filled_and_met_to_half_a_document(spark):
     found = rows_of(mixed.select(*columns))
     assert len(found) == len(rows)
     for name in names:
-        _, _, words, source_sizes, source_targets, repeats = zip(*(r for r in found if r[1] == name))
+        own_rows = [row for row in found if row[1] == name]
+        _, _, words, source_sizes, source_targets, repeats = zip(*own_rows)
         assert set(source_sizes) == {sizes[name]}
         assert source_targets == pytest.approx([float(targets[name])] * len(words))
         assert abs(sum(n * times for n, times in zip(words, repeats)) - targets[name]) <= 30
@@ -55,7 +59,8 @@ def test_targets_are_water_filled_and_met_to_half_a_document(spark):
 def test_unweighted_sources_are_left_out_and_a_full_mix_stops_at_the_cap(spark):
     rows = [(1, "a", 10), (2, "b", 10), (3, "c", 10), (4, "a", None), (5, "d", 10)]
     docs = frame(spark, rows, "doc_id long, source string, size int")
-    weights = frame(spark, [("a", 1), ("b", None), ("d", -1), ("x", 5)], "source string, weight int")
+    weights = [("a", 1), ("b", None), ("d", -1), ("x", 5)]
+    weights = frame(spark, weights, "source string, weight int")
     mixed = mix_sources(docs, weights, draw_columns=("doc_id",), budget_share=9, max_epochs=2)
     assert dict(rows_of(mixed.select("doc_id", "repeats"))) == {1: 2, 2: 0, 3: 0, 4: 2, 5: 0}
 

@@ -31,7 +31,8 @@ def probability(network, text: str, at: int) -> float:
 def test_probabilities_sum_to_one(network):
     words = [f"{stem}{n}" for stem in ("open", "close") for n in range(8)]
     known = sum(probability(network, f"close1 open2 {word} open3", 2) for word in words)
-    rare = probability(network, "close1 open2 unseen open3", 2) * (network.vocabulary.rare_types + 1)
+    rare_tokens = network.vocabulary.rare_types + 1
+    rare = rare_tokens * probability(network, "close1 open2 unseen open3", 2)
     assert known + rare == pytest.approx(1, abs=1e-5)
 
 

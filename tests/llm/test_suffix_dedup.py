@@ -3,6 +3,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -32,13 +33,13 @@ def by_brute_force(rows, width):
 
 
 def test_the_cover_holds_every_difference():
-    differences = {(a - b) % suffix_sort.PERIOD for a in suffix_sort.COVER for b in suffix_sort.COVER}
+    differences = {(a - b) % suffix_sort.PERIOD for a, b in product(suffix_sort.COVER, repeat=2)}
     assert len(differences) == suffix_sort.PERIOD
 
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 20, b"a" * 33]), min_size=1, max_size=40),
+    st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 20, b"a" * 33]), min_size=1),
     st.integers(1, 130),
 )
 def test_suffixes_are_sorted_as_slices_are(pieces, depth):
@@ -57,7 +58,8 @@ def test_removal_matches_brute_force(spark, width, sizes):
     chance = random.Random(width)
     shared, long = prose(chance, 60), prose(chance, 40_000)
     rows = [(at, f"{prose(chance, 9)} {shared[at:]} {prose(chance, 9)}") for at in range(80)]
-    rows += [(at, f"{prose(chance, 8)} a very common line {prose(chance, 8)}") for at in range(80, 300)]
+    for at in range(80, 300):
+        rows.append((at, f"{prose(chance, 8)} a very common line {prose(chance, 8)}"))
     rows += [(-5, long), (300, long[65_000:66_000] + "é" + long[-70:]), (2**40, long)]
     rows += [(301, "é" * 24 + "x"), (302, "é" * 400), (303, "é" * 25), (304, "è" + "é" * 700)]
     rows += [(305, "q" * 30), (306, "q" * 30), (307, "q" * 60), (308, "z" * 200)]

@@ -48,8 +48,9 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_links_come_from_anchors_and_parent_domains(spark):
-    html = """<A class=x HREF = 'HTTP://B.test/x'><a href=//c#top><a href="/own"><a href="http://www.a.test">
-        <img src="http://image.test/"><a data-href="http://data.test/"><a href="mailto:x@mail.test">"""
+    html = """<A class=x HREF = 'HTTP://B.test/x'><a href=//c#top><a href="/own">
+        <a href="http://www.a.test"><img src="http://image.test/">
+        <a data-href="http://data.test/"><a href="mailto:x@mail.test">"""
     pages = pages_of(spark, [("http://www.a.test/", html), (None, html), ("http://lone/", None)])
     targets = [("www.a.test", target) for target in ("b.test", "c", "a.test")]
     assert_same_rows(rows_of(host_links(pages)), [*targets, ("a.test", "www.a.test")])
@@ -70,7 +71,8 @@ def test_scores_match_dense_power_iteration(spark):
         expected.append(ranks)
 
     links = frame(spark, [(str(a), str(b)) for a, b in pairs] * 2, LINKS)
-    seeds = frame(spark, zip(map(str, range(50)), *seeds), "host string, trust double, distrust double")
+    seeds = zip(map(str, range(50)), *seeds)
+    seeds = frame(spark, seeds, "host string, trust double, distrust double")
     found = np.zeros((2, 50))
     with no_broadcasts(spark):
         for host, *scores in rows_of(propagate(links, seeds, steps=7)):
@@ -79,7 +81,8 @@ def test_scores_match_dense_power_iteration(spark):
 
 
 def test_distrust_reaches_hosts_that_link_to_blocked_ones_unless_they_are_trusted(spark):
-    links = {"good": ["news"], "news": ["spam"], "farm": ["spam"], "feeder": ["farm"], "spam": ["victim"]}
+    links = {"good": ["news"], "news": ["spam"], "spam": ["victim"]}
+    links |= {"feeder": ["farm"], "farm": ["spam"]}
     hosts = [*links, "victim", "lone"]
     anchors = {host: "".join(f'<a href="//{to}/">' for to in links.get(host, ())) for host in hosts}
     pages = pages_of(spark, [(f"http://{host}/", html) for host, html in anchors.items()])
