@@ -34,10 +34,8 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
         pairs = ((batch[0].to_numpy(), batch[1].to_numpy()) for batch in batches)
         return as_stars(pairs, links_per_block)
 
-    links = links.toDF("child", "parent").select(F.col("child").cast("long"), "parent")
-    links, count = materialize_counted(
-        links.withColumn("parent", F.col("parent").cast("long")).dropna()
-    )
+    ends = (F.col(name).cast("long") for name in ("child", "parent"))
+    links, count = materialize_counted(links.toDF("child", "parent").select(*ends).dropna())
     while True:
         blocks = links.coalesce(max(1, math.ceil(count / links_per_block)))
         links, count = materialize_counted(blocks.mapInArrow(contract, LINKS), columnar=True)

@@ -63,7 +63,8 @@ def draw_sample(
     """A seeded sample of distinct whole texts, within both bounds, from ``one_label_each`` labels.
 
     The two labels take turns, so a rare one is well represented. The sample doesn't depend on
-    partitioning. An id with several texts gives the least, and a null text counts as empty.
+    partitioning. An id with several texts gives the least, and a null text counts as empty. A text
+    of over a quarter of ``max_bytes`` is left out, as it would crowd out the others.
     """
     labels, sizes = materialize_measured(labels, count=F.count("*"), ones=F.sum("label"))
     rows, ones = sizes["count"], sizes["ones"] or 0

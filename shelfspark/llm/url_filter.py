@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.columns import attach, let, or_empty
-from shelfspark.operators.joins import join_dimension, stack
+from shelfspark.operators.joins import join_dimension, repeated_join, stack
 from shelfspark.scratch import materialize, materialize_counted
 
 ALLOW, BLOCK = "allow", "block"
@@ -92,9 +92,10 @@ def propagate(
     )
     restarts = restarts.where(F.col("mass") > 0).withColumn("mass", F.col("mass") * (1 - damping))
     most_nodes = 2 * (link_count + seed_count)
+    along_arcs = repeated_join(arcs, "node", restarts, most_nodes, spread_by="to")
     ranks = restarts
     for step in range(1, steps + 1):
-        sent = join_dimension(arcs, ranks, "node", spread_by="to", at_most=most_nodes)
+        sent = along_arcs(ranks)
         received = sent.select("to", F.col("mass") * F.col("share")).toDF("node", "mass")
         ranks = stack(restarts, received).groupBy("node").agg(F.sum("mass").alias("mass"))
         if step % _STEPS_PER_CHECKPOINT == 0:
