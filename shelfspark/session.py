@@ -14,6 +14,7 @@ Result = TypeVar("Result")
 
 # No result depends on these settings: the jobs also run in a session made elsewhere.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.cbo.planStats.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
