@@ -59,6 +59,32 @@ def index_in(known: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
     return indexes
 
 
+class HashIndex:
+    """Finds 64-bit hashes in a fixed list, several times faster than a binary search.
+
+    A table by low bits answers most lookups, and only the hashes that share a slot are searched.
+    """
+
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = hashes
+        self._order = np.argsort(hashes)
+        self._sorted = hashes[self._order]
+        self._mask = (16 << len(hashes).bit_length() - 1) - 1
+        slots = hashes & self._mask
+        self._table = np.zeros(self._mask + 1, np.int32)
+        self._table[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(hashes)))
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """Each value's index in the list, or the list's length if it isn't there."""
+        indexes = self._table.take(values & self._mask).astype(int)
+        shared = np.flatnonzero(indexes < 0)
+        indexes[shared] = self._order.take(self._sorted.searchsorted(values[shared]), mode="clip")
+        return np.where(self._hashes.take(indexes) == values, indexes, len(self))
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each position starts a run: it is the first, or some column changes there."""
     heads = np.zeros(len(columns[0]), bool)

@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.draws import DEFAULT_SEED
-from shelfspark.llm.arrays import index_in, per_text, ragged_range, reuse_freed_memory, sigmoid
+from shelfspark.llm.arrays import HashIndex, per_text, ragged_range, reuse_freed_memory, sigmoid
 from shelfspark.llm.columns import or_empty
 from shelfspark.llm.tokens import token_hashes
 from shelfspark.operators.joins import unused_name
@@ -41,9 +42,9 @@ _SCORE = pa.struct([("n_tokens", pa.int64()), ("log_likelihood", pa.float64())])
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens by hash, then one leaf for all others, and each leaf's Huffman path."""
+    """The commonest tokens, then one leaf for all others, and each leaf's Huffman path."""
 
-    hashes: np.ndarray
+    hashes: HashIndex
     rare_types: int
     path_starts: np.ndarray
     path_lengths: np.ndarray
@@ -57,7 +58,7 @@ class Vocabulary:
     def from_counts(cls, counts: dict[int, int], rare_tokens: int, rare_types: int) -> Vocabulary:
         # A tree needs two leaves, so a corpus without tokens is given one.
         counts = counts or {0: 1}
-        hashes = sorted(counts)
+        hashes = sorted(counts, key=lambda token: (-counts[token], token))
         weights = [*(counts[token] for token in hashes), rare_tokens + 1]
         heap = [(weight, leaf, [leaf]) for leaf, weight in enumerate(weights)]
         heapq.heapify(heap)
@@ -73,7 +74,7 @@ class Vocabulary:
         lengths = np.array([len(path) for path in steps])
         nodes, branches = np.divmod(np.array([s for path in steps for s in path], np.int32), 2)
         return cls(
-            hashes=np.array(hashes, np.int64),
+            hashes=HashIndex(np.array(hashes, np.int64)),
             rare_types=rare_types,
             path_starts=np.cumsum(lengths) - lengths,
             path_lengths=lengths,
@@ -92,7 +93,7 @@ class Vocabulary:
         return len(self.hashes) + 1
 
     def encode(self, text: bytes) -> np.ndarray:
-        return index_in(self.hashes, token_hashes(text).view(np.int64), missing=self.rare)
+        return self.hashes.find(token_hashes(text).view(np.int64))
 
     def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The length of each token's path, and the nodes and signs of all of them in a row."""
@@ -147,7 +148,7 @@ class WindowNetwork:
         vectors = self.layers()[2].take(nodes, axis=0)
         margins = np.einsum("ij,ij->i", vectors, np.repeat(hidden, lengths, axis=0)) * signs
         # One over the probability of each decision. A token's are multiplied, and logged once.
-        odds_against = np.exp(-margins, dtype=float) + 1
+        odds_against = (np.exp(-margins) + 1).astype(float)
         losses = np.log(np.multiply.reduceat(odds_against, np.cumsum(lengths) - lengths))
         rare = np.count_nonzero(targets == self.vocabulary.rare)
         return -float(losses.sum()) - rare * math.log(self.vocabulary.rare_types + 1)
@@ -268,7 +269,12 @@ def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
         types=F.count("*"),
         tokens=F.sum("count"),
     )
-    common = dict(counts.orderBy(F.desc("count"), "token").take(size))
+    # Every task sends its own top list, so the tokens that cannot make it are cut off first.
+    bands = counts.groupBy(F.floor(F.log2("count")).alias("band")).count().collect()
+    above = accumulate(types for _, types in sorted(bands, reverse=True))
+    enough = (band for (band, _), types in zip(sorted(bands, reverse=True), above) if types >= size)
+    contenders = counts.where(F.floor(F.log2("count")) >= next(enough, 0))
+    common = dict(contenders.orderBy(F.desc("count"), "token").take(size))
     rare_tokens = (totals["tokens"] or 0) - sum(common.values())
     return Vocabulary.from_counts(common, rare_tokens, totals["types"] - len(common))
 
@@ -283,7 +289,8 @@ def _train(
     """Descend on one task's texts, and return how far the weights moved, slice by slice."""
     reuse_freed_memory()
     chance = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    network = replace(start, weights=start.weights.copy())
+    # An unpickled array has a dtype object of its own, with which np.add.at is ten times slower.
+    network = replace(start, weights=start.weights.view(np.float32).copy())
     texts = map(network.windows, _texts(batches))
     masked = (windows[chance.random(len(windows)) < mask_rate] for windows in texts)
     examples = 0
@@ -323,5 +330,5 @@ def _mean_step(steps: DataFrame, weights: np.ndarray) -> np.ndarray:
 def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     """Add each row's steps over the root of their number, so that busy rows don't overshoot."""
     steps /= np.sqrt(np.bincount(rows).take(rows), dtype=np.float32)[:, None]
-    cells = (rows * table.shape[1])[:, None] + np.arange(table.shape[1])
+    cells = (rows.astype(int) * table.shape[1])[:, None] + np.arange(table.shape[1])
     np.add.at(table.ravel(), cells.ravel(), steps.ravel())

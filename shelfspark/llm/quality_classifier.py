@@ -131,7 +131,7 @@ def _buckets(text: bytes, lengths: range) -> Iterator[np.ndarray]:
         words = (hashes[:, 0][is_word] >> np.uint64(32)).astype(np.uint32)
         echoes = np.count_nonzero(words[1:] == words[:-1])
         found = [words, np.full(echoes * len(lengths), _DITTO)]
-        characters = (codes * in_word + 1).view(np.uint32)
+        characters = codes.astype(np.uint32) * in_word + 1
         grams = characters * _GOLDEN
         within_word = in_word[:-1] | in_word[1:]
         for length in range(2, lengths.stop):

@@ -8,14 +8,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from shelfspark.llm.arrays import changes, runs, scrambled
+from shelfspark.llm.arrays import GOLDEN, changes, runs, scrambled
 
 PIECE_BYTES = 1 << 17
 
 SPACE, LETTER, SYMBOL = 0, 1, 2
 
 _STEM_LETTERS = (4, 6)
-_CODE_POINT_BITS = 21
+_POWER_TABLES: dict[int, np.ndarray] = {}
 _WHITE_SPACE = re.compile(rb"\s")
 _BASIC_PLANE = [chr(code) for code in range(1 << 16)]
 
@@ -28,7 +28,7 @@ def _kind(character: str) -> int:
 
 # Characters beyond the basic plane, mostly emoji, share the last entry and count as symbols.
 _KINDS = np.array([_kind(character) for character in _BASIC_PLANE], np.uint8)
-_TO_LOWER = np.array([ord(c.lower()[0]) - ord(c) for c in _BASIC_PLANE], np.int32)
+_TO_LOWER = np.array([ord(c.lower()[0]) - ord(c) for c in _BASIC_PLANE], np.int64)
 
 
 def pieces(text: bytes) -> Iterator[bytes]:
@@ -42,7 +42,7 @@ def pieces(text: bytes) -> Iterator[bytes]:
 
 
 def code_points(piece: bytes) -> np.ndarray:
-    return np.frombuffer(piece.decode(errors="replace").encode("utf-32-le"), np.int32)
+    return np.frombuffer(piece.decode(errors="replace").encode("utf-32-le"), "<i4").astype(np.int64)
 
 
 def kinds_of(codes: np.ndarray) -> np.ndarray:
@@ -57,11 +57,22 @@ def run_hashes(
     The first hash is of the whole run, and the others are of its ``prefixes``.
     """
     starts, lengths = runs(changes(kinds))
-    placed = (np.arange(len(codes)) - np.repeat(starts, lengths)) << _CODE_POINT_BITS | codes
+    powers, inverses = _powers(len(codes))
+    # A polynomial hash of any stretch is a difference of prefix sums, scaled back to its start.
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(scrambled(placed.view(np.uint64)), out=sums[1:])
+    np.cumsum(codes.view(np.uint64) * powers, out=sums[1:])
     ends = starts + np.minimum.outer([len(codes), *prefixes], lengths)
-    return scrambled(sums[ends] - sums[starts]).T, kinds[starts]
+    hashes = (sums.take(ends) - sums.take(starts)) * inverses.take(starts)
+    return scrambled(hashes).T, kinds.take(starts)
+
+
+def _powers(count: int) -> np.ndarray:
+    """The first powers of the hash's base and of its inverse, modulo 2**64."""
+    bits = count.bit_length()
+    if bits not in _POWER_TABLES:
+        bases = np.array([[int(GOLDEN)], [pow(int(GOLDEN), -1, 1 << 64)]], np.uint64)
+        _POWER_TABLES[bits] = np.repeat(bases, 1 << bits, axis=1).cumprod(axis=1)
+    return _POWER_TABLES[bits][:, :count]
 
 
 def token_hashes(text: bytes) -> np.ndarray:
