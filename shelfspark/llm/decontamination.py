@@ -14,14 +14,17 @@ and the search runs inside the scan, so only candidates are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.columns import attach, document_key, let, shingles, terms
+from shelfspark.operators.distinct import bit_of, word_of
 from shelfspark.operators.joins import join_dimension, stack
 from shelfspark.operators.ordering import RunningTotal, with_running_totals
 from shelfspark.scratch import materialize, materialize_counted
@@ -30,7 +33,8 @@ FINGERPRINT_BITS = 63
 
 _BLOCK_BITS = 16
 _BLOCKS = 4
-_STRIDES_PER_TILE = 96
+_STRIDES_PER_TILE = 256
+_STRIDES_PER_STRETCH = 10
 _INDEX_ROW_BYTES = 24
 _SHINGLE_ROW_BYTES = 56
 
@@ -164,10 +168,21 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     entries = entries.withColumn("flip", F.explode(F.lit(_flips(radius))))
     index = entries.select("match", F.col("block").bitwiseXOR(F.col("flip")).alias("entry"))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius
-    keyed = probes.withColumn("block", _block_keys())
+    # Most probes miss. A bit set that fits the processor's cache tells so faster than the join.
+    word = F.get(_bit_set(index, "entry"), word_of("block").cast("int"))
+    is_indexed = word.bitwiseAND(bit_of("block")) != 0
+    keyed = probes.withColumn("block", _block_keys()).where(is_indexed)
     return keyed.join(F.broadcast(index), (F.col("block") == F.col("entry")) & is_near)
 
 
+def _bit_set(rows: DataFrame, column: str) -> Column:
+    """A column of small numbers as an array of 64-bit words, in a scalar subquery."""
+    words = rows.groupBy(word_of(column).alias("word")).agg(F.bit_or(bit_of(column)).alias("bits"))
+    blanks = words.agg(F.explode(F.sequence(F.lit(0), F.max("word"))).alias("word"))
+    filled = stack(words, blanks).fillna(0).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
+
+
 def _flips(radius: int) -> list[int]:
     """Every way in which the closest block of a fingerprint within the radius can differ."""
     counts = range(radius // _BLOCKS + 1)
@@ -216,26 +231,46 @@ def _running_counts(words: Column, first: Column, strides: Column, scale: _Scale
     """
     lanes = [f"lane{number}" for number in range(scale.lane_bits)]
 
-    def packed(values) -> Column:
+    def packed(values: Iterable[Column]) -> Column:
         return F.struct(*(value.alias(lane) for lane, value in zip(lanes, values)))
 
-    def feature(at: Column) -> Column:
-        return F.xxhash64(words[at], *(words[at + n] for n in range(1, scale.feature_words)))
+    def features(start: Column) -> Column:
+        inside = [words[start + at] for at in range(scale.stride + scale.feature_words - 1)]
+        hashes = (F.xxhash64(*inside[at : at + scale.feature_words]) for at in range(scale.stride))
+        return F.struct(*(hashed.alias(f"hash{at}") for at, hashed in enumerate(hashes)))
+
+    def added(counts: Column, hashes: Column, number: int) -> Column:
+        # Lambdas are interpreted, so the bits are added where they stand and shifted only once.
+        # Those near the top of a lane move down first, to leave room for the carries.
+        early = number if number + scale.stride.bit_length() > scale.lane_bits else 0
+        placed = (_shifted(hashes[f"hash{at}"], early) for at in range(scale.stride))
+        bits = reduce(add, (each.bitwiseAND(scale.ones << number - early) for each in placed))
+        total = counts[lanes[number]] + _shifted(bits, number - early)
+        return total.bitwiseAND(scale.guards - scale.ones)
+
+    def after_stride(counts: Column, hashes: Column) -> Column:
+        return packed(added(counts, hashes, number) for number in range(scale.lane_bits))
+
+    def append_stride(so_far: Column, hashes: Column) -> Column:
+        counts = let(so_far[F.size(so_far) - 1], lambda last: after_stride(last, hashes))
+        return F.array_append(so_far, counts)
 
-    def add(counts: Column, hashed: Column) -> Column:
-        bits = (F.shiftright(hashed, n).bitwiseAND(scale.ones) for n in range(scale.lane_bits))
-        return packed(counts[lane] + bit for lane, bit in zip(lanes, bits))
+    # Appending copies the array, so the counts grow in short stretches that are joined at the end.
+    def append_stretch(stretches: Column, start: Column) -> Column:
+        end = F.least(start + (_STRIDES_PER_STRETCH - 1) * scale.stride, last_start)
+        hashes = F.transform(F.sequence(start, end, F.lit(scale.stride)), features)
+        carried = F.array(F.element_at(F.element_at(stretches, -1), -1))
+        stretch = F.slice(F.aggregate(hashes, carried, append_stride), 2, _STRIDES_PER_STRETCH)
+        return F.array_append(stretches, stretch)
 
-    def wrap(counts: Column) -> Column:
-        return packed(counts[lane].bitwiseAND(scale.guards - scale.ones) for lane in lanes)
+    last_start = first + (strides - 1) * scale.stride
+    starts = F.sequence(first, last_start, F.lit(_STRIDES_PER_STRETCH * scale.stride))
+    zeros = packed(F.lit(0).cast("long") for _ in lanes)
+    return F.flatten(F.aggregate(starts, F.array(F.array(zeros)), append_stretch))
 
-    def extend(so_far: Column, start: Column) -> Column:
-        hashes = F.transform(F.sequence(start, start + (scale.stride - 1)), feature)
-        return F.array_append(so_far, F.aggregate(hashes, F.element_at(so_far, -1), add, wrap))
 
-    starts = F.sequence(first, first + (strides - 1) * scale.stride, F.lit(scale.stride))
-    zeros = F.array(packed(F.lit(0).cast("long") for _ in lanes))
-    return F.aggregate(starts, zeros, extend)
+def _shifted(value: Column, bits: int) -> Column:
+    return F.shiftright(value, bits) if bits else value
 
 
 def _with_fingerprint(windows: DataFrame, first_stride: Column, scale: _Scale) -> DataFrame:
@@ -276,12 +311,14 @@ def _document_windows(
             first = first_stride * scale.stride
             length = F.least(strides - first_stride, F.lit(_STRIDES_PER_TILE + sizes[-1] - 1))
             origin = F.greatest(first - scale.stride, F.lit(0))
-            reach = (_STRIDES_PER_TILE + 1) * scale.stride + most_words
+            end = F.least(first + (_STRIDES_PER_TILE * scale.stride + most_words), F.size(words))
+            # Not slice(), which copies all of a text's words for each tile.
+            own_words = F.transform(F.sequence(origin, end - 1), lambda at: words[at])
             return F.struct(
                 first.alias("first"),
                 _running_counts(words, first, length, scale).alias("counts"),
                 origin.alias("origin"),
-                F.slice(words, origin + 1, reach).alias("words"),
+                F.when(end - origin < F.size(words), own_words).otherwise(words).alias("words"),
             )
 
         firsts = F.sequence(F.lit(0), strides - sizes[0], F.lit(_STRIDES_PER_TILE))
@@ -306,8 +343,8 @@ def _candidates(windows: DataFrame, item_windows: DataFrame, radius: int) -> Dat
     aligned = F.col("position") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start - F.col("origin") + 1, aligned + F.col("n_words") - start)
-    passage = F.array_join(passage, " ").alias("passage")
-    return near.select("key", "item", aligned.alias("start"), passage).distinct()
+    found = near.withColumns({"start": aligned, "text": F.array_join(passage, " ")})
+    return found.groupBy("key", "item", "start").agg(F.min("text").alias("passage"))
 
 
 def _shingles_or_whole(words: Column, length: int) -> Column:

@@ -29,7 +29,7 @@ def best_similarity(text: str, item: str, all_items: list[str]) -> float:
     words, size, wanted = terms_of(text), len(terms_of(item)), shingles_of(terms_of(item))
 
     def weight(counts: Counter) -> float:
-        return sum(n / holders[shingle] if shingle in wanted else n for shingle, n in counts.items())
+        return sum(n / holders[each] if each in wanted else n for each, n in counts.items())
 
     windows = (shingles_of(words[max(at, 0) : at + size]) for at in range(1 - size, len(words)))
     return max(weight(window & wanted) / weight(window | wanted) for window in windows)
@@ -37,7 +37,7 @@ def best_similarity(text: str, item: str, all_items: list[str]) -> float:
 
 @pytest.mark.parametrize("scale", decontamination._SCALES[:3])
 def test_each_window_has_the_simhash_of_its_features(spark, scale):
-    words = prose(random.Random(0), 900, vocabulary=30).split()
+    words = prose(random.Random(0), 2500, vocabulary=30).split()
     features = frame(spark, zip(words, [*words[1:], None]), "a string, b string")
     hashes = [h for (h,) in rows_of(features.select(F.xxhash64(*"ab"[: scale.feature_words])))]
     hashes = hashes[: len(words) - scale.feature_words + 1]
@@ -60,7 +60,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
         for value in indexed
         for distance in [0, 12, 12, *[11] * 60]
     }
-    tables = (frame(spark, ((3, v) for v in side), "strides int, fingerprint long") for side in (probes, indexed))
+    sides = ([(3, value) for value in side] for side in (probes, indexed))
+    tables = (frame(spark, side, "strides int, fingerprint long") for side in sides)
     found = within_radius(*tables, radius=11).select("fingerprint", "match").distinct()
     expected = [(a, b) for a in probes for b in indexed if (a ^ b).bit_count() <= 11]
     assert_same_rows(rows_of(found), expected)
@@ -72,9 +73,10 @@ def test_copies_of_every_size_are_found_wherever_they_start(spark):
     items = [" ".join(f"item{n}x{at}" for at in range(n)) for n in lengths]
     rows, expected = [], []
     for number, item in enumerate(items):
-        for before, after in [(0, 0), (1, 3), (2, 0), (3, 9), (381, 0), (384, 500), (767, 1)]:
+        for before, after in [(0, 0), (1, 3), (2, 0), (3, 9), (1021, 0), (1024, 500), (2047, 1)]:
             expected.append((len(rows), number, 1.0, before))
-            rows.append((len(rows), f"{prose(chance, before)} «{item.upper()}»,\n{prose(chance, after)}"))
+            text = f"{prose(chance, before)} «{item.upper()}»,\n{prose(chance, after)}"
+            rows.append((len(rows), text))
     benchmark = frame(spark, enumerate(items), ITEMS)
     found = find_contamination(documents(spark, rows), benchmark, index_bytes=150_000)
     assert_same_rows(rows_of(found.select("key.id", "item_id", "similarity", "start")), expected)
@@ -93,7 +95,7 @@ def test_edited_copies_and_odd_rows_match_brute_force(spark):
         f"{template} other end",
         items[3],
     ]
-    rows = [(at, f"{prose(chance, 21)} {text} {prose(chance, 8)}") for at, text in enumerate(passages)]
+    rows = [*enumerate(f"{prose(chance, 21)} {text} {prose(chance, 8)}" for text in passages)]
     rows += [(8, " ".join(words[2:])), (None, items[0]), (9005, items[0]), *ODD_ROWS]
     rows += [(9, f"{prose(chance, 30_000)} {items[0]}")]
     benchmark = frame(spark, [*enumerate(items), (50, items[0]), (51, None), (None, "?")], ITEMS)
@@ -103,7 +105,8 @@ def test_edited_copies_and_odd_rows_match_brute_force(spark):
     for doc_id, text, *_ in rows:
         scores = [best_similarity((text or "")[-900:], item, items) for item in items]
         best = max(scores)
-        expected.append((doc_id, True, scores.index(best), best) if best >= 0.8 else (doc_id, False, None, None))
+        verdict = (True, scores.index(best), best) if best >= 0.8 else (False, None, None)
+        expected.append((doc_id, *verdict))
     assert sum(row[1] for row in expected) == 6
     found = flagged.select("doc_id", "contaminated", "item_id", "similarity")
     assert_same_rows(rows_of(found), expected)
