@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import broadcast_if_small, join_dimension, unused_name
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is just the blank and the characters 9 to 13.
+WORD = r"\S+"
 # A run of letters, marks and digits in any script.
 TERM = r"[\p{L}\p{M}\p{N}]+"
 

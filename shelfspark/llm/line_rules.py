@@ -23,6 +23,8 @@ from shelfspark.scratch import materialize, materialize_counted
 
 # The characters that count as symbols.
 _SYMBOLS = r"[#*$%&|<>]"
+# Any white space within a line other than a single blank.
+_IRREGULAR_SPACE = r"[ \t\x0B\f\r](?:[ \t\x0B\f\r]+|(?<! ))"
 
 
 def text_signals(text: Column | str, window: int = 5) -> Column:
@@ -97,7 +99,9 @@ def remove_frequent_lines(
     return attach(docs, key, sizes.join(losses, "key", "left"), outcome)
 
 
-def _frequent_lines(hashed: DataFrame, max_documents: int, max_share: float):
+def _frequent_lines(
+    hashed: DataFrame, max_documents: int, max_share: float
+) -> tuple[DataFrame, int]:
     """The hashes of host and line that are over both limits, and how many there are."""
     holders = hashed.select("key.host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     counts = holders.groupBy("host", "hash").count().where(F.col("count") > max_documents)
@@ -114,12 +118,14 @@ def _frequent_lines(hashed: DataFrame, max_documents: int, max_share: float):
 def _hashed_lines(text: str) -> Column:
     """The number, the hash and the word count of each line that has a word."""
 
-    def describe(found: Column, number: Column) -> Column:
-        digest = F.xxhash64(F.array_join(found, " "))
-        return F.struct(number.alias("number"), digest.alias("hash"), F.size(found).alias("words"))
+    def describe(line: Column, number: Column) -> Column:
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        count = F.when(line == "", 0).otherwise(spaces + 1).alias("words")
+        return F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), count)
 
-    lines = F.split(F.regexp_replace(F.lower(or_empty(text)), "[0-9]+", "0"), "\n")
-    described = F.transform(F.transform(lines, lambda line: words(line)), describe)
+    text = F.regexp_replace(F.lower(or_empty(text)), "[0-9]+", "0")
+    lines = F.split(F.regexp_replace(text, _IRREGULAR_SPACE, " "), "\n")
+    described = F.transform(F.transform(lines, lambda line: F.trim(line)), describe)
     return F.filter(described, lambda line: line["words"] > 0)
 
 
