@@ -245,8 +245,8 @@ def _deal(
     for found, labels, is_copy in _distinct_runs(batches, width, hot):
         copies = found.places[is_copy]
         spans = _spans(copies, copies["offset"], copies["suffixes"].astype(int) + (width - 1))
-        anywhere = spans["digest"].to_numpy().astype(np.int64) % bins
-        spans = spans.append_column("bin", pa.array(anywhere))
+        anywhere = (scrambled(spans["id"].to_numpy().view(np.uint64)) >> 16) % bins
+        spans = spans.append_column("bin", pa.array(anywhere, pa.int64()))
         yield spans.append_column("packet", pa.nulls(len(spans), pa.binary()))
 
         mixed = scrambled(labels.astype(np.uint64))
