@@ -50,17 +50,8 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return indexes
 
 
-def index_in(known: np.ndarray, values: np.ndarray, missing: int) -> np.ndarray:
-    """Each value's index in the sorted array ``known``, or ``missing`` if it isn't there."""
-    if not len(known):
-        return np.full(values.shape, missing)
-    indexes = np.searchsorted(known, values)
-    indexes[known.take(indexes, mode="clip") != values] = missing
-    return indexes
-
-
 class HashIndex:
-    """Finds 64-bit hashes in a fixed list, several times faster than a binary search.
+    """Finds hashes in a fixed list, several times faster than a binary search.
 
     A table by low bits answers most lookups, and only the hashes that share a slot are searched.
     """
@@ -69,7 +60,7 @@ class HashIndex:
         self._hashes = hashes
         self._order = np.argsort(hashes)
         self._sorted = hashes[self._order]
-        self._mask = (16 << len(hashes).bit_length() - 1) - 1
+        self._mask = (8 << len(hashes).bit_length()) - 1
         slots = hashes & self._mask
         self._table = np.zeros(self._mask + 1, np.int32)
         self._table[slots] = np.where(np.bincount(slots)[slots] > 1, -1, np.arange(len(hashes)))
@@ -79,8 +70,10 @@ class HashIndex:
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """Each value's index in the list, or the list's length if it isn't there."""
+        if not len(self):
+            return np.zeros(values.shape, int)
         indexes = self._table.take(values & self._mask).astype(int)
-        shared = np.flatnonzero(indexes < 0)
+        shared = np.nonzero(indexes < 0)
         indexes[shared] = self._order.take(self._sorted.searchsorted(values[shared]), mode="clip")
         return np.where(self._hashes.take(indexes) == values, indexes, len(self))
 

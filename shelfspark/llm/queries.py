@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.columns import or_empty, word_count
+from shelfspark.llm.columns import attach, document_key, or_empty, word_count
 from shelfspark.llm.decontamination import flag_contaminated
 from shelfspark.llm.line_rules import remove_frequent_lines, text_signals
 from shelfspark.llm.mixing import mix_sources
@@ -17,7 +17,7 @@ from shelfspark.llm.suffix_dedup import remove_repeated_passages
 from shelfspark.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
 from shelfspark.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, host_links
 from shelfspark.operators.ordering import with_position
-from shelfspark.scratch import materialize_counted
+from shelfspark.scratch import materialize, materialize_counted
 
 SCORE_CUTOFF = 0.3
 SIMHASH_SHINGLE_WORDS = 4
@@ -131,9 +131,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train and calibrate on ``labels``, then score and flag every document."""
-    model = fit_toxicity(docs, labels)
-    return flag_toxic(score_toxicity(docs, model), calibrate_thresholds(docs, labels, model))
+    """Train and calibrate on ``labels``, and flag every document. Each text is scored once."""
+    key = document_key("doc_id", "text")
+    scores = score_toxicity(docs, fit_toxicity(docs, labels))
+    scores = materialize(scores.select(key.alias("key"), "doc_id", "lang", "score"), columnar=True)
+    by_text = scores.groupBy("key").agg(F.max("score").alias("score"))
+    scored = attach(docs, key, by_text, lambda found: {"score": found["score"]})
+    return flag_toxic(scored, calibrate_thresholds(scores, labels))
 
 
 def mix_by_words(docs: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.arrays import GOLDEN, changes, index_in, ragged_range, runs, scrambled, tied
+from shelfspark.llm.arrays import GOLDEN, HashIndex, changes, ragged_range, runs, scrambled, tied
 from shelfspark.llm.columns import attach, or_empty
 from shelfspark.llm.suffix_sort import eight_bytes_at, sort_suffixes
 from shelfspark.scratch import materialize_and_release
@@ -86,9 +86,10 @@ def remove_repeated_passages(
     search = partial(_search, width=min_bytes, bin_size=bin_suffixes, bucket_size=bucket_suffixes)
     spans = binned.sortWithinPartitions("bin").mapInArrow(search, _SPANS)
     by_document = spans.groupBy(F.struct("id", "digest").alias("key")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")
+        F.collect_set(F.struct("start", "end")).alias("spans")
     )
-    merged = F.arrow_udf(_merged_spans, "array<struct<start: int, end: int>>")("starts", "ends")
+    merge = F.arrow_udf(_merged_spans, "array<struct<start: int, end: int>>")
+    merged = merge("spans.start", "spans.end")
     removals = materialize_and_release(by_document.select("key", merged.alias("removed")))
 
     def outcome(found: Column) -> dict[str, Column]:
@@ -141,13 +142,24 @@ class _Runs(NamedTuple):
         for first, count in zip(*runs(heads)):
             yield _Runs(self.places[first : first + count], self.texts.slice(first, count))
 
-    def is_copy(self) -> np.ndarray:
-        """Whether a document of smaller id has the very same run, which then stands for both."""
+    def sifted(self, width: int) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The indexes of the runs that must be sorted, and the spans of those that need not be.
+
+        A run that a document of smaller id also has is repeated as a whole, and that one stands
+        for both. A run of a row that the input repeats is needed only once.
+        """
         encoded = self.texts.dictionary_encode()
         kinds, ids = encoded.indices.to_numpy(), self.places["id"].copy()
         first_ids = np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(first_ids, kinds, ids)
-        return ids > first_ids[kinds]
+        np.minimum.at(first_ids, kinds, ids.view(np.int64))
+        is_needed = ids == first_ids[kinds]
+        copies = self.places[~is_needed]
+
+        rivals = np.flatnonzero(is_needed & (np.bincount(kinds, is_needed)[kinds] > 1))
+        _, distinct = np.unique(self.places[rivals].view(f"V{_RUN.itemsize}"), return_index=True)
+        is_needed[np.delete(rivals, distinct)] = False
+        lengths = copies["suffixes"].astype(int) + (width - 1)
+        return np.flatnonzero(is_needed), _spans(copies, copies["offset"], lengths)
 
 
 def _slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, list]]:
@@ -177,9 +189,9 @@ def _string_hashes(eights: np.ndarray, at: np.ndarray | slice, length: int) -> n
 
 
 def _cut_into_runs(
-    origins: np.ndarray, pieces: list[bytes], width: int, hot: np.ndarray
+    origins: np.ndarray, pieces: list[bytes], width: int, hot: HashIndex
 ) -> tuple[_Runs, np.ndarray]:
-    """The runs of the pieces, and each run's label: its anchor's hash, or its own if that is hot."""
+    """The pieces' runs, and each run's label: its anchor's hash, or its own if that is hot."""
     data, sizes = b"".join(pieces), np.array([len(piece) for piece in pieces])
     eights = eight_bytes_at(data, 2 * width)
     covered = anchor_bytes = min(_ANCHOR_BYTES, width)
@@ -193,7 +205,7 @@ def _cut_into_runs(
     labels = least.take(positions)
     if len(hot):
         firsts, counts = runs(changes(labels))
-        crowded = ragged_range(firsts, counts * (index_in(hot, labels[firsts], missing=-1) >= 0))
+        crowded = ragged_range(firsts, counts * (hot.find(labels[firsts]) < len(hot)))
         labels[crowded] = _string_hashes(eights, positions[crowded], width)
 
     heads = changes(labels)
@@ -208,25 +220,27 @@ def _cut_into_runs(
     return _Runs.of(places, texts, width), labels[firsts]
 
 
-def _distinct_runs(
-    batches: Iterable[pa.RecordBatch], width: int, hot: np.ndarray
-) -> Iterator[tuple[_Runs, np.ndarray, np.ndarray]]:
-    """A few megabytes of runs at a time, with their labels and whether each is a copy."""
+def _gathered_runs(
+    batches: Iterable[pa.RecordBatch], width: int, hot: HashIndex
+) -> Iterator[tuple[_Runs, np.ndarray]]:
+    """A few megabytes of runs at a time, with their labels."""
     cut = (_cut_into_runs(*lot, width, hot) for lot in _slices(batches, width))
     while gathered := list(islice(cut, _SLICES_PER_FLUSH)):
         found = _Runs.joined([part for part, _ in gathered])
         labels = np.concatenate([part for _, part in gathered])
         gathered.clear()
-        yield found, labels, found.is_copy()
+        yield found, labels
 
 
-def _hot_anchors(texts: DataFrame, width: int, limit: int) -> np.ndarray:
-    """The anchors of over ``limit`` suffixes, sorted. The sample decides placement, not results."""
+def _hot_anchors(texts: DataFrame, width: int, limit: int) -> HashIndex:
+    """The anchors of over ``limit`` suffixes. The sample decides placement, not results."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, labels, is_copy in _distinct_runs(batches, width, np.empty(0)):
-            anchors, which = np.unique(labels, return_inverse=True)
-            suffixes = np.bincount(which, found.places["suffixes"] * ~is_copy)
+        none = HashIndex(np.empty(0, np.uint32))
+        for found, labels in _gathered_runs(batches, width, none):
+            sent, _ = found.sifted(width)
+            anchors, which = np.unique(labels[sent], return_inverse=True)
+            suffixes = np.bincount(which, found.places["suffixes"][sent])
             yield pa.record_batch({"anchor": anchors.astype(np.int64), "suffixes": suffixes})
 
     sample = texts.sample(fraction=min(1.0, _SAMPLED_SUFFIXES / max(limit, 1)), seed=0)
@@ -234,17 +248,16 @@ def _hot_anchors(texts: DataFrame, width: int, limit: int) -> np.ndarray:
     counts = counts.agg(F.sum("suffixes").alias("suffixes"))
     heavy = counts.where(F.col("suffixes") > min(limit, _SAMPLED_SUFFIXES))
     heaviest = heavy.orderBy(F.desc("suffixes"), "anchor").take(_MOST_HOT_ANCHORS)
-    return np.sort(np.array([row["anchor"] for row in heaviest], np.uint32))
+    return HashIndex(np.array([row["anchor"] for row in heaviest], np.uint32))
 
 
 def _deal(
-    batches: Iterable[pa.RecordBatch], width: int, hot: np.ndarray, bins: int
+    batches: Iterable[pa.RecordBatch], width: int, hot: HashIndex, bins: int
 ) -> Iterator[pa.RecordBatch]:
     """Send each run to the bin of its label, or just its span if it is a copy."""
     compressor = zstandard.ZstdCompressor(level=1)
-    for found, labels, is_copy in _distinct_runs(batches, width, hot):
-        copies = found.places[is_copy]
-        spans = _spans(copies, copies["offset"], copies["suffixes"].astype(int) + (width - 1))
+    for found, labels in _gathered_runs(batches, width, hot):
+        sent, spans = found.sifted(width)
         anywhere = (scrambled(spans["id"].to_numpy().view(np.uint64)) >> 16) % bins
         spans = spans.append_column("bin", pa.array(anywhere, pa.int64()))
         yield spans.append_column("packet", pa.nulls(len(spans), pa.binary()))
@@ -252,7 +265,6 @@ def _deal(
         mixed = scrambled(labels.astype(np.uint64))
         found.places["bucket"] = mixed >> 56
         targets = ((mixed >> 16) % bins).astype(np.int64)
-        sent = np.flatnonzero(~is_copy)
         sent = sent[np.argsort(targets[sent], kind="stable")]
         heads = changes(targets[sent])
         packets = [part.packed(compressor) for part in found.take(sent).split(heads)]
@@ -287,11 +299,9 @@ def _drop_copies(parts: list[_Runs], width: int) -> pa.RecordBatch:
     """Replace the parts by one, in bucket order and without copies. Returns the copies' spans."""
     found = _Runs.joined(parts)
     parts.clear()
-    is_copy = found.is_copy()
-    others = np.flatnonzero(~is_copy)
-    parts.append(found.take(others[np.argsort(found.places["bucket"][others], kind="stable")]))
-    copies = found.places[is_copy]
-    return _spans(copies, copies["offset"], copies["suffixes"].astype(int) + (width - 1))
+    needed, spans = found.sifted(width)
+    parts.append(found.take(needed[np.argsort(found.places["bucket"][needed], kind="stable")]))
+    return spans
 
 
 def _repeats_in_bin(parts: list[_Runs], width: int, bucket_size: int) -> Iterator[pa.RecordBatch]:

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.draws import DEFAULT_SEED
-from shelfspark.llm.arrays import index_in, per_text, sigmoid
+from shelfspark.llm.arrays import HashIndex, per_text, sigmoid
 from shelfspark.llm.columns import attach, null_safe
 from shelfspark.llm.labelled import SAMPLE_BYTES, SAMPLE_ROWS, draw_sample, one_label_each
 from shelfspark.llm.tokens import word_and_stem_hashes
-from shelfspark.operators.joins import broadcast_if_small, narrowed_to
+from shelfspark.operators.joins import broadcast_if_small
 from shelfspark.scratch import materialize_counted
 
 DEFAULT_THRESHOLD = 0.3
@@ -29,7 +29,7 @@ DEFAULT_THRESHOLD = 0.3
 # So many buckets that a harmless word hardly ever shares one with an insult.
 _BUCKET_BITS = 30
 _MIN_TEXTS_PER_BUCKET = 3
-# The row of the zero vector, for padding and for the buckets that training saw too seldom.
+# The last row is the zero vector, for padding and for the buckets that training saw too seldom.
 _BLANK = -1
 _WORDS_AT_ONCE = 8192
 _LEARNING_RATE = 0.03
@@ -38,14 +38,14 @@ _EMBEDDING_PACE = 3
 _WORD_DROPOUT = 0.15
 # Standard deviations by which a word must stand out before it starts as a suspect.
 _SURENESS = 3
-_MIN_STEPS = 4000
+_MIN_STEPS = 1000
 _THRESHOLD_STEPS = 100
 
 
 @dataclass
 class ToxicityModel:
-    # The buckets that have an embedding, in ascending order.
-    buckets: np.ndarray
+    # The buckets that have an embedding.
+    buckets: HashIndex
     embeddings: np.ndarray
     # One row per filter over the widest window. ``taps`` zeroes what is beyond a filter's width.
     filters: np.ndarray
@@ -63,13 +63,10 @@ class ToxicityModel:
         filters = (chance.normal(0, 0.3, taps.shape) * taps / np.sqrt(reach)).astype(np.float32)
         embeddings = np.zeros((len(buckets) + 1, dimensions), np.float32)
         biases, weights = np.zeros((2, len(filters)), np.float32)
-        return cls(buckets, embeddings, filters, taps, biases, weights, 0.0)
-
-    def rows(self, buckets: np.ndarray) -> np.ndarray:
-        return index_in(self.buckets, buckets, missing=_BLANK).astype(np.int32)
+        return cls(HashIndex(buckets), embeddings, filters, taps, biases, weights, 0.0)
 
     def score(self, text: bytes) -> float:
-        pooled, _ = self._pool(self.rows(_buckets(text)))
+        pooled, _ = self._pool(self.buckets.find(_buckets(text)))
         return float(sigmoid(float(pooled @ self.weights) + self.bias))
 
     def learn(self, rows: np.ndarray, label: int, rate: float) -> None:
@@ -141,7 +138,7 @@ def fit_toxicity(
         model.bias = sample.prior if sample.labels.any() else -np.inf
         return model
     for buckets in texts:
-        buckets[:] = model.rows(buckets)
+        buckets[:] = model.buckets.find(buckets)
     _start_from_word_counts(model, texts, sample.labels, chance)
     for at, decay in sample.schedule(epochs, _MIN_STEPS, chance):
         hidden = chance.random((len(texts[at]), 1)) < _WORD_DROPOUT
@@ -160,18 +157,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 
 def calibrate_thresholds(
-    docs: DataFrame,
+    scored: DataFrame,
     labels: DataFrame,
-    model: ToxicityModel,
     *,
     id_column: str = "doc_id",
-    text_column: str = "text",
     label_column: str = "toxic",
     language_column: str = "lang",
     default: float = DEFAULT_THRESHOLD,
     pull: float = 4.0,
 ) -> DataFrame:
-    """``language`` and its ``threshold``, a whole hundredth, from all labelled documents.
+    """``language`` and its ``threshold``, a whole hundredth, from all labelled ``scored`` rows.
 
     The threshold minimizes the cost of errors: a false alarm costs ``default`` and a miss costs
     ``1 - default``, which makes ``default`` the best choice for perfectly calibrated scores. Moving
@@ -179,8 +174,7 @@ def calibrate_thresholds(
     language of its own.
     """
     labels, count = materialize_counted(one_label_each(labels, id_column, label_column))
-    texts = docs.select(id_column, language_column, text_column).toDF("id", "language", "text")
-    scored = score_toxicity(narrowed_to(texts, labels, count, "id"), model).drop("text")
+    scored = scored.select(id_column, language_column, "score").toDF("id", "language", "score")
     band = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("band")
     labelled = scored.join(broadcast_if_small(labels, count), "id")
     counts = labelled.groupBy("language", "label", band).count()

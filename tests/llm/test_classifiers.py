@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import math
+import os
 import random
 import zlib
 
@@ -33,8 +34,8 @@ LABELS = "doc_id long, toxic int, quality int"
         (queries.quality_scores, "quality", 5, 0, 0.98),
     ],
 )
-def test_held_out_accuracy(spark, medium_data, query, column, folds, held_out_fold, least_accuracy):
-    data_dir = medium_data.replace("sf0.01", "sf0.1")
+def test_held_out_accuracy(spark, query, column, folds, held_out_fold, least_accuracy):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = dict(rows_of(queries.read_table(spark, data_dir, "labels").select("doc_id", column)))
     scored = rows_of(query(spark, data_dir).select("doc_id", "held_out", "score", "predicted"))
     assert len(scored) == queries.read_table(spark, data_dir, "documents").count()
@@ -98,18 +99,14 @@ def test_toxicity_learns_a_phrase_and_finds_it_anywhere_in_a_long_text(spark):
 
 
 def test_each_language_gets_the_threshold_that_its_labels_support(spark):
-    class StatedScore:
-        def score(self, text: bytes) -> float:
-            return float(text)
-
-    cases = [("high", "0.555", 0), ("high", "0.9", 1), (None, "0.02", 0), (None, "0.125", 1)] * 20
-    cases += [("few", "0.8", 0)]
+    cases = [("high", 0.555, 0), ("high", 0.9, 1), (None, 0.02, 0), (None, 0.125, 1)] * 20
+    cases += [("few", 0.8, 0)]
     rows = [(at, score, language) for at, (language, score, _) in enumerate(cases)]
-    docs = documents(spark, [*rows, (900, "0.3", "unlabelled")])
+    scored = frame(spark, [*rows, (900, 0.3, "new")], "doc_id long, score double, lang string")
     labels = frame(spark, [(at, label) for at, (*_, label) in enumerate(cases)], LABELS)
-    thresholds = calibrate_thresholds(docs, labels, StatedScore())
+    thresholds = calibrate_thresholds(scored, labels)
     assert dict(rows_of(thresholds)) == {"high": 0.56, None: 0.12, "few": 0.3}
-    flagged = flag_toxic(score_toxicity(docs, StatedScore()), thresholds)
+    flagged = flag_toxic(scored, thresholds)
     expected = {at: bool(label) for at, (*_, label) in enumerate(cases)} | {80: True, 900: True}
     assert dict(rows_of(flagged.select("doc_id", "toxic"))) == expected
 

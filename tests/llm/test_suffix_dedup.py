@@ -64,7 +64,7 @@ def test_removal_matches_brute_force(spark, width, sizes):
     rows += [(301, "é" * 24 + "x"), (302, "é" * 400), (303, "é" * 25), (304, "è" + "é" * 700)]
     rows += [(305, "q" * 30), (306, "q" * 30), (307, "q" * 60), (308, "z" * 200)]
     rows += [(309, "k" * 70), (309, "k" * 71), (None, shared), (None, "n" * 99), (310, "n" * 99)]
-    rows += [(at, shared) for at in range(400, 600)] + ODD_ROWS
+    rows += [(at, shared) for at in range(400, 600)] + rows[:3] * 50 + ODD_ROWS
     cut = remove_repeated_passages(documents(spark, rows), width, **sizes)
     found = rows_of(cut.select("doc_id", "removed", "kept"))
     found = [(at, [tuple(span.values()) for span in spans], kept) for at, spans, kept in found]
