@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.arrays import per_text
-from shelfspark.llm.columns import attach, document_key, keeping_columns
+from shelfspark.llm.columns import attach, document_key
 from shelfspark.llm.components import LINKS_PER_BLOCK, connected_components
 from shelfspark.llm.hamming_search import TILE_ROWS, near_links
 from shelfspark.llm.tokens import pieces
-from shelfspark.operators.joins import join_dimension
+from shelfspark.operators.joins import join_dimension, unused_name
 from shelfspark.scratch import materialize, materialize_counted
 
 _HASH_SEED = 42
@@ -30,7 +30,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
     """
     set_counts, shingle_count = np.zeros(64, np.int64), 0
     words: list[bytes] = []
-    for piece in pieces(text):
+    for piece in pieces(text, whole_words=True):
         words = words[max(0, len(words) - shingle_words + 1) :] + piece.lower().split()
         shingles = map(b" ".join, zip(*(words[skip:] for skip in range(shingle_words))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), ">u8")
@@ -67,25 +67,9 @@ def group_near_duplicates(
     Other columns pass through. The last three settings bound memory, and change no result.
     """
     key = document_key(id_column, text_column)
-    fingerprint = per_text(partial(simhash, shingle_words=shingle_words), text_column, pa.int64())
-    hashed = docs.select(key.alias("key"), fingerprint.alias("fingerprint"))
-    hashed = materialize(hashed, columnar=True)
-
-    seniority = F.struct(F.col("key.id").isNull().alias("is_nameless"), "key")
-    nodes = hashed.groupBy("fingerprint").agg(F.min(seniority).alias("first"))
-    nodes, count = materialize_counted(nodes, columnar=True)
-    links = near_links(nodes.select("fingerprint"), count, max_distance, partitions, tile_rows)
-    roots = connected_components(links, links_per_block).toDF("fingerprint", "root")
-
-    rooted = nodes.join(roots, "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = materialize(rooted, columnar=True)
-    firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
-    labels = join_dimension(rooted.drop("first"), firsts, "root", spread_by="fingerprint")
-    labelled = join_dimension(
-        hashed.distinct(), labels, "fingerprint", spread_by="key", key_source=hashed
+    groups = _groups(
+        docs, key, text_column, shingle_words, max_distance, partitions, tile_rows, links_per_block
     )
-    labelled = labelled.withColumn("is_first", F.col("first") == F.col("key"))
 
     def outcome(found: Column) -> dict[str, Column]:
         return {
@@ -94,7 +78,7 @@ def group_near_duplicates(
             "is_first": found["is_first"],
         }
 
-    return attach(docs, key, labelled, outcome)
+    return attach(docs, key, groups, outcome)
 
 
 def drop_near_duplicates(
@@ -109,13 +93,44 @@ def drop_near_duplicates(
 
     Of rows that repeat an id and a text, a hash of the whole row picks one.
     """
+    key = document_key(id_column, text_column)
+    key_name, number = unused_name("key", docs), unused_name("number", docs)
+    firsts = _groups(docs, key, text_column, shingle_words, max_distance).where("is_first")
+    # The window and the join share one shuffle of the texts, and repeats are dropped before it.
+    repeats = Window.partitionBy(key_name).orderBy(F.xxhash64(F.struct("*").cast("string")))
+    numbered = docs.withColumn(key_name, key).withColumn(number, F.row_number().over(repeats))
+    distinct = numbered.where(F.col(number) == 1)
+    kept = distinct.join(firsts.select(F.col("key").alias(key_name)), key_name)
+    return kept.drop(key_name, number)
 
-    def firsts(rows: DataFrame) -> DataFrame:
-        grouped = group_near_duplicates(
-            rows, shingle_words, max_distance, id_column=id_column, text_column=text_column
-        )
-        rest = F.struct(*rows.drop(text_column).columns).cast("string")
-        number = F.row_number().over(Window.partitionBy("fingerprint").orderBy(F.xxhash64(rest)))
-        return grouped.where("is_first").withColumn("repeat_no", number).where("repeat_no = 1")
 
-    return keeping_columns(docs, (id_column, text_column), firsts)
+def _groups(
+    docs: DataFrame,
+    key: Column,
+    text_column: str,
+    shingle_words: int,
+    max_distance: int,
+    partitions: int | None = None,
+    tile_rows: int = TILE_ROWS,
+    links_per_block: int = LINKS_PER_BLOCK,
+) -> DataFrame:
+    """Each distinct ``key`` with its ``fingerprint`` and the ``first`` key of its group."""
+    fingerprint = per_text(partial(simhash, shingle_words=shingle_words), text_column, pa.int64())
+    hashed = docs.select(key.alias("key"), fingerprint.alias("fingerprint"))
+    hashed = materialize(hashed, columnar=True)
+
+    seniority = F.struct(F.col("key.id").isNull().alias("is_nameless"), "key")
+    nodes = hashed.groupBy("fingerprint").agg(F.min(seniority).alias("first"))
+    nodes, count = materialize_counted(nodes, columnar=True)
+    links = near_links(nodes.select("fingerprint"), count, max_distance, partitions, tile_rows)
+    roots = connected_components(links, links_per_block).toDF("fingerprint", "root")
+
+    rooted = nodes.join(roots, "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = materialize(rooted, columnar=True)
+    firsts = rooted.groupBy("root").agg(F.min("first")["key"].alias("first"))
+    labels = join_dimension(rooted.drop("first"), firsts, "root", spread_by="fingerprint")
+    labelled = join_dimension(
+        hashed.distinct(), labels, "fingerprint", spread_by="key", key_source=hashed
+    )
+    return labelled.withColumn("is_first", F.col("first") == F.col("key"))

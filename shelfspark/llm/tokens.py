@@ -17,6 +17,7 @@ SPACE, LETTER, SYMBOL = 0, 1, 2
 _STEM_LETTERS = (4, 6)
 _POWER_TABLES: dict[int, np.ndarray] = {}
 _WHITE_SPACE = re.compile(rb"\s")
+_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 _BASIC_PLANE = [chr(code) for code in range(1 << 16)]
 
 
@@ -31,12 +32,17 @@ _KINDS = np.array([_kind(character) for character in _BASIC_PLANE], np.uint8)
 _TO_LOWER = np.array([ord(c.lower()[0]) - ord(c) for c in _BASIC_PLANE], np.int64)
 
 
-def pieces(text: bytes) -> Iterator[bytes]:
-    """The whole text in pieces of about ``PIECE_BYTES``, cut only at white space."""
+def pieces(text: bytes, whole_words: bool = False) -> Iterator[bytes]:
+    """The whole text in pieces of about ``PIECE_BYTES``, cut at white space.
+
+    A word that is longer than a piece is cut between two characters, unless ``whole_words``.
+    """
     start = 0
     while start < len(text):
-        gap = _WHITE_SPACE.search(text, start + PIECE_BYTES)
-        end = gap.start() if gap else len(text)
+        latest = len(text) if whole_words else start + 2 * PIECE_BYTES
+        cut = _WHITE_SPACE.search(text, start + PIECE_BYTES, latest)
+        cut = cut or _CHARACTER_START.search(text, latest)
+        end = cut.start() if cut else len(text)
         yield text[start:end]
         start = end
 

@@ -50,6 +50,7 @@ def groups_by_brute_force(rows):
 
 def test_fingerprints_match_their_definition():
     texts = [text for _, text, *_ in ODD_ROWS] + ["A b", "a b c d e", "x " * 9]
+    texts += ["a b c " + "é" * 200_000]
     for text in [*texts, prose(random.Random(0), 70_000), "a" + " " * 300_000 + "b"]:
         assert simhash((text or "").encode(), 4) % 2**64 == plain_simhash(text)
 
