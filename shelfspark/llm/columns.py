@@ -51,7 +51,7 @@ def total(numbers: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once. Inside a lambda Spark would redo it per element."""
+    """``body(value)``, computing the value once. In a lambda Spark would redo it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -1,6 +1,6 @@
 """Connected components of a graph that no task need hold whole.
 
-Each round replaces a bounded block of links by stars that connect the same nodes, and then applies
+Each pass replaces a bounded block of links by stars that connect the same nodes, and then applies
 the large-star and small-star steps (Kiveris et al., 2014) across blocks. Those are written as an
 aggregation and a salted join, so a node with a third of all links is no burden on any one task.
 """

@@ -116,7 +116,9 @@ class WindowNetwork:
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, vocabulary: Vocabulary, reach: int, dimensions: int, seed: int):
+    def untrained(
+        cls, vocabulary: Vocabulary, reach: int, dimensions: int, seed: int
+    ) -> WindowNetwork:
         """A network that ignores the context, and gives each token its share of the corpus."""
         rows = vocabulary.edge + 1 + 2 * reach * dimensions + len(vocabulary.log_odds)
         network = cls(vocabulary, reach, dimensions, np.zeros(rows * dimensions, np.float32))
@@ -194,26 +196,26 @@ def fit_language_model(
     reach: int = 2,
     dimensions: int = 12,
     mask_rate: float = 0.15,
-    rounds: int = 2,
+    shares: int = 2,
     epochs: int = 1,
     learning_rate: float = 0.12,
     seed: int = DEFAULT_SEED,
 ) -> WindowNetwork:
     """Count every token of ``docs``, and train on every document with ``mask_rate`` of it masked.
 
-    An epoch takes the documents in ``rounds`` shares, and the tasks' weights are averaged after
+    An epoch takes the documents in ``shares`` parts, and the tasks' weights are averaged after
     each. The model depends on the seed and on the input's partitions, and a retried task repeats
     itself. Null and empty texts add nothing, and repeated rows count each time. After an empty
     corpus all tokens are equally likely. Only the vocabulary and the weights reach this process.
     """
-    if min(vocabulary_size, reach, rounds) < 1:
-        raise ValueError("vocabulary_size, reach and rounds must be at least 1")
+    if min(vocabulary_size, reach, shares) < 1:
+        raise ValueError("vocabulary_size, reach and shares must be at least 1")
     texts = docs.select(or_empty(text_column).cast("binary").alias("text"))
     vocabulary = _count_vocabulary(texts, vocabulary_size)
     network = WindowNetwork.untrained(vocabulary, reach, dimensions, seed)
-    for number in range(rounds * epochs):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number % rounds)
-        rate = learning_rate * (1 - number / (rounds * epochs))
+    for number in range(shares * epochs):
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
+        rate = learning_rate * (1 - number / (shares * epochs))
         train = partial(_train, start=network, mask_rate=mask_rate, rate=rate, seed=(seed, number))
         replicas = share.coalesce(task_count(docs.sparkSession))
         steps = replicas.mapInArrow(train, "first long, examples long, step binary")

@@ -31,7 +31,7 @@ _BUCKET_BITS = 19
 # 2**32 divided by the golden ratio, made prime: the usual multiplier for 32-bit hashing.
 _GOLDEN = np.uint32(0x9E3779B1)
 _DITTO = np.uint32(0)
-# Every text counts as having this many zero vectors more, so a very short one scores near the prior.
+# Every text has this many zero vectors more, so that a very short one scores near the prior.
 _BLANK_FEATURES = 200
 _MIN_STEPS = 6000
 
