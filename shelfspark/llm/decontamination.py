@@ -164,14 +164,14 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     """Join ``probes`` to every ``match``: a fingerprint in ``indexed`` that has the same
     ``strides`` and is within ``radius``. A pair comes once for each block that finds it."""
     entries = indexed.select("strides", "fingerprint").distinct()
-    entries = entries.select(F.col("fingerprint").alias("match"), _block_keys().alias("block"))
+    entries = _with_blocks(entries).select(F.col("fingerprint").alias("match"), "block")
     entries = entries.withColumn("flip", F.explode(F.lit(_flips(radius))))
     index = entries.select("match", F.col("block").bitwiseXOR(F.col("flip")).alias("entry"))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius
     # Most probes miss. A bit set that fits the processor's cache tells so faster than the join.
     word = F.get(_bit_set(index, "entry"), word_of("block").cast("int"))
     is_indexed = word.bitwiseAND(bit_of("block")) != 0
-    keyed = probes.withColumn("block", _block_keys()).where(is_indexed)
+    keyed = _with_blocks(probes).where(is_indexed)
     return keyed.join(F.broadcast(index), (F.col("block") == F.col("entry")) & is_near)
 
 
@@ -190,15 +190,14 @@ def _flips(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in choices]
 
 
-def _block_keys() -> Column:
-    """A row per block of the fingerprint: window size, block number and bits in one long."""
-
-    def key(block: int) -> Column:
-        bits = F.shiftright("fingerprint", block * _BLOCK_BITS).bitwiseAND((1 << _BLOCK_BITS) - 1)
-        table = F.col("strides").cast("long") * _BLOCKS + block
-        return F.shiftleft(table, _BLOCK_BITS).bitwiseOR(bits)
-
-    return F.explode(F.array(*map(key, range(_BLOCKS))))
+def _with_blocks(rows: DataFrame) -> DataFrame:
+    """A row per ``block`` of the fingerprint: window size, block number and bits in one long."""
+    number = F.col("block_number")
+    table = F.shiftleft(F.col("strides").cast("long"), _BLOCKS.bit_length() - 1).bitwiseOR(number)
+    bits = F.call_function("shiftright", "fingerprint", number * _BLOCK_BITS)
+    block = F.shiftleft(table, _BLOCK_BITS).bitwiseOR(bits.bitwiseAND((1 << _BLOCK_BITS) - 1))
+    numbered = rows.withColumn("block_number", F.explode(F.lit([*range(_BLOCKS)])))
+    return numbered.withColumn("block", block)
 
 
 def _batched_items(items: DataFrame, flips: int, shingle_words: int, limit: int) -> DataFrame:
@@ -227,7 +226,7 @@ def _batched_items(items: DataFrame, flips: int, shingle_words: int, limit: int)
 def _running_counts(words: Column, first: Column, strides: Column, scale: _Scale) -> Column:
     """How often each bit is set in the features from ``first`` on, after 0, 1, 2... strides.
 
-    The counts wrap around within their lanes, which leaves the difference of two of them right.
+    The guard bits are cleared after each stretch, which leaves the difference of two counts right.
     """
     lanes = [f"lane{number}" for number in range(scale.lane_bits)]
 
@@ -245,8 +244,10 @@ def _running_counts(words: Column, first: Column, strides: Column, scale: _Scale
         early = number if number + scale.stride.bit_length() > scale.lane_bits else 0
         placed = (_shifted(hashes[f"hash{at}"], early) for at in range(scale.stride))
         bits = reduce(add, (each.bitwiseAND(scale.ones << number - early) for each in placed))
-        total = counts[lanes[number]] + _shifted(bits, number - early)
-        return total.bitwiseAND(scale.guards - scale.ones)
+        return counts[lanes[number]] + _shifted(bits, number - early)
+
+    def wrapped(counts: Column) -> Column:
+        return packed(counts[lane].bitwiseAND(scale.guards - scale.ones) for lane in lanes)
 
     def after_stride(counts: Column, hashes: Column) -> Column:
         return packed(added(counts, hashes, number) for number in range(scale.lane_bits))
@@ -259,7 +260,7 @@ def _running_counts(words: Column, first: Column, strides: Column, scale: _Scale
     def append_stretch(stretches: Column, start: Column) -> Column:
         end = F.least(start + (_STRIDES_PER_STRETCH - 1) * scale.stride, last_start)
         hashes = F.transform(F.sequence(start, end, F.lit(scale.stride)), features)
-        carried = F.array(F.element_at(F.element_at(stretches, -1), -1))
+        carried = F.transform(F.array(F.element_at(F.element_at(stretches, -1), -1)), wrapped)
         stretch = F.slice(F.aggregate(hashes, carried, append_stride), 2, _STRIDES_PER_STRETCH)
         return F.array_append(stretches, stretch)
 
@@ -283,7 +284,7 @@ def _with_fingerprint(windows: DataFrame, first_stride: Column, scale: _Scale) -
 
     def majorities(number: int) -> Column:
         before, after = F.col(f"before.lane{number}"), F.col(f"after.lane{number}")
-        inside = (after.bitwiseOR(scale.guards) - before).bitwiseAND(low_bits)
+        inside = (after.bitwiseOR(scale.guards) - before.bitwiseAND(low_bits)).bitwiseAND(low_bits)
         overflows = (inside + F.col("headroom")).bitwiseAND(scale.guards)
         return F.shiftright(overflows, scale.lane_bits - 1 - number)
 
