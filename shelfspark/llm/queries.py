@@ -96,14 +96,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, and whether it is worth keeping without boilerplate."""
     docs = read_table(spark, data_dir, "documents")
-    docs = docs.select("doc_id", "text", "source", F.inline(F.array(text_signals("text"))))
-    n_words = F.col("n_words")
-    base_failed = (n_words < 10) | (100 * F.col("n_repeat_words") > 20 * n_words)
-    return remove_frequent_lines(docs).select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    n_words = F.col("signals.n_words")
+    base_failed = (n_words < 10) | (100 * F.col("signals.n_repeat_words") > 20 * n_words)
+    return remove_frequent_lines(docs.withColumn("signals", text_signals("text"))).select(
+        "doc_id",
+        "signals.*",
         base_failed.alias("base_failed"),
         (~base_failed & ~F.col("depleted")).alias("kept"),
-        *("n_lines_removed", "n_words_left"),
+        "n_lines_removed",
+        "n_words_left",
     )
 
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 from shelfspark.llm import queries
 from shelfspark.llm.line_rules import remove_frequent_lines, text_signals
-from tests.comparison import assert_same_rows, no_broadcasts, plan_of, rows_of
+from tests.comparison import assert_same_rows, no_broadcasts, plans_of, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, prose, words_of
 
 
@@ -63,7 +63,11 @@ def test_the_sample_corpus_keeps_most_documents_that_pass_the_base_rules(spark,
     assert_same_rows([row[:7] for row in found], expected)
     verdicts = Counter(row[6:8] for row in found)
     assert not verdicts[True, True] and verdicts[False, True] > 20 * verdicts[False, False]
-    assert "Python" not in plan_of(judged)
+
+
+def test_the_signals_are_computed_once_and_without_python(spark, small_data):
+    plans = plans_of(lambda: queries.quality_rules(spark, small_data))
+    assert plans.count("[#*$%&|<>]") == 1 and "Python" not in plans
 
 
 def test_an_empty_table_gives_no_rows(spark):
