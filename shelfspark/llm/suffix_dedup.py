@@ -114,6 +114,8 @@ class _Runs(NamedTuple):
     @classmethod
     def joined(cls, parts: list[_Runs]) -> _Runs:
         places, texts = zip(*parts)
+        # Arrow's pool would otherwise hold on to the memory of the runs before these.
+        pa.default_memory_pool().release_unused()
         return cls(np.concatenate(places, dtype=_RUN), pa.concat_arrays(texts))
 
     @classmethod
