@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shelfspark.llm.columns import attach, document_key, let, shingles, terms
-from shelfspark.operators.distinct import bit_of, word_of
+from shelfspark.operators.distinct import WORD_BITS, bit_of, word_of
 from shelfspark.operators.joins import join_dimension, stack
 from shelfspark.operators.ordering import RunningTotal, with_running_totals
 from shelfspark.scratch import materialize, materialize_counted
@@ -33,6 +33,7 @@ FINGERPRINT_BITS = 63
 
 _BLOCK_BITS = 16
 _BLOCKS = 4
+_SIEVE_BITS = 1 << 23
 _STRIDES_PER_TILE = 256
 _STRIDES_PER_STRETCH = 10
 _INDEX_ROW_BYTES = 24
@@ -92,7 +93,8 @@ def find_contamination(
     are one item with the least id.
 
     The items are broadcast in batches of about ``index_bytes``, each of which costs one scan of the
-    documents. An item takes about 50 kB at radius 11, 7 kB at 7, and 0.4 kB at 3.
+    documents. An item takes about 50 kB at radius 11, 7 kB at 7, and 0.4 kB at 3. Every near
+    alignment is verified whole, so a match costs up to the square of the item's length.
     """
     texts = docs.select(document_key(id_column, text_column).alias("key"), text_column)
     texts = texts.toDF("key", "text")
@@ -169,20 +171,25 @@ def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     index = entries.select("match", F.col("block").bitwiseXOR(F.col("flip")).alias("entry"))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius
     # Most probes miss. A bit set that fits the processor's cache tells so faster than the join.
-    word = F.get(_bit_set(index, "entry"), word_of("block").cast("int"))
+    word = F.get(_sieve(index, "entry"), _sieve_word("block").cast("int"))
     is_indexed = word.bitwiseAND(bit_of("block")) != 0
     keyed = _with_blocks(probes).where(is_indexed)
     return keyed.join(F.broadcast(index), (F.col("block") == F.col("entry")) & is_near)
 
 
-def _bit_set(rows: DataFrame, column: str) -> Column:
-    """A column of small numbers as an array of 64-bit words, in a scalar subquery."""
-    words = rows.groupBy(word_of(column).alias("word")).agg(F.bit_or(bit_of(column)).alias("bits"))
+def _sieve(rows: DataFrame, column: str) -> Column:
+    """A column's numbers modulo ``_SIEVE_BITS``, as a scalar subquery's array of 64-bit words."""
+    words = rows.groupBy(_sieve_word(column).alias("word"))
+    words = words.agg(F.bit_or(bit_of(column)).alias("bits"))
     blanks = words.agg(F.explode(F.sequence(F.lit(0), F.max("word"))).alias("word"))
     filled = stack(words, blanks).fillna(0).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     return filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
 
 
+def _sieve_word(column: str) -> Column:
+    return word_of(column).bitwiseAND(_SIEVE_BITS // WORD_BITS - 1)
+
+
 def _flips(radius: int) -> list[int]:
     """Every way in which the closest block of a fingerprint within the radius can differ."""
     counts = range(radius // _BLOCKS + 1)

@@ -52,7 +52,8 @@ def test_each_window_has_the_simhash_of_its_features(spark, scale):
     assert_same_rows(rows_of(windows.select("position", "strides", "fingerprint")), expected)
 
 
-def test_the_index_finds_every_fingerprint_within_the_radius(spark):
+@pytest.mark.parametrize("strides", [3, 1_000_003])
+def test_the_index_finds_every_fingerprint_within_the_radius(spark, strides):
     chance = random.Random(1)
     indexed = [chance.getrandbits(63) for _ in range(20)]
     probes = {
@@ -60,7 +61,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark):
         for value in indexed
         for distance in [0, 12, 12, *[11] * 60]
     }
-    sides = ([(3, value) for value in side] for side in (probes, indexed))
+    sides = ([(strides, value) for value in side] for side in (probes, indexed))
     tables = (frame(spark, side, "strides int, fingerprint long") for side in sides)
     found = within_radius(*tables, radius=11).select("fingerprint", "match").distinct()
     expected = [(a, b) for a in probes for b in indexed if (a ^ b).bit_count() <= 11]
@@ -82,6 +83,14 @@ def test_copies_of_every_size_are_found_wherever_they_start(spark):
     assert_same_rows(rows_of(found.select("key.id", "item_id", "similarity", "start")), expected)
 
 
+def test_an_item_as_long_as_an_article_is_found(spark):
+    chance = random.Random(4)
+    article = prose(chance, 3000)
+    rows = [(1, f"{prose(chance, 45)} {article} {prose(chance, 9)}"), (2, prose(chance, 3100))]
+    found = find_contamination(documents(spark, rows), frame(spark, [(7, article)], ITEMS))
+    assert rows_of(found.select("key.id", "item_id", "similarity", "start")) == [(1, 7, 1.0, 45)]
+
+
 def test_edited_copies_and_odd_rows_match_brute_force(spark):
     chance = random.Random(3)
     template = prose(chance, 50)
