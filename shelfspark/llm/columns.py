@@ -52,7 +52,8 @@ def total(numbers: Column) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing the value once. In a lambda Spark would redo it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing only binds its start. transform() would also deep-copy the result.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def null_safe(value: Column | str) -> Column:

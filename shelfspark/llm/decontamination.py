@@ -15,7 +15,7 @@ and the search runs inside the scan, so only candidates are shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from operator import add
 from typing import NamedTuple
@@ -259,16 +259,17 @@ def _running_counts(words: Column, first: Column, strides: Column, scale: _Scale
     def after_stride(counts: Column, hashes: Column) -> Column:
         return packed(added(counts, hashes, number) for number in range(scale.lane_bits))
 
-    def append_stride(so_far: Column, hashes: Column) -> Column:
-        counts = let(so_far[F.size(so_far) - 1], lambda last: after_stride(last, hashes))
+    def append_stride(so_far: Column, start: Column) -> Column:
+        last = so_far[F.size(so_far) - 1]
+        counts = let(last, lambda before: let(features(start), partial(after_stride, before)))
         return F.array_append(so_far, counts)
 
     # Appending copies the array, so the counts grow in short stretches that are joined at the end.
     def append_stretch(stretches: Column, start: Column) -> Column:
         end = F.least(start + (_STRIDES_PER_STRETCH - 1) * scale.stride, last_start)
-        hashes = F.transform(F.sequence(start, end, F.lit(scale.stride)), features)
+        starts = F.sequence(start, end, F.lit(scale.stride))
         carried = F.transform(F.array(F.element_at(F.element_at(stretches, -1), -1)), wrapped)
-        stretch = F.slice(F.aggregate(hashes, carried, append_stride), 2, _STRIDES_PER_STRETCH)
+        stretch = F.slice(F.aggregate(starts, carried, append_stride), 2, _STRIDES_PER_STRETCH)
         return F.array_append(stretches, stretch)
 
     last_start = first + (strides - 1) * scale.stride
