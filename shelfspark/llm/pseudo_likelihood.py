@@ -3,10 +3,14 @@
 A small network reads the tokens on both sides of a position and predicts the one between them. A
 document's score is the sum of these conditional log-probabilities over all of its tokens.
 
-The output layer is a hierarchical softmax over a Huffman tree of the vocabulary, so probabilities
-are exactly normalized at about a dozen decisions per token. The vocabulary is counted over the
-whole corpus, and the network trains on all of it too: every task descends from the same weights on
-its own share, and Spark averages what they learned.
+The output layer is a hierarchical softmax over a Huffman tree, so probabilities are exactly
+normalized at about a dozen decisions per token. Each of the commonest tokens has its own leaf and
+embedding. The others, the tail, are hashed into classes that have one each, and a tail token's
+probability is its class's times its own share of the class's count (Goodman, 2001). Those counts
+stay in Spark, so every token of the corpus is in the model however many there are.
+
+The vocabulary is counted over the whole corpus, and the network trains on all of it too: every task
+descends from the same weights on its own share, and Spark averages what they learned.
 """
 
 from __future__ import annotations
@@ -21,15 +25,15 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.draws import DEFAULT_SEED
 from shelfspark.llm.arrays import HashIndex, per_text, ragged_range, reuse_freed_memory, sigmoid
-from shelfspark.llm.columns import or_empty
+from shelfspark.llm.columns import attach, document_key, or_empty
 from shelfspark.llm.tokens import token_hashes
-from shelfspark.operators.joins import unused_name
-from shelfspark.scratch import materialize_measured
+from shelfspark.operators.joins import join_dimension
+from shelfspark.scratch import materialize, materialize_counted
 from shelfspark.session import task_count
 
 _TOKENS_PER_COUNT = 1 << 21
@@ -37,15 +41,27 @@ _TOKENS_AT_ONCE = 1024
 _SHUFFLED_EXAMPLES = 1 << 17
 _BATCH_EXAMPLES = 512
 _WEIGHTS_PER_SLICE = 1 << 13
-_SCORE = pa.struct([("n_tokens", pa.int64()), ("log_likelihood", pa.float64())])
+# The tokens of a class that the corpus lacks count as this much together: less than any it has.
+_UNSEEN_COUNT = 0.5
+# Spark adds log-probabilities as whole numbers of this unit, so their order doesn't change a score.
+_NAT_UNIT = 2.0**-26
+_SCORE = pa.struct(
+    [
+        ("n_tokens", pa.int64()),
+        ("log_likelihood", pa.float64()),
+        ("token", pa.list_(pa.int64())),
+        ("times", pa.list_(pa.int64())),
+    ]
+)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The commonest tokens, then one leaf for all others, and each leaf's Huffman path."""
+    """The commonest tokens, then the classes of the tail, and the Huffman path of each."""
 
     hashes: HashIndex
-    rare_types: int
+    # For each leaf, the log of the share that an unseen token has of it, or 0 for a common token.
+    log_shares: np.ndarray
     path_starts: np.ndarray
     path_lengths: np.ndarray
     # The inner nodes along all paths, and 1 or -1 for the branch taken at each.
@@ -55,11 +71,12 @@ class Vocabulary:
     log_odds: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: dict[int, int], rare_tokens: int, rare_types: int) -> Vocabulary:
+    def from_counts(cls, counts: dict[int, int], class_counts: list[int]) -> Vocabulary:
         # A tree needs two leaves, so a corpus without tokens is given one.
         counts = counts or {0: 1}
         hashes = sorted(counts, key=lambda token: (-counts[token], token))
-        weights = [*(counts[token] for token in hashes), rare_tokens + 1]
+        classes = np.array(class_counts) + _UNSEEN_COUNT
+        weights = [*(counts[token] for token in hashes), *classes.tolist()]
         heap = [(weight, leaf, [leaf]) for leaf, weight in enumerate(weights)]
         heapq.heapify(heap)
         steps: list[list[int]] = [[] for _ in weights]
@@ -75,7 +92,7 @@ class Vocabulary:
         nodes, branches = np.divmod(np.array([s for path in steps for s in path], np.int32), 2)
         return cls(
             hashes=HashIndex(np.array(hashes, np.int64)),
-            rare_types=rare_types,
+            log_shares=np.append(np.zeros(len(hashes)), np.log(_UNSEEN_COUNT / classes)),
             path_starts=np.cumsum(lengths) - lengths,
             path_lengths=lengths,
             nodes=nodes,
@@ -84,16 +101,18 @@ class Vocabulary:
         )
 
     @property
-    def rare(self) -> int:
-        return len(self.hashes)
+    def classes(self) -> int:
+        return self.edge - len(self.hashes)
 
     @property
     def edge(self) -> int:
         """What a window sees beyond either end of a text."""
-        return len(self.hashes) + 1
+        return len(self.path_lengths)
 
-    def encode(self, text: bytes) -> np.ndarray:
-        return self.hashes.find(token_hashes(text).view(np.int64))
+    def encode(self, tokens: np.ndarray) -> np.ndarray:
+        """The leaf, which is also the embedding, of each token's hash."""
+        found = self.hashes.find(tokens)
+        return np.where(found < len(self.hashes), found, found + tokens % self.classes)
 
     def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The length of each token's path, and the nodes and signs of all of them in a row."""
@@ -134,16 +153,15 @@ class WindowNetwork:
         first, inputs = self.vocabulary.edge + 1, 2 * self.reach * self.dimensions
         return rows[:first], rows[first : first + inputs], rows[first + inputs :]
 
-    def windows(self, text: bytes) -> np.ndarray:
+    def windows(self, tokens: np.ndarray) -> np.ndarray:
         """A view with a row for each token: those before it, itself, and those after it."""
-        tokens = self.vocabulary.encode(text)
         padded = np.full(len(tokens) + 2 * self.reach, self.vocabulary.edge)
-        padded[self.reach : -self.reach] = tokens
+        padded[self.reach : -self.reach] = self.vocabulary.encode(tokens.view(np.int64))
         shape = len(tokens), 2 * self.reach + 1
         return np.ndarray(shape, padded.dtype, padded, strides=padded.strides * 2)
 
     def log_likelihood(self, windows: np.ndarray) -> float:
-        """The summed log-probability of the middle tokens. Rare tokens share their leaf evenly."""
+        """The summed log-probability of the middle tokens, with those of the tail as if unseen."""
         targets = windows[:, self.reach]
         lengths, nodes, signs = self.vocabulary.paths(targets)
         _, hidden = self._hidden(windows)
@@ -152,14 +170,16 @@ class WindowNetwork:
         # One over the probability of each decision. A token's are multiplied, and logged once.
         odds_against = (np.exp(-margins) + 1).astype(float)
         losses = np.log(np.multiply.reduceat(odds_against, np.cumsum(lengths) - lengths))
-        rare = np.count_nonzero(targets == self.vocabulary.rare)
-        return -float(losses.sum()) - rare * math.log(self.vocabulary.rare_types + 1)
+        return float((self.vocabulary.log_shares.take(targets) - losses).sum())
 
-    def score(self, text: bytes) -> tuple[int, float]:
-        windows = self.windows(text)
+    def score(self, text: bytes) -> tuple[int, float, np.ndarray, np.ndarray]:
+        """A text's token count and ``log_likelihood``, and its tail tokens with their counts."""
+        tokens = token_hashes(text).view(np.int64)
+        windows = self.windows(tokens)
         firsts = range(0, len(windows), _TOKENS_AT_ONCE)
         blocks = (windows[first : first + _TOKENS_AT_ONCE] for first in firsts)
-        return len(windows), math.fsum(map(self.log_likelihood, blocks))
+        tail = tokens[windows[:, self.reach] >= len(self.vocabulary.hashes)]
+        return len(windows), math.fsum(map(self.log_likelihood, blocks)), *np.unique_counts(tail)
 
     def learn(self, windows: np.ndarray, rate: float) -> None:
         """One step up the gradient of a batch's log-likelihood."""
@@ -188,11 +208,21 @@ class WindowNetwork:
         return inputs, hidden
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """A network, and the ``token`` and ``count`` of each of the ``tail_types`` in its classes."""
+
+    network: WindowNetwork
+    tail: DataFrame
+    tail_types: int
+
+
 def fit_language_model(
     docs: DataFrame,
     *,
     text_column: str = "text",
     vocabulary_size: int = 1 << 15,
+    tail_classes: int = 1 << 13,
     reach: int = 2,
     dimensions: int = 12,
     mask_rate: float = 0.15,
@@ -200,18 +230,21 @@ def fit_language_model(
     epochs: int = 1,
     learning_rate: float = 0.12,
     seed: int = DEFAULT_SEED,
-) -> WindowNetwork:
+) -> LanguageModel:
     """Count every token of ``docs``, and train on every document with ``mask_rate`` of it masked.
 
+    The ``vocabulary_size`` commonest tokens have their own weights. All others keep their own
+    counts, and share the weights of up to ``tail_classes`` classes.
+
     An epoch takes the documents in ``shares`` parts, and the tasks' weights are averaged after
     each. The model depends on the seed and on the input's partitions, and a retried task repeats
     itself. Null and empty texts add nothing, and repeated rows count each time. After an empty
-    corpus all tokens are equally likely. Only the vocabulary and the weights reach this process.
+    corpus all tokens are equally likely. Only the network reaches this process.
     """
-    if min(vocabulary_size, reach, shares) < 1:
-        raise ValueError("vocabulary_size, reach and shares must be at least 1")
+    if min(vocabulary_size, tail_classes, reach, shares) < 1:
+        raise ValueError("vocabulary_size, tail_classes, reach and shares must be at least 1")
     texts = docs.select(or_empty(text_column).cast("binary").alias("text"))
-    vocabulary = _count_vocabulary(texts, vocabulary_size)
+    vocabulary, tail, tail_types = _count_vocabulary(texts, vocabulary_size, tail_classes)
     network = WindowNetwork.untrained(vocabulary, reach, dimensions, seed)
     for number in range(shares * epochs):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
@@ -220,26 +253,41 @@ def fit_language_model(
         replicas = share.coalesce(task_count(docs.sparkSession))
         steps = replicas.mapInArrow(train, "first long, examples long, step binary")
         network = replace(network, weights=network.weights + _mean_step(steps, network.weights))
-    return network
+    return LanguageModel(network, tail, tail_types)
 
 
 def score_pseudo_likelihood(
-    docs: DataFrame, network: WindowNetwork, text_column: str = "text"
+    docs: DataFrame, model: LanguageModel, text_column: str = "text", id_column: str = "doc_id"
 ) -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` in nats, and ``pseudo_perplexity`` per token.
 
     A token is a lower-cased word or a run of symbols. A null, empty or blank text has none, a
-    log-likelihood of 0 and a null perplexity. Other columns pass through, and there is no shuffle.
+    log-likelihood of 0 and a null perplexity. Every row is scored on its own text, even if its id
+    is null or repeated. Other columns pass through. Only the hashes of each text's distinct tail
+    tokens are shuffled, and the text only if it is used afterwards.
     """
-    name = unused_name("score", docs)
-    tokens, likelihood = F.col(name)["n_tokens"], F.col(name)["log_likelihood"]
-    scores = {
-        "n_tokens": tokens,
-        "pseudo_log_likelihood": likelihood,
-        "pseudo_perplexity": F.exp(F.try_divide(-likelihood, tokens)),
-    }
-    scored = docs.withColumn(name, per_text(network.score, text_column, _SCORE))
-    return scored.withColumns(scores).drop(name)
+    key = document_key(id_column, text_column)
+    score = per_text(model.network.score, text_column, _SCORE)
+    scores = docs.select(key.alias("key"), score.alias("score")).select("key", "score.*")
+    scores = materialize(scores.withColumn("row", F.monotonically_increasing_id()), columnar=True)
+
+    # The network took every tail token as unseen. Those of the corpus gain by their own count.
+    uses = scores.select("row", F.inline(F.arrays_zip("token", "times")))
+    seen = join_dimension(uses, model.tail, "token", spread_by="row", at_most=model.tail_types)
+    gain = (F.log(F.col("count") / _UNSEEN_COUNT) / _NAT_UNIT).cast("long")
+    gains = seen.groupBy("row").agg(F.sum(F.col("times") * gain).alias("gain"))
+    whole = F.col("log_likelihood") + F.coalesce("gain", F.lit(0)) * _NAT_UNIT
+    by_document = scores.join(gains, "row", "left").groupBy("key")
+    findings = by_document.agg(F.max("n_tokens").alias("tokens"), F.max(whole).alias("likelihood"))
+
+    def outcome(found: Column) -> dict[str, Column]:
+        return {
+            "n_tokens": found["tokens"],
+            "pseudo_log_likelihood": found["likelihood"],
+            "pseudo_perplexity": F.exp(F.try_divide(-found["likelihood"], found["tokens"])),
+        }
+
+    return attach(docs, key, findings, outcome)
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
@@ -259,26 +307,33 @@ def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
         yield np.concatenate(held)
 
 
-def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
+def _count_vocabulary(
+    texts: DataFrame, size: int, classes: int
+) -> tuple[Vocabulary, DataFrame, int]:
+    """The network's vocabulary, the counts of the tail's tokens, and how many those are."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes in _gathered(map(token_hashes, _texts(batches)), _TOKENS_PER_COUNT):
             tokens, counts = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"token": tokens, "count": counts})
 
     counts = texts.mapInArrow(count, "token long, count long")
-    counts, totals = materialize_measured(
-        counts.groupBy("token").agg(F.sum("count").alias("count")),
-        types=F.count("*"),
-        tokens=F.sum("count"),
-    )
+    counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
+    counts, all_types = materialize_counted(counts, columnar=True)
     # Every task sends its own top list, so the tokens that cannot make it are cut off first.
     bands = counts.groupBy(F.floor(F.log2("count")).alias("band")).count().collect()
     above = accumulate(types for _, types in sorted(bands, reverse=True))
     enough = (band for (band, _), types in zip(sorted(bands, reverse=True), above) if types >= size)
     contenders = counts.where(F.floor(F.log2("count")) >= next(enough, 0))
     common = dict(contenders.orderBy(F.desc("count"), "token").take(size))
-    rare_tokens = (totals["tokens"] or 0) - sum(common.values())
-    return Vocabulary.from_counts(common, rare_tokens, totals["types"] - len(common))
+    last_token, last_count = next(reversed(common.items()), (0, 0))
+    loses_tie = (F.col("count") == last_count) & (F.col("token") > last_token)
+    tail = counts.where((F.col("count") < last_count) | loses_tie)
+    tail_types = all_types - len(common)
+    classes = max(1, min(classes, tail_types))
+    totals = dict(tail.groupBy(F.pmod("token", F.lit(classes))).sum("count").collect())
+    class_counts = [totals.get(number, 0) for number in range(classes)]
+    return Vocabulary.from_counts(common, class_counts), tail, tail_types
 
 
 def _train(
@@ -293,7 +348,7 @@ def _train(
     chance = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     # An unpickled array has a dtype object of its own, with which np.add.at is ten times slower.
     network = replace(start, weights=start.weights.view(np.float32).copy())
-    texts = map(network.windows, _texts(batches))
+    texts = map(network.windows, map(token_hashes, _texts(batches)))
     masked = (windows[chance.random(len(windows)) < mask_rate] for windows in texts)
     examples = 0
     for windows in _gathered(masked, _SHUFFLED_EXAMPLES):

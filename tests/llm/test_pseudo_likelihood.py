@@ -2,14 +2,16 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from shelfspark.llm import queries
 from shelfspark.llm.pseudo_likelihood import fit_language_model, score_pseudo_likelihood
-from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents
+from shelfspark.llm.tokens import token_hashes
+from tests.comparison import no_broadcasts, rows_of
+from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, prose
 
 
 def paired(chance: random.Random, pairs: int) -> str:
@@ -18,54 +20,99 @@ def paired(chance: random.Random, pairs: int) -> str:
 
 
 @pytest.fixture(scope="module")
-def network(spark):
+def model(spark):
     chance = random.Random(0)
     rows = [(at, paired(chance, 500)) for at in range(600)]
     return fit_language_model(documents(spark, [*rows, *ODD_ROWS]), vocabulary_size=16)
 
 
-def probability(network, text: str, at: int) -> float:
-    return math.exp(network.log_likelihood(network.windows(text.encode())[at : at + 1]))
+def probability(model, text: str, at: int) -> float:
+    windows = model.network.windows(token_hashes(text.encode()))
+    return math.exp(model.network.log_likelihood(windows[at : at + 1]))
 
 
-def test_probabilities_sum_to_one(network):
+def likelihoods(spark, model, texts: list[str]) -> list[float]:
+    scored = score_pseudo_likelihood(documents(spark, enumerate(texts)), model)
+    return [value for _, value in sorted(rows_of(scored.select("doc_id", "pseudo_log_likelihood")))]
+
+
+def test_probabilities_sum_to_one(model):
+    network, tail = model.network, dict(rows_of(model.tail))
     words = [f"{stem}{n}" for stem in ("open", "close") for n in range(8)]
-    known = sum(probability(network, f"close1 open2 {word} open3", 2) for word in words)
-    rare_tokens = network.vocabulary.rare_types + 1
-    rare = rare_tokens * probability(network, "close1 open2 unseen open3", 2)
-    assert known + rare == pytest.approx(1, abs=1e-5)
+    known = sum(probability(model, f"close1 open2 {word} open3", 2) for word in words)
+    context = token_hashes(b"close1 open2 open3").view(np.int64)
+
+    def if_unseen(token: int) -> float:
+        return math.exp(network.log_likelihood(network.windows(np.insert(context, 2, token))[2:3]))
+
+    unseen = sum(map(if_unseen, range(network.vocabulary.classes)))
+    rare = sum(2 * count * if_unseen(token) for token, count in tail.items())
+    assert tail and known + rare + unseen == pytest.approx(1, abs=1e-5)
+
+
+def test_every_token_of_the_corpus_is_scored_by_its_own_count(spark):
+    chance = random.Random(2)
+    texts = [prose(chance, 200) for _ in range(20)]
+    counts = Counter(" ".join(texts).split())
+    docs = documents(spark, enumerate(texts))
+    probes = [*texts, *counts, "unseen"]
+    with no_broadcasts(spark):
+        model = fit_language_model(docs, vocabulary_size=100, tail_classes=4, epochs=0)
+        found = likelihoods(spark, model, probes)
+    total = counts.total() + 4 * 0.5
+    shares = ([counts.get(word, 0.5) / total for word in text.split()] for text in probes)
+    assert found == pytest.approx([np.log(each).sum() for each in shares], rel=1e-5)
+
+
+def test_tail_tokens_predict_each_other(spark):
+    chance = random.Random(3)
+    rows = [(at, paired(chance, 500)) for at in range(600)] + [(600, "filler " * 50_000)]
+    model = fit_language_model(documents(spark, rows), vocabulary_size=1)
+    text = paired(chance, 100)
+    shuffled = " ".join(chance.sample(text.split(), 200))
+    in_order, out_of_order = likelihoods(spark, model, [text, shuffled])
+    assert in_order > out_of_order + 200
 
 
-def test_a_token_is_predicted_from_either_side(network):
+def test_a_token_is_predicted_from_either_side(model):
     for at in (2, 3):
-        assert probability(network, "open1 close1 open5 close5 open2 close2", at) > 0.7
+        assert probability(model, "open1 close1 open5 close5 open2 close2", at) > 0.7
 
 
-def test_held_out_text_beats_its_shuffle_and_every_token_counts(spark, network):
+def test_held_out_text_beats_its_shuffle_and_every_token_counts(spark, model):
     chance = random.Random(1)
     text, long = paired(chance, 100), paired(chance, 20_000)
     shuffled = " ".join(chance.sample(text.split(), 200))
     rows = [(1, text), (2, shuffled), (3, long), (4, "Open1, close1!?"), *ODD_ROWS]
-    scored = score_pseudo_likelihood(documents(spark, rows), network)
+    scored = score_pseudo_likelihood(documents(spark, rows), model)
     found = scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
     scores = {doc_id: rest for doc_id, *rest in rows_of(found)}
     assert scores[1][2] < 1.5 and scores[2][2] > 16
-    whole = network.log_likelihood(network.windows(long.encode()))
+    whole = model.network.log_likelihood(model.network.windows(token_hashes(long.encode())))
     assert scores[3][:2] == [40_000, pytest.approx(whole, rel=1e-5)] and scores[4][0] == 4
     assert scores[9001] == scores[9002] == scores[9003] == [0, 0.0, None]
     assert_extras_survive(scored)
 
 
+def test_repeated_rows_and_ids_are_scored_on_their_own_text(spark, model):
+    texts = [text for _, text, *_ in ODD_ROWS]
+    scored = score_pseudo_likelihood(documents(spark, ODD_ROWS), model)
+    found = rows_of(scored.select("text", "pseudo_log_likelihood"))
+    assert Counter(found) == Counter(zip(texts, likelihoods(spark, model, texts)))
+
+
 def test_training_beats_word_frequencies_on_held_out_documents(spark, medium_data):
     docs = queries.read_table(spark, medium_data, "documents")
-    held_out = [text.encode() for (text,) in rows_of(docs.where("doc_id % 10 = 0").select("text"))]
-    networks = (fit_language_model(docs.where("doc_id % 10 > 0"), epochs=n) for n in (0, 1))
-    untrained, trained = (np.sum([*map(each.score, held_out)], axis=0) for each in networks)
+    models = (fit_language_model(docs.where("doc_id % 10 > 0"), epochs=n) for n in (0, 1))
+    scored = (score_pseudo_likelihood(docs.where("doc_id % 10 = 0"), each) for each in models)
+    totals = (each.groupBy().sum("n_tokens", "pseudo_log_likelihood") for each in scored)
+    untrained, trained = (each.first() for each in totals)
     assert trained[1] / trained[0] > untrained[1] / untrained[0] + 0.1
 
 
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     empty = documents(spark, [])
-    network = fit_language_model(empty)
-    assert rows_of(score_pseudo_likelihood(empty, network)) == []
-    assert network.score(b"any words") == network.score(b"two others")
+    model = fit_language_model(empty)
+    assert rows_of(score_pseudo_likelihood(empty, model)) == []
+    one, other = likelihoods(spark, model, ["any words", "two others"])
+    assert one == other
