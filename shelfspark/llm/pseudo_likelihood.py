@@ -225,13 +225,12 @@ def fit_language_model(
     tail_classes: int = 1 << 13,
     reach: int = 2,
     dimensions: int = 12,
-    mask_rate: float = 0.15,
     shares: int = 2,
     epochs: int = 1,
     learning_rate: float = 0.12,
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
-    """Count every token of ``docs``, and train on every document with ``mask_rate`` of it masked.
+    """Count every token of ``docs``, and train on each of them, masked in its own window.
 
     The ``vocabulary_size`` commonest tokens have their own weights. All others keep their own
     counts, and share the weights of up to ``tail_classes`` classes.
@@ -249,7 +248,7 @@ def fit_language_model(
     for number in range(shares * epochs):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
         rate = learning_rate * (1 - number / (shares * epochs))
-        train = partial(_train, start=network, mask_rate=mask_rate, rate=rate, seed=(seed, number))
+        train = partial(_train, start=network, rate=rate, seed=(seed, number))
         replicas = share.coalesce(task_count(docs.sparkSession))
         steps = replicas.mapInArrow(train, "first long, examples long, step binary")
         network = replace(network, weights=network.weights + _mean_step(steps, network.weights))
@@ -337,11 +336,7 @@ def _count_vocabulary(
 
 
 def _train(
-    batches: Iterable[pa.RecordBatch],
-    start: WindowNetwork,
-    mask_rate: float,
-    rate: float,
-    seed: tuple[int, int],
+    batches: Iterable[pa.RecordBatch], start: WindowNetwork, rate: float, seed: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:
     """Descend on one task's texts, and return how far the weights moved, slice by slice."""
     reuse_freed_memory()
@@ -349,9 +344,8 @@ def _train(
     # An unpickled array has a dtype object of its own, with which np.add.at is ten times slower.
     network = replace(start, weights=start.weights.view(np.float32).copy())
     texts = map(network.windows, map(token_hashes, _texts(batches)))
-    masked = (windows[chance.random(len(windows)) < mask_rate] for windows in texts)
     examples = 0
-    for windows in _gathered(masked, _SHUFFLED_EXAMPLES):
+    for windows in _gathered(texts, _SHUFFLED_EXAMPLES):
         order = chance.permutation(len(windows))
         for first in range(0, len(order), _BATCH_EXAMPLES):
             network.learn(windows[order[first : first + _BATCH_EXAMPLES]], rate)

@@ -74,6 +74,14 @@ def test_tail_tokens_predict_each_other(spark):
     assert in_order > out_of_order + 200
 
 
+def test_every_token_is_a_training_target(spark):
+    docs = documents(spark, [(1, " ".join(f"word{n}" for n in range(1000)))])
+    networks = (fit_language_model(docs, epochs=n).network for n in (0, 1))
+    untrained, trained = (each.layers()[2] for each in networks)
+    # Each word occurs once, and a node of the tree only moves if a word below it is a target.
+    assert (trained != untrained).any(axis=1).all()
+
+
 def test_a_token_is_predicted_from_either_side(model):
     for at in (2, 3):
         assert probability(model, "open1 close1 open5 close5 open2 close2", at) > 0.7
