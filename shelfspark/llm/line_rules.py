@@ -58,6 +58,7 @@ def remove_frequent_lines(
     host_column: str = "source",
     max_documents: int = 5,
     max_share: float = 0.002,
+    always_above: int = 100,
     min_words: int = 10,
     min_word_share: float = 0.3,
 ) -> DataFrame:
@@ -65,9 +66,9 @@ def remove_frequent_lines(
 
     Lines are compared in lower case, with every number as 0 and white space collapsed. A line goes
     if more than ``max_documents`` distinct documents of its host have it, and also more than
-    ``max_share`` of them. Lines without a word always stay. This adds ``clean_text``,
-    ``n_lines_removed``, ``n_words_left`` and ``depleted``: fewer than ``min_words`` are left, or
-    less than ``min_word_share`` of the words.
+    ``max_share`` of them or, however large the host, more than ``always_above``. Lines without a
+    word always stay. This adds ``clean_text``, ``n_lines_removed``, ``n_words_left`` and
+    ``depleted``: fewer than ``min_words`` are left, or less than ``min_word_share`` of the words.
 
     A null host is a host of its own. A null text stays null, and it and an empty one are depleted.
     Rows equal in id and text count as one document, and all get its result. Other columns pass
@@ -77,7 +78,7 @@ def remove_frequent_lines(
     key = F.struct(host.alias("host"), document_key(id_column, text_column).alias("document"))
     hashed = docs.select(key.alias("key"), _hashed_lines(text_column).alias("lines"))
     hashed = materialize(hashed.dropDuplicates(["key"]), columnar=True)
-    frequent, frequent_count = _frequent_lines(hashed, max_documents, max_share)
+    frequent, frequent_count = _frequent_lines(hashed, max_documents, max_share, always_above)
 
     lines = hashed.select("key", F.inline("lines"))
     lines = lines.withColumn("line", F.xxhash64("key.host", "hash"))
@@ -100,9 +101,9 @@ def remove_frequent_lines(
 
 
 def _frequent_lines(
-    hashed: DataFrame, max_documents: int, max_share: float
+    hashed: DataFrame, max_documents: int, max_share: float, always_above: int
 ) -> tuple[DataFrame, int]:
-    """The hashes of host and line that are over both limits, and how many there are."""
+    """The hashes of host and line that are over their host's limit, and how many there are."""
     holders = hashed.select("key.host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
     counts = holders.groupBy("host", "hash").count().where(F.col("count") > max_documents)
     host_sizes = hashed.groupBy("key.host").agg(F.count("*").alias("documents"))
@@ -111,7 +112,8 @@ def _frequent_lines(
     counts = join_dimension(
         counts, host_sizes, "host", spread_by="hash", key_source=hosts, at_most=host_count
     )
-    frequent = counts.where(F.col("count") > max_share * F.col("documents"))
+    limit = F.least(max_share * F.col("documents"), F.lit(always_above))
+    frequent = counts.where(F.col("count") > limit)
     return materialize_counted(frequent.select(F.xxhash64("host", "hash").alias("line")))
 
 

@@ -54,6 +54,17 @@ def test_only_a_hosts_own_frequent_lines_are_removed(spark):
     assert_extras_survive(cleaned)
 
 
+def test_a_line_of_many_documents_goes_however_large_the_host(spark):
+    chance = random.Random(2)
+    footer, quotation = prose(chance, 12), prose(chance, 12)
+    # Both lines are in fewer than the 120 documents that are 0.2% of this host.
+    texts = [footer] * 101 + [quotation] * 100 + [prose(chance, 12) for _ in range(59_799)]
+    docs = documents(spark, [(at, text, "en", "hot") for at, text in enumerate(texts)])
+    changed = remove_frequent_lines(docs).where("n_lines_removed > 0 OR depleted")
+    found = rows_of(changed.select("doc_id", "clean_text", "n_lines_removed", "depleted"))
+    assert_same_rows(found, [(at, "", 1, True) for at in range(101)])
+
+
 def test_the_sample_corpus_keeps_most_documents_that_pass_the_base_rules(spark, medium_data):
     rows = rows_of(queries.read_table(spark, medium_data, "documents"))
     signals = [(doc_id, *plain_signals(text)) for doc_id, text, *_ in rows]
