@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.alignment import align_tokens
 from shelfspark.llm.columns import attach, document_key, or_empty, word_count
 from shelfspark.llm.decontamination import flag_contaminated
+from shelfspark.llm.encoding import Tokenizer
+from shelfspark.llm.fill_in_middle import fill_in_middle, restored_text
 from shelfspark.llm.line_rules import remove_frequent_lines, text_signals
 from shelfspark.llm.mixing import mix_sources
 from shelfspark.llm.near_duplicates import group_near_duplicates
+from shelfspark.llm.packing import pack_documents, pieces_of
 from shelfspark.llm.pseudo_likelihood import fit_language_model, score_pseudo_likelihood
 from shelfspark.llm.quality_classifier import fit_quality, score_quality
 from shelfspark.llm.sharding import assign_shards
@@ -26,6 +30,10 @@ REPEAT_BYTES = 50
 MAX_EPOCHS = 3
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 1
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -131,6 +139,41 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and its undoing."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_chars").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual those links are."""
+    a, b = (Tokenizer.load(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return aligned.select("doc_id", *numbers, digest.alias("groups_sha256"))
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, and a checksum of it."""
+    tokenizer = Tokenizer.load(PACKING_TOKENIZER, tokenizer_dir, special_as_text=False)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pieces_of(pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT))
+    crc = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
+
+
 def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train and calibrate on ``labels``, and flag every document. Each text is scored once."""
     key = document_key("doc_id", "text")

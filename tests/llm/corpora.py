@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
+import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,3 +59,28 @@ def prose(chance: random.Random, length: int, vocabulary: int = 2000) -> str:
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+# What tokenizers and UTF-8 treat specially: kinds of white space, contractions, combining marks,
+# characters of every encoded length, and the strings of special tokens and of byte pieces.
+FRAGMENTS = [
+    *"    \n\n\t\r\x0b\x1c\x85\xa0   　\x00..,,;:!?''-(\"109",
+    *("the", "The", "a", "s", "ll", "'s", "'re", "word", "ing", "é", "é", "́", "с"),
+    *("ΟΔΟΣ", "İ", "ﬁ", "二十", "。", "\U0001f6d2", "<|endoftext|>", "<s>", "<unk>", "<0x41>"),
+]
+
+
+def jumbles(seed: int, count: int, *further_fragments: str) -> list[str]:
+    """Short texts of random fragments, some of them empty."""
+    chance, fragments = random.Random(seed), [*FRAGMENTS, *further_fragments]
+    return ["".join(chance.choices(fragments, k=chance.randrange(25))) for _ in range(count)]
+
+
+def plain_tokenizer(name: str, special_as_text: bool = True) -> Callable[[str], list[int]]:
+    """A tokenizer's own library, applied to one whole text at a time."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_file=path).encode
+    model = tokenizers.Tokenizer.from_file(path)
+    model.encode_special_tokens = special_as_text
+    return lambda text: model.encode(text, add_special_tokens=False).ids
