@@ -37,6 +37,11 @@ def split_record(record: Column, schema: T.StructType) -> Column:
     return F.when(is_well_formed, F.transform(fields, _unquoted))
 
 
+def has_sound_quotes(record: Column) -> Column:
+    """Whether quotes only enclose whole fields or stand doubled in them, for any columns."""
+    return F.regexp_replace(F.concat(record, F.lit(",")), rf"\G(?:{_ANY_FIELD}),", "") == ""
+
+
 def with_typed_fields(records: DataFrame, schema: T.StructType) -> DataFrame:
     """Replace the column ``record`` by those of ``schema``, and by whether it is ``malformed``.
 
