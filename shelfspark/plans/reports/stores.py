@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import line_totals, mean_value, merged_spread, merged_totals
 from shelfspark.functions.money import MONEY_TOTAL, percent, rounded_quotient
-from shelfspark.operators.distinct import count_distinct_ids
-from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
+from shelfspark.operators.distinct import bit_of, count_distinct_ids, word_of
+from shelfspark.operators.joins import broadcast_if_small, join_dimension
 from shelfspark.operators.quantiles import exact_quantiles
 from shelfspark.scratch import materialize
 from shelfspark.sources.star import Star
@@ -104,25 +104,30 @@ def store_ranking(star: Star, limit: int = 500) -> DataFrame:
 
 
 def regional_performance(star: Star) -> DataFrame:
-    """Sales, range and revenue per store for each region and state, over known products."""
+    """Sales, range and revenue per store for each region and state, over known products.
+
+    One scan feeds two grouping sets: words of store ids, which carry the totals, and words of
+    product ids within each brand. Their bits then add up to all three distinct counts.
+    """
     place = ["region", "state"]
-    # The orders are scanned once. All joins and samples work on their sums per store and product.
-    pairs = materialize(star.orders.groupBy("store_id", "product_id").agg(*line_totals()))
-    brand_of = star.products.select("product_id", "brand")
-    place_of = star.stores.select("store_id", *place)
-    known = join_dimension(pairs, brand_of, "product_id", spread_by="store_id")
-    sales = known.groupBy("store_id").agg(*merged_totals()).join(place_of, "store_id")
-    placed = join_dimension(known, place_of, "store_id", spread_by="product_id", key_source=pairs)
-    brands = count_distinct_ids(placed, [*place, "brand"], "product_id", "products")
-    # One row per store and one per brand, stacked rather than joined because places may be null.
+    words = {"store_word": word_of("store_id"), "product_word": word_of("product_id")}
+    lines = star.lines(store=place, product=["brand"]).withColumns(words)
+    sets = [[*place, "store_word"], [*place, "brand", "product_word"]]
+    bitmaps = lines.groupingSets(sets, *place, "brand", *words).agg(
+        F.bit_count(F.bit_or(bit_of("store_id"))).alias("stores"),
+        F.bit_count(F.bit_or(bit_of("product_id"))).alias("products"),
+        *line_totals(),
+    )
+    of_stores = F.col("store_word").isNotNull()
+    own = {n: F.when(of_stores, F.col(n)) for n in ("stores", "orders", "units", "revenue")}
     places = (
-        stack(sales, brands)
+        bitmaps.withColumns({**own, "products": F.when(~of_stores, F.col("products"))})
         .groupBy(*place)
         .agg(
             *merged_totals(),
-            F.count("store_id").alias("store_count"),
+            F.sum("stores").alias("store_count"),
             F.sum("products").alias("unique_products"),
-            F.count("brand").alias("unique_brands"),
+            F.count_distinct("brand").alias("unique_brands"),
         )
     )
     per_store = rounded_quotient(F.col("revenue"), F.col("store_count")).cast(MONEY_TOTAL)

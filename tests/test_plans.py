@@ -56,9 +56,10 @@ def test_hot_keys_are_sampled_once_per_table_and_key(spark, star):
     assert scans.call_count == 2
 
 
-def test_the_regional_report_scans_the_orders_once(spark, star):
+def test_the_regional_report_scans_the_orders_once_and_stores_nothing(spark, star):
     with no_broadcasts(spark):
-        assert plans_of(lambda: stores.regional_performance(star)).count("retail_orders") == 1
+        plans = plans_of(lambda: stores.regional_performance(star))
+    assert plans.count("retail_orders") == plans.count("== Physical Plan ==") == 1
 
 
 def test_a_repeated_join_moves_only_the_dimension(spark, star):
