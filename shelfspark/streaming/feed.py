@@ -17,6 +17,7 @@ from shelfspark.streaming.sinks import IncrementalTable, is_new_key, month_numbe
 
 FEED_MONITOR = "live_feed_monitor"
 BRAND_MARKET_SHARE = "live_brand_market_share"
+ORDER_BLOCK_BITS = 8
 
 _CATEGORY_PARTS = 32
 
@@ -89,21 +90,34 @@ def brand_market_share(
 def _revisions(deliveries: DataFrame) -> DataFrame:
     """An order's new latest delivery with ``sign`` 1, and the one that it replaces with -1.
 
-    No aggregate gives back the row that it replaced, so this state is kept by a function. That is
-    nested, so that it travels with the tasks and executors need not have the package.
+    No aggregate gives back the row that it replaced, so this state is kept by a function, as one
+    array for each block of order ids. Every task first reduces its own rows to each order's latest,
+    so a much corrected order is no hot spot. The functions are nested, so that they travel with the
+    tasks and executors need not have the package.
     """
-    values = ["delivery_id", "product_id", "quantity", "paise"]
+    columns = ["order_id", "delivery_id", "product_id", "quantity", "paise"]
+    schema = ", ".join(f"{name} long" for name in columns)
+
+    def latest_of(rows: np.ndarray) -> np.ndarray:
+        newest_first = rows[np.argsort(rows[:, 1])[::-1]]
+        return newest_first[np.unique(newest_first[:, 0], return_index=True)[1]]
+
+    def reduced(frames):
+        return (pd.DataFrame(latest_of(frame.to_numpy()), columns=columns) for frame in frames)
 
     def revise(_, frames, state):
-        latest = max(row for frame in frames for row in frame.to_numpy()[:, 1:].tolist())
-        withdrawn = [[-1, *state.get]] if state.exists else []
-        if not state.exists or latest[0] > state.get[0]:
-            state.update(tuple(latest))
-            yield pd.DataFrame(np.array([[1, *latest], *withdrawn]), columns=["sign", *values])
+        held = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
+        before = after = held.reshape(-1, len(columns))
+        for frame in frames:
+            after = latest_of(np.concatenate([after, frame[columns].to_numpy()]))
+        state.update((after.tobytes(),))
+        for sign, rows, others in ((1, after, before), (-1, before, after)):
+            changed = rows[~np.isin(rows[:, 1], others[:, 1])]
+            yield pd.DataFrame(changed, columns=columns).assign(sign=sign)
 
     priced = deliveries.withColumn("paise", to_paise("total_value"))
-    numbers = priced.select(*(F.col(name).cast("long") for name in ("order_id", *values)))
-    state_columns = ", ".join(f"{name} long" for name in values)
-    return numbers.groupBy("order_id").applyInPandasWithState(
-        revise, f"sign long, {state_columns}", state_columns, "update", GroupStateTimeout.NoTimeout
+    latest = priced.select(*(F.col(n).cast("long") for n in columns)).mapInPandas(reduced, schema)
+    blocks = latest.withColumn("block", F.shiftright("order_id", ORDER_BLOCK_BITS)).groupBy("block")
+    return blocks.applyInPandasWithState(
+        revise, f"{schema}, sign long", "latest binary", "update", GroupStateTimeout.NoTimeout
     )

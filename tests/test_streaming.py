@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -124,8 +125,11 @@ def test_a_small_batch_after_a_long_history_updates_only_its_own_keys(tmp_path,
         later = timedelta(days)
         return order(order_id, store_id, product_id, DAY + later, created_timestamp=POSTED + later)
 
-    assert keys_updated_by([line(at, at % 50, at % 6, at // 10) for at in range(1000)]) == 1000
+    per_key = 1 << feed.ORDER_BLOCK_BITS if table == feed.BRAND_MARKET_SHARE else 1
+    history = [line(at, at % 50, at % 6, at // 10) for at in range(1000)]
+    assert keys_updated_by(history) == math.ceil(1000 / per_key)
     before = set(warehouse.folders(table))
-    assert keys_updated_by([line(1000 + at, 7, 0, at) for at in range(10)]) == 10
+    latest = [line(1000 + at, 7, 0, at) for at in range(10)]
+    assert keys_updated_by(latest) == math.ceil(10 / per_key)
     assert len(before) > 1 and len(before - set(warehouse.folders(table))) == 1
     assert_matches_sql(warehouse.read(table), STATEMENTS[table], arrivals.data_dir)
