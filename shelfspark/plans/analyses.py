@@ -10,6 +10,7 @@ from shelfspark.plans.insights import (
     price_levels,
     recommendations,
     regression,
+    seasonality,
 )
 from shelfspark.plans.reports import periods, products
 
@@ -32,6 +33,7 @@ ANALYSES = {
         regression.order_quantity_model,
         regression.order_value_model,
         price_levels.store_price_levels,
+        seasonality.seasonal_effects,
         forecast.weekly_demand_forecast,
         recommendations.assortment_recommendations,
     )

@@ -11,6 +11,7 @@ from shelfspark.plans.insights import (
     price_levels,
     recommendations,
     regression,
+    seasonality,
     segments,
 )
 from shelfspark.sources.star import Star
@@ -64,6 +65,11 @@ def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_stores(Star.from_folder(spark, data_dir), scratch_warehouse(spark))
 
 
+def seasonal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's daily revenue, split into its trend and its weekday and month effects."""
+    return seasonality.seasonal_effects(Star.from_folder(spark, data_dir))
+
+
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast and actual units per store and category in each of the last four weeks."""
     return forecast.weekly_demand_forecast(Star.from_folder(spark, data_dir))

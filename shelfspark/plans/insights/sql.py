@@ -18,3 +18,30 @@ SELECT antecedent, consequent, baskets, baskets / all_baskets AS support,
     baskets / with_antecedent AS confidence, confidence / (with_consequent / all_baskets) AS lift
 FROM pairs
 """
+
+SEASONAL_EFFECTS = f"""
+WITH sales AS (
+    SELECT category, order_date AS sales_date, sum(total_value) AS revenue
+    FROM {WITH_PRODUCT} GROUP BY ALL),
+days AS (
+    SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+        AS sales_date
+    FROM retail_orders),
+series AS (
+    SELECT category, sales_date, coalesce(revenue, 0) AS revenue
+    FROM (FROM (SELECT DISTINCT category FROM sales), days)
+    LEFT JOIN sales USING (category, sales_date)),
+trends AS (
+    SELECT *, if(count(*) OVER around = 365, avg(revenue) OVER around, NULL) AS trend FROM series
+    WINDOW around AS (
+        PARTITION BY category ORDER BY sales_date ROWS BETWEEN 182 PRECEDING AND 182 FOLLOWING)),
+weekly AS (
+    SELECT *, avg(revenue - trend) OVER (PARTITION BY category, dayofweek(sales_date))
+        AS weekday_effect
+    FROM trends)
+SELECT *,
+    avg(revenue - trend - weekday_effect) OVER (PARTITION BY category, month(sales_date))
+        AS month_effect,
+    revenue - weekday_effect - month_effect AS adjusted_revenue
+FROM weekly
+"""
