@@ -21,6 +21,16 @@ def line_totals() -> list[Column]:
     ]
 
 
+def signed_totals(sign: str) -> list[Column]:
+    """What lines that are added, with a ``sign`` of 1, or withdrawn, with -1, do to the totals."""
+    times = F.col(sign).cast("long")
+    return [
+        F.sum(times).alias("orders"),
+        F.sum(times * F.col("quantity")).alias("units"),
+        money_sum("total_value", times).alias("revenue"),
+    ]
+
+
 def merged_totals() -> list[Column]:
     """``orders``, ``units`` and ``revenue`` of a group of rows that hold these totals."""
     return [F.sum("orders").alias("orders"), F.sum("units").alias("units"), merged_revenue()]

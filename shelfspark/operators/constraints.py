@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import any_of
 from shelfspark.functions.measures import total_of
-from shelfspark.operators.joins import narrowed_to, stack
+from shelfspark.operators.joins import stack
+from shelfspark.operators.lookups import narrowed_to
 from shelfspark.schema import Table
 
 
@@ -48,6 +49,7 @@ def count_breaches(
     """One row per rule of the table: ``table_name``, ``rule`` and its number of ``breaches``.
 
     A key is broken by every row after the first that holds it, and by all if ``stored`` holds it.
+    Given ``stored``, the rows are a load, and only the stored keys that it may name are shuffled.
     """
     rules = {"missing": lacks_required(table), **failed_checks(table)}
     per_row = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
@@ -57,12 +59,15 @@ def count_breaches(
         holders = _rows_per_value(rows, key)
         surplus = holders.select((F.col("count") - 1).alias("count"))
         if stored is not None:
-            taken = stored.select(key).join(holders, key, "left_semi").distinct()
+            candidates = narrowed_to(stored.select(key), rows, rows.count(), key)
+            taken = candidates.join(holders, key, "left_semi").distinct()
             surplus = surplus.unionByName(taken.select(F.lit(1).alias("count")))
         counts.append(_as_rule(surplus, f"duplicate_{key}"))
 
     if table.foreign_key:
         rule, column, _ = table.foreign_key
+        if stored is not None:
+            parent = narrowed_to(parent, rows, rows.count(), column)
         orphans = _rows_per_value(rows, column).join(parent, column, "left_anti")
         counts.append(_as_rule(orphans, rule))
     return stack(*counts).select(F.lit(table.name).alias("table_name"), "*")

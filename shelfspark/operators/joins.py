@@ -90,18 +90,6 @@ def repeated_join(
     return join
 
 
-def narrowed_to(stored: DataFrame, incoming: DataFrame, incoming_count: int, key: str) -> DataFrame:
-    """A huge table, cut down to the keys of ``incoming`` if those fit in a broadcast.
-
-    An outer or anti join cannot broadcast its left side, so without this even the smallest load
-    would shuffle the whole stored table.
-    """
-    keys = incoming.select(key)
-    if not fits_broadcast(keys, incoming_count):
-        return stored
-    return stored.join(F.broadcast(keys), key, "left_semi")
-
-
 def _salt_count(rows: DataFrame, key: str) -> Column:
     return F.when(_is_frequent(rows, key), 4 * task_count(rows.sparkSession)).otherwise(1)
 

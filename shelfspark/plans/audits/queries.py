@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans.audits import catalog, ledger, orders, rules, validation
-from shelfspark.schema import PRODUCTS
+from shelfspark.plans.audits import catalog, ledger, orders, recall, rules, validation
+from shelfspark.plans.loading.setup import register_star
+from shelfspark.plans.maintenance.layout import cluster_facts, suggested_buckets
+from shelfspark.schema import PRODUCTS, STAR_TABLES
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.policy import read_policy
 from shelfspark.sources.star import Star
+from shelfspark.sources.warehouse import working_copy
 
 
 def validate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,12 @@ def cycle_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the ledger doesn't hold as exactly two faithful copies, and why."""
     return ledger.transaction_reconciliation(Star.from_folder(spark, data_dir))
+
+
+def trace_product_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line, store and ledger row that the packs blocked by the policy have reached."""
+    warehouse = working_copy(spark, data_dir, *STAR_TABLES)
+    cluster_facts(warehouse, suggested_buckets(warehouse))
+    register_star(warehouse, "retail_traced")
+    withdrawn = catalog_policy_gate(spark, data_dir).select("product_id")
+    return recall.trace(Star.from_warehouse(warehouse), withdrawn)

@@ -163,3 +163,10 @@ CONSTRAINT_AUDIT = " UNION ALL ".join(
     for table in STAR_TABLES
     for rule, count in _breach_counts(table)
 )
+
+TRACE_PRODUCT_RECALL = f"""
+SELECT order_id, transaction_id, line.product_id, sku_code, line.store_id, city, state, order_date,
+    line.quantity, total_value, value AS ledger_value
+FROM retail_orders line JOIN ({CATALOG_POLICY_GATE}) USING (product_id)
+LEFT JOIN retail_stores USING (store_id) LEFT JOIN retail_transactions USING (order_id)
+"""

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import month_of
 from shelfspark.functions.money import MONEY_TOTAL
+from shelfspark.schema import Table
 from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.star import Star
-from shelfspark.sources.warehouse import Warehouse, by_month_and_store
+from shelfspark.sources.tables import append_rows, start_clustered
+from shelfspark.sources.warehouse import Warehouse
 
 SALES_DETAIL = "sales_detail"
 
@@ -36,9 +38,10 @@ def publish_sales_detail(
         *("quantity", "total_value", *_STORE_COLUMNS, *_PRODUCT_COLUMNS),
         F.col("unit_price").alias("list_price"),
     )
+    table = Table(SALES_DETAIL, detail.schema, keys=("order_id",), day_column="order_date")
     with warehouse.commit() as commit:
-        arranged = by_month_and_store(detail, "order_date", "order_id")
-        published = commit.replace(SALES_DETAIL, arranged, partition_by="month")
+        start_clustered(commit, table)
+        published = append_rows(commit, table, detail)
     register_table(warehouse, SALES_DETAIL, database)
     return published
 

@@ -7,14 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import stack
 from shelfspark.plans.audits import ledger
-from shelfspark.plans.dashboards import drill_down, tables
-from shelfspark.plans.loading.order_feed import screen_feed
+from shelfspark.plans.dashboards import drill_down, refresh, tables
+from shelfspark.plans.generation.ledger import derive_transactions
+from shelfspark.plans.loading.order_feed import merge_feed, screen_feed
 from shelfspark.plans.maintenance.layout import FACT_TABLES, cluster_facts
+from shelfspark.plans.maintenance.quarantine import remove_broken_rows
+from shelfspark.plans.maintenance.statistics import analyze_tables
 from shelfspark.plans.publishing import Report, publish_tables
-from shelfspark.schema import ORDER_FEED, ORDERS, STORES
+from shelfspark.schema import ORDER_FEED, ORDERS, STAR_TABLES, STORES
 from shelfspark.sources.inputs import read_input
-from shelfspark.sources.sql_catalog import analyze_tables, run_sql
+from shelfspark.sources.sql_catalog import run_sql
 from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import scratch_warehouse, working_copy
 
@@ -65,12 +69,29 @@ def drill_down_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     busiest = stores.orderBy(F.desc("count"), "store_id").take(1)
     cluster_facts(warehouse)
     screen_feed(warehouse, read_input(spark, data_dir, ORDER_FEED))
-    analyze_tables(warehouse, [table.name for table in FACT_TABLES], database)
+    analyze_tables(warehouse, FACT_TABLES, database)
     selections = [drill_down.period_sales(*DRILL_DOWN_PERIOD)]
     selections += [drill_down.store_sales(store["store_id"]) for store in busiest]
     return run_sql(warehouse, " UNION ALL ".join(selections), database, output_table="drill_down")
 
 
+def keep_dashboards_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six dashboards as loaded, after feed and posting, and after broken rows are removed."""
+    database = "retail_dashboards"
+    warehouse = working_copy(spark, data_dir, *STAR_TABLES)
+
+    def edition(number: int) -> DataFrame:
+        dashboards = refresh.side_by_side(refresh.refresh_dashboards(warehouse, database))
+        return dashboards.select(F.lit(number).alias("edition"), "*")
+
+    loaded = edition(1)
+    merge_feed(warehouse, read_input(spark, data_dir, ORDER_FEED))
+    derive_transactions(warehouse)
+    merged = edition(2)
+    remove_broken_rows(warehouse, database)
+    return stack(loaded, merged, edition(3))
+
+
 def _publish(spark: SparkSession, data_dir: str, table: Report) -> DataFrame:
     star = Star.from_folder(spark, data_dir)
     return publish_tables(star, scratch_warehouse(spark), [table])[table.__name__]

@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from shelfspark.plans.sql_fragments import MONTH, VALID_DELIVERY, WITH_PRODUCT, WITH_STORE, percent
+from shelfspark.plans.sql_fragments import (
+    JUDGED_TABLES,
+    MERGED_AND_POSTED,
+    MONTH,
+    VALID_DELIVERY,
+    WITH_PRODUCT,
+    WITH_STORE,
+    percent,
+)
 
 SALES_OVERVIEW = f"""
 SELECT 'month' AS level, {MONTH} AS month, count(*) AS orders, sum(quantity)::BIGINT AS units,
@@ -98,3 +106,35 @@ UNION ALL
 SELECT 'store', * FROM days
 WHERE store_id = (SELECT store_id FROM retail_orders GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
 """
+
+_SIDE_BY_SIDE = f"""
+SELECT dashboard, level, key_1, key_2, key_3, key_4, orders, revenue, transactions FROM (
+    SELECT 'sales_overview' AS dashboard, month::VARCHAR AS key_1, * FROM ({SALES_OVERVIEW})
+    UNION ALL BY NAME
+    SELECT 'store_performance' AS dashboard, store_type AS key_1, * FROM ({STORE_PERFORMANCE})
+    UNION ALL BY NAME
+    SELECT 'regional_breakdown' AS dashboard, state AS key_1, city AS key_2, *
+    FROM ({REGIONAL_BREAKDOWN})
+    UNION ALL BY NAME
+    SELECT 'product_hierarchy' AS dashboard, category AS key_1, brand AS key_2, psku_code AS key_3,
+        sku_code AS key_4, *
+    FROM ({PRODUCT_HIERARCHY})
+    UNION ALL BY NAME
+    SELECT 'period_over_period' AS dashboard, grain AS level, period_start::VARCHAR AS key_1, *
+    FROM ({PERIOD_OVER_PERIOD})
+    UNION ALL BY NAME
+    SELECT 'transaction_audit' AS dashboard, * FROM ({TRANSACTION_AUDIT}))
+"""
+_SOUND_TABLES = ", ".join(
+    f"retail_{name} AS (SELECT * EXCLUDE (reason) FROM {name} WHERE reason IS NULL)"
+    for name in ("products", "stores", "orders", "transactions")
+)
+
+# Each inner WITH gives the tables' names to their next state.
+KEEP_DASHBOARDS_CURRENT = f"""{MERGED_AND_POSTED}
+SELECT 1 AS edition, * FROM ({_SIDE_BY_SIDE})
+UNION ALL FROM (
+    WITH retail_orders AS (FROM merged), retail_transactions AS (FROM posted)
+    SELECT 2, * FROM ({_SIDE_BY_SIDE})
+    UNION ALL FROM ({JUDGED_TABLES} FROM (WITH {_SOUND_TABLES} SELECT 3, * FROM ({_SIDE_BY_SIDE}))))
+"""

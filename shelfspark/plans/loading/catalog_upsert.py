@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.changes import Changes
 from shelfspark.plans.loading.csv_loads import parse_records, with_raw_text
-from shelfspark.plans.loading.merge import Merge
 from shelfspark.schema import PRODUCTS
 from shelfspark.scratch import materialize
 from shelfspark.session import run_together
+from shelfspark.sources.tables import apply_changes
 from shelfspark.sources.warehouse import Warehouse
 
 PRODUCT_QUARANTINE = "product_quarantine"
@@ -40,11 +41,12 @@ def upsert_products(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     refused = parsed.unionByName(dropped).withColumnRenamed("fault", "reason")
     refused = with_raw_text(refused, records, PRODUCTS)
 
-    merge = Merge(warehouse, PRODUCTS, latest.join(contested, "sku_code", "left_anti"))
+    winners = latest.join(contested, "sku_code", "left_anti")
+    changes = Changes.upsert(PRODUCTS, warehouse.read(PRODUCTS.name), winners)
     with warehouse.commit() as commit:
         writes = [
-            lambda: merge.write(commit),
-            lambda: commit.append_missing(PRODUCT_QUARANTINE, refused, ["record_id"]),
+            lambda: apply_changes(commit, changes),
+            lambda: commit.append_missing(PRODUCT_QUARANTINE, refused, "record_id"),
         ]
         run_together(warehouse.spark, writes)
-    return merge.table_with_actions()
+    return changes.with_actions(commit.read(PRODUCTS.name))

@@ -24,11 +24,13 @@ from shelfspark.operators.constraints import (
     first_claims,
     lacks_required,
 )
-from shelfspark.operators.joins import join_dimension, narrowed_to, stack
+from shelfspark.operators.joins import join_dimension, stack
+from shelfspark.operators.lookups import narrowed_to
 from shelfspark.schema import CSV_SOURCES, Table
 from shelfspark.scratch import materialize, materialize_counted
 from shelfspark.session import estimated_bytes, run_together, task_count
 from shelfspark.sources.csv_files import read_csv
+from shelfspark.sources.tables import append_rows
 from shelfspark.sources.warehouse import Warehouse, as_stored
 
 log = logging.getLogger(__name__)
@@ -119,7 +121,7 @@ def load_records(warehouse: Warehouse, sources: Mapping[Table, DataFrame]) -> Lo
 
         def append(table: Table) -> tuple[Table, DataFrame]:
             rows = join_dimension(parsed[table].rows, committed, "load_id", spread_by="record_id")
-            return table, commit.append(table.name, as_stored(rows, table))
+            return table, append_rows(commit, table, as_stored(rows, table))
 
         added = dict(run_together(spark, [partial(append, table) for table in parsed]))
 
@@ -172,7 +174,7 @@ def load_files(warehouse: Warehouse, paths: Mapping[Table, str]) -> dict[Table,
 
     run_together(spark, [partial(check, table) for table in paths])
     with warehouse.commit() as commit:
-        writes = [partial(commit.append, t.name, as_stored(incoming[t], t)) for t in paths]
+        writes = [partial(append_rows, commit, t, as_stored(incoming[t], t)) for t in paths]
         return dict(zip(paths, run_together(spark, writes)))
 
 

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.changes import Changes
 from shelfspark.operators.constraints import (
     ConstraintViolation,
     failed_checks,
     first_claims,
     lacks_required,
 )
-from shelfspark.operators.joins import broadcast_if_small, join_dimension
-from shelfspark.plans.loading.merge import Merge
+from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
+from shelfspark.operators.lookups import narrowed_to
 from shelfspark.schema import ORDERS, STORES
 from shelfspark.scratch import materialize_counted
 from shelfspark.session import run_together
+from shelfspark.sources.tables import append_rows, apply_changes
 from shelfspark.sources.warehouse import Commit, Warehouse, as_stored
 
 FEED_QUARANTINE = "order_quarantine"
@@ -53,9 +55,10 @@ def screen_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
     ``strict``, any new refusal raises ConstraintViolation before anything is written.
     """
     offered = feed.groupBy(*feed.columns).agg(F.count("*").alias("copies"))
-    unjudged = offered
+    unjudged, earlier = offered, []
     if FEED_VERDICTS in warehouse.table_names:
-        unjudged = offered.join(warehouse.read(FEED_VERDICTS), "delivery_id", "left_anti")
+        earlier = [narrowed_to(warehouse.read(FEED_VERDICTS), feed, feed.count(), "delivery_id")]
+        unjudged = offered.join(earlier[0], "delivery_id", "left_anti")
     checked = with_violations(unjudged, warehouse.read(STORES.name))
     deliveries, count = materialize_counted(checked, columnar=True)
     valid, stored = deliveries.where(is_valid()), warehouse.read(ORDERS.name)
@@ -75,12 +78,12 @@ def screen_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
     refused = verdicts.where(~is_valid()).select(*feed.columns, "violations")
     with warehouse.commit() as commit:
         writes = [
-            lambda: commit.append(ORDERS.name, new_lines),
-            lambda: commit.append_missing(FEED_QUARANTINE, refused, ["delivery_id"]),
+            lambda: append_rows(commit, ORDERS, new_lines),
+            lambda: commit.append_missing(FEED_QUARANTINE, refused, "delivery_id"),
             lambda: commit.append(FEED_VERDICTS, verdicts.select("delivery_id", "violations")),
         ]
-        run_together(warehouse.spark, writes)
-    judged = offered.join(warehouse.read(FEED_VERDICTS), "delivery_id")
+        *_, stored_verdicts = run_together(warehouse.spark, writes)
+    judged = offered.join(stack(stored_verdicts, *earlier), "delivery_id")
     accepted = is_valid().alias("accepted")
     return judged.select("delivery_id", "order_id", "copies", "violations", accepted)
 
@@ -88,19 +91,19 @@ def screen_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False) ->
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Upsert each order's latest valid delivery, and return the table with each row's action."""
     with warehouse.commit() as commit:
-        merge = stage_feed(warehouse, commit, feed)
-    return merge.table_with_actions()
+        changes = stage_feed(warehouse, commit, feed)
+    return changes.with_actions(commit.read(ORDERS.name))
 
 
-def stage_feed(warehouse: Warehouse, commit: Commit, feed: DataFrame) -> Merge:
+def stage_feed(warehouse: Warehouse, commit: Commit, feed: DataFrame) -> Changes:
     """Write the merged orders and the invalid deliveries as part of a commit."""
     deliveries = with_violations(feed, warehouse.read(STORES.name))
     latest = latest_deliveries(deliveries.where(is_valid()), ORDERS.supplied_columns[1:])
     refused = deliveries.where(~is_valid()).distinct()
-    merge = Merge(warehouse, ORDERS, latest)
+    changes = Changes.upsert(ORDERS, warehouse.read(ORDERS.name), latest)
     writes = [
-        lambda: merge.write(commit),
-        lambda: commit.append_missing(FEED_QUARANTINE, refused, ["delivery_id"]),
+        lambda: apply_changes(commit, changes),
+        lambda: commit.append_missing(FEED_QUARANTINE, refused, "delivery_id"),
     ]
     run_together(warehouse.spark, writes)
-    return merge
+    return changes

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.plans.loading import catalog_upsert, csv_loads, order_feed, refresh, setup, transfer
+from shelfspark.plans.loading.order_history import log_feed
 from shelfspark.schema import (
     BRAND_POLICY,
     CSV_SOURCES,
@@ -111,6 +112,12 @@ def merge_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_feed.merge_feed(working_copy(spark, data_dir, ORDERS, STORES), feed)
 
 
+def order_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, and return the log of every insert and correction with its old values."""
+    warehouse = working_copy(spark, data_dir, ORDERS, STORES)
+    return log_feed(warehouse, read_input(spark, data_dir, ORDER_FEED))
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the feed through orders, ledger and summary, and return what changed in each month."""
     warehouse = working_copy(spark, data_dir, *STAR_TABLES)

@@ -1,117 +1,141 @@
-"""Carrying new and corrected orders through the order table, the ledger and the monthly summary."""
+"""Carrying new and corrected orders through the order table, the ledger and the monthly summary.
+
+The first refresh reconciles the whole ledger. From then on, ledger and summary are readers of the
+change logs, so a refresh handles only the orders that the feed or any other job has changed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import month_of
 from shelfspark.functions.money import MONEY_TOTAL
+from shelfspark.operators.changes import Changes, action_taken, whole_row
 from shelfspark.operators.constraints import ConstraintViolation
 from shelfspark.operators.joins import stack
+from shelfspark.operators.lookups import narrowing
 from shelfspark.operators.ordering import with_position
+from shelfspark.plans.audits.balance import current_extent
 from shelfspark.plans.audits.ledger import ledger_totals
-from shelfspark.plans.generation.ledger import ledger_extent, ledger_rows
-from shelfspark.plans.loading.merge import Merge
+from shelfspark.plans.generation.ledger import ledger_rows
 from shelfspark.plans.loading.order_feed import FEED_QUARANTINE, stage_feed
 from shelfspark.plans.maintenance import mart
-from shelfspark.schema import LEDGER_COPIES, ORDERS, PRODUCTS, TRANSACTIONS, Table
-from shelfspark.scratch import materialize, materialize_measured
+from shelfspark.schema import LEDGER_COPIES, ORDERS, TRANSACTIONS
+from shelfspark.scratch import materialize_counted, materialize_measured
+from shelfspark.session import run_together
+from shelfspark.sources.change_log import Reader
 from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.star import Star
+from shelfspark.sources.tables import apply_changes
 from shelfspark.sources.warehouse import Commit, Warehouse
 
 LEDGER_QUARANTINE = "transaction_quarantine"
 
+# The ledger's names for the values of an order line.
+_POSTED = ["order_id", "store_id", "product_id", "date", "quantity", "value"]
+
 
 def refresh_warehouse(
     warehouse: Warehouse, feed: DataFrame, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Merge the feed, give every order exactly its two ledger rows, and update the summary.
 
-    The three tables change in one commit, which is refused unless the ledger then balances. A run
-    that stops can simply be repeated, and the same feed changes nothing the second time. Returns,
-    per table and month, the rows and amounts that were inserted, updated, deleted or unchanged.
+    The three tables change in one commit, which is refused unless the ledger then balances and the
+    summary adds up to the orders. A run that stops can simply be repeated, and the same feed
+    changes nothing the second time. Returns, per table and month, the rows and amounts that were
+    inserted, updated, deleted or unchanged.
     """
-    products = warehouse.read(PRODUCTS.name)
-    mart.apply_increment(warehouse, warehouse.read(ORDERS.name), products)
-    summary = Table(
-        mart.MONTHLY_MART,
-        warehouse.schema(mart.MONTHLY_MART),
-        keys=tuple(mart.MART_KEYS),
-        day_column="month",
-        amount_column="revenue",
-    )
-    tables = {"orders": ORDERS, "transactions": TRANSACTIONS, "summary": summary}
-    before = {table: warehouse.read(table.name) for table in tables.values()}
-
+    if mart.MONTHLY_MART not in warehouse.table_names:
+        with warehouse.commit() as commit:
+            mart.follow_orders(commit)
     with warehouse.commit() as commit:
-        months = stage_feed(warehouse, commit, feed).months()
-        orders = commit.read(ORDERS.name)
-        _reconcile_ledger(warehouse, commit, orders)
-        mart.rebuild_months(commit, orders, products, months)
-        _check_balance(Star(lambda table: commit.read(table.name)))
+        changes = {"orders": stage_feed(warehouse, commit, feed)}
+        followers = [lambda: _reconcile_ledger(commit), lambda: mart.follow_orders(commit)]
+        changes["transactions"], changes["summary"] = run_together(warehouse.spark, followers)
 
-    for name in (*(table.name for table in before), FEED_QUARANTINE, LEDGER_QUARANTINE):
+    for name in (*(c.table.name for c in changes.values()), FEED_QUARANTINE, LEDGER_QUARANTINE):
         register_table(warehouse, name, database)
-    return stack(
-        *(
-            _changes(before[table], warehouse.read(table.name), table, label)
-            for label, table in tables.items()
+    return stack(*(_report(c, commit.read(c.table.name), label) for label, c in changes.items()))
+
+
+def _reconcile_ledger(commit: Commit) -> Changes:
+    reader = Reader(commit, "ledger reconciliation")
+    in_scope = _changed_orders(reader)
+
+    def scope() -> Star:
+        return Star(lambda table: in_scope(commit.read(table.name)))
+
+    changes = _ledger_changes(scope(), current_extent(commit).last_id)
+    removed = changes.rows.where(F.col("new").isNull()).select("old.*")
+    apply_changes(commit, changes)
+    commit.append(LEDGER_QUARANTINE, removed)
+    reader.advance(commit, ORDERS, TRANSACTIONS)
+
+    orders, rows, *_ = current_extent(commit)
+    orphans = ledger_totals(scope()).first().orphan_transactions
+    if orphans or rows != LEDGER_COPIES * orders:
+        raise ConstraintViolation(
+            f"the ledger would have {rows} rows for {orders} orders, and {orphans} without an order"
         )
-    )
+    return changes
+
+
+def _changed_orders(reader: Reader) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the orders that may be out of balance, which at first is all of them."""
+    if not reader.can_follow(ORDERS, TRANSACTIONS):
+        return lambda rows: rows
+    ids = stack(*(reader.changes(table).select("order_id") for table in (ORDERS, TRANSACTIONS)))
+    return narrowing(*materialize_counted(ids.distinct()), "order_id")
 
 
-def _reconcile_ledger(warehouse: Warehouse, commit: Commit, orders: DataFrame) -> None:
+def _ledger_changes(star: Star, last_id: int) -> Changes:
     """Keep and correct each order's two oldest rows, add what it lacks, and remove the rest."""
-    ledger = warehouse.read(TRANSACTIONS.name)
+    ledger, posted = star.transactions, F.col("posted")
     # Spark applies this limit before the shuffle too, so an order with many rows is no hot spot.
     copy = F.row_number().over(Window.partitionBy("order_id").orderBy("transaction_id"))
     oldest = ledger.withColumn("copy", copy).where(F.col("copy") <= LEDGER_COPIES)
-    renamed = oldest.withColumnsRenamed({"date": "order_date", "value": "total_value"})
-    values = F.struct(*ORDERS.supplied_columns)
-    posted = renamed.select("order_id", "copy", "transaction_id", values.alias("posted"))
-    due = orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(LEDGER_COPIES))))
-    slots = due.join(posted, ["order_id", "copy"], "left")
+    oldest = oldest.select("order_id", "copy", whole_row(TRANSACTIONS).alias("posted"))
+    due = star.orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(LEDGER_COPIES))))
+    copied = (posted[old].alias(name) for old, name in zip(_POSTED, ORDERS.supplied_columns))
+    outdated = F.when(F.struct(*ORDERS.supplied_columns) != F.struct(*copied), posted)
     slots, measured = materialize_measured(
-        slots.withColumn("differs", values != F.col("posted")).drop("posted", "created_timestamp"),
+        due.join(oldest, ["order_id", "copy"], "left").select(
+            *ORDERS.supplied_columns, "copy", "posted.transaction_id", outdated.alias("outdated")
+        ),
         columnar=True,
         lacking=F.count_if(F.col("transaction_id").isNull()),
     )
 
     lacking = slots.where(F.col("transaction_id").isNull())
     lacking = with_position(lacking, ["order_id", "copy"], "position", measured["lacking"])
-    added = ledger_rows(lacking, F.col("position") + ledger_extent(ledger).last_id, copies=1)
-    corrected = ledger_rows(slots.where("differs"), F.col("transaction_id"), copies=1)
-    kept_ids = slots.select("transaction_id").dropna()
-    removed = materialize(ledger.join(kept_ids, "transaction_id", "left_anti"), columnar=True)
-    Merge(warehouse, TRANSACTIONS, stack(added, corrected), removed).write(commit)
-    commit.append(LEDGER_QUARANTINE, removed)
-
-
-def _check_balance(star: Star) -> None:
-    (rows, orphans), orders = ledger_totals(star).first(), star.orders.count()
-    if orphans or rows != LEDGER_COPIES * orders:
-        raise ConstraintViolation(
-            f"the ledger would have {rows} rows for {orders} orders, and {orphans} without an order"
-        )
-
-
-def _changes(before: DataFrame, after: DataFrame, table: Table, label: str) -> DataFrame:
-    """Rows and amounts per month and action. A deleted row counts with its old values."""
-    values = F.struct(*table.supplied_columns)
-    old, new = F.col("old"), F.col("new")
-    before = before.select(*table.keys, values.alias("old"))
-    after = after.select(*table.keys, values.alias("new"))
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "deleted")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
+    added = ledger_rows(lacking, F.col("position") + last_id, copies=1)
+    differing = slots.where(F.col("outdated").isNotNull())
+    corrected = ledger_rows(differing, F.col("transaction_id"), copies=1)
+    removed = ledger.join(slots.select("transaction_id").dropna(), "transaction_id", "left_anti")
+    before, after = stack(differing.select("outdated.*"), removed), stack(added, corrected)
+    return Changes.between(TRANSACTIONS, before, after, "transaction_id")
+
+
+def _report(changes: Changes, after: DataFrame, label: str) -> DataFrame:
+    """Rows and amounts per month and action. The unchanged are all rows less the written ones."""
+    day, amount = changes.table.day_column, changes.table.amount_column
+
+    def totals(rows: DataFrame, sign: int = 1) -> DataFrame:
+        figures = {"row_count": F.count("*"), "amount": F.sum(amount)}
+        signed = (figure if sign > 0 else -figure for figure in figures.values())
+        return rows.groupBy(month_of(day), "action").agg(*signed).toDF("month", "action", *figures)
+
+    changed = changes.rows.select(action_taken(), F.coalesce("new", "old").alias("row"))
+    unchanged = {"action": F.lit("unchanged")}
+    parts = stack(
+        totals(changed.select("action", "row.*")),
+        totals(after.withColumns(unchanged)),
+        totals(changes.new_rows().withColumns(unchanged), -1),
     )
-    rows = before.join(after, [*table.keys], "full").withColumn("row", F.coalesce(new, old))
-    month = month_of(f"row.{table.day_column}")
-    return rows.groupBy(F.lit(label).alias("table_name"), month, action.alias("action")).agg(
-        F.count("*").alias("row_count"),
-        F.sum(f"row.{table.amount_column}").cast(MONEY_TOTAL).alias("amount"),
+    summed = parts.groupBy(F.lit(label).alias("table_name"), "month", "action").agg(
+        F.sum("row_count").alias("row_count"), F.sum("amount").cast(MONEY_TOTAL).alias("amount")
     )
+    return summed.where(F.col("row_count") > 0)

@@ -7,6 +7,7 @@ from shelfspark.plans.sql_fragments import (
     IN_RANGE,
     JUDGED_TABLES,
     LACKS_REQUIRED,
+    LINE_VALUES,
     LISTED_BRANDS,
     VALID_DELIVERY,
 )
@@ -186,13 +187,27 @@ TRANSFER_WAREHOUSE_BY_CSV = JUDGED_TABLES + " UNION ALL ".join(
     for table in STAR_TABLES
 )
 
-_LINE = "store_id, product_id, order_date, quantity, total_value"
+ORDER_CHANGE_LOG = f"""
+WITH versions AS (
+    SELECT DISTINCT delivery_id, order_id, {LINE_VALUES} FROM order_feed WHERE {VALID_DELIVERY}
+    UNION ALL SELECT NULL, order_id, {LINE_VALUES} FROM retail_orders),
+steps AS (
+    SELECT *, struct_pack({LINE_VALUES}) AS line,
+        lag(line) OVER (PARTITION BY order_id ORDER BY delivery_id NULLS FIRST) AS was
+    FROM versions)
+SELECT delivery_id, order_id, row_number() OVER history AS change_no,
+    if(was IS NULL, 'inserted', 'updated') AS action, {LINE_VALUES},
+    {", ".join(f"was.{name} AS old_{name}" for name in LINE_VALUES.split(", "))},
+    lead(delivery_id) OVER history IS NULL AS latest
+FROM steps WHERE delivery_id IS NOT NULL AND line IS DISTINCT FROM was
+WINDOW history AS (PARTITION BY order_id ORDER BY delivery_id)
+"""
 
 REFRESH_WAREHOUSE = f"""
 WITH winners AS (
-    SELECT order_id, {_LINE} FROM order_feed WHERE {VALID_DELIVERY}
+    SELECT order_id, {LINE_VALUES} FROM order_feed WHERE {VALID_DELIVERY}
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_id DESC) = 1),
-stored AS (SELECT order_id, {_LINE} FROM retail_orders),
+stored AS (SELECT order_id, {LINE_VALUES} FROM retail_orders),
 merged AS (FROM winners UNION ALL FROM stored ANTI JOIN winners USING (order_id)),
 ledger AS (
     SELECT order_id, store_id, product_id, date AS order_date, quantity, value AS total_value,
@@ -201,11 +216,11 @@ ledger AS (
 lines AS (SELECT false AS is_new, * FROM stored UNION ALL SELECT true, * FROM merged),
 versions AS (
     SELECT 'orders' AS table_name, is_new, order_id::VARCHAR AS key, order_date AS day,
-        total_value AS amount, ({_LINE})::VARCHAR AS content
+        total_value AS amount, ({LINE_VALUES})::VARCHAR AS content
     FROM lines
     UNION ALL
     SELECT 'transactions', is_new, order_id || ' ' || nth, order_date, total_value,
-        ({_LINE})::VARCHAR
+        ({LINE_VALUES})::VARCHAR
     FROM (SELECT false AS is_new, * FROM ledger
           UNION ALL SELECT true, *, unnest([1, 2]) FROM merged)
     UNION ALL

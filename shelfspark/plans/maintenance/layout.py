@@ -1,4 +1,4 @@
-"""Laying out the fact tables so that date and store filters skip most of the data."""
+"""Laying out the fact tables so that filters on day, store, product or order skip most data."""
 
 from __future__ import annotations
 
@@ -13,22 +13,34 @@ from shelfspark.functions.money import MONEY_TOTAL, money_sum
 from shelfspark.operators.joins import stack
 from shelfspark.schema import ORDERS, TRANSACTIONS, Table
 from shelfspark.session import run_together
+from shelfspark.sources.tables import cluster
 from shelfspark.sources.warehouse import Warehouse
 
 FACT_TABLES = (ORDERS, TRANSACTIONS)
 
+_BYTES_PER_BUCKET = 1 << 30
+# Spark refuses more buckets than this by default.
+_MIN_BUCKETS, _MAX_BUCKETS = 2, 100_000
 
-def cluster_facts(warehouse: Warehouse) -> dict[Table, DataFrame]:
-    """Rewrite both fact tables under their own names, and return them as read back.
 
-    Each gets a folder per month, with files sorted by store and day. Later appends follow the same
-    layout in folders of their own, and clustering again gathers those.
+def cluster_facts(warehouse: Warehouse, order_buckets: int = 0) -> dict[Table, DataFrame]:
+    """Rewrite both fact tables in the layout of ``sources.tables``, and return them as read back.
+
+    Every later write keeps that layout. With ``order_buckets``, the ledger audits need no shuffle
+    and a lookup of an order opens only its bucket, but a store's rows are in that many files.
     """
     with warehouse.commit() as commit:
-        jobs = [partial(commit.cluster, t, warehouse.read(t.name)) for t in FACT_TABLES]
+        jobs = [partial(cluster, commit, table, order_buckets) for table in FACT_TABLES]
         return dict(zip(FACT_TABLES, run_together(warehouse.spark, jobs)))
 
 
+def suggested_buckets(warehouse: Warehouse) -> int:
+    """How many buckets give one task a fair share of both fact tables at their present size."""
+    folders = [folder for table in FACT_TABLES for folder in warehouse.folders(table.name)]
+    wanted = sum(map(warehouse.files.size, folders)) // _BYTES_PER_BUCKET
+    return min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS)
+
+
 def monthly_control_totals(facts: Mapping[Table, DataFrame]) -> DataFrame:
     """What each month of the clustered facts holds, to compare with the source."""
     totals = []

@@ -1,29 +1,43 @@
 """A monthly summary per store and category that is kept up to date from newly posted orders.
 
 The ids of the lines that it holds are committed with it, 64 to a word of bits. A line thus counts
-once however often it is offered, and whatever its time of posting.
+once however often it is offered, and whatever its time of posting. ``follow_orders`` takes in the
+corrections and removals of the warehouse's own order table as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.functions.logic import any_of
-from shelfspark.functions.measures import line_totals, merged_totals, month_of
+from shelfspark.functions.measures import (
+    line_totals,
+    merged_totals,
+    month_of,
+    signed_totals,
+    total_where,
+)
+from shelfspark.operators.changes import SIGN, Changes
+from shelfspark.operators.constraints import ConstraintViolation
 from shelfspark.operators.distinct import bit_of, word_of
 from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
+from shelfspark.schema import ORDERS, PRODUCTS, SUMMARY
 from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 from shelfspark.session import run_together
+from shelfspark.sources.change_log import Reader
+from shelfspark.sources.tables import BY_MONTH
 from shelfspark.sources.warehouse import Commit, Warehouse
 
-MONTHLY_MART = "monthly_mart"
+MONTHLY_MART = SUMMARY.name
 APPLIED_LINES = "monthly_mart_lines"
 MART_KEYS = ["month", "store_id", "category"]
 
+_TOTALS = ("orders", "units", "revenue")
+# The mark with the totals of the lines whose product is unknown.
+_UNCOUNTED = "monthly_mart uncounted"
+
 
 def apply_increment(warehouse: Warehouse, lines: DataFrame, products: DataFrame) -> None:
     """Add the lines that the summary lacks in one commit, rewriting only the months they are in."""
@@ -40,15 +54,47 @@ def refresh_mart(warehouse: Warehouse, orders: DataFrame, products: DataFrame) -
     return warehouse.read(MONTHLY_MART)
 
 
-def rebuild_months(
-    commit: Commit, orders: DataFrame, products: DataFrame, months: Collection[date]
-) -> None:
-    """Make some months anew from all of their lines, which corrections call for."""
-    in_months = any_of(F.col("order_date").between(m, F.last_day(F.lit(m))) for m in months)
-    lines = _counted_lines(orders.where(in_months), products)
-    commit.append(APPLIED_LINES, _unapplied_ids(lines, commit.read(APPLIED_LINES)))
-    summary = lines.groupBy(*MART_KEYS).agg(*line_totals())
-    commit.replace_partitions(MONTHLY_MART, summary, "month", months)
+def follow_orders(commit: Commit) -> Changes:
+    """Make the summary equal to one of the commit's orders, rewriting only the months that differ.
+
+    It takes the changes from the order log. It starts again from all orders if the catalog has
+    changed or another job has written to the summary. A summary that would then not add up to the
+    order table raises ConstraintViolation.
+    """
+    reader = Reader(commit, MONTHLY_MART)
+    follows = reader.can_follow(ORDERS) and reader.has_seen(PRODUCTS.name, MONTHLY_MART)
+    if MONTHLY_MART not in commit.table_names:
+        commit.create(MONTHLY_MART, SUMMARY.schema, partition_by=BY_MONTH)
+    orders, stored = commit.read(ORDERS.name), commit.read(MONTHLY_MART)
+    lines = reader.changes(ORDERS) if follows else orders.withColumn(SIGN, F.lit(1))
+    lines = _counted_lines(lines, commit.read(PRODUCTS.name), "left")
+    is_counted = F.col("category").isNotNull()
+    sums, measured = materialize_measured(
+        lines.groupBy(*MART_KEYS).agg(*signed_totals(SIGN)),
+        months=F.collect_set("month"),
+        **{name: total_where(~is_counted, name) for name in _TOTALS},
+    )
+    after, uncounted = sums.where(is_counted), [measured[name] for name in _TOTALS]
+    if follows:
+        stored = stored.where(F.col("month").isin(measured["months"]))
+        after = stack(stored, after).groupBy(*MART_KEYS).agg(*merged_totals())
+        after = after.where(F.col("orders") > 0)
+        uncounted = [Decimal(old) + new for old, new in zip(commit.mark(_UNCOUNTED), uncounted)]
+
+    changes = Changes.between(SUMMARY, stored, after, *MART_KEYS)
+    if changes.count:
+        rewritten = after.where(F.col("month").isin(changes.months))
+        commit.replace_partitions(MONTHLY_MART, rewritten, changes.months)
+    keep_ids = commit.append if follows else commit.replace
+    keep_ids(APPLIED_LINES, _id_words(lines.where(is_counted & (F.col(SIGN) > 0))))
+    commit.set_mark(_UNCOUNTED, [str(total) for total in uncounted])
+    reader.advance(commit, ORDERS)
+
+    summed = commit.read(MONTHLY_MART).agg(*merged_totals()).first()
+    expected = [total or 0 for total in orders.agg(*line_totals()).first()]
+    if [(total or 0) + rest for total, rest in zip(summed, uncounted)] != expected:
+        raise ConstraintViolation("the monthly summary would not add up to the order table")
+    return changes
 
 
 def _apply(warehouse: Warehouse, orders: DataFrame, products: DataFrame, increment: Column) -> None:
@@ -62,20 +108,22 @@ def _apply(warehouse: Warehouse, orders: DataFrame, products: DataFrame, increme
             lambda: materialize(_id_words(lines, "increment"), columnar=True),
         ],
     )
-    parts = {MONTHLY_MART: sums, APPLIED_LINES: ids}
-    warehouse.create_missing({name: rows.drop("increment").schema for name, rows in parts.items()})
+    if MONTHLY_MART not in warehouse.table_names:
+        with warehouse.commit() as commit:
+            commit.create(MONTHLY_MART, SUMMARY.schema, partition_by=BY_MONTH)
+            commit.create(APPLIED_LINES, ids.drop("increment").schema)
     for number in sorted({n for n, _ in measured["touched"]}, key=lambda n: (n is None, n)):
         months = [month for n, month in measured["touched"] if n == number]
         is_due = F.col("increment").eqNullSafe(number)
-        both = stack(sums.where(is_due), warehouse.read(MONTHLY_MART, months))
+        stored = warehouse.read(MONTHLY_MART).where(F.col("month").isin(months))
         with warehouse.commit() as commit:
-            merged = both.groupBy(*MART_KEYS).agg(*merged_totals())
-            commit.replace_partitions(MONTHLY_MART, merged, "month", months)
+            merged = stack(sums.where(is_due), stored).groupBy(*MART_KEYS).agg(*merged_totals())
+            commit.replace_partitions(MONTHLY_MART, merged, months)
             commit.append(APPLIED_LINES, ids.where(is_due).drop("increment"))
 
 
-def _counted_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
-    known = join_dimension(orders, products.select("product_id", "category"), "product_id")
+def _counted_lines(orders: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
+    known = join_dimension(orders, products.select("product_id", "category"), "product_id", how)
     return known.select("*", month_of("order_date"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import any_of
+from shelfspark.operators.changes import Changes
 from shelfspark.operators.constraints import failed_checks
 from shelfspark.operators.joins import broadcast_if_small, join_dimension, stack
 from shelfspark.plans.loading.setup import register_star
@@ -17,6 +18,7 @@ from shelfspark.scratch import materialize_counted
 from shelfspark.session import run_together
 from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.star import Star
+from shelfspark.sources.tables import apply_changes, replace_rows
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -60,15 +62,37 @@ def quarantine_broken_rows(
     """Replace the warehouse's four tables by the sound rows of ``source``, and ``broken_<table>``
     by the others, in one commit. Returns the table, id and reason of each row set aside."""
     verdicts = judge_tables(source)
-    outputs = {table.name: judged.kept for table, judged in verdicts.items()}
-    outputs |= {quarantine_name(table): judged.broken for table, judged in verdicts.items()}
     with warehouse.commit() as commit:
-        run_together(warehouse.spark, [partial(commit.replace, *each) for each in outputs.items()])
+        writes = [partial(replace_rows, commit, t, judged.kept) for t, judged in verdicts.items()]
+        for table, judged in verdicts.items():
+            writes.append(partial(commit.replace, quarantine_name(table), judged.broken))
+        set_aside = run_together(warehouse.spark, writes)[len(verdicts) :]
+    return _published(warehouse, database, set_aside)
+
+
+def remove_broken_rows(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Move the broken rows of the warehouse's own tables to ``broken_<table>``, in one commit.
+
+    Only the months that lose a row are rewritten, and the tables' readers see the removals as
+    changes. Returns the table, id and reason of each row set aside by this run.
+    """
+    verdicts = judge_tables(Star.from_warehouse(warehouse))
+    with warehouse.commit() as commit:
+
+        def move(table: Table) -> DataFrame:
+            broken = commit.append(quarantine_name(table), verdicts[table].broken)
+            apply_changes(commit, Changes.removal(table, broken))
+            return broken
+
+        set_aside = run_together(warehouse.spark, [partial(move, table) for table in verdicts])
+    return _published(warehouse, database, set_aside)
+
+
+def _published(warehouse: Warehouse, database: str, set_aside: list[DataFrame]) -> DataFrame:
     register_star(warehouse, database)
     listed = []
-    for table in STAR_TABLES:
+    for table, rows in zip(STAR_TABLES, set_aside):
         register_table(warehouse, quarantine_name(table), database)
-        rows = warehouse.read(quarantine_name(table))
         listed.append(rows.select(F.lit(table.name), table.keys[0], "reason"))
     return stack(*(rows.toDF("table_name", "row_id", "reason") for rows in listed))
 

@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.plans.maintenance import history, layout, mart, quarantine, statistics
-from shelfspark.schema import ORDERS, PRODUCTS, STAR_TABLES, TRANSACTIONS
+from shelfspark.plans.generation.ledger import derive_transactions
+from shelfspark.plans.loading.order_feed import merge_feed
+from shelfspark.plans.maintenance import history, layout, mart, quarantine, statistics, upkeep
+from shelfspark.schema import ORDER_FEED, ORDERS, PRODUCTS, STAR_TABLES, STORES, TRANSACTIONS
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import scratch_warehouse, working_copy
@@ -26,6 +28,16 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.collect_statistics(working_copy(spark, data_dir, *STAR_TABLES))
 
 
+def maintain_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, extend the ledger, tidy what that changed, and return the statistics."""
+    database = "retail_maintained"
+    warehouse = working_copy(spark, data_dir, STORES, ORDERS, TRANSACTIONS)
+    upkeep.maintain_facts(warehouse, database)
+    merge_feed(warehouse, read_input(spark, data_dir, ORDER_FEED))
+    derive_transactions(warehouse)
+    return upkeep.maintain_facts(warehouse, database)
+
+
 def refresh_monthly_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the monthly summary with the earlier postings, then with all, and return it."""
     orders, products = (read_input(spark, data_dir, table) for table in (ORDERS, PRODUCTS))

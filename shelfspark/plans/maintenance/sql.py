@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from shelfspark.plans.sql_fragments import JUDGED_TABLES, MONTH, WITH_PRODUCT
+from shelfspark.plans.sql_fragments import JUDGED_TABLES, MERGED_AND_POSTED, MONTH, WITH_PRODUCT
+from shelfspark.schema import ORDERS, TRANSACTIONS
 
 CLUSTER_FACT_TABLES = f"""
 SELECT table_name, {MONTH} AS month, count(*) AS row_count, count(DISTINCT store_id) AS stores,
@@ -38,3 +39,24 @@ FROM (SELECT 'products' AS table_name, product_id AS row_id, reason FROM product
       UNION ALL SELECT 'transactions', transaction_id, reason FROM transactions)
 WHERE reason IS NOT NULL
 """
+
+# The statistics after the upkeep, with exact counts where the job has estimates.
+EXACT_FACT_STATISTICS = MERGED_AND_POSTED + " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, month, '{column}' AS column_name,
+        count(*) FILTER (is_live) AS row_count,
+        count(*) FILTER (is_live AND {column} IS NULL) AS null_count,
+        (min({column}) FILTER (is_live))::VARCHAR AS min_value,
+        (max({column}) FILTER (is_live))::VARCHAR AS max_value,
+        count(DISTINCT {column}) FILTER (is_live) AS distinct_estimate,
+        coalesce(bool_or(versions = 1), false) AS changed
+    FROM (
+        SELECT * EXCLUDE (is_live), date_trunc('month', {table.day_column})::DATE AS month,
+            bool_or(is_live) AS is_live, count(*) AS versions
+        FROM (SELECT *, true AS is_live FROM {live} UNION ALL
+              SELECT {", ".join(table.supplied_columns)}, false FROM {table.input_name})
+        GROUP BY ALL)
+    GROUP BY ROLLUP (month) HAVING month IS NULL OR bool_or(is_live)"""
+    for table, live in ((ORDERS, "merged"), (TRANSACTIONS, "posted"))
+    for column in table.supplied_columns
+)

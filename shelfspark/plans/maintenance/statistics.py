@@ -1,49 +1,57 @@
-"""Table and column statistics, collected after a bulk load."""
+"""Table and column statistics, collected after a bulk load and kept current by every write."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import stack
-from shelfspark.schema import STAR_TABLES
-from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, analyze_tables, register_table
+from shelfspark.schema import STAR_TABLES, Table
+from shelfspark.session import run_together
+from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
+from shelfspark.sources.statistics import analyze, combined, statistics_name
 from shelfspark.sources.warehouse import Warehouse
 
 STATISTICS = "table_statistics"
 
 
+def analyze_tables(
+    warehouse: Warehouse, tables: Collection[Table], database: str = DEFAULT_DATABASE
+) -> None:
+    """Open the tables to SQL, with their sizes, row counts, distinct counts and ranges.
+
+    Each table is scanned at most once. From then on, a write analyzes the rows that it writes.
+    """
+    stale = [table for table in tables if not warehouse.state(table.name).statistics]
+    if stale:
+        with warehouse.commit() as commit:
+            run_together(warehouse.spark, [partial(analyze, commit, table) for table in stale])
+    for table in tables:
+        register_table(warehouse, table.name, database)
+
+
 def collect_statistics(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Store one row per column of the four tables, open to SQL, and return them as read back.
+    """Analyze the four tables, store one row per column, open to SQL, and return them as read back.
 
-    Each table is scanned once. Counts are exact, and distinct values are estimated to about 2%.
-    The tables are also registered and analyzed, so that the optimizer knows their row counts.
+    Counts are exact, and distinct values are estimated to about 2%.
     """
+    analyze_tables(warehouse, STAR_TABLES, database)
     sizes = {t: sum(map(warehouse.files.size, warehouse.folders(t.name))) for t in STAR_TABLES}
-    described = []
-    for table, size in sizes.items():
-        columns = F.array(*map(_column_statistics, table.schema.fieldNames()))
-        counted = warehouse.read(table.name).agg(columns.alias("columns"))
-        described.append(
-            counted.select(
-                F.lit(table.input_name).alias("table_name"),
-                F.inline("columns"),
-                F.lit(size).cast("long").alias("table_bytes"),
-                F.lit(1 + sum(other > size for other in sizes.values())).alias("size_rank"),
-            )
+    described = [
+        combined(warehouse.read(statistics_name(table)), table).select(
+            F.lit(table.input_name).alias("table_name"),
+            "column_name",
+            F.col("row_count").alias("table_rows"),
+            "null_count",
+            "distinct_estimate",
+            F.lit(size).cast("long").alias("table_bytes"),
+            F.lit(1 + sum(other > size for other in sizes.values())).alias("size_rank"),
         )
+        for table, size in sizes.items()
+    ]
     statistics = warehouse.publish(STATISTICS, stack(*described))
     register_table(warehouse, STATISTICS, database)
-    analyze_tables(warehouse, [table.name for table in STAR_TABLES], database)
     return statistics
-
-
-def _column_statistics(name: str) -> Column:
-    # The sketch takes few types and passes over empty text, so it is given a hash of the value.
-    sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)))
-    return F.struct(
-        F.lit(name).alias("column_name"),
-        F.count("*").alias("table_rows"),
-        (F.count("*") - F.count(name)).alias("null_count"),
-        F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-    )

@@ -79,3 +79,22 @@ def percent(part: str, whole: str) -> str:
 LEDGER_COLUMNS = f"""order_id, store_id, product_id, order_date AS date, quantity,
     total_value AS value,
     {rounded("total_value", "quantity::BIGINT", "DECIMAL(10,2)")} AS unit_price"""
+
+LINE_VALUES = "store_id, product_id, order_date, quantity, total_value"
+
+# The fact tables after the feed is merged and the ledger is extended.
+MERGED_AND_POSTED = f"""
+WITH winners AS (
+    SELECT order_id, {LINE_VALUES} FROM order_feed WHERE {VALID_DELIVERY}
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY delivery_id DESC) = 1),
+merged AS (
+    FROM winners UNION ALL
+    SELECT order_id, {LINE_VALUES} FROM retail_orders ANTI JOIN winners USING (order_id)),
+posted AS (
+    FROM retail_transactions UNION ALL
+    SELECT (SELECT coalesce(max(transaction_id), 0) FROM retail_transactions)
+        + row_number() OVER (ORDER BY order_id), {LEDGER_COLUMNS}
+    FROM (SELECT *, unnest([1, 2]) FROM merged)
+    WHERE order_id > {LEDGER_HIGH_WATER}
+        AND (SELECT count(*) FROM retail_transactions) < 2 * (SELECT count(*) FROM merged))
+"""

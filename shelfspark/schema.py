@@ -242,6 +242,20 @@ TRANSACTIONS = Table(
 LEDGER_COPIES = 2
 STAR_TABLES = (PRODUCTS, STORES, ORDERS, TRANSACTIONS)
 
+SUMMARY = Table(
+    "monthly_mart",
+    _columns(
+        month=_DATE,
+        store_id=_ID,
+        category=_TEXT,
+        orders=T.LongType(),
+        units=T.LongType(),
+        revenue=T.DecimalType(22, 2),
+    ),
+    day_column="month",
+    amount_column="revenue",
+)
+
 ORDER_FEED = Table(
     "order_feed",
     _columns(

@@ -1,79 +1,40 @@
-"""Opening warehouse tables to SQL and BI tools by name.
-
-Catalog entries only point at the warehouse's folders, so replacing one never removes data.
-"""
+"""Opening warehouse tables to SQL and BI tools, under the names of a database of one's choice."""
 
 from __future__ import annotations
 
-import logging
-import posixpath
-from collections.abc import Collection, Iterable
-from functools import partial
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from shelfspark.schema import STAR_TABLES, Table
+from shelfspark.sources import catalog
 from shelfspark.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 DEFAULT_DATABASE = "retail"
 
-_DECLARED = {table.name: table for table in STAR_TABLES}
+# Without these, Spark plans by the tables' sizes alone and ignores their column statistics.
+COST_BASED_PLANNING = ("spark.sql.cbo.enabled", "spark.sql.cbo.joinReorder.enabled")
 
 
 def register_views(warehouse: Warehouse, names: Iterable[str] | None = None) -> None:
-    """Make the named tables, or all, available to this session's SQL in their present state."""
+    """Make the named tables, or all, available to this session's SQL without a database name."""
     for name in warehouse.table_names if names is None else names:
-        warehouse.read(name).createOrReplaceTempView(name)
+        query = f"SELECT * FROM {warehouse.view_name(name)}"
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {catalog.quoted(name)} AS {query}")
 
 
 def create_database(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> None:
-    location = _literal(f"{warehouse.root}/_database")
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {location}")
+    catalog.create_database(warehouse.spark, database, warehouse.root)
 
 
 def register_table(warehouse: Warehouse, name: str, database: str = DEFAULT_DATABASE) -> None:
-    """Point the catalog at the table's present folders, and again after each commit to it.
-
-    A table in one folder is an external table. A table in several is a view of the external table
-    ``<name>_parts``, which has a partition per folder.
-    """
-    spark, full_name = warehouse.spark, qualified_name(database, name)
-    table = _DECLARED.get(name) or Table(name, warehouse.schema(name))
+    """Give the database a view of the table, which shows every later commit too."""
+    spark, full_name = warehouse.spark, catalog.qualified_name(database, name)
+    if spark.catalog.tableExists(full_name):
+        if spark.catalog.getTable(full_name).tableType != "VIEW":
+            raise ValueError(f"{full_name} is another table, and replacing it could lose data")
     create_database(warehouse, database)
-    _drop_entry(spark, full_name)
-    stored_as = full_name
-    if partitions := _partitions(warehouse, name):
-        stored_as = qualified_name(database, f"{name}_parts")
-        _drop_entry(spark, stored_as)
-        _create_partitioned(spark, stored_as, table, f"{warehouse.root}/{name}", partitions)
-        columns = table.schema.fieldNames()
-        spark.sql(
-            f"CREATE VIEW {full_name} ({', '.join(_column(table, c) for c in columns)}) "
-            f"COMMENT {_literal(table.comment)} "
-            f"AS SELECT {', '.join(map(_quoted, columns))} FROM {stored_as}"
-        )
-    else:
-        spark.sql(f"{_create_table(full_name, table)} LOCATION {_location(warehouse, name)}")
-    analyze = warehouse.mark(f"analyze {name}")
-    if analyze and (partitions or len(warehouse.folders(name)) <= 1):
-        spark.sql(f"ANALYZE TABLE {stored_as} COMPUTE STATISTICS")
-    elif analyze:
-        # Spark would measure a path pattern as 0 bytes, and then broadcast the table.
-        log.warning("%s is made of loose files and gets no statistics; cluster it first", name)
-    warehouse.follow(name, database, partial(register_table, warehouse, name, database))
-
-
-def analyze_tables(
-    warehouse: Warehouse, names: Collection[str], database: str = DEFAULT_DATABASE
-) -> None:
-    """Give the optimizer the tables' sizes and row counts, now and at each later registration."""
-    with warehouse.commit() as commit:
-        for name in names:
-            commit.mark(f"analyze {name}")
-    for name in names:
-        register_table(warehouse, name, database)
+    query = f"SELECT * FROM {warehouse.view_name(name)}"
+    catalog.create_view(spark, database, name, warehouse.state(name).schema, query)
 
 
 def run_sql(
@@ -84,82 +45,16 @@ def run_sql(
 ) -> DataFrame:
     """Run a query over the database's registered tables, and publish its whole result if asked.
 
-    The query has a session of its own, so the caller's current database and views don't matter.
+    The query has a session of its own, which plans by cost. The caller's current database and views
+    don't matter.
     """
     session = warehouse.spark.newSession()
-    session.catalog.setCurrentDatabase(_quoted(database))
+    for setting in COST_BASED_PLANNING:
+        session.conf.set(setting, "true")
+    session.catalog.setCurrentDatabase(catalog.quoted(database))
     result = session.sql(statement)
     if output_table is None:
         return result
     published = warehouse.publish(output_table, result)
     register_table(warehouse, output_table, database)
     return published
-
-
-def qualified_name(database: str, name: str) -> str:
-    return f"{_quoted(database)}.{_quoted(name)}"
-
-
-def _drop_entry(spark: SparkSession, full_name: str) -> None:
-    if not spark.catalog.tableExists(full_name):
-        return
-    kind = spark.catalog.getTable(full_name).tableType
-    if kind not in ("EXTERNAL", "VIEW"):
-        raise ValueError(f"{full_name} is not an external table, so dropping it could lose data")
-    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full_name}")
-
-
-def _column(table: Table, name: str, kind: str = "") -> str:
-    comment = table.column_comments.get(name)
-    return f"{_quoted(name)} {kind}" + (f" COMMENT {_literal(comment)}" if comment else "")
-
-
-def _create_table(full_name: str, table: Table, *further_columns: str) -> str:
-    columns = [_column(table, f.name, f.dataType.simpleString()) for f in table.schema]
-    return (
-        f"CREATE TABLE {full_name} ({', '.join([*columns, *further_columns])}) USING parquet "
-        f"COMMENT {_literal(table.comment)}"
-    )
-
-
-def _partitions(warehouse: Warehouse, name: str) -> list[dict[str, str]]:
-    """The values that each folder's path spells; none unless all spell the same columns."""
-    top = f"{warehouse.root}/{name}/"
-    paths = [folder.removeprefix(top).split("/") for folder in warehouse.folders(name)]
-    if sum(map(len, paths)) < 2 or not all("=" in step for path in paths for step in path):
-        return []
-    partitions = [dict(step.split("=", 1) for step in path) for path in paths]
-    return partitions if len(set(map(tuple, partitions))) == 1 else []
-
-
-def _create_partitioned(
-    spark: SparkSession, full_name: str, table: Table, top: str, partitions: list[dict[str, str]]
-) -> None:
-    further = [name for name in partitions[0] if name not in table.schema.fieldNames()]
-    further = [f"{_quoted(name)} {'date' if name == 'month' else 'string'}" for name in further]
-    spark.sql(
-        f"{_create_table(full_name, table, *further)} "
-        f"PARTITIONED BY ({', '.join(map(_quoted, partitions[0]))}) LOCATION {_literal(top)}"
-    )
-    specs = (", ".join(f"{_quoted(k)} = {_literal(v)}" for k, v in p.items()) for p in partitions)
-    spark.sql(f"ALTER TABLE {full_name} ADD " + " ".join(f"PARTITION ({spec})" for spec in specs))
-
-
-def _location(warehouse: Warehouse, name: str) -> str:
-    """One path, or path pattern, that covers exactly the table's folders, as a literal."""
-    folders = list(warehouse.folders(name))
-    if not folders:
-        folders = [f"{warehouse.root}/{name}/empty"]
-        warehouse.files.make_folder(folders[0])
-    if len(folders) == 1:
-        return _literal(folders[0])
-    parent = posixpath.commonprefix(folders).rpartition("/")[0] + "/"
-    return _literal(parent + "{" + ",".join(f.removeprefix(parent) for f in folders) + "}")
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,6 +15,7 @@ from shelfspark.schema import ORDERS, PRODUCTS, STORES, TRANSACTIONS, Table
 from shelfspark.scratch import materialize
 from shelfspark.session import run_together
 from shelfspark.sources.inputs import read_input
+from shelfspark.sources.tables import is_clustered
 from shelfspark.sources.warehouse import Warehouse
 
 
@@ -38,9 +39,13 @@ class Star:
         """The warehouse's tables, with the facts of only a first to a last day if given."""
 
         def read(table: Table) -> DataFrame:
-            if days and table.day_column:
-                return warehouse.read_days(table, *days)
-            return warehouse.read(table.name)
+            if not days or not table.day_column:
+                return warehouse.read(table.name)
+            in_range = F.col(table.day_column).between(*days)
+            if not is_clustered(warehouse, table):
+                return warehouse.read(table.name).where(in_range)
+            in_range &= F.col("month").between(days[0].replace(day=1), days[1])
+            return warehouse.table(table.name).where(in_range).select(*table.schema.fieldNames())
 
         return cls(read)
 

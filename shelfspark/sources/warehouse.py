@@ -1,142 +1,150 @@
 """A folder of Parquet tables in which a job's writes become visible together or not at all.
 
-Every write is a plain ``DataFrame.write`` into a new folder. A commit then saves a numbered JSON
-manifest that lists each table's current folders. A job that stops earlier has changed nothing, and
-no file is ever modified or removed, so readers of an older state are never disturbed.
+Every write is a plain ``DataFrame.write`` of new partitions. A commit then saves one small JSON
+pointer, which names each table's partitions and the jobs' progress, and Spark's catalog is told of
+the difference. A job that stops earlier has changed nothing, and no file is modified or removed.
 """
 
 from __future__ import annotations
 
-import copy
 import json
-import posixpath
+import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
+from dataclasses import asdict, replace
 from typing import Any
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.functions.measures import month_of
 from shelfspark.operators.joins import stack
+from shelfspark.operators.lookups import narrowed_to
 from shelfspark.schema import Table
-from shelfspark.scratch import scratch_folder
+from shelfspark.scratch import materialize_counted, scratch_folder
+from shelfspark.sources import catalog
+from shelfspark.sources.catalog import COMMIT_NO, WRITE_ID, TableState, value_of
 from shelfspark.sources.files import Files
 from shelfspark.sources.inputs import input_path
 
-# Maps a folder, or single file, to the partition value that it holds, or to None if it has none.
-Folders = dict[str, str | None]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTable(LookupError):
     """A job needs a table that the warehouse doesn't have."""
 
 
-class Warehouse:
+class Snapshot:
+    """The tables and marks of a warehouse as of commit ``number``."""
+
+    spark: SparkSession
+    root: str
+    number: int
+    _tables: dict[str, TableState]
+    _marks: dict[str, Any]
+
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
+
+    @property
+    def mark_names(self) -> list[str]:
+        return sorted(self._marks)
+
+    def mark(self, name: str) -> Any:
+        """The progress that a commit recorded under ``name``, or None."""
+        return self._marks.get(name)
+
+    def state(self, name: str) -> TableState:
+        if name not in self._tables:
+            raise MissingTable(f"the warehouse at {self.root} has no table {name}")
+        return self._tables[name]
+
+    def folders(self, name: str) -> list[str]:
+        state = self.state(name)
+        own = [f"{self.root}/{name}/{partition}" for partition in state.partitions]
+        return [state.source, *own] if state.source else own
+
+    def read(self, name: str) -> DataFrame:
+        return self.scan(name).select(*map(catalog.quoted, self.state(name).schema.fieldNames()))
+
+    def scan(self, name: str, *extra: Column) -> DataFrame:
+        """The table's files as they are now, with its partition columns and any ``extra``."""
+        return self._scan(name, self.state(name), *extra)
+
+    def _scan(self, name: str, state: TableState, *extra: Column) -> DataFrame:
+        schema, top = state.schema, f"{self.root}/{name}"
+        for column, kind in state.partition_columns.items():
+            if column not in schema.fieldNames():
+                schema.add(column, T.DataType.fromDDL(kind))
+        parts = []
+        if state.partitions or not state.source:
+            reader = self.spark.read.schema(schema)
+            reader = reader.option("basePath", top) if state.partitions else reader
+            own = reader.parquet(*(f"{top}/{partition}" for partition in state.partitions))
+            parts.append(own.select("*", *extra))
+        if state.source:
+            source = self.spark.read.schema(state.schema).parquet(state.source)
+            parts.append(source.select("*", F.lit(state.created).alias(COMMIT_NO), *extra))
+        return stack(*parts)
+
+
+class Warehouse(Snapshot):
     """The tables under ``root``, as they were when opened or last committed through this object.
 
     There is one writer at a time: a commit raises FileExistsError if another came before it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.files = Files(spark)
+        self.spark, self.files = spark, Files(spark)
         self.root = self.files.absolute(root)
-        self._manifest: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
-        self._followers: dict[tuple[str, str], Callable[[], None]] = {}
+        pointer = {"id": uuid.uuid4().hex, "number": 0, "tables": {}, "marks": {}}
         saved = [n for n in self.files.names_in(f"{self.root}/_manifests") if n.endswith(".json")]
         if saved:
-            self._manifest = json.loads(self.files.read_text(f"{self.root}/_manifests/{saved[-1]}"))
+            pointer = json.loads(self.files.read_text(f"{self.root}/_manifests/{saved[-1]}"))
+        self._id, self.number, self._marks = pointer["id"], pointer["number"], pointer["marks"]
+        self._tables = {name: TableState(**state) for name, state in pointer["tables"].items()}
+        self._database = f"shelfspark_{uuid.uuid5(uuid.UUID(self._id), self.root).hex}"
+        self._entered: dict[str, TableState] = {}
+        self._entering = threading.Lock()
 
-    @property
-    def table_names(self) -> list[str]:
-        return sorted(self._manifest["tables"])
+    def read(self, name: str) -> DataFrame:
+        """The table's rows. One with a partition column is read as by ``table``."""
+        state = self.state(name)
+        if not state.partition_by:
+            return self.spark.read.schema(state.schema).parquet(*self.folders(name))
+        return self.table(name).select(*map(catalog.quoted, state.schema.fieldNames()))
 
-    def mark(self, name: str) -> Any:
-        """The progress that a commit recorded under ``name``, or None."""
-        return self._manifest["marks"].get(name)
-
-    def schema(self, name: str) -> T.StructType:
-        return T.StructType.fromJson(self._entry(name)["schema"])
-
-    def folders(self, name: str, partitions: Collection[object] | None = None) -> Folders:
-        """The table's folders, or only those that may hold rows of the given partitions."""
-        folders = self._entry(name)["folders"]
-        if partitions is None:
-            return dict(folders)
-        wanted = {None, *map(str, partitions)} if partitions else set()
-        return {folder: value for folder, value in folders.items() if value in wanted}
-
-    def read(self, name: str, partitions: Collection[object] | None = None) -> DataFrame:
-        """All rows of the table, or all rows of the folders that may hold ``partitions``."""
-        return self.scan(name, self.schema(name), self.folders(name, partitions))
-
-    def read_days(self, table: Table, first: date, last: date) -> DataFrame:
-        """The facts of a range of days. A clustered table's other months aren't opened."""
-        in_range = F.col(table.day_column).between(first, last)
-        if not self.is_clustered(table.name) or not self.folders(table.name):
-            return self.read(table.name).where(in_range)
-        rows = self.scan(table.name, table.schema, self.folders(table.name), "month")
-        in_months = F.col("month").between(first.replace(day=1), last)
-        return rows.where(in_months & in_range).drop("month")
-
-    def is_clustered(self, name: str) -> bool:
-        return "clustering" in self._entry(name)
-
-    def read_with_files(self, name: str) -> DataFrame:
-        """The table, with each row's ``file_path``: what must be rewritten to change the row.
-
-        That is its file, or in a clustered table its folder, which keeps a month's stores in order.
-        """
-        rows = self.scan(name, self.schema(name), self.folders(name), "_metadata.file_path")
-        if self.is_clustered(name):
-            return rows.withColumn("file_path", F.regexp_replace("file_path", "/[^/]*$", ""))
-        return rows
-
-    def read_files(self, name: str, file_paths: Collection[str]) -> DataFrame:
-        """The rows in some of the files that ``read_with_files`` named."""
-        return self.scan(name, self.schema(name), dict.fromkeys(map(unquote, file_paths)))
-
-    def follow(self, name: str, follower: str, refresh: Callable[[], None]) -> None:
-        """Call ``refresh`` after each commit through this object that changes the table."""
-        self._followers[name, follower] = refresh
-
-    def scan(self, name: str, schema: T.StructType, folders: Folders, *extra: str) -> DataFrame:
-        """The rows in some folders of a table, which need not be committed yet."""
-        whole = [folder for folder, value in folders.items() if value is None]
-        split = [folder for folder, value in folders.items() if value is not None]
-        scans = []
-        if whole or not split:
-            scans.append(self.spark.read.schema(schema).parquet(*whole))
-        if split:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            scans.append(reader.parquet(*split))
-        return stack(*(rows.select(*schema.fieldNames(), *extra) for rows in scans))
+    def table(self, name: str) -> DataFrame:
+        """A table that has a partition column, from the catalog, which has the latest commit."""
+        return self.spark.table(catalog.table_name(self._database, name, self._enter(name)))
+
+    def view_name(self, name: str) -> str:
+        """The full name of a view of the table, which every commit keeps current."""
+        self._enter(name)
+        return catalog.qualified_name(self._database, name)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and publish them all if the block ends without an error."""
-        draft = copy.deepcopy(self._manifest)
-        draft["version"] += 1
-        yield Commit(self, draft)
-        path = f"{self.root}/_manifests/{draft['version']:012d}.json"
-        self.files.create_text(path, json.dumps(draft))
-        before, self._manifest = self._manifest["tables"], draft
-        for (name, _), refresh in list(self._followers.items()):
-            if draft["tables"][name] != before[name]:
-                refresh()
-
-    def create_missing(self, schemas: Mapping[str, T.StructType]) -> None:
+        yield (draft := Commit(self))
+        tables = {name: asdict(state) for name, state in draft._tables.items()}
+        pointer = {"id": self._id, "number": draft.number, "tables": tables, "marks": draft._marks}
+        self.files.create_text(self._pointer_path(draft.number), json.dumps(pointer))
+        changed = [name for name in tables if draft._tables[name] != self._tables.get(name)]
+        self.number, self._tables, self._marks = draft.number, draft._tables, draft._marks
+        for name in changed:
+            if self.spark.catalog.tableExists(catalog.qualified_name(self._database, name)):
+                self._enter(name)
+
+    def create_missing(self, schemas: Mapping[str, T.StructType], **definition: Any) -> None:
         """Create, empty, those of the tables that don't exist yet."""
         missing = schemas.keys() - set(self.table_names)
         if missing:
             with self.commit() as commit:
                 for name in missing:
-                    commit.create(name, schemas[name])
+                    commit.create(name, schemas[name], **definition)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table with ``rows`` and return it as read back."""
@@ -147,91 +155,86 @@ class Warehouse:
         """Where the table's CSV exports go unless the caller names a folder."""
         return f"{self.root}/exports/{table.name}"
 
-    def _entry(self, name: str) -> dict[str, Any]:
-        if name not in self._manifest["tables"]:
-            raise MissingTable(f"the warehouse at {self.root} has no table {name}")
-        return self._manifest["tables"][name]
-
-
-class Commit:
-    """Writes that are not visible yet. Each returns the rows it wrote, as read back."""
+    def _pointer_path(self, number: int) -> str:
+        return f"{self.root}/_manifests/{number:012d}.json"
 
-    def __init__(self, warehouse: Warehouse, draft: dict[str, Any]):
-        self._warehouse = warehouse
-        self._tables = draft["tables"]
-        self._marks = draft["marks"]
+    def _enter(self, name: str) -> TableState:
+        """Bring the catalog up to the latest commit, whoever made it, and return that state."""
+        if self.files.is_file(self._pointer_path(self.number + 1)):
+            return Warehouse(self.spark, self.root)._enter(name)
+        state = self.state(name)
+        with self._entering:
+            if self._entered.get(name) != state:
+                catalog.create_database(self.spark, self._database, self.root)
+                catalog.enter_table(self.spark, self._database, name, f"{self.root}/{name}", state)
+                self._entered[name] = state
+        return state
 
-    def create(self, name: str, schema: T.StructType, *existing_paths: str) -> None:
-        """Start the table anew: empty, or on top of Parquet files that stay where they are."""
-        folders = dict.fromkeys(map(self._warehouse.files.absolute, existing_paths))
-        self._tables[name] = {"schema": schema.jsonValue(), "folders": folders}
 
-    def cluster(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Start a fact table anew, with these rows and all later ones ``by_month_and_store``."""
-        self.create(table.name, table.schema)
-        self._tables[table.name]["clustering"] = [table.day_column, *table.keys]
-        return self.append(table.name, rows)
+class Commit(Snapshot):
+    """The tables as they will stand after some writes. Each returns its rows as read back."""
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it will stand after this commit."""
-        entry = self._tables[name]
-        return self._warehouse.scan(name, T.StructType.fromJson(entry["schema"]), entry["folders"])
+    def __init__(self, warehouse: Warehouse):
+        self.spark, self.files, self.root = warehouse.spark, warehouse.files, warehouse.root
+        self.number = warehouse.number + 1
+        self._tables, self._marks = dict(warehouse._tables), dict(warehouse._marks)
 
-    def clear(self, table: Table) -> None:
-        """Take all rows out of a table, which stays clustered if it was."""
-        self._tables.setdefault(table.name, {}).update(schema=table.schema.jsonValue(), folders={})
+    def create(self, name: str, schema: T.StructType, **definition: Any) -> None:
+        """Start the table anew. ``definition`` gives further fields of its ``TableState``."""
+        self._tables[name] = TableState(schema.jsonValue(), self.number, self.number, **definition)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Add rows. ``partition_by`` may be a date or integer column outside the table's schema."""
+    def append(
+        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), **options: str
+    ) -> DataFrame:
+        """Add rows, which must have the table's partition column, with some Parquet options."""
         if name not in self._tables:
             self.create(name, rows.schema)
-        if clustering := self._tables[name].get("clustering"):
-            rows, partition_by = by_month_and_store(rows, *clustering), "month"
-        target = f"{self._warehouse.root}/{name}/write=w{uuid.uuid4().hex}"
-        rows.write.options(**_encodings(rows)).parquet(target, partitionBy=partition_by)
-        written: Folders = {target: None}
-        if partition_by:
-            parts = [n for n in self._warehouse.files.names_in(target) if "=" in n]
-            written = {f"{target}/{part}": part.partition("=")[2] for part in parts}
-        self._tables[name]["folders"].update(written)
-        schema = T.StructType.fromJson(self._tables[name]["schema"])
-        return self._warehouse.scan(name, schema, written)
-
-    def append_missing(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add the rows whose keys the table doesn't hold yet, so that a rerun adds nothing."""
-        if name in self._warehouse.table_names:
-            rows = rows.join(self._warehouse.read(name), keys, "left_anti")
+        state = self.state(name)
+        written = [f"{COMMIT_NO}={self.number}/{WRITE_ID}=w{uuid.uuid4().hex[:12]}"]
+        target = f"{self.root}/{name}/{written[0]}"
+        _write(rows, target, state, sort_by, options)
+        if state.partition_by:
+            written = [f"{written[0]}/{n}" for n in self.files.names_in(target) if "=" in n]
+            if _NULL_PARTITION in map(value_of, written):
+                raise ValueError(f"some rows of {name} have no {state.partition_by[0]}")
+        self._set_partitions(name, [*state.partitions, *written])
+        added = self._scan(name, replace(state, source=None, partitions=written))
+        return added.select(*map(catalog.quoted, state.schema.fieldNames()))
+
+    def append_missing(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add the rows whose key the table doesn't hold yet, so that a rerun adds nothing."""
+        if name in self._tables:
+            rows, count = materialize_counted(rows)
+            rows = rows.join(narrowed_to(self.read(name), rows, count, key), key, "left_anti")
         return self.append(name, rows)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         self.create(name, rows.schema)
-        return self.append(name, rows, partition_by)
+        return self.append(name, rows)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, partitions: Collection[object]
-    ) -> DataFrame:
-        """Put ``rows`` in the place of exactly what ``Warehouse.read(name, partitions)`` gives."""
-        if name in self._warehouse.table_names:
-            for folder in self._warehouse.folders(name, partitions):
-                del self._tables[name]["folders"][folder]
+    def replace_partitions(self, name: str, rows: DataFrame, values: Collection) -> DataFrame:
+        """Put ``rows`` in the place of the partitions that have some values."""
+        replaced = set(map(str, values))
+        self.drop_partitions(name, lambda partition: value_of(partition) in replaced)
         # Rebalancing gives a small partition one file and still splits a large one.
-        return self.append(name, rows.hint("rebalance", partition_by), partition_by)
-
-    def replace_files(self, name: str, rows: DataFrame, file_paths: Collection[str]) -> DataFrame:
-        """Put ``rows`` in the place of the files that ``Warehouse.read_with_files`` named."""
-        files, folders = self._warehouse.files, self._tables[name]["folders"]
-        retired = {files.absolute(unquote(path)) for path in file_paths}
-        for folder in {posixpath.dirname(path) for path in retired} & folders.keys():
-            parts = [f"{folder}/{n}" for n in files.names_in(folder) if n[0] not in "_."]
-            folders.update(dict.fromkeys(parts, folders.pop(folder)))
-        for path in retired:
-            del folders[path]
-        return self.append(name, rows)
+        return self.append(name, rows.hint("rebalance", self.state(name).partition_by[0]))
 
-    def mark(self, name: str, value: Any = True) -> None:
+    def drop_partitions(self, name: str, is_dropped: Callable[[str], bool]) -> None:
+        self._set_partitions(name, [p for p in self.state(name).partitions if not is_dropped(p)])
+
+    def set_statistics(self, name: str, statistics: dict[str, Any]) -> None:
+        """Give the optimizer figures that hold until the table's rows next change."""
+        self._tables[name] = replace(self.state(name), statistics=statistics)
+
+    def set_mark(self, name: str, value: Any = True) -> None:
         """Record progress together with the data, so a restart neither skips nor repeats it."""
         self._marks[name] = value
 
+    def _set_partitions(self, name: str, partitions: list[str]) -> None:
+        if partitions != list(self.state(name).partitions):
+            news = {"partitions": partitions, "changed": self.number, "statistics": None}
+            self._tables[name] = replace(self.state(name), **news)
+
 
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in the scratch space that starts with the given input tables.
@@ -241,7 +244,8 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
     warehouse = scratch_warehouse(spark)
     with warehouse.commit() as commit:
         for table in tables:
-            commit.create(table.name, table.schema, input_path(data_dir, table))
+            source = warehouse.files.absolute(input_path(data_dir, table))
+            commit.create(table.name, table.schema, source=source)
     return warehouse
 
 
@@ -250,17 +254,6 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark))
 
 
-def by_month_and_store(rows: DataFrame, day: str, key: str) -> DataFrame:
-    """The rows with their ``month``, sorted for files that each hold one month of a few stores.
-
-    Parquet's statistics then let a filter on the day or on the store skip the other files' data.
-    """
-    order = ["month", "store_id", day]
-    # With the key last, even one store's rows of one day can be cut into several tasks.
-    ranged = rows.withColumn("month", month_of(day)).repartitionByRange(*order, key)
-    return ranged.sortWithinPartitions(*order)
-
-
 def as_stored(rows: DataFrame, table: Table) -> DataFrame:
     """The rows in the table's columns, with the present time for a null ``created_timestamp``."""
     lacking = [f for f in table.schema if f.name not in (*rows.columns, *table.supplied_columns)]
@@ -271,6 +264,23 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in table.schema))
 
 
+def _write(
+    rows: DataFrame, target: str, state: TableState, sort_by: Sequence[str], options: dict[str, str]
+) -> None:
+    partition_by = list(state.partition_by or ())[:1]
+    if sort_by and not state.bucket_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    writer = rows.write.options(**_encodings(rows), **options)
+    writer = writer.partitionBy(*partition_by) if partition_by else writer
+    if not state.bucket_by:
+        return writer.parquet(target)
+    # Only a table can be written in buckets. Its files outlive its entry, as it is external.
+    column, buckets = state.bucket_by
+    writer, staging = writer.bucketBy(buckets, column), f"shelfspark_{uuid.uuid4().hex}"
+    writer.sortBy(*sort_by or [column]).saveAsTable(staging, format="parquet", path=target)
+    rows.sparkSession.sql(f"DROP TABLE {staging}")
+
+
 def _encodings(rows: DataFrame) -> dict[str, str]:
     """Store numbers as differences and not by dictionary, which halves the facts' size."""
     numbers = [name for name, kind in rows.dtypes if kind != "string"]

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfspark.functions.logic import any_of
 from shelfspark.functions.measures import total_where
 from shelfspark.operators.joins import stack
-from shelfspark.plans.generation.ledger import ledger_extent, ledger_rows
+from shelfspark.plans.audits.balance import ledger_extent
+from shelfspark.plans.generation.ledger import ledger_rows
 from shelfspark.schema import LEDGER_COPIES
 from shelfspark.sources.warehouse import Warehouse
 from shelfspark.streaming.sinks import IncrementalTable, month_number, with_state

@@ -67,7 +67,8 @@ class IncrementalTable:
         """The checkpoint lives with the table, so that neither can be reused without the other."""
         if self.name not in warehouse.table_names:
             no_rows = warehouse.spark.read.schema(stream.schema).parquet()
-            warehouse.create_missing({self.name: self.combine(self.changes(no_rows)).schema})
+            schema = self.combine(self.changes(no_rows)).schema
+            warehouse.create_missing({self.name: schema}, partition_by=(_PART, "int"))
         checkpoint = f"{warehouse.root}/_checkpoints/{self.name}"
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
         return writer.foreachBatch(partial(self._apply, warehouse))
@@ -81,8 +82,8 @@ class IncrementalTable:
         changes, touched = materialize_measured(
             self.changes(batch).withColumn(_PART, self.part), parts=F.collect_set(_PART)
         )
-        both = stack(warehouse.read(self.name, touched["parts"]), changes)
+        both = stack(warehouse.table(self.name).where(F.col(_PART).isin(touched["parts"])), changes)
         with warehouse.commit() as commit:
             rows = self.combine(both).withColumn(_PART, self.part)
-            commit.replace_partitions(self.name, rows, _PART, touched["parts"])
-            commit.mark(self.name, batch_id + 1)
+            commit.replace_partitions(self.name, rows, touched["parts"])
+            commit.set_mark(self.name, batch_id + 1)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 import re
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
 
@@ -75,6 +78,37 @@ def plans_of(job: Callable[[], DataFrame]) -> str:
     return "\n".join(plans)
 
 
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """What the tasks of a block read and shuffled, from an event log of just that block."""
+    work, jvm, context = Work(), spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "block", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, (Path(folder) / "block").read_text().splitlines()):
+            if task := event.get("Task Metrics"):
+                work.rows_read += task["Input Metrics"]["Records Read"]
+                work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered=False):
     """Floats must agree to nine digits, and all else exactly."""
     actual, expected = list(actual), list(expected)

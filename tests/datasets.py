@@ -155,6 +155,32 @@ def fill(warehouse: Warehouse, **rows: Rows) -> Warehouse:
     return warehouse
 
 
+def fill_with_history(warehouse: Warehouse, lines: int) -> Warehouse:
+    """Three months of orders with even ids, 100 stores, a product per 20 lines, and no ledger."""
+    fill(warehouse, stores=[store(at) for at in range(100)], products=[product(1), product(2)])
+    orders = warehouse.spark.range(lines).selectExpr(
+        "2 * id + 2 AS order_id",
+        "id % 100 AS store_id",
+        "id DIV 20 AS product_id",
+        f"DATE '{DAY}' + int(id * 90 DIV {lines}) AS order_date",
+        "1 AS quantity",
+        "CAST(10 AS decimal(12,2)) AS total_value",
+        f"TIMESTAMP_NTZ '{POSTED}' AS created_timestamp",
+    )
+    with warehouse.commit() as commit:
+        commit.append("orders", orders)
+    return warehouse
+
+
+def feed_of(spark: SparkSession, lines: Rows, first_id: int = 0) -> DataFrame:
+    deliveries = [delivery(at, line) for at, line in enumerate(lines, first_id)]
+    return frame(spark, schema.ORDER_FEED, deliveries)
+
+
+def folders_of(warehouse: Warehouse, name: str, month: date) -> list[str]:
+    return [folder for folder in warehouse.folders(name) if folder.endswith(f"month={month}")]
+
+
 def write_tables(folder: Path, tables: Mapping[Table, Rows]) -> str:
     """A data folder with every input table; those not given are empty."""
     folder.mkdir(exist_ok=True)

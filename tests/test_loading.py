@@ -22,6 +22,7 @@ from tests.datasets import (
     csv_records,
     delivery,
     fill,
+    folders_of,
     frame,
     order,
     product,
@@ -161,11 +162,9 @@ def test_screening_appends_once_and_strict_mode_writes_nothing(spark, warehouse)
     assert warehouse.read("orders").where("created_timestamp IS NULL").count() == 0
 
 
-def test_merge_rewrites_only_the_files_with_a_corrected_line(spark, warehouse, stopped_at_commit):
-    fill(warehouse, stores=[store(1)])
-    with warehouse.commit() as commit:
-        stored = frame(spark, ORDERS, [order(number) for number in range(9)])
-        commit.append("orders", stored.repartitionByRange(3, "order_id"))
+def test_merge_rewrites_only_the_months_with_a_corrected_line(spark, warehouse, stopped_at_commit):
+    stored = [order(number, day=date(2024, 1 + number // 3, 1)) for number in range(9)]
+    cluster_facts(fill(warehouse, stores=[store(1)], orders=stored))
     files_before = set(warehouse.read("orders").inputFiles())
     moved = date(2025, 1, 1)
     lines = [order(0, day=moved), order(0, value=0), order(8), order(20)]
@@ -196,9 +195,9 @@ def test_a_refresh_makes_orders_ledger_and_summary_agree(spark, warehouse, stopp
     lines = [order(1, day=may, value=7), order(3, day=may), order(4, quantity=0)]
     feed = frame(spark, ORDER_FEED, [delivery(at, line) for at, line in enumerate(lines)])
 
-    with stopped_at_commit(3):
+    with stopped_at_commit(2):
         refresh_warehouse(warehouse, feed, "refreshed")
-    april_folders = [warehouse.folders(name, [april]) for name in ("orders", MONTHLY_MART)]
+    april_folders = [folders_of(warehouse, n, april) for n in ("orders", MONTHLY_MART)]
     assert sorted(rows_of(refresh_warehouse(warehouse, feed, "refreshed"))) == [
         ("orders", april, "unchanged", 1, 10),
         ("orders", may, "inserted", 1, 10),
@@ -212,7 +211,7 @@ def test_a_refresh_makes_orders_ledger_and_summary_agree(spark, warehouse, stopp
         ("transactions", may, "inserted", 3, 27),
         ("transactions", may, "updated", 1, 7),
     ]
-    assert [warehouse.folders(name, [april]) for name in ("orders", MONTHLY_MART)] == april_folders
+    assert [folders_of(warehouse, n, april) for n in ("orders", MONTHLY_MART)] == april_folders
     again = refresh_warehouse(warehouse, feed, "refreshed")
     assert {row.action for row in again.collect()} == {"unchanged"}
     assert column(warehouse, LEDGER_QUARANTINE, "transaction_id") == [(3,), (4,)]

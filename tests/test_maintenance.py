@@ -13,11 +13,11 @@ from shelfspark.plans.maintenance.mart import MONTHLY_MART, apply_increment, ref
 from shelfspark.plans.maintenance.quarantine import quarantine_broken_rows
 from shelfspark.plans.reports.periods import monthly_revenue
 from shelfspark.schema import ORDERS, PRODUCTS, TRANSACTIONS
-from shelfspark.sources.sql_catalog import analyze_tables, register_table
+from shelfspark.sources.sql_catalog import register_table
 from shelfspark.sources.star import Star
 from shelfspark.sources.warehouse import working_copy
 from tests.comparison import assert_same_rows, connect, plan_of, rows_of
-from tests.datasets import fill, frame, order, product, star_of, store, transaction
+from tests.datasets import folders_of, frame, order, product, star_of, store, transaction
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
@@ -41,19 +41,6 @@ def test_clustered_tables_keep_every_row_and_prune_by_month(spark, awkward_data)
         assert visits == sorted(visits)
 
 
-def test_an_append_shows_in_sql_and_in_the_optimizers_row_count(spark, warehouse):
-    cluster_facts(fill(warehouse, orders=[order(1), order(2, day=APRIL)]))
-    analyze_tables(warehouse, ["orders"], "analyzed")
-    april = warehouse.folders("orders", [APRIL])
-    with warehouse.commit() as commit:
-        commit.append("orders", frame(spark, ORDERS, [order(3)]))
-    orders = spark.table("analyzed.orders")
-    assert orders.columns == ORDERS.schema.fieldNames() and orders.count() == 3
-    assert "rowCount=3" in plan_of(orders, "cost")
-    assert "GreaterThan(order_date" in plan_of(orders.where(orders.order_date > MARCH))
-    assert warehouse.folders("orders", [APRIL]) == april
-
-
 def test_quarantine_takes_dependants_along_and_leaves_sound_tables(spark, warehouse):
     lines = [order(1), order(2, 2), order(3, 404), order(4, 404, value=0), order(5, product_id=1)]
     source = star_of(
@@ -90,14 +77,14 @@ def test_an_increment_counts_once_and_touches_only_its_months(spark, warehouse,
     products = frame(spark, PRODUCTS, [product(1)])
     late = frame(spark, ORDERS, [order(3, day=date(2024, 3, 31))])
     apply_increment(warehouse, frame(spark, ORDERS, [order(1), order(2, day=APRIL)]), products)
-    april = warehouse.folders(MONTHLY_MART, [APRIL])
+    april = folders_of(warehouse, MONTHLY_MART, APRIL)
     with stopped_at_commit():
         apply_increment(warehouse, late, products)
     for _ in range(2):
         apply_increment(warehouse, late, products)
     months = warehouse.read(MONTHLY_MART).select("month", "orders", "revenue")
     assert sorted(rows_of(months)) == [(MARCH, 2, 20), (APRIL, 1, 10)]
-    assert warehouse.folders(MONTHLY_MART, [APRIL]) == april
+    assert folders_of(warehouse, MONTHLY_MART, APRIL) == april
 
 
 def test_a_later_refresh_adds_lines_of_a_year_applied_before(spark, warehouse):

@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.schema import ORDERS, PRODUCTS
+from shelfspark.operators.constraints import ConstraintViolation
+from shelfspark.schema import ORDERS, PRODUCTS, STORES
 from shelfspark.scratch import materialize, scratch_folder, scratch_root
 from shelfspark.sources.csv_files import export_csv, read_csv
 from shelfspark.sources.policy import allowed_categories, read_policy_files
 from shelfspark.sources.sql_catalog import register_table, register_views
 from shelfspark.sources.warehouse import Warehouse, working_copy
-from tests.comparison import rows_of
+from tests.comparison import measured, rows_of
 from tests.datasets import frame, order, policy_document, product
 
 
@@ -26,7 +27,7 @@ def test_a_commit_that_fails_changes_no_table(spark, warehouse):
     with pytest.raises(InterruptedError), warehouse.commit() as commit:
         commit.append("a", spark.range(5, 7))
         commit.append("b", spark.range(3))
-        commit.mark("done")
+        commit.set_mark("done")
         raise InterruptedError
     assert ids_in(warehouse, "a") == [0, 1]
     assert warehouse.table_names == ["a"] and warehouse.mark("done") is None
@@ -47,12 +48,15 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, warehouse):
         return rows.withColumn("part", (F.col("id") % 3).cast("int"))
 
     with warehouse.commit() as commit:
-        commit.replace("a", split(spark.range(6)), partition_by="part")
-    untouched = warehouse.folders("a", [0, 2])
+        commit.create("a", spark.range(0).schema, partition_by=("part", "int"))
+        commit.append("a", split(spark.range(6)))
+    before = set(warehouse.folders("a"))
     with warehouse.commit() as commit:
-        commit.replace_partitions("a", split(spark.range(10, 11)), "part", [1])
+        commit.replace_partitions("a", split(spark.range(10, 11)), [1])
     assert ids_in(warehouse, "a") == [0, 2, 3, 5, 10]
-    assert warehouse.folders("a", [0, 2]) == untouched
+    assert [folder[-6:] for folder in before - set(warehouse.folders("a"))] == ["part=1"]
+    with pytest.raises(ValueError, match="have no part"), warehouse.commit() as commit:
+        commit.append("a", split(spark.range(1).select(F.lit(None).cast("long").alias("id"))))
 
 
 def test_an_unknown_table_is_named_in_the_error(warehouse):
@@ -75,7 +79,7 @@ def test_a_working_copy_is_open_to_sql_and_leaves_its_source_alone(spark, awkwar
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
     spark.range(5).write.saveAsTable("default.precious")
     warehouse.publish("precious", spark.range(1))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="could lose data"):
         register_table(warehouse, "precious", "default")
     assert spark.table("default.precious").count() == 5
 
@@ -134,6 +138,36 @@ def test_records_that_span_lines_survive_being_split_between_tasks(spark, tmp_pa
     assert sorted(rows_of(read_back)) == list(enumerate(names))
 
 
+def small_splits(spark, size: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2500)
+    return session
+
+
+def test_only_the_records_at_an_edge_are_shuffled(spark, tmp_path):
+    cities = [f'a\r\n"b"\n\n{at}' if at % 2 else "plain" for at in range(20_000)]
+    cities[7] = "x\n" * 200_000
+    quoted = (city.replace('"', '""') for city in cities)
+    records = (f'{at},Small,5,1,"{city}",,,,,\r\n' for at, city in enumerate(quoted))
+    (tmp_path / "a.csv").write_bytes(('"head\ner"\n' + "".join(records)).encode())
+    (tmp_path / "b.csv").write_text("header only")
+    with measured(spark) as work:
+        stores = read_csv(small_splits(spark, 100_000), str(tmp_path), STORES)
+    assert sorted(rows_of(stores.select("store_id", "city"))) == list(enumerate(cities))
+    assert work.rows_shuffled < 200
+
+
+# Made-up records whose quotes never close, or enclose thousands of others by mistake.
+@pytest.mark.parametrize("first, last", [('"open', "x"), ('5" wide', '7" wide'), ('"a', '"b')])
+def test_stray_quotes_are_refused_without_gathering_what_they_enclose(spark, tmp_path, first, last):
+    cities = ["header", first, *["x"] * 5000, last]
+    (tmp_path / "a.csv").write_text("".join(f"1,Small,5,1,{city},,,,,\n" for city in cities))
+    with measured(spark) as work, pytest.raises(ConstraintViolation, match="malformed"):
+        read_csv(small_splits(spark, 30_000), str(tmp_path), STORES)
+    assert work.rows_shuffled <= 8
+
+
 @pytest.mark.parametrize("name", ["", "missing"])
 def test_a_folder_without_csv_files_is_refused(spark, tmp_path, name):
     (tmp_path / "notes.txt").write_text("not data")
