@@ -9,37 +9,40 @@ embedding. The others, the tail, are hashed into classes that have one each, and
 probability is its class's times its own share of the class's count (Goodman, 2001). Those counts
 stay in Spark, so every token of the corpus is in the model however many there are.
 
-The vocabulary is counted over the whole corpus, and the network trains on all of it too: every task
-descends from the same weights on its own share, and Spark averages what they learned.
+The vocabulary is counted over the whole corpus, and the network trains on all of it too, in blocks
+of a fixed size. A round's blocks descend from the same weights, and Spark averages the results.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import accumulate
+from functools import cached_property, partial
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.draws import DEFAULT_SEED
-from shelfspark.llm.arrays import HashIndex, per_text, ragged_range, reuse_freed_memory, sigmoid
+from shelfspark.functions.measures import total_of
+from shelfspark.llm.arrays import HashIndex, per_text, ragged_range, reuse_freed_memory
 from shelfspark.llm.columns import attach, document_key, or_empty
-from shelfspark.llm.tokens import token_hashes
+from shelfspark.llm.tokens import PIECE_BYTES, token_hashes
 from shelfspark.operators.joins import join_dimension
-from shelfspark.scratch import materialize, materialize_counted
-from shelfspark.session import task_count
+from shelfspark.scratch import materialize, materialize_measured
 
 _TOKENS_PER_COUNT = 1 << 21
 _TOKENS_AT_ONCE = 1024
 _SHUFFLED_EXAMPLES = 1 << 17
 _BATCH_EXAMPLES = 512
+_TOP_NODES = 64
+_MAX_TASKS = 1 << 17
 _WEIGHTS_PER_SLICE = 1 << 13
 # The tokens of a class that the corpus lacks count as this much together: less than any it has.
 _UNSEEN_COUNT = 0.5
@@ -109,6 +112,20 @@ class Vocabulary:
         """What a window sees beyond either end of a text."""
         return len(self.path_lengths)
 
+    @cached_property
+    def parted(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each leaf's signs at the busiest nodes, 0 off its path, and the length of the rest.
+
+        A path is listed from its leaf up, and its first step always counts to the rest.
+        """
+        first_top = max(len(self.log_odds) - _TOP_NODES, 0)
+        is_top = self.nodes >= first_top
+        is_top[self.path_starts] = False
+        leaves = np.repeat(np.arange(self.edge), self.path_lengths)[is_top]
+        signs = np.zeros((self.edge, len(self.log_odds) - first_top), np.int8)
+        signs[leaves, self.nodes[is_top] - first_top] = self.signs[is_top]
+        return signs, (self.path_lengths - np.abs(signs).sum(axis=1)).astype(np.int8)
+
     def encode(self, tokens: np.ndarray) -> np.ndarray:
         """The leaf, which is also the embedding, of each token's hash."""
         found = self.hashes.find(tokens)
@@ -153,10 +170,11 @@ class WindowNetwork:
         first, inputs = self.vocabulary.edge + 1, 2 * self.reach * self.dimensions
         return rows[:first], rows[first : first + inputs], rows[first + inputs :]
 
-    def windows(self, tokens: np.ndarray) -> np.ndarray:
+    def windows(self, tokens: np.ndarray, is_edge: np.ndarray | bool = False) -> np.ndarray:
         """A view with a row for each token: those before it, itself, and those after it."""
         padded = np.full(len(tokens) + 2 * self.reach, self.vocabulary.edge)
         padded[self.reach : -self.reach] = self.vocabulary.encode(tokens.view(np.int64))
+        padded[self.reach : -self.reach][is_edge] = self.vocabulary.edge
         shape = len(tokens), 2 * self.reach + 1
         return np.ndarray(shape, padded.dtype, padded, strides=padded.strides * 2)
 
@@ -184,20 +202,40 @@ class WindowNetwork:
     def learn(self, windows: np.ndarray, rate: float) -> None:
         """One step up the gradient of a batch's log-likelihood."""
         embeddings, mixer, tree = self.layers()
-        lengths, nodes, signs = self.vocabulary.paths(windows[:, self.reach])
-        inputs, hidden = self._hidden(windows)
-        vectors, repeated = tree.take(nodes, axis=0), np.repeat(hidden, lengths, axis=0)
-        margins = np.einsum("ij,ij->i", vectors, repeated) * signs
-        errors = (rate * sigmoid(-margins) * signs)[:, None]
-        hidden_steps = np.add.reduceat(errors * vectors, np.cumsum(lengths) - lengths)
+        vocabulary, (top_signs, lower_lengths) = self.vocabulary, self.vocabulary.parted
+        lengths = lower_lengths.take(windows[:, self.reach])
+        windows = windows.take(np.argsort(-lengths, kind="stable"), axis=0)
+        targets, (inputs, hidden) = windows[:, self.reach], self._hidden(windows)
+
+        # Half of all decisions are at the top of the tree, where matrix products serve a batch.
+        top, signs = tree[-top_signs.shape[1] :], top_signs.take(targets, axis=0).astype(np.float32)
+        on_path, errors = np.abs(signs), hidden @ (top.T / 2)
+        np.tanh(errors, out=errors)
+        np.subtract(signs, np.multiply(errors, on_path, out=errors), out=errors)
+        hidden_steps = errors @ (rate / 2 * top)
+        visits = np.maximum(np.ones(len(windows), np.float32) @ on_path, 1)
+        top += (hidden.T @ errors * (rate / 2 / np.sqrt(visits))).T
+
+        # The longest paths come first, so each step of the rest is taken by a prefix of the batch.
+        walkers = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+        starts = vocabulary.path_starts.take(targets)
+        steps = np.concatenate([starts[:count] + step for step, count in enumerate(walkers)])
+        nodes, signs = vocabulary.nodes.take(steps).astype(int), vocabulary.signs.take(steps)
+        vectors = tree.take(nodes, axis=0)
+        repeated = np.concatenate([hidden[:count] for count in walkers])
+        errors = rate / 2 * (signs - np.tanh(np.einsum("ij,ij->i", vectors, repeated) / 2))
+        vectors *= errors[:, None]
+        for end, count in zip(np.cumsum(walkers), walkers):
+            hidden_steps[:count] += vectors[end - count : end]
+
         hidden_steps *= np.square(1 - np.abs(hidden))
         input_steps = (hidden_steps @ mixer.T).reshape(-1, self.dimensions)
-        _add_rows(tree, nodes, errors * repeated)
+        _add_rows(tree, nodes, repeated, errors)
         _add_rows(embeddings, self._contexts(windows).ravel(), input_steps)
         mixer += inputs.T @ hidden_steps / math.sqrt(len(windows))
 
     def _contexts(self, windows: np.ndarray) -> np.ndarray:
-        return np.column_stack([side for at, side in enumerate(windows.T) if at != self.reach])
+        return windows.take([at for at in range(2 * self.reach + 1) if at != self.reach], axis=1)
 
     def _hidden(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, mixer, _ = self.layers()
@@ -220,37 +258,47 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     *,
+    id_column: str = "doc_id",
     text_column: str = "text",
     vocabulary_size: int = 1 << 15,
     tail_classes: int = 1 << 13,
     reach: int = 2,
     dimensions: int = 12,
-    shares: int = 2,
+    shares: int = 4,
+    block_tokens: int = 1 << 21,
     epochs: int = 1,
     learning_rate: float = 0.12,
     seed: int = DEFAULT_SEED,
 ) -> LanguageModel:
     """Count every token of ``docs``, and train on each of them, masked in its own window.
 
-    The ``vocabulary_size`` commonest tokens have their own weights. All others keep their own
-    counts, and share the weights of up to ``tail_classes`` classes.
+    The ``vocabulary_size`` commonest tokens have their own weights; of equally common ones at
+    the edge, those of lower hash. All others keep their own counts, and share the weights of up to
+    ``tail_classes`` classes.
 
-    An epoch takes the documents in ``shares`` parts, and the tasks' weights are averaged after
-    each. The model depends on the seed and on the input's partitions, and a retried task repeats
-    itself. Null and empty texts add nothing, and repeated rows count each time. After an empty
-    corpus all tokens are equally likely. Only the network reaches this process.
+    An epoch takes the documents in ``shares`` rounds. A hash of id and text deals them into blocks
+    of at most about ``block_tokens``, so the model follows from the rows and the seed, whatever the
+    number of partitions or tasks. Null and empty texts add nothing, and repeated rows count each
+    time. After an empty corpus all tokens are equally likely. Only the network is collected.
     """
-    if min(vocabulary_size, tail_classes, reach, shares) < 1:
-        raise ValueError("vocabulary_size, tail_classes, reach and shares must be at least 1")
-    texts = docs.select(or_empty(text_column).cast("binary").alias("text"))
-    vocabulary, tail, tail_types = _count_vocabulary(texts, vocabulary_size, tail_classes)
+    if min(vocabulary_size, tail_classes, reach, shares, block_tokens) < 1 or dimensions % 2:
+        raise ValueError("all sizes and counts must be at least 1, and dimensions even")
+    text = or_empty(text_column).cast("binary").alias("text")
+    vocabulary, tail, tail_types, tokens = _count_vocabulary(
+        docs.select(text), vocabulary_size, tail_classes
+    )
+    blocks = tokens // (shares * block_tokens) + 1
+    texts = docs.select(text, F.xxhash64(id_column, text_column, F.lit(seed)).alias("draw"))
+    place = F.pmod("draw", F.lit(shares * blocks))
+    texts = texts.withColumn("block", F.floor(place / shares).cast("int"))
     network = WindowNetwork.untrained(vocabulary, reach, dimensions, seed)
     for number in range(shares * epochs):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == number % shares)
+        share = texts.where(place % shares == number % shares)
+        dealt = share.repartitionById(min(blocks, _MAX_TASKS), "block")
+        in_order = dealt.sortWithinPartitions("block", "draw")
         rate = learning_rate * (1 - number / (shares * epochs))
         train = partial(_train, start=network, rate=rate, seed=(seed, number))
-        replicas = share.coalesce(task_count(docs.sparkSession))
-        steps = replicas.mapInArrow(train, "first long, examples long, step binary")
+        steps = in_order.mapInArrow(train, "first long, examples long, step binary")
         network = replace(network, weights=network.weights + _mean_step(steps, network.weights))
     return LanguageModel(network, tail, tail_types)
 
@@ -293,32 +341,49 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
     return (text.as_py() for batch in batches for text in batch[0])
 
 
-def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    """The arrays, joined until each result has ``size`` rows or the input ends."""
+def _tokens_of_texts(texts: Iterable[bytes], separator: bytes) -> Iterator[np.ndarray]:
+    """The tokens of many short texts at a time, which takes half as long as one by one."""
+    lot = PIECE_BYTES // 4
+    for is_short, run in groupby(filter(None, texts), lambda text: len(text) < lot):
+        yield from map(token_hashes, _gathered(run, lot, separator.join) if is_short else run)
+
+
+def _windows_of_texts(network: WindowNetwork, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """The texts' windows. A word that no text can have stands for the edges between them."""
+    word = uuid.uuid4().hex.encode()
+    (marker,) = token_hashes(word)
+    for tokens in _tokens_of_texts(texts, b" " + (word + b" ") * network.reach):
+        is_edge = tokens == marker
+        yield network.windows(tokens, is_edge).take(np.flatnonzero(~is_edge), axis=0)
+
+
+def _gathered(parts: Iterable, size: int, join: Callable = np.concatenate) -> Iterator:
+    """The parts, joined until each result has a length of ``size`` or the input ends."""
     held, count = [], 0
-    for array in arrays:
-        held.append(array)
-        count += len(array)
+    for part in parts:
+        held.append(part)
+        count += len(part)
         if count >= size:
-            yield np.concatenate(held)
+            yield join(held)
             held, count = [], 0
     if count:
-        yield np.concatenate(held)
+        yield join(held)
 
 
 def _count_vocabulary(
     texts: DataFrame, size: int, classes: int
-) -> tuple[Vocabulary, DataFrame, int]:
-    """The network's vocabulary, the counts of the tail's tokens, and how many those are."""
+) -> tuple[Vocabulary, DataFrame, int, int]:
+    """The vocabulary, the counts of the tail's tokens, how many those are, and all counts' sum."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes in _gathered(map(token_hashes, _texts(batches)), _TOKENS_PER_COUNT):
+        for hashes in _gathered(_tokens_of_texts(_texts(batches), b" "), _TOKENS_PER_COUNT):
             tokens, counts = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"token": tokens, "count": counts})
 
     counts = texts.mapInArrow(count, "token long, count long")
     counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
-    counts, all_types = materialize_counted(counts, columnar=True)
+    measures = {"types": F.count("*"), "tokens": total_of("count")}
+    counts, sizes = materialize_measured(counts, columnar=True, **measures)
     # Every task sends its own top list, so the tokens that cannot make it are cut off first.
     bands = counts.groupBy(F.floor(F.log2("count")).alias("band")).count().collect()
     above = accumulate(types for _, types in sorted(bands, reverse=True))
@@ -328,27 +393,34 @@ def _count_vocabulary(
     last_token, last_count = next(reversed(common.items()), (0, 0))
     loses_tie = (F.col("count") == last_count) & (F.col("token") > last_token)
     tail = counts.where((F.col("count") < last_count) | loses_tie)
-    tail_types = all_types - len(common)
+    tail_types = sizes["types"] - len(common)
     classes = max(1, min(classes, tail_types))
     totals = dict(tail.groupBy(F.pmod("token", F.lit(classes))).sum("count").collect())
     class_counts = [totals.get(number, 0) for number in range(classes)]
-    return Vocabulary.from_counts(common, class_counts), tail, tail_types
+    return Vocabulary.from_counts(common, class_counts), tail, tail_types, sizes["tokens"]
 
 
 def _train(
     batches: Iterable[pa.RecordBatch], start: WindowNetwork, rate: float, seed: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:
-    """Descend on one task's texts, and return how far the weights moved, slice by slice."""
+    """Descend on each block of one task, and return how far the weights moved, slice by slice."""
     reuse_freed_memory()
-    chance = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+    rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["text"]))
+    for block, members in groupby(rows, itemgetter(0)):
+        texts = (text.as_py() for _, text in members)
+        yield from _descend(texts, start, rate, np.random.default_rng([*seed, block]))
+
+
+def _descend(
+    block: Iterable[bytes], start: WindowNetwork, rate: float, chance: np.random.Generator
+) -> Iterator[pa.RecordBatch]:
     # An unpickled array has a dtype object of its own, with which np.add.at is ten times slower.
     network = replace(start, weights=start.weights.view(np.float32).copy())
-    texts = map(network.windows, map(token_hashes, _texts(batches)))
     examples = 0
-    for windows in _gathered(texts, _SHUFFLED_EXAMPLES):
+    for windows in _gathered(_windows_of_texts(network, block), _SHUFFLED_EXAMPLES):
         order = chance.permutation(len(windows))
         for first in range(0, len(order), _BATCH_EXAMPLES):
-            network.learn(windows[order[first : first + _BATCH_EXAMPLES]], rate)
+            network.learn(windows.take(order[first : first + _BATCH_EXAMPLES], axis=0), rate)
         examples += len(windows)
     if examples:
         step = (network.weights - start.weights).astype(np.float16)
@@ -378,8 +450,11 @@ def _mean_step(steps: DataFrame, weights: np.ndarray) -> np.ndarray:
     return mean
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
+def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray, factors=1) -> None:
     """Add each row's steps over the root of their number, so that busy rows don't overshoot."""
-    steps /= np.sqrt(np.bincount(rows).take(rows), dtype=np.float32)[:, None]
-    cells = (rows.astype(int) * table.shape[1])[:, None] + np.arange(table.shape[1])
-    np.add.at(table.ravel(), cells.ravel(), steps.ravel())
+    factors = factors / np.sqrt(np.bincount(rows).take(rows).astype(np.float32))
+    # Taken as complex numbers, the weights are added two at a time.
+    pairs = table.view(np.complex64)
+    cells = np.arange(pairs.shape[1])[:, None] + rows * pairs.shape[1]
+    steps = np.multiply(steps.view(np.complex64).T, factors.astype(np.complex64), order="C")
+    np.add.at(pairs.ravel(), cells.ravel(), steps.ravel())

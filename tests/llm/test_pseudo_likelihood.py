@@ -118,6 +118,38 @@ def test_training_beats_word_frequencies_on_held_out_documents(spark, medium_dat
     assert trained[1] / trained[0] > untrained[1] / untrained[0] + 0.1
 
 
+def test_the_model_is_the_same_on_any_number_of_partitions(spark):
+    chance = random.Random(4)
+    rows = [(at, paired(chance, 100)) for at in range(300)]
+    one, many = (
+        fit_language_model(documents(spark, rows, partitions), block_tokens=4000).network.weights
+        for partitions in (1, 24)
+    )
+    assert np.abs(one - many).max() < 1e-5
+
+
+def test_trained_scores_match_a_plain_loop(spark, model):
+    network, text = model.network, paired(random.Random(5), 6) + " close3 close3"
+    (embeddings, mixer, tree), vocabulary = network.layers(), network.vocabulary
+    edges = [vocabulary.edge] * 2
+    leaves = [*edges, *vocabulary.encode(token_hashes(text.encode()).view(np.int64)), *edges]
+    total = 0.0
+    for at in range(2, len(leaves) - 2):
+        inputs = np.concatenate([embeddings[leaves[at + side]] for side in (-2, -1, 1, 2)])
+        hidden = [1, *(unit / (1 + abs(unit)) for unit in (inputs @ mixer)[1:])]
+        for node, sign in zip(*vocabulary.paths(np.array([leaves[at]]))[1:]):
+            total -= math.log1p(math.exp(-sign * sum(hidden * tree[node])))
+    assert likelihoods(spark, model, [text]) == [pytest.approx(total, rel=1e-5)]
+
+
+def test_the_query_scores_every_document(spark, small_data):
+    texts = dict(rows_of(queries.read_table(spark, small_data, "documents")["doc_id", "text"]))
+    scores = queries.pseudo_likelihood_scores(spark, small_data).collect()
+    counts = {doc_id: len(token_hashes((text or "").encode())) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.n_tokens for row in scores} == counts
+    assert all(row.pseudo_log_likelihood < 0 for row in scores if row.n_tokens)
+
+
 def test_an_empty_corpus_gives_a_uniform_model(spark):
     empty = documents(spark, [])
     model = fit_language_model(empty)
