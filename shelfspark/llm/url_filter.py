@@ -14,9 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.measures import total_of
 from shelfspark.llm.columns import attach, let, or_empty
 from shelfspark.operators.joins import join_dimension, repeated_join, stack
-from shelfspark.scratch import materialize, materialize_counted
+from shelfspark.scratch import materialize, materialize_counted, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,6 +25,7 @@ _URL = r"://([^/?#]*)([^?#]*)"
 # The host in an anchor's absolute or scheme-relative address. Other links stay on their host.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#\s"'<>]+)"""
 _STEPS_PER_CHECKPOINT = 5
+_NODES_PER_TASK = 100_000
 
 
 class Rule(NamedTuple):
@@ -69,14 +71,19 @@ def host_links(pages: DataFrame, url_column: str = "url", html_column: str = "ht
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 20
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
-    """``host``, ``trust`` and ``distrust`` of the hosts that ``steps`` power iterations reach.
+    """``host``, ``trust`` and ``distrust`` of the hosts that the seeds reach.
 
     ``seeds`` has the same columns, and gives the mass that restarts at each host. A host passes
     ``damping`` of its trust evenly to the hosts it links to, and of its distrust to those that link
     to it. Mass isn't scaled to 1, so a score means the same in a graph of any size.
+
+    The iteration ends when all mass that is still to come, and so any score's error, is below
+    ``tolerance``. It always does, as every step passes on at most ``damping`` of the step before.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("damping must be from 0 to below 1, and tolerance positive")
     forwards = F.struct(_node("source", True).alias("node"), _node("target", True).alias("to"))
     backwards = F.struct(_node("target", False).alias("node"), _node("source", False).alias("to"))
     links, link_count = materialize_counted(links.select("source", "target").dropna().distinct())
@@ -93,13 +100,16 @@ def propagate(
     restarts = restarts.where(F.col("mass") > 0).withColumn("mass", F.col("mass") * (1 - damping))
     most_nodes = 2 * (link_count + seed_count)
     along_arcs = repeated_join(arcs, "node", restarts, most_nodes, spread_by="to")
-    ranks = restarts
-    for step in range(1, steps + 1):
-        sent = along_arcs(ranks)
-        received = sent.select("to", F.col("mass") * F.col("share")).toDF("node", "mass")
-        ranks = stack(restarts, received).groupBy("node").agg(F.sum("mass").alias("mass"))
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            ranks = materialize(ranks)
+    ranks, reached = materialize_measured(restarts, mass=total_of("mass"))
+    to_come, decay = reached["mass"] * damping / (1 - damping), damping**_STEPS_PER_CHECKPOINT
+    while to_come > tolerance:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            sent = along_arcs(ranks)
+            received = sent.select("to", F.col("mass") * F.col("share")).toDF("node", "mass")
+            ranks = stack(restarts, received).groupBy("node").agg(F.sum("mass").alias("mass"))
+            ranks = ranks.coalesce(most_nodes // _NODES_PER_TASK + 1)
+        before, (ranks, reached) = reached, materialize_measured(ranks, mass=total_of("mass"))
+        to_come = decay * min(to_come, (reached["mass"] - before["mass"]) / (1 - decay))
 
     linked_hosts = links.select(F.explode(F.array("source", "target")).alias("host"))
     hosts = stack(linked_hosts, seeds.select("host")).distinct()
@@ -118,7 +128,7 @@ def filter_urls(
     *,
     url_column: str = "url",
     damping: float = 0.85,
-    steps: int = 20,
+    tolerance: float = 1e-6,
     min_distrust: float = 0.05,
     distrust_ratio: float = 1.0,
 ) -> DataFrame:
@@ -130,7 +140,7 @@ def filter_urls(
     ``distrust_ratio`` times its trust. A long list of rules may be a table with ``Rule``'s columns.
 
     A null or hostless URL has an empty host and path, and is allowed. Repeated pages all count and
-    get the same verdict. Other columns pass through.
+    get the same verdict. No pages give no rows. Other columns pass through.
     """
     if not isinstance(rules, DataFrame):
         rules = _rule_table(pages, rules)
@@ -144,7 +154,7 @@ def filter_urls(
         (F.count_if(F.col("verdict") == ALLOW) / F.count("*")).alias("trust"),
         (F.count_if(F.col("verdict") == BLOCK) / F.count("*")).alias("distrust"),
     )
-    hosts = propagate(links, seeds, damping, steps).join(rules_by_host, "host", "left")
+    hosts = propagate(links, seeds, damping, tolerance).join(rules_by_host, "host", "left")
     hosts, host_count = materialize_counted(hosts.withColumnRenamed("host", "key"))
 
     def outcome(found: Column) -> dict[str, Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -20,6 +21,15 @@ def pages_of(spark, rows):
     return documents(spark, numbered).withColumnsRenamed({"text": "url", "lang": "html"})
 
 
+def solved(adjacency: np.ndarray, seeds: np.ndarray, damping: float = 0.85) -> np.ndarray:
+    """Trust and distrust, as the exact solutions of their linear systems."""
+    scores = []
+    for matrix, restart in zip((adjacency, adjacency.T), (1 - damping) * seeds):
+        moves = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        scores.append(np.linalg.solve(np.eye(len(matrix)) - damping * moves.T, restart))
+    return np.array(scores)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     cases = [
         ("https://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/"),
@@ -38,7 +48,7 @@ def test_the_longest_fitting_rule_decides(spark):
         (None, "", "", None),
     ]
     pages = pages_of(spark, [case[:1] for case in cases])
-    judged = filter_urls(pages, queries.URL_RULES, host_links(pages), steps=2)
+    judged = filter_urls(pages, queries.URL_RULES, host_links(pages), tolerance=1)
     found = rows_of(judged.select("url", "host", "path", "rule", "verdict"))
     assert_same_rows([row[:4] for row in found], cases)
     verdicts = {rule.host + rule.path: rule.verdict for rule in queries.URL_RULES}
@@ -56,28 +66,23 @@ def test_links_come_from_anchors_and_parent_domains(spark):
     assert_same_rows(rows_of(host_links(pages)), [*targets, ("a.test", "www.a.test")])
 
 
-def test_scores_match_dense_power_iteration(spark):
+def test_scores_match_a_direct_solution(spark):
     chance = random.Random(0)
     pairs = {(chance.randrange(40), chance.choice([0, chance.randrange(50)])) for _ in range(150)}
     adjacency = np.zeros((50, 50))
     adjacency[tuple(zip(*pairs))] = 1
     seeds = np.zeros((2, 50))
     seeds[0, [1, 2]], seeds[1, [0, 45]] = (1, 0.5), (1, 0.25)
-    expected = []
-    for matrix, restart in zip((adjacency, adjacency.T), 0.15 * seeds):
-        moves, ranks = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1), restart
-        for _ in range(7):
-            ranks = restart + 0.85 * ranks @ moves
-        expected.append(ranks)
+    expected = solved(adjacency, seeds, damping=0.5)
 
     links = frame(spark, [(str(a), str(b)) for a, b in pairs] * 2, LINKS)
     seeds = zip(map(str, range(50)), *seeds)
     seeds = frame(spark, seeds, "host string, trust double, distrust double")
     found = np.zeros((2, 50))
     with no_broadcasts(spark):
-        for host, *scores in rows_of(propagate(links, seeds, steps=7)):
+        for host, *scores in rows_of(propagate(links, seeds, damping=0.5)):
             found[:, int(host)] = scores
-    assert found == pytest.approx(np.array(expected))
+    assert found == pytest.approx(expected, abs=1e-6)
 
 
 def test_distrust_reaches_hosts_that_link_to_blocked_ones_unless_they_are_trusted(spark):
@@ -87,11 +92,37 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones_unless_they_are_truste
     anchors = {host: "".join(f'<a href="//{to}/">' for to in links.get(host, ())) for host in hosts}
     pages = pages_of(spark, [(f"http://{host}/", html) for host, html in anchors.items()])
     rules = [Rule(ALLOW, "good", "/"), Rule(BLOCK, "spam", "/")]
-    judged = filter_urls(pages, rules, host_links(pages), steps=4)
+    judged = filter_urls(pages, rules, host_links(pages))
     blocked = rows_of(judged.where(judged.verdict == BLOCK).select("host"))
     assert sorted(blocked) == [("farm",), ("feeder",), ("spam",)]
 
 
+def test_distrust_runs_down_a_chain_of_thirty_hosts(spark):
+    padding = "<p>" + "x " * 1_000_000
+    rows = [(f"http://h{at}/", padding * (at == 7) + f"<a href=//h{at + 1}>") for at in range(31)]
+    pages, rules = pages_of(spark, rows), [Rule(BLOCK, "h30", "/"), Rule(ALLOW, "h30", "/")]
+    judged = filter_urls(pages, rules, host_links(pages), min_distrust=0.001).orderBy("doc_id")
+    expected = [(BLOCK, pytest.approx(0.15 * 0.85 ** (30 - at), abs=1e-6)) for at in range(31)]
+    assert rows_of(judged.select("verdict", "distrust")) == expected
+
+
+def test_the_verdicts_of_the_query_equal_those_of_a_direct_solution(spark, medium_data):
+    judged = queries.url_verdicts(spark, medium_data).collect()
+    links = rows_of(host_links(queries.read_table(spark, medium_data, "pages")))
+    pages = Counter(page.host for page in judged)
+    number = {host: at for at, host in enumerate({*pages, *(h for link in links for h in link)})}
+    adjacency, seeds = np.zeros((len(number), len(number))), np.zeros((2, len(number)))
+    for source, target in links:
+        adjacency[number[source], number[target]] = 1
+    for page in filter(lambda page: page.rule, judged):
+        seeds[int(page.verdict == BLOCK), number[page.host]] += 1 / pages[page.host]
+    scores = solved(adjacency, seeds)
+    for page in judged:
+        trust, distrust = scores[:, number[page.host]]
+        assert (page.trust, page.distrust) == pytest.approx((trust, distrust), abs=1e-6)
+        assert page.rule or (page.verdict == BLOCK) == (distrust >= 0.05 and distrust > trust)
+
+
 def test_empty_tables_and_rules_are_accepted(spark):
     pages = pages_of(spark, [])
-    assert rows_of(filter_urls(pages, [], host_links(pages), steps=1)) == []
+    assert rows_of(filter_urls(pages, [], host_links(pages))) == []
