@@ -136,6 +136,8 @@ class Encoder:
         found = pa.concat_batches([known, new])
         is_short = pc.less_equal(pc.binary_length(found["word"]), _LONGEST_REMEMBERED_WORD)
         latest_first = [found.filter(is_short), self._known.filter(places.is_null())]
+        del self._known
+        pa.default_memory_pool().release_unused()
         self._known = pa.concat_batches(latest_first)[: self._remembered_words]
         return found.take(np.argsort(np.concatenate([known_places, new_places])))
 
