@@ -71,8 +71,9 @@ def remove_frequent_lines(
     ``depleted``: fewer than ``min_words`` are left, or less than ``min_word_share`` of the words.
 
     A null host is a host of its own. A null text stays null, and it and an empty one are depleted.
-    Rows equal in id and text count as one document, and all get its result. Other columns pass
-    through. Only hashes of lines are shuffled, and the text only if ``clean_text`` is used.
+    Rows equal in id and text count as one document, and all get its result. No rows give no rows,
+    and other columns pass through. Only hashes of lines are shuffled, and the text only if
+    ``clean_text`` is used.
     """
     host = F.xxhash64(F.col(host_column).isNull(), host_column)
     key = F.struct(host.alias("host"), document_key(id_column, text_column).alias("document"))

@@ -38,8 +38,8 @@ def mix_sources(
 
     Null is a source of its own. A null or negative size or weight counts as 0, as does a missing
     weight, and repeated weights add up. Rows equal in source and ``draw_columns`` are taken or left
-    together. A source of size 0 isn't taken. Other columns pass through, and are shuffled only if
-    the sources are too many to broadcast.
+    together. A source of size 0 isn't taken, and no rows give no rows. Other columns pass through,
+    and are shuffled only if the sources are too many to broadcast.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")

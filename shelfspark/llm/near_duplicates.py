@@ -64,7 +64,8 @@ def group_near_duplicates(
 
     Null, empty and blank texts have the fingerprint 0, and are linked like any other. A null id
     links its neighbours too, but comes last, and a group of only such rows has a null component.
-    Other columns pass through. The last three settings bound memory, and change no result.
+    No rows give no rows, and other columns pass through. The last three settings bound memory, and
+    change no result.
     """
     key = document_key(id_column, text_column)
     groups = _groups(

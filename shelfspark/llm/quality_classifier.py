@@ -83,8 +83,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, from the whole text and nothing else.
 
-    Null, empty and blank texts all score as the zero vector does. Other columns pass through, and
-    there is no shuffle.
+    Null, empty and blank texts all score as the zero vector does. Repeated rows score alike, and no
+    rows give no rows. Other columns pass through, and there is no shuffle.
     """
     return docs.withColumn("score", per_text(model.score, text_column, pa.float64()))
 

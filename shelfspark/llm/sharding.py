@@ -41,8 +41,9 @@ def assign_shards(
     gets a shard to itself, and no shard is empty unless there are fewer groups than shards.
 
     Null is a group of its own, and a size that is null or below 1 counts as 1. Repeated rows get
-    consecutive slots. Other columns pass through and are shuffled once, so pass only those needed.
-    ``cells_per_pass`` bounds the rows that one pass of the search fetches, and changes no result.
+    consecutive slots, and no rows give no rows. Other columns pass through and are shuffled once,
+    so pass only those needed. ``cells_per_pass`` bounds the rows that one pass of the search
+    fetches, and changes no result.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

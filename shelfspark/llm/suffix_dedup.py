@@ -64,7 +64,8 @@ def remove_repeated_passages(
     the input, never cross documents, and don't count when repeated within one.
 
     Ids are integers. A null text counts as empty. Rows of equal id remove nothing from each other,
-    and a row with a null id neither loses nor removes anything. Other columns pass through.
+    and a row with a null id neither loses nor removes anything. No rows give no rows, and other
+    columns pass through.
 
     A task holds one bin of about ``bin_suffixes`` at a time, and sorts it in buckets of about
     ``bucket_suffixes``. Equal runs are settled before the shuffle, so copies make no bin large, and

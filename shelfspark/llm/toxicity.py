@@ -151,7 +151,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, of the whole text and nothing else. There is no shuffle.
 
-    Null, empty and wordless texts all get one score. Other columns pass through.
+    Null, empty and wordless texts all get one score, as do equal texts in repeated rows. No rows
+    give no rows, and other columns pass through.
     """
     return docs.withColumn("score", per_text(model.score, text_column, pa.float64()))
 
@@ -171,7 +172,7 @@ def calibrate_thresholds(
     The threshold minimizes the cost of errors: a false alarm costs ``default`` and a miss costs
     ``1 - default``, which makes ``default`` the best choice for perfectly calibrated scores. Moving
     away from it costs ``pull`` per unit, so a language with few labels stays near it. Null is a
-    language of its own.
+    language of its own, and of equally costly thresholds the lowest wins.
     """
     labels, count = materialize_counted(one_label_each(labels, id_column, label_column))
     scored = scored.select(id_column, language_column, "score").toDF("id", "language", "score")

@@ -13,7 +13,8 @@ import pytest
 
 from shelfspark.llm import queries
 from shelfspark.llm.labelled import draw_sample, one_label_each
-from shelfspark.llm.quality_classifier import fit_quality, score_quality
+from shelfspark.llm.quality_classifier import QualityModel, fit_quality, score_quality
+from shelfspark.llm.tokens import token_hashes
 from shelfspark.llm.toxicity import (
     ToxicityModel,
     calibrate_thresholds,
@@ -135,3 +136,43 @@ def test_without_both_labels_every_text_scores_the_same(spark, rows, labels):
     assert rows_of(toxicity) == [(0.0, False)] * len(rows)
     quality = score_quality(docs, fit_quality(docs, labels)).select("score")
     assert rows_of(quality) == [(0.5,)] * len(rows)
+
+
+def test_toxicity_scores_match_a_plain_forward_pass():
+    def buckets(word: str) -> list[int]:
+        return [int(token_hashes(part.encode())[0]) >> 34 for part in (word, word[:4], word[:6])]
+
+    chance, words = np.random.default_rng(0), prose(random.Random(0), 40, 10**8).split()
+    known = sorted({bucket for word in words[:30] for bucket in buckets(word)})
+    widths = np.array([1, 2, 3, 3])
+    model = ToxicityModel.untrained(np.array(known, np.int32), 5, widths, chance)
+    for weights in (model.embeddings[:-1], model.filter_biases, model.weights):
+        weights[:] = chance.normal(0, 0.5, weights.shape)
+
+    table, blank = dict(zip(known, model.embeddings)), np.zeros(5)
+    vectors = [sum(table.get(bucket, blank) for bucket in buckets(word)) for word in words]
+    vectors += [blank] * 3
+    logit = model.bias
+    for width, taps, bias, weight in zip(widths, model.filters, model.filter_biases, model.weights):
+        windows = (np.concatenate(vectors[at : at + width]) for at in range(len(words) + 1))
+        logit += weight * max(0, *(window @ taps[: len(window)] + bias for window in windows))
+    assert model.score(" ".join(words).encode()) == pytest.approx(1 / (1 + math.exp(-logit)), 1e-5)
+
+
+def test_quality_scores_match_a_plain_forward_pass():
+    def gram_hash(gram: str) -> int:
+        value = 0
+        for character in gram:
+            value = ((value ^ value >> 15) + ord(character) + 1) * 0x9E3779B1 % 2**32
+        return value
+
+    words, hashes = [*prose(random.Random(0), 30, 10**6).split(), "a", "a"], []
+    for before, word in zip([None, *words], words):
+        hashes += [int(token_hashes(word.encode())[0]) >> 32] + [0] * 3 * (word == before)
+        marked = f"\0{word}\0"
+        grams = (marked[at : at + n] for n in (2, 3, 4) for at in range(len(marked) - n + 1))
+        hashes += map(gram_hash, grams)
+    logits, biases = np.random.default_rng(0).normal(0, 9, (2, 1 << 19)), np.array([0.1, -0.2])
+    bad, good = sum(logits[:, value >> 13] for value in hashes) / (len(hashes) + 200) + biases
+    score = QualityModel(logits, biases, range(2, 5)).score(" ".join(words).encode())
+    assert score == pytest.approx(1 / (1 + math.exp(bad - good)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 from shelfspark.llm import queries
@@ -54,6 +55,25 @@ def test_only_a_hosts_own_frequent_lines_are_removed(spark):
     assert_extras_survive(cleaned)
 
 
+def test_line_removal_matches_brute_force(spark):
+    def normalised(line: str) -> str:
+        return " ".join(words_of(re.sub("[0-9]+", "0", line.lower())))
+
+    chance, spellings = random.Random(3), [str, str.upper, lambda line: f" {line}\t "]
+    stock = [prose(chance, 4) + " 7" * (at % 3) for at in range(60)] + ["", "no 1", "No 22"]
+    texts = [[chance.choice(spellings)(s) for s in chance.sample(stock, 6)] for _ in range(150)]
+    counts = Counter((at % 3, n) for at, text in enumerate(texts) for n in {*map(normalised, text)})
+    expected = []
+    for at, lines in enumerate(texts):
+        kept = [s for s in lines if not normalised(s) or counts[at % 3, normalised(s)] <= 5]
+        left, before = (len(words_of(" ".join(some))) for some in (kept, lines))
+        expected.append((at, "\n".join(kept), 6 - len(kept), left, left < max(10, 0.3 * before)))
+    rows = [(at, "\n".join(lines), "en", str(at % 3)) for at, lines in enumerate(texts)]
+    columns = ["doc_id", "clean_text", "n_lines_removed", "n_words_left", "depleted"]
+    assert_same_rows(rows_of(remove_frequent_lines(documents(spark, rows))[columns]), expected)
+    assert 20 < sum(row[-1] for row in expected) < 130
+
+
 def test_a_line_of_many_documents_goes_however_large_the_host(spark):
     chance = random.Random(2)
     footer, quotation = prose(chance, 12), prose(chance, 12)

@@ -73,5 +73,17 @@ def test_the_seed_decides_which_documents_fill_a_partial_epoch(spark):
     assert len(one) == len(other) == 50 and one != other
 
 
+def test_the_query_takes_each_sources_target_in_whole_documents(spark, medium_data):
+    docs = {d.doc_id: d for d in queries.read_table(spark, medium_data, "documents").collect()}
+    taken, longest = Counter(), Counter()
+    for row in queries.source_mix(spark, medium_data).collect():
+        assert row.size == len(words_of(docs[row.doc_id].text))
+        assert row.taken in [times * row.size for times in range(4)]
+        source = docs.pop(row.doc_id).source, row.target
+        taken[source] += row.taken
+        longest[source] = max(longest[source], row.size)
+    assert not docs and all(abs(taken[s] - s[1]) <= longest[s] / 2 + 1 for s in taken)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(queries.mix_by_words(documents(spark, []))) == []
