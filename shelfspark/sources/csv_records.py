@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from shelfspark.functions.csv_fields import has_sound_quotes, with_typed_fields
 from shelfspark.operators.joins import stack
-from shelfspark.scratch import materialize_measured
+from shelfspark.scratch import materialize_measured, scratch_root
 from shelfspark.session import task_count
 
 _SPLIT = ["file", "start"]
@@ -74,9 +74,10 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     They have a session of their own, in which both passes get the same splits even if executors
     come and go meanwhile.
     """
+    scratch_root(spark)
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
-        if session.conf.get(key, None) != value:
+        if session.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.files.minPartitionNum", task_count(spark))
     quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))

@@ -197,8 +197,10 @@ class Commit(Snapshot):
             written = [f"{written[0]}/{n}" for n in self.files.names_in(target) if "=" in n]
             if _NULL_PARTITION in map(value_of, written):
                 raise ValueError(f"some rows of {name} have no {state.partition_by[0]}")
-        self._set_partitions(name, [*state.partitions, *written])
         added = self._scan(name, replace(state, source=None, partitions=written))
+        # Without a partition column, even no rows leave a file. They are not to count as a change.
+        if state.partition_by or state.changed == self.number or not added.isEmpty():
+            self._set_partitions(name, [*state.partitions, *written])
         return added.select(*map(catalog.quoted, state.schema.fieldNames()))
 
     def append_missing(self, name: str, rows: DataFrame, key: str) -> DataFrame:

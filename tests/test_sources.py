@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators.constraints import ConstraintViolation
 from shelfspark.schema import ORDERS, PRODUCTS, STORES
 from shelfspark.scratch import materialize, scratch_folder, scratch_root
+from shelfspark.sources import catalog
 from shelfspark.sources.csv_files import export_csv, read_csv
 from shelfspark.sources.policy import allowed_categories, read_policy_files
 from shelfspark.sources.sql_catalog import register_table, register_views
@@ -59,6 +61,25 @@ def test_replacing_partitions_leaves_the_others_in_place(spark, warehouse):
         commit.append("a", split(spark.range(1).select(F.lit(None).cast("long").alias("id"))))
 
 
+def test_appending_no_rows_is_no_change(spark, warehouse):
+    warehouse.publish("a", spark.range(2))
+    before = warehouse.state("a")
+    with warehouse.commit() as commit:
+        commit.append_missing("a", spark.range(2), "id")
+    assert warehouse.state("a") == before
+
+
+def test_a_stop_between_pointer_and_catalog_is_mended_later(spark, warehouse, monkeypatch):
+    warehouse.publish("a", spark.range(2))
+    register_table(warehouse, "a", "mended")
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(catalog, "create_view", Mock(side_effect=InterruptedError))
+        warehouse.publish("a", spark.range(5).withColumn("id", F.col("id").cast("int")))
+    assert spark.table("mended.a").count() == 2
+    register_table(Warehouse(spark, warehouse.root), "a", "mended")
+    assert spark.table("mended.a").count() == 5
+
+
 def test_an_unknown_table_is_named_in_the_error(warehouse):
     with pytest.raises(LookupError, match="no table orders"):
         warehouse.read("orders")
