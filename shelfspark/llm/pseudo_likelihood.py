@@ -18,7 +18,7 @@ from __future__ import annotations
 import heapq
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import accumulate, groupby
@@ -28,17 +28,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfspark.functions.draws import DEFAULT_SEED
 from shelfspark.functions.measures import total_of
-from shelfspark.llm.arrays import HashIndex, per_text, ragged_range, reuse_freed_memory
+from shelfspark.llm.arrays import HashIndex, changes, ragged_range, reuse_freed_memory, runs
 from shelfspark.llm.columns import attach, document_key, or_empty
 from shelfspark.llm.tokens import PIECE_BYTES, token_hashes
 from shelfspark.operators.joins import join_dimension
 from shelfspark.scratch import materialize, materialize_measured
 
 _TOKENS_PER_COUNT = 1 << 21
-_TOKENS_AT_ONCE = 1024
+_TOKENS_AT_ONCE = 8192
 _SHUFFLED_EXAMPLES = 1 << 17
 _BATCH_EXAMPLES = 512
 _TOP_NODES = 64
@@ -48,6 +49,8 @@ _WEIGHTS_PER_SLICE = 1 << 13
 _UNSEEN_COUNT = 0.5
 # Spark adds log-probabilities as whole numbers of this unit, so their order doesn't change a score.
 _NAT_UNIT = 2.0**-26
+_EDGE_WORD = uuid.uuid4().hex.encode()
+(_EDGE_TOKEN,) = token_hashes(_EDGE_WORD)
 _SCORE = pa.struct(
     [
         ("n_tokens", pa.int64()),
@@ -131,12 +134,6 @@ class Vocabulary:
         found = self.hashes.find(tokens)
         return np.where(found < len(self.hashes), found, found + tokens % self.classes)
 
-    def paths(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The length of each token's path, and the nodes and signs of all of them in a row."""
-        lengths = self.path_lengths.take(tokens)
-        steps = ragged_range(self.path_starts.take(tokens), lengths)
-        return lengths, self.nodes.take(steps), self.signs.take(steps)
-
 
 @dataclass(frozen=True)
 class WindowNetwork:
@@ -178,33 +175,57 @@ class WindowNetwork:
         shape = len(tokens), 2 * self.reach + 1
         return np.ndarray(shape, padded.dtype, padded, strides=padded.strides * 2)
 
+    def windows_of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of several texts, with each one's middle token and the number of its text."""
+        # A word that no text can have stands for the edges between them.
+        tokens = token_hashes((b" " + (_EDGE_WORD + b" ") * self.reach).join(texts))
+        is_edge = tokens == _EDGE_TOKEN
+        inside = np.flatnonzero(~is_edge)
+        owners = (inside - np.arange(len(inside))) // self.reach
+        return self.windows(tokens, is_edge)[inside], tokens.view(np.int64)[inside], owners
+
     def log_likelihood(self, windows: np.ndarray) -> float:
-        """The summed log-probability of the middle tokens, with those of the tail as if unseen."""
-        targets = windows[:, self.reach]
-        lengths, nodes, signs = self.vocabulary.paths(targets)
-        _, hidden = self._hidden(windows)
-        vectors = self.layers()[2].take(nodes, axis=0)
-        margins = np.einsum("ij,ij->i", vectors, np.repeat(hidden, lengths, axis=0)) * signs
+        return float(self.log_probabilities(windows).sum())
+
+    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """The log-probability of each middle token, with those of the tail as if unseen."""
+        vocabulary, tree = self.vocabulary, self.layers()[2]
+        order, walkers = _longest_first(vocabulary.path_lengths.take(windows[:, self.reach]))
+        windows = windows.take(order, axis=0)
+        targets, (_, hidden) = windows[:, self.reach], self._hidden(windows)
         # One over the probability of each decision. A token's are multiplied, and logged once.
-        odds_against = (np.exp(-margins) + 1).astype(float)
-        losses = np.log(np.multiply.reduceat(odds_against, np.cumsum(lengths) - lengths))
-        return float((self.vocabulary.log_shares.take(targets) - losses).sum())
-
-    def score(self, text: bytes) -> tuple[int, float, np.ndarray, np.ndarray]:
-        """A text's token count and ``log_likelihood``, and its tail tokens with their counts."""
-        tokens = token_hashes(text).view(np.int64)
-        windows = self.windows(tokens)
-        firsts = range(0, len(windows), _TOKENS_AT_ONCE)
-        blocks = (windows[first : first + _TOKENS_AT_ONCE] for first in firsts)
-        tail = tokens[windows[:, self.reach] >= len(self.vocabulary.hashes)]
-        return len(windows), math.fsum(map(self.log_likelihood, blocks)), *np.unique_counts(tail)
+        starts, odds_against = vocabulary.path_starts.take(targets), np.ones(len(windows))
+        for step, count in enumerate(walkers.tolist()):
+            vectors = tree.take(vocabulary.nodes[step:].take(starts[:count]), axis=0)
+            margins = np.einsum("ij,ij->i", vectors, hidden[:count])
+            margins *= -vocabulary.signs[step:].take(starts[:count])
+            odds_against[:count] *= np.exp(margins) + 1
+        found = np.empty(len(windows))
+        found[order] = vocabulary.log_shares.take(targets) - np.log(odds_against)
+        return found
+
+    def score(self, texts: list[bytes]) -> pa.StructArray:
+        """Each text's token count and ``log_likelihood``, and its tail tokens with their counts."""
+        windows, tokens, owners = self.windows_of(texts)
+        each = np.empty(len(windows))
+        for first in range(0, len(windows), _TOKENS_AT_ONCE):
+            some = slice(first, first + _TOKENS_AT_ONCE)
+            each[some] = self.log_probabilities(windows[some])
+        totals = [np.bincount(owners, weights, len(texts)) for weights in (None, each)]
+
+        tail = np.flatnonzero(windows[:, self.reach] >= len(self.vocabulary.hashes))
+        tail = tail[np.lexsort((tokens[tail], owners[tail]))]
+        firsts, times = runs(changes(owners[tail], tokens[tail]))
+        borders = owners[tail[firsts]].searchsorted(np.arange(len(texts) + 1))
+        lists = [pa.ListArray.from_arrays(borders, flat) for flat in (tokens[tail[firsts]], times)]
+        return pa.StructArray.from_arrays([*totals, *lists], _SCORE.names).cast(_SCORE)
 
     def learn(self, windows: np.ndarray, rate: float) -> None:
         """One step up the gradient of a batch's log-likelihood."""
         embeddings, mixer, tree = self.layers()
         vocabulary, (top_signs, lower_lengths) = self.vocabulary, self.vocabulary.parted
-        lengths = lower_lengths.take(windows[:, self.reach])
-        windows = windows.take(np.argsort(-lengths, kind="stable"), axis=0)
+        order, walkers = _longest_first(lower_lengths.take(windows[:, self.reach]))
+        windows = windows.take(order, axis=0)
         targets, (inputs, hidden) = windows[:, self.reach], self._hidden(windows)
 
         # Half of all decisions are at the top of the tree, where matrix products serve a batch.
@@ -216,16 +237,13 @@ class WindowNetwork:
         visits = np.maximum(np.ones(len(windows), np.float32) @ on_path, 1)
         top += (hidden.T @ errors * (rate / 2 / np.sqrt(visits))).T
 
-        # The longest paths come first, so each step of the rest is taken by a prefix of the batch.
-        walkers = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        starts = vocabulary.path_starts.take(targets)
-        steps = np.concatenate([starts[:count] + step for step, count in enumerate(walkers)])
+        owners = ragged_range(np.zeros_like(walkers), walkers)
+        steps = np.arange(len(walkers)).repeat(walkers) + vocabulary.path_starts[targets][owners]
         nodes, signs = vocabulary.nodes.take(steps).astype(int), vocabulary.signs.take(steps)
-        vectors = tree.take(nodes, axis=0)
-        repeated = np.concatenate([hidden[:count] for count in walkers])
+        vectors, repeated = tree.take(nodes, axis=0), hidden.take(owners, axis=0)
         errors = rate / 2 * (signs - np.tanh(np.einsum("ij,ij->i", vectors, repeated) / 2))
         vectors *= errors[:, None]
-        for end, count in zip(np.cumsum(walkers), walkers):
+        for end, count in zip(accumulate(walkers.tolist()), walkers.tolist()):
             hidden_steps[:count] += vectors[end - count : end]
 
         hidden_steps *= np.square(1 - np.abs(hidden))
@@ -313,8 +331,13 @@ def score_pseudo_likelihood(
     is null or repeated. Other columns pass through. Only the hashes of each text's distinct tail
     tokens are shuffled, and the text only if it is used afterwards.
     """
-    key = document_key(id_column, text_column)
-    score = per_text(model.network.score, text_column, _SCORE)
+    key, network = document_key(id_column, text_column), model.network
+
+    def score_all(texts):
+        reuse_freed_memory()
+        return pa.concat_arrays([*map(network.score, _lots(text.as_py() for text in texts))])
+
+    score = F.arrow_udf(score_all, from_arrow_type(_SCORE))(or_empty(text_column).cast("binary"))
     scores = docs.select(key.alias("key"), score.alias("score")).select("key", "score.*")
     scores = materialize(scores.withColumn("row", F.monotonically_increasing_id()), columnar=True)
 
@@ -341,33 +364,29 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[bytes]:
     return (text.as_py() for batch in batches for text in batch[0])
 
 
-def _tokens_of_texts(texts: Iterable[bytes], separator: bytes) -> Iterator[np.ndarray]:
-    """The tokens of many short texts at a time, which takes half as long as one by one."""
-    lot = PIECE_BYTES // 4
-    for is_short, run in groupby(filter(None, texts), lambda text: len(text) < lot):
-        yield from map(token_hashes, _gathered(run, lot, separator.join) if is_short else run)
+def _lots(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The texts in order, and many short ones at a time, which takes half as long as one by one."""
+    lot, size = [], 0
+    for text in texts:
+        if lot and size + len(text) > PIECE_BYTES // 2:
+            yield lot
+            lot, size = [], 0
+        lot.append(text)
+        size += len(text) + 4 * len(_EDGE_WORD)
+    yield lot
 
 
-def _windows_of_texts(network: WindowNetwork, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
-    """The texts' windows. A word that no text can have stands for the edges between them."""
-    word = uuid.uuid4().hex.encode()
-    (marker,) = token_hashes(word)
-    for tokens in _tokens_of_texts(texts, b" " + (word + b" ") * network.reach):
-        is_edge = tokens == marker
-        yield network.windows(tokens, is_edge).take(np.flatnonzero(~is_edge), axis=0)
-
-
-def _gathered(parts: Iterable, size: int, join: Callable = np.concatenate) -> Iterator:
-    """The parts, joined until each result has a length of ``size`` or the input ends."""
+def _gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The arrays, joined until each result has ``size`` rows or the input ends."""
     held, count = [], 0
-    for part in parts:
-        held.append(part)
-        count += len(part)
+    for array in arrays:
+        held.append(array)
+        count += len(array)
         if count >= size:
-            yield join(held)
+            yield np.concatenate(held)
             held, count = [], 0
     if count:
-        yield join(held)
+        yield np.concatenate(held)
 
 
 def _count_vocabulary(
@@ -376,7 +395,8 @@ def _count_vocabulary(
     """The vocabulary, the counts of the tail's tokens, how many those are, and all counts' sum."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes in _gathered(_tokens_of_texts(_texts(batches), b" "), _TOKENS_PER_COUNT):
+        joined = map(b" ".join, _lots(_texts(batches)))
+        for hashes in _gathered(map(token_hashes, joined), _TOKENS_PER_COUNT):
             tokens, counts = np.unique(hashes.view(np.int64), return_counts=True)
             yield pa.record_batch({"token": tokens, "count": counts})
 
@@ -416,8 +436,8 @@ def _descend(
 ) -> Iterator[pa.RecordBatch]:
     # An unpickled array has a dtype object of its own, with which np.add.at is ten times slower.
     network = replace(start, weights=start.weights.view(np.float32).copy())
-    examples = 0
-    for windows in _gathered(_windows_of_texts(network, block), _SHUFFLED_EXAMPLES):
+    lots, examples = (network.windows_of(lot)[0] for lot in _lots(block)), 0
+    for windows in _gathered(lots, _SHUFFLED_EXAMPLES):
         order = chance.permutation(len(windows))
         for first in range(0, len(order), _BATCH_EXAMPLES):
             network.learn(windows.take(order[first : first + _BATCH_EXAMPLES], axis=0), rate)
@@ -450,9 +470,17 @@ def _mean_step(steps: DataFrame, weights: np.ndarray) -> np.ndarray:
     return mean
 
 
+def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of some paths in which a prefix takes each step, and the length of each prefix."""
+    order = np.argsort(-lengths.astype(np.int8), kind="stable")
+    return order, len(lengths) - np.bincount(lengths).cumsum()[:-1]
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray, factors=1) -> None:
     """Add each row's steps over the root of their number, so that busy rows don't overshoot."""
-    factors = factors / np.sqrt(np.bincount(rows).take(rows).astype(np.float32))
+    visits = np.zeros(len(table), np.float32)
+    np.add.at(visits, rows, np.float32(1))
+    factors = factors / np.sqrt(visits.take(rows))
     # Taken as complex numbers, the weights are added two at a time.
     pairs = table.view(np.complex64)
     cells = np.arange(pairs.shape[1])[:, None] + rows * pairs.shape[1]

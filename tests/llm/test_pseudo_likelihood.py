@@ -137,7 +137,8 @@ def test_trained_scores_match_a_plain_loop(spark, model):
     for at in range(2, len(leaves) - 2):
         inputs = np.concatenate([embeddings[leaves[at + side]] for side in (-2, -1, 1, 2)])
         hidden = [1, *(unit / (1 + abs(unit)) for unit in (inputs @ mixer)[1:])]
-        for node, sign in zip(*vocabulary.paths(np.array([leaves[at]]))[1:]):
+        path = vocabulary.path_starts[leaves[at]] + np.arange(vocabulary.path_lengths[leaves[at]])
+        for node, sign in zip(vocabulary.nodes[path], vocabulary.signs[path]):
             total -= math.log1p(math.exp(-sign * sum(hidden * tree[node])))
     assert likelihoods(spark, model, [text]) == [pytest.approx(total, rel=1e-5)]
 
