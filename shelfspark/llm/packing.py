@@ -2,8 +2,8 @@
 
 Each task packs its documents as they stream by, with a fixed number of open windows. A piece goes
 into the window that it fills best. If it fits none, the fullest is emitted to make room for a new
-one. The windows that are open when the tasks end are merged by the same rule, a few tasks' worth at
-a time, until one task holds the last of them. Only those leftovers are ever shuffled.
+one. The windows that are open when the tasks end are merged by the same rule, about a thousand in
+each task, which leaves at most one to the next merge. Only those leftovers are ever shuffled.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from shelfspark.llm.encoding import Encoder, Tokenizer, lots, shared_encoder, utf8_bytes
 from shelfspark.operators.joins import stack
-from shelfspark.scratch import materialize, materialize_measured
+from shelfspark.scratch import materialize_measured
 
 ID_BYTES = 4
 
-_TASKS_PER_MERGE = 64
+_WINDOWS_PER_MERGE = 1024
 _SEQUENCES_PER_BATCH = 256
 # A sequence id holds, from the top, its merge level, its task and its number in that task.
 _LEVEL_SHIFT, _TASK_SHIFT = 58, 32
@@ -148,25 +148,27 @@ def pack_documents(
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_id = level << _LEVEL_SHIFT | TaskContext.get().partitionId() << _TASK_SHIFT
             packer = BestFit(capacity, open_windows, max_padding)
-            windows = _windows(packer, read(batches), is_last)
+            windows = _windows(packer, read(batches), level > 0, is_last)
             sequences = (_as_row(at, *window) for at, window in enumerate(windows, first_id))
             while some := list(islice(sequences, _SEQUENCES_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, schema)
 
         return rows.mapInArrow(pack, from_arrow_schema(schema))
 
-    documents = packed(rows, lambda batches: _documents(batches, encoder(), end_id), 0, False)
-    stored, measured = materialize_measured(documents, columnar=True, open=F.count_if(is_open))
-    closed, tasks = [stored.where(~is_open)], math.ceil(measured["open"] / open_windows)
-    while tasks:
-        tasks //= _TASKS_PER_MERGE
+    sequences = packed(rows, lambda batches: _documents(batches, encoder(), end_id), 0, False)
+    closed = []
+    while True:
+        stored, measured = materialize_measured(sequences, columnar=True, open=F.count_if(is_open))
+        closed.append(stored.where(~is_open))
+        tasks = math.ceil(measured["open"] / _WINDOWS_PER_MERGE)
+        if not tasks:
+            break
         pieces = pieces_of(stored.where(is_open))
-        pieces = pieces.repartition(tasks + 1, "sequence_id") if tasks else pieces.repartition(1)
+        pieces = pieces.repartition(tasks, "sequence_id") if tasks > 1 else pieces.repartition(1)
         # In a scattered order, small pieces keep arriving to fill the gaps that large ones leave.
         pieces = pieces.sortWithinPartitions(F.xxhash64("sequence_id", "offset"))
         pieces = pieces.select("doc_id", "start", "doc_tokens", "token_ids")
-        stored = materialize(packed(pieces, _pieces, len(closed), not tasks), columnar=True)
-        closed.append(stored.where(~is_open))
+        sequences = packed(pieces, _pieces, len(closed), tasks == 1)
     return stack(*closed).select("sequence_id", "n_tokens", _padded(capacity, pad_id), "pieces")
 
 
@@ -191,13 +193,13 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
 
 
 def _windows(
-    packer: BestFit, pieces: Iterable[Piece], is_last: bool
+    packer: BestFit, pieces: Iterable[Piece], is_merge: bool, is_last: bool
 ) -> Iterator[tuple[Window, bool]]:
     """A task's windows, each with whether it is still open and so left to the next merge."""
     for piece in pieces:
         yield from ((window, False) for window in packer.add(piece))
-    if is_last:
-        yield from ((window, False) for window in packer.close_all())
+    for window in packer.close_all() if is_merge else ():
+        yield window, window.room > packer.max_padding and not is_last
     yield from ((window, True) for window in packer.windows)
 
 

@@ -53,7 +53,7 @@ def test_space_and_padding_stay_bounded(sizes, capacity, open_windows, max_paddi
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_sequences_hold_every_token_once_after_several_merges(spark, monkeypatch, name):
-    monkeypatch.setattr(packing, "_TASKS_PER_MERGE", 3)
+    monkeypatch.setattr(packing, "_WINDOWS_PER_MERGE", 3)
     rows = [*enumerate([*jumbles(4, 900), prose(random.Random(1), 100_000)]), *ODD_ROWS]
     docs, tokenizer = documents(spark, rows, partitions=10), Tokenizer.load(name)
     sequences, again = (
