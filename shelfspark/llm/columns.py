@@ -11,8 +11,13 @@ from shelfspark.operators.joins import broadcast_if_small, join_dimension, unuse
 
 # In Java's patterns, white space is just the blank and the characters 9 to 13.
 WORD = r"\S+"
-# A run of letters, marks and digits in any script.
-TERM = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, Kana and Han.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+)
+# A run of letters, marks and digits in any script, or in those scripts a single one.
+TERM = rf"[[a-z][\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{M}}\p{{N}}]"
 
 
 def or_empty(text: Column | str) -> Column:

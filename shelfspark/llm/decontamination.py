@@ -90,7 +90,7 @@ def find_contamination(
     an edited one if its fingerprint is within ``radius``. A shingle weighs one over the number of
     items that have it, so a template that many items share counts for little. An item shorter than
     a shingle must occur whole. Null and wordless texts match nothing, and items with the same words
-    are one item with the least id.
+    are one item with the least id. In a script without spaces, each character counts as a word.
 
     The items are broadcast in batches of about ``index_bytes``, each of which costs one scan of the
     documents. An item takes about 50 kB at radius 11, 7 kB at 7, and 0.4 kB at 3. Every near

@@ -137,3 +137,12 @@ def test_empty_tables_flag_nothing(spark):
     no_items = flag_contaminated(documents(spark, ODD_ROWS), frame(spark, [], ITEMS))
     assert rows_of(no_items.select("n_items")) == [(0,)] * len(ODD_ROWS)
     assert rows_of(flag_contaminated(documents(spark, []), frame(spark, [(1, "a b")], ITEMS))) == []
+
+
+def test_items_are_found_inside_text_without_spaces(spark):
+    # Made-up questions in Chinese, Japanese and Thai.
+    items = ["长江和黄河哪一条河流的流域面积更大一些", "つぎのうちカタカナはどれですか", "แมวมีกี่ขา"]
+    texts = [f"他问道{items[0]}我不知道", f"abc{items[1]}と聞いた", f"ถามว่า{items[2]}ครับ", "长江很长"]
+    benchmark = frame(spark, enumerate(items), ITEMS)
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    assert dict(rows_of(flagged.select("doc_id", "item_id"))) == {0: 0, 1: 1, 2: 2, 3: None}
