@@ -47,11 +47,11 @@ def near_links(
     """Links that connect exactly what the pairs within ``radius`` connect, without listing them.
 
     ``fingerprints`` is one column of ``count`` distinct longs. More ``partitions`` mean fewer
-    probes but more candidates; the default keeps thresholds near 1, and two suit billions of
-    fingerprints. A crowded key is cut into tiles of about ``tile_rows`` entries and as many probes,
-    which are all verified. Neither setting changes what is connected.
+    probes but more candidates; by default they follow from ``count``. A crowded key is cut into
+    tiles of about ``tile_rows`` entries and as many probes, which are all verified. Neither setting
+    changes what is connected.
     """
-    partitions = partitions or max(2, math.ceil((radius + 1) / 2))
+    partitions = partitions or cheapest_partitions(count, radius)
     if not 2 <= partitions <= _BITS or radius < 0:
         raise ValueError(f"there must be 2 to {_BITS} partitions, and a radius of 0 or more")
     tasks = task_count(fingerprints.sparkSession)
@@ -82,6 +82,18 @@ def near_links(
     return dealt.mapInArrow(verify, LINKS)
 
 
+def cheapest_partitions(count: int, radius: int) -> int:
+    """As many partitions as keep thresholds near 1, or fewer once candidates outweigh probes."""
+
+    def cost(partitions: int) -> float:
+        width = _BITS // partitions
+        balls = (range((radius + 1 + part) // partitions) for part in range(partitions))
+        probes = sum(math.comb(width, far) for ball in balls for far in ball)
+        return probes * (_PROBE_COST + count / 2 ** (_BITS / partitions))
+
+    return min(range(2, max(2, math.ceil((radius + 1) / 2)) + 1), key=cost)
+
+
 def correlated_partitions(together: np.ndarray, count: int, partitions: int) -> list[list[int]]:
     """Partitions of nearly equal size, each grown by the bit most correlated with its members.
 

@@ -12,6 +12,7 @@ from shelfspark.llm.components import connected_components
 from shelfspark.llm.hamming_search import (
     Layout,
     allocate_thresholds,
+    cheapest_partitions,
     correlated_partitions,
     near_links,
 )
@@ -125,3 +126,9 @@ def test_the_sample_corpus_matches_brute_force(spark, small_data):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(drop_near_duplicates(documents(spark, []), 4, 4)) == []
+
+
+def test_billions_of_fingerprints_get_fewer_and_wider_partitions():
+    counts = (0, 10**8, 10**10)
+    assert [cheapest_partitions(count, radius=4) for count in counts] == [3, 3, 2]
+    assert [cheapest_partitions(count, radius=0) for count in counts] == [2, 2, 2]
