@@ -14,13 +14,17 @@ from shelfspark.llm.decontamination import flag_contaminated
 from shelfspark.llm.mixing import repeat_rows
 from shelfspark.llm.near_duplicates import drop_near_duplicates
 from shelfspark.llm.sharding import assign_shards
+from shelfspark.operators.joins import unused_name
 from shelfspark.scratch import materialize
 
 _USED = ("doc_id", "text", "lang", "source")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that reach their language's threshold. Without toxic labels all stay."""
+    """Drop the documents that reach their language's threshold. Without toxic labels all stay.
+
+    Null and empty texts are judged like any other, by the score of a text without words.
+    """
     labels = queries.read_table(spark, sf_dir, "labels")
     return keeping_columns(
         docs, _USED, lambda rows: queries.judge_toxicity(rows, labels).where("NOT toxic")
@@ -46,8 +50,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``size``, ``shard`` and ``slot``. A text's repeats share a shard."""
-    return assign_shards(docs.withColumn("size", queries.record_bytes()), queries.SHARDS)
+    """Add each row's ``size``, ``shard`` and ``slot``. A text's repeats share a shard.
+
+    Null and empty texts have only a record's overhead. If the documents have a ``size`` of their
+    own, it stays, and the new one is called ``_size``.
+    """
+    size = unused_name("size", docs) if "size" in map(str.lower, docs.columns) else "size"
+    sized = docs.withColumn(size, queries.record_bytes())
+    return assign_shards(sized, queries.SHARDS, size_column=size)
 
 
 STAGES = [

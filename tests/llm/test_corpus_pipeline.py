@@ -46,6 +46,14 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
     assert [round(counts[f"source {n}"] / counts["source 2"]) for n in range(3)] == [2, 3, 1]
     assert sharded.select("shard", "slot").distinct().count() == mixed.count()
     assert sharded.select("shard").distinct().count() == 24
+    assert set(rows_of(sharded.drop("_size", "shard", "slot"))) == set(rows_of(mixed))
+
+
+def test_a_very_long_text_comes_through_whole(spark, tmp_path):
+    text = prose(random.Random(1), 150_000)
+    docs = documents(spark, [(1, text, "en", "a")])
+    data_dir = write_folder(spark, tmp_path, docs, [(1, 0)], [(1, "not a part of that text")])
+    assert rows_of(corpus_pipeline.run(spark, data_dir).select("text", "slot")) == [(text, 0)]
 
 
 def test_empty_tables_give_no_shards(spark, tmp_path):
