@@ -122,7 +122,7 @@ def _by_broadcast(
     findings = F.arrow_udf(describe, _FINDINGS_TYPE)
     found = unused_name("found", docs)
     described = docs.withColumn(found, findings(utf8_bytes(text_column, leading_space=True)))
-    return described.withColumns({name: F.col(found)[name] for name in _FINDINGS}).drop(found)
+    return described.withColumns(_unpacked(F.col(found))).drop(found)
 
 
 def _by_blocks(
@@ -150,8 +150,11 @@ def _by_blocks(
     answers = in_blocks().applyInArrow(ask, "block long, pair long").join(counts, "pair")
     together = in_blocks().cogroup(answers.groupBy("block"))
     findings = materialize(together.applyInArrow(describe, f"{_FINDINGS_TYPE}, key string"), True)
-    # Spark splits the rows of a much copied text among tasks, as it does for any skewed join.
-    return attach(docs, key, findings, lambda found: {name: found[name] for name in _FINDINGS})
+    return attach(docs, key, findings, _unpacked, spread_by=F.struct("*").cast("string"))
+
+
+def _unpacked(found: Column) -> dict[str, Column]:
+    return {name: found[name] for name in _FINDINGS}
 
 
 def _lookup_columns(counts: pa.Table) -> tuple[np.ndarray, ...]:

@@ -64,8 +64,8 @@ def words_of(text: str | None) -> list[str]:
 # What tokenizers and UTF-8 treat specially: kinds of white space, contractions, combining marks,
 # characters of every encoded length, and the strings of special tokens and of byte pieces.
 FRAGMENTS = [
-    *"    \n\n\t\r\x0b\x1c\x85\xa0   　\x00..,,;:!?''-(\"109",
-    *("the", "The", "a", "s", "ll", "'s", "'re", "word", "ing", "é", "é", "́", "с"),
+    *"    \n\n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000\x00..,,;:!?''-(\"109",
+    *("the", "The", "a", "s", "ll", "'s", "'re", "word", "ing", "é", "e\u0301", "\u0301", "с"),
     *("ΟΔΟΣ", "İ", "ﬁ", "二十", "。", "\U0001f6d2", "<|endoftext|>", "<s>", "<unk>", "<0x41>"),
 ]
 

@@ -30,7 +30,7 @@ def by_slicing(doc_id, text, seed, infill, suffix_first, markers) -> tuple:
     return prefix + suffix + middle, "psm", len(text), low, high - low
 
 
-@given(st.text(st.sampled_from("a\x00\x7f\x80é߿ࠀ二￿\U00010000\U0010ffff")))
+@given(st.text(st.sampled_from("a\x00\x7f\x80é\u07ff\u0800二\uffff\U00010000\U0010ffff")))
 def test_word_arithmetic_finds_every_border(text):
     borders = np.array([*accumulate((len(character.encode()) for character in text), initial=0)])
     ends = CodePointEnds(np.frombuffer(text.encode(), np.uint8))
@@ -56,7 +56,7 @@ def test_damaged_text_is_repaired_and_an_empty_table_stays_empty(spark):
     # Made-up bytes that are no UTF-8.
     damaged = spark.range(30).withColumn("text", F.lit(b"\x80a\xe4\xba").cast("string"))
     result = fill_in_middle(damaged, id_column="id").select("n_chars", restored_text())
-    assert set(rows_of(result)) == {(3, "�a�")}
+    assert set(rows_of(result)) == {(3, "\ufffda\ufffd")}
     assert fill_in_middle(documents(spark, [])).collect() == []
 
 
