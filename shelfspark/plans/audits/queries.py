@@ -11,6 +11,7 @@ from shelfspark.schema import PRODUCTS, STAR_TABLES
 from shelfspark.sources.inputs import read_input
 from shelfspark.sources.policy import read_policy
 from shelfspark.sources.star import Star
+from shelfspark.sources.tables import Layout
 from shelfspark.sources.warehouse import working_copy
 
 
@@ -75,7 +76,7 @@ def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_product_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line, store and ledger row that the packs blocked by the policy have reached."""
     warehouse = working_copy(spark, data_dir, *STAR_TABLES)
-    cluster_facts(warehouse, suggested_buckets(warehouse))
+    cluster_facts(warehouse, Layout(suggested_buckets(warehouse), by_product=True))
     register_star(warehouse, "retail_traced")
     withdrawn = catalog_policy_gate(spark, data_dir).select("product_id")
     return recall.trace(Star.from_warehouse(warehouse), withdrawn)

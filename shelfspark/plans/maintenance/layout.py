@@ -13,7 +13,7 @@ from shelfspark.functions.money import MONEY_TOTAL, money_sum
 from shelfspark.operators.joins import stack
 from shelfspark.schema import ORDERS, TRANSACTIONS, Table
 from shelfspark.session import run_together
-from shelfspark.sources.tables import cluster
+from shelfspark.sources.tables import Layout, cluster
 from shelfspark.sources.warehouse import Warehouse
 
 FACT_TABLES = (ORDERS, TRANSACTIONS)
@@ -23,14 +23,10 @@ _BYTES_PER_BUCKET = 1 << 30
 _MIN_BUCKETS, _MAX_BUCKETS = 2, 100_000
 
 
-def cluster_facts(warehouse: Warehouse, order_buckets: int = 0) -> dict[Table, DataFrame]:
-    """Rewrite both fact tables in the layout of ``sources.tables``, and return them as read back.
-
-    Every later write keeps that layout. With ``order_buckets``, the ledger audits need no shuffle
-    and a lookup of an order opens only its bucket, but a store's rows are in that many files.
-    """
+def cluster_facts(warehouse: Warehouse, layout: Layout = Layout()) -> dict[Table, DataFrame]:
+    """Rewrite both fact tables in a layout that later writes keep, and return them as read back."""
     with warehouse.commit() as commit:
-        jobs = [partial(cluster, commit, table, order_buckets) for table in FACT_TABLES]
+        jobs = [partial(cluster, commit, table, layout) for table in FACT_TABLES]
         return dict(zip(FACT_TABLES, run_together(warehouse.spark, jobs)))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from shelfspark.plans.maintenance.layout import FACT_TABLES
 from shelfspark.schema import Table
 from shelfspark.session import run_together
 from shelfspark.sources import change_log, tables
+from shelfspark.sources.catalog import COMMIT_NO, commit_of
 from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.statistics import analyze, combined, statistics_name
 from shelfspark.sources.warehouse import Commit, Warehouse
@@ -34,6 +37,28 @@ def maintain_facts(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> Da
     return stack(*described)
 
 
+def unused_folders(warehouse: Warehouse) -> Iterator[str]:
+    """The folders of replaced partitions and of failed writes, for a retention policy to clear.
+
+    Those of a commit that may still be in the making are left out.
+    """
+
+    def below(folder: str, used: set[str], above_used: set[str]) -> Iterator[str]:
+        if folder not in above_used:
+            yield folder
+        elif folder not in used:
+            for name in warehouse.files.names_in(folder):
+                if "=" in name:
+                    yield from below(f"{folder}/{name}", used, above_used)
+
+    for table in warehouse.table_names:
+        top, used = f"{warehouse.root}/{table}", set(warehouse.folders(table))
+        above_used = {up for path in used for up in accumulate(path.split("/"), "{}/{}".format)}
+        for name in warehouse.files.names_in(top):
+            if name.startswith(f"{COMMIT_NO}=") and commit_of(name) <= warehouse.number:
+                yield from below(f"{top}/{name}", used, above_used)
+
+
 def _maintain(commit: Commit, table: Table) -> DataFrame:
     month, changed = F.col("month"), F.lit(not tables.is_tidy(commit, table))
     if tables.is_clustered(commit, table):

@@ -10,18 +10,23 @@ import json
 import zlib
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
-from shelfspark.schema import STAR_TABLES, Table
+from shelfspark.schema import FIRST_ORDER_DAY, LAST_ORDER_DAY, STAR_TABLES, Table
 
 # Every table is partitioned by the commit and the write that added its rows.
 COMMIT_NO, WRITE_ID = "commit_no", "write_id"
 
 _DECLARED = {table.name: table for table in STAR_TABLES}
 _PARTITIONS_PER_STATEMENT = 100
+_ALLOWED_MONTHS = {
+    f"{date.fromordinal(day):%Y-%m-01}"
+    for day in range(FIRST_ORDER_DAY.toordinal(), LAST_ORDER_DAY.toordinal() + 1)
+}
 
 
 @dataclass(frozen=True)
@@ -133,11 +138,13 @@ def _calendar_join(state: TableState) -> str:
 
     Spark doesn't know how a day relates to its month. It does carry the filter over to a calendar
     that is joined on the day, and then reads only the partitions of the months that are left there.
-    The calendar has the days of the table's months, so it is as bounded as its partitions.
+    The calendar has the table's months and those that the rules allow, so it is as bounded as the
+    partitions, and a query that was defined before a load still sees that load's rows.
     """
-    if not state.month_of or not state.partitions:
+    if not state.month_of:
         return ""
-    months = ", ".join(f"DATE '{month}'" for month in sorted(set(map(value_of, state.partitions))))
+    known = sorted({*_ALLOWED_MONTHS, *map(value_of, state.partitions)})
+    months = ", ".join(f"DATE '{month}'" for month in known)
     return f"""
         LEFT SEMI JOIN (
             SELECT /*+ BROADCAST */ month, explode(sequence(month, last_day(month))) AS day

@@ -64,7 +64,10 @@ class Reader:
         return rows.select(*self._tables.state(name).schema.fieldNames())
 
     def advance(self, commit: Commit, *followed: Table) -> None:
-        """Save that the reader has seen all so far, and ask for a log of the tables it follows."""
+        """Save that the reader has seen all so far, and ask for a log of the tables it follows.
+
+        A reader that is no longer needed advances once without tables, or their logs keep growing.
+        """
         own = {"position": self._tables.number, "follows": [table.name for table in followed]}
         commit.set_mark(self._mark, own)
 

@@ -6,12 +6,13 @@ write keeps what lets Spark skip data:
 - a partition per month, for filters on the day;
 - files sorted by store and day, whose Parquet statistics serve filters on the store;
 - Parquet Bloom filters, for lookups of a product or an order;
-- optionally the same buckets of order ids in both tables, for matching them without a shuffle.
+- and whichever options of ``Layout`` it was clustered with.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ _LOOKUP_COLUMNS = ("order_id", "product_id")
 _BLOOM_FALSE_POSITIVES = 0.001
 
 
+class Layout(NamedTuple):
+    """Options of a clustered table. Each gives up some of the skipping by store.
+
+    With the same ``order_buckets``, orders and ledger match without a shuffle, and a lookup of an
+    order opens only its bucket. ``by_product`` sorts each file's few stores by product instead. It
+    suits a catalog so small that every row group would have every product, and no Bloom filter
+    could rule one out.
+    """
+
+    order_buckets: int = 0
+    by_product: bool = False
+
+
 def append_rows(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     """Add rows without touching a stored file, and return them as read back."""
     before = commit.state(table.name).changed
@@ -42,7 +56,7 @@ def append_rows(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
 def replace_rows(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     """Replace all rows, in the layout that the table has. Its readers will start again."""
     if table.name in commit.table_names and is_clustered(commit, table):
-        start_clustered(commit, table, order_buckets_of(commit, table))
+        start_clustered(commit, table, layout_of(commit, table))
     else:
         commit.create(table.name, table.schema)
     written = _write(commit, table, rows)
@@ -75,10 +89,10 @@ def apply_changes(commit: Commit, changes: Changes) -> None:
     _note(commit, table, before, changes.signed())
 
 
-def cluster(commit: Commit, table: Table, order_buckets: int = 0) -> DataFrame:
+def cluster(commit: Commit, table: Table, layout: Layout = Layout()) -> DataFrame:
     """Rewrite a whole fact table in the clustered layout, and return it as read back."""
     before, rows = commit.state(table.name).changed, commit.read(table.name)
-    start_clustered(commit, table, order_buckets)
+    start_clustered(commit, table, layout)
     written = _write(commit, table, rows)
     _note(commit, table, before, None)
     return written
@@ -93,11 +107,12 @@ def compact(commit: Commit, table: Table) -> None:
     commit.set_mark(_tidied(table), commit.number)
 
 
-def start_clustered(commit: Commit, table: Table, order_buckets: int = 0) -> None:
+def start_clustered(commit: Commit, table: Table, layout: Layout = Layout()) -> None:
     """Start a table of facts anew, empty and in the clustered layout."""
-    bucket_by = ("order_id", order_buckets) if order_buckets else None
-    layout = {"partition_by": BY_MONTH, "month_of": table.day_column, "bucket_by": bucket_by}
-    commit.create(table.name, table.schema, **layout)
+    bucket_by = ("order_id", layout.order_buckets) if layout.order_buckets else None
+    parts = {"partition_by": BY_MONTH, "month_of": table.day_column, "bucket_by": bucket_by}
+    commit.create(table.name, table.schema, **parts)
+    commit.set_mark(f"layout of {table.name}", list(layout))
     commit.set_mark(_tidied(table), commit.number)
 
 
@@ -105,9 +120,8 @@ def is_clustered(tables: Snapshot, table: Table) -> bool:
     return tables.state(table.name).month_of is not None
 
 
-def order_buckets_of(tables: Snapshot, table: Table) -> int:
-    bucket_by = tables.state(table.name).bucket_by
-    return bucket_by[1] if bucket_by else 0
+def layout_of(tables: Snapshot, table: Table) -> Layout:
+    return Layout(*tables.mark(f"layout of {table.name}"))
 
 
 def is_tidy(tables: Snapshot, table: Table) -> bool:
@@ -141,7 +155,7 @@ def _write(
     if not is_clustered(commit, table):
         return commit.append(table.name, rows)
     month, order = month_of(table.day_column), ["store_id", table.day_column]
-    buckets = order_buckets_of(commit, table)
+    buckets, by_product = layout_of(commit, table)
     bucket = [F.pmod(F.hash("order_id"), F.lit(buckets))] if buckets else []
     # With the key last, even one store's rows of one day can be cut into several tasks.
     rows = rows.withColumn("month", month).repartitionByRange("month", *bucket, *order, *table.keys)
@@ -152,7 +166,8 @@ def _write(
     for column in _LOOKUP_COLUMNS:
         options[f"parquet.bloom.filter.enabled#{column}"] = "true"
         options[f"parquet.bloom.filter.fpp#{column}"] = str(_BLOOM_FALSE_POSITIVES)
-    return commit.append(table.name, rows, order, **options)
+    in_file = ["product_id", *order] if by_product else order
+    return commit.append(table.name, rows, in_file, **options)
 
 
 def _note(commit: Commit, table: Table, changed_before: int, signed: DataFrame | None) -> None:

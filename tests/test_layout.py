@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -17,11 +18,12 @@ from shelfspark.plans.maintenance.layout import cluster_facts
 from shelfspark.plans.maintenance.quarantine import quarantine_broken_rows, remove_broken_rows
 from shelfspark.plans.maintenance.sql import EXACT_FACT_STATISTICS
 from shelfspark.plans.maintenance.statistics import analyze_tables
-from shelfspark.plans.maintenance.upkeep import maintain_facts
+from shelfspark.plans.maintenance.upkeep import maintain_facts, unused_folders
 from shelfspark.schema import ORDERS, PRODUCTS
 from shelfspark.sources import tables
 from shelfspark.sources.sql_catalog import run_sql
 from shelfspark.sources.star import Star
+from shelfspark.sources.tables import Layout
 from shelfspark.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows, connect, measured, plan_of, rows_of
 from tests.datasets import feed_of, fill, fill_with_history, folders_of, frame, order, store
@@ -38,7 +40,7 @@ def clustered(request, spark, tmp_path_factory):
     derive_transactions(warehouse)
     with pytest.MonkeyPatch.context() as patched:
         patched.setattr(tables, "ROWS_PER_ROW_GROUP", ROW_GROUP)
-        cluster_facts(warehouse, request.param)
+        cluster_facts(warehouse, Layout(order_buckets=request.param))
         register_star(warehouse, "laid_out")
         # Another object stands for another job.
         writer = Warehouse(spark, warehouse.root)
@@ -90,12 +92,26 @@ def test_buckets_spare_the_ledger_audits_their_shuffle(spark, clustered):
     with measured(spark) as work:
         audit, unsound = transaction_audit(star).first(), rows_of(transaction_reconciliation(star))
     assert (audit.orders, audit.passed, unsound) == (LINES + 1, True, [(10, "mismatch", 2, 2, 0)])
-    if tables.order_buckets_of(clustered, ORDERS):
+    if tables.layout_of(clustered, ORDERS).order_buckets:
         assert work.rows_shuffled < 50
     else:
         assert work.rows_shuffled > LINES
 
 
+def test_a_product_that_is_in_every_basket_needs_files_sorted_by_product(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path))
+    warehouse.spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    orders = fill_with_history(warehouse, 900_000).read("orders")
+    warehouse.publish("orders", orders.withColumn("product_id", orders.order_id % 97))
+    read = []
+    for layout in (Layout(), Layout(by_product=True)):
+        cluster_facts(warehouse, layout)
+        with measured(spark) as work:
+            assert warehouse.read("orders").where("product_id = 1").count() == 9278
+        read.append(work.rows_read)
+    assert read[0] == 900_000 and read[1] < 100_000
+
+
 def test_an_append_analyzes_only_its_rows_and_the_optimizer_knows(spark, warehouse):
     cluster_facts(fill_with_history(warehouse, 9000))
     analyze_tables(warehouse, [ORDERS, PRODUCTS], "analyzed")
@@ -134,11 +150,11 @@ def test_upkeep_compacts_only_changed_months_and_only_once(spark, warehouse, sto
     lines = [order(1), order(2), order(3, day=APRIL), order(4, day=MAY)]
     fill(warehouse, stores=[store(1)], orders=lines)
     assert changed_months() == {None, MARCH, APRIL, MAY}
-    april = folders_of(warehouse, "orders", APRIL)
+    april, defined_earlier = folders_of(warehouse, "orders", APRIL), spark.table("kept.orders")
     merge_feed(warehouse, feed_of(spark, [order(5)]))
     merge_feed(warehouse, feed_of(spark, [order(4), order(6, day=JUNE)], first_id=1))
     rows = rows_of(warehouse.read("orders"))
-    assert len(folders_of(warehouse, "orders", MARCH)) == 3
+    assert len(folders_of(warehouse, "orders", MARCH)) == 3 and defined_earlier.count() == 6
 
     with stopped_at_commit():
         maintain_facts(warehouse, "kept")
@@ -151,15 +167,22 @@ def test_upkeep_compacts_only_changed_months_and_only_once(spark, warehouse, sto
     assert changed_months() == set()
     assert {name: warehouse.folders(name) for name in warehouse.table_names} == folders
 
+    def files_in(*tops: str) -> list[Path]:
+        return sorted(f for top in tops for f in Path(top.removeprefix("file:")).rglob("*.parquet"))
+
+    unused = list(unused_folders(warehouse))
+    assert unused and files_in(*unused, *sum(folders.values(), [])) == files_in(warehouse.root)
+
 
 def test_both_quarantines_keep_the_layout(spark, warehouse):
     lines = [order(1), order(2, quantity=0), order(3, day=APRIL), order(4, day=MAY, value=0)]
-    cluster_facts(fill(warehouse, stores=[store(1)], orders=lines), order_buckets=2)
+    cluster_facts(fill(warehouse, stores=[store(1)], orders=lines), Layout(2, by_product=True))
     april = folders_of(warehouse, "orders", APRIL)
     assert sorted(row.row_id for row in remove_broken_rows(warehouse, "sound").collect()) == [2, 4]
     assert folders_of(warehouse, "orders", APRIL) == april
     assert quarantine_broken_rows(Star.from_warehouse(warehouse), warehouse, "sound").count() == 0
-    assert tables.order_buckets_of(warehouse, ORDERS) == len(warehouse.folders("orders")) == 2
+    assert tables.layout_of(warehouse, ORDERS) == (2, True)
+    assert all(len(folders_of(warehouse, "orders", month)) == 1 for month in (MARCH, APRIL))
     assert sorted(rows_of(spark.table("sound.orders").select("order_id"))) == [(1,), (3,)]
 
 

@@ -14,7 +14,7 @@ from shelfspark.plans.loading.order_feed import FEED_QUARANTINE, merge_feed, scr
 from shelfspark.plans.loading.refresh import LEDGER_QUARANTINE, refresh_warehouse
 from shelfspark.plans.maintenance.layout import cluster_facts
 from shelfspark.plans.maintenance.mart import MONTHLY_MART
-from shelfspark.schema import CSV_SOURCES, ORDER_FEED, ORDERS, PRODUCTS, STORES, TRANSACTIONS
+from shelfspark.schema import CSV_SOURCES, ORDER_FEED, PRODUCTS, STORES, TRANSACTIONS
 from shelfspark.sources.warehouse import Warehouse
 from tests.comparison import rows_of
 from tests.datasets import (

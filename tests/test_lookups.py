@@ -3,7 +3,6 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfspark.operators import lookups
 from shelfspark.operators.lookups import narrowed_to, without_keys
