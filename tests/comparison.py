@@ -18,17 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from shelfspark.schema import INPUT_TABLES
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table that the folder has."""
     database = duckdb.connect()
-    for table in INPUT_TABLES:
-        path = Path(data_dir) / f"{table.input_name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {table.input_name} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return database
 
 
