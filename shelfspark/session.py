@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Result = TypeVar("Result")
@@ -30,7 +31,7 @@ RECOMMENDED_SETTINGS = {
 
 _JOBS_AT_ONCE = 8
 _SLOT_BYTES = 8
-# A generous allowance for a name, a code or a short list.
+# Rows that would not fit with this much for each text or list are not worth measuring.
 _VARIABLE_BYTES = 256
 
 
@@ -59,22 +60,52 @@ def fits_broadcast(rows: DataFrame, row_count: int | None = None) -> bool:
     """Whether ``rows`` are within the bytes up to which this session broadcasts a join's side.
 
     Spark's estimate is far too high after a join or a filter. Given ``row_count``, the bytes are
-    taken from that and from the width of the columns instead.
+    taken from that and from the width of the columns instead. Texts and lists have no fixed width,
+    so a job measures them; rows that have any should be stored or cheap to compute.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = estimated_bytes(rows) if row_count is None else row_count * _width(rows.schema)
-    return size <= limit
-
-
-def _width(kind: T.DataType) -> int:
-    """The bytes of a value in one of Spark's rows."""
+    if row_count is None:
+        return estimated_bytes(rows) <= limit
+    if row_count * _width(rows.schema, _VARIABLE_BYTES) > limit:
+        return False
+    content = _content_bytes(F.col("row"), rows.schema)
+    if content is None or not row_count:
+        return True
+    measured = rows.select(F.struct("*").alias("row")).agg(F.sum(content)).first()[0] or 0
+    return row_count * _width(rows.schema) + measured <= limit
+
+
+def _width(kind: T.DataType, variable_bytes: int = 0) -> int:
+    """The bytes of a value in one of Spark's rows, with so many inside each text or list."""
     if isinstance(kind, T.StructType):
-        return _SLOT_BYTES + sum(_width(field.dataType) for field in kind)
+        return _SLOT_BYTES + sum(_width(field.dataType, variable_bytes) for field in kind)
     if isinstance(kind, (T.StringType, T.BinaryType, T.ArrayType, T.MapType)):
-        return _SLOT_BYTES + _VARIABLE_BYTES
+        return _SLOT_BYTES + variable_bytes
     return _SLOT_BYTES
 
 
+def _content_bytes(value: Column, kind: T.DataType) -> Column | None:
+    """The bytes that a value takes beyond its ``_width``, or None if its type never takes any."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        parts = [F.octet_length(value)]
+    elif isinstance(kind, T.StructType):
+        parts = [_content_bytes(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, T.MapType):
+        sides = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+        parts = [_content_bytes(side, T.ArrayType(element)) for side, element in sides]
+    elif isinstance(kind, T.ArrayType):
+
+        def with_element(so_far: Column, element: Column) -> Column:
+            content = _content_bytes(element, kind.elementType)
+            return so_far + _width(kind.elementType) + (0 if content is None else content)
+
+        parts = [F.aggregate(value, F.lit(0).cast("long"), with_element)]
+    else:
+        parts = []
+    known = [F.coalesce(part, F.lit(0)).cast("long") for part in parts if part is not None]
+    return sum(known[1:], known[0]) if known else None
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:

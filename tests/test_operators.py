@@ -15,6 +15,7 @@ from shelfspark.operators.joins import join_dimension
 from shelfspark.operators.ordering import RunningTotal, with_position, with_running_totals
 from shelfspark.operators.quantiles import exact_quantiles
 from shelfspark.schema import ORDERS, PRODUCTS, STORES
+from shelfspark.session import fits_broadcast
 from tests.comparison import assert_same_rows, no_broadcasts, rows_of
 from tests.datasets import frame, order, product, store
 
@@ -142,3 +143,21 @@ def test_each_broken_rule_is_counted(spark):
         "duplicate_order_id": 2,
         "store": 1,
     }
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('é', size)",
+        "CAST(repeat('x', size) AS binary)",
+        "array_repeat(id, size)",
+        "named_struct('a.b', array(named_struct('text', repeat('x', size)), NULL))",
+        "map(id, repeat('x', size))",
+    ],
+)
+def test_few_rows_are_not_broadcast_if_their_values_are_long(spark, value):
+    def fits(size: int) -> bool:
+        rows = spark.range(20).withColumn("size", F.lit(size))
+        return fits_broadcast(rows.selectExpr("id", f"if(id = 0, NULL, {value}) AS row"), 20)
+
+    assert fits(1000) and not fits(1_000_000)
