@@ -21,7 +21,7 @@ STATISTICS = "table_statistics"
 def analyze_tables(
     warehouse: Warehouse, tables: Collection[Table], database: str = DEFAULT_DATABASE
 ) -> None:
-    """Open the tables to SQL, with their sizes, row counts, distinct counts and ranges.
+    """Open the tables to SQL, with their sizes, row counts, distinct counts, ranges and skew.
 
     Each table is scanned at most once. From then on, a write analyzes the rows that it writes.
     """

@@ -1,12 +1,17 @@
 """Column statistics that are gathered once per partition and then only combined.
 
 ``<table>_statistics`` has a row for each partition, with a struct for each column: its nulls, its
-extremes or lengths, and a HyperLogLog sketch of its values. These add up to the figures of a month
-or of the whole table, so a write has only its own rows analyzed.
+extremes or lengths, a HyperLogLog sketch of its values, and for numbers and days a KLL sketch of
+their distribution. These add up to the figures of a month or of the whole table, so a write has
+only its own rows analyzed.
+
+A column whose values are unevenly spread gets a histogram. Without one, the optimizer would take a
+store with a third of all lines for an average store, and one outlier for the end of an even range.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,6 +24,13 @@ from shelfspark.schema import Table
 from shelfspark.sources.catalog import COMMIT_NO, commit_of, value_of
 from shelfspark.sources.warehouse import Commit
 
+HISTOGRAM_BINS = 64
+
+# At this size a KLL sketch takes about 20 kB, and its ranks are off by less than 0.5%.
+_KLL_SIZE = 800
+# Values count as evenly spread while no quantile is further off than this share of their range.
+_EVEN_SPREAD = 0.03
+
 
 def statistics_name(table: Table) -> str:
     return f"{table.name}_statistics"
@@ -54,22 +66,31 @@ def combined(partitions: DataFrame, table: Table, *keys: str) -> DataFrame:
     """One row per column and value of ``keys``. Without keys there are rows even for no partition.
 
     Counts and extremes are exact, the latter as text. Distinct values are estimated to about 2%.
+    ``bin_edges`` cut a column of numbers, or of days since 1970, into about equally full bins.
     """
     rows = total_of("row_count")
+    ranks = F.lit([edge / HISTOGRAM_BINS for edge in range(1, HISTOGRAM_BINS)])
 
     def figures(name: str) -> Column:
         nulls = total_of(f"{name}.nulls")
         distinct = F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch"))
+        spread = F.kll_merge_agg_double(f"{name}.spread", _KLL_SIZE)
+        is_sketched = (rows > nulls) & (F.kll_sketch_get_n_double(spread) == rows - nulls)
+        kind = table.schema[name].dataType
+        lowest, highest = F.min(f"{name}.lowest"), F.max(f"{name}.highest")
+        first, last = (F.array(_as_number(end, kind)) for end in (lowest, highest))
+        edges = F.concat(first, F.kll_sketch_get_quantile_double(spread, ranks), last)
         return F.struct(
             F.lit(name).alias("column_name"),
             rows.alias("row_count"),
             nulls.alias("null_count"),
-            F.min(f"{name}.lowest").cast("string").alias("min_value"),
-            F.max(f"{name}.highest").cast("string").alias("max_value"),
+            lowest.cast("string").alias("min_value"),
+            highest.cast("string").alias("max_value"),
             F.least(distinct, rows - nulls).alias("distinct_estimate"),
             F.ceil(F.try_divide(F.sum(f"{name}.text_bytes"), rows - nulls)).alias("mean_length"),
             F.max(f"{name}.longest").alias("max_length"),
             total_of("bytes").alias("bytes"),
+            F.when(is_sketched, edges).alias("bin_edges"),
         )
 
     columns = F.array(*map(figures, table.schema.fieldNames())).alias("columns")
@@ -88,9 +109,35 @@ def _summary(field: T.StructField) -> Column:
         F.max(length).alias("longest"),
         # The sketch takes few types and passes over empty text, so it is given a hash of the value.
         F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value))).alias("sketch"),
+        F.kll_sketch_agg_double(_as_number(value, field.dataType), _KLL_SIZE).alias("spread"),
     ).alias(field.name)
 
 
+def _as_number(value: Column, kind: T.DataType) -> Column:
+    """A value as the optimizer's histograms have it, or null if its type gets none."""
+    if isinstance(kind, T.DateType):
+        return F.unix_date(value).cast("double")
+    return (value if isinstance(kind, T.NumericType) else F.lit(None)).cast("double")
+
+
+def _histogram(column: Row) -> dict[str, Any] | None:
+    """Equally full bins, if the spread is uneven. A frequent value fills whole bins by itself."""
+    if not column.bin_edges:
+        return None
+    lowest, span = column.bin_edges[0], column.bin_edges[-1] - column.bin_edges[0]
+    even = (lowest + span * edge / HISTOGRAM_BINS for edge in range(HISTOGRAM_BINS + 1))
+    if all(abs(a - b) <= _EVEN_SPREAD * span for a, b in zip(column.bin_edges, even)):
+        return None
+    bins = list(pairwise(column.bin_edges))
+    frequent = {low for low, high in bins if low == high}
+    others = (column.distinct_estimate - len(frequent)) / sum(low < high for low, high in bins)
+    per_bin = max(round(others), 2)
+    return {
+        "height": (column.row_count - column.null_count) / HISTOGRAM_BINS,
+        "bins": [{"lo": lo, "hi": hi, "ndv": per_bin if lo < hi else 1} for lo, hi in bins],
+    }
+
+
 def _for_optimizer(table: Table, columns: list[Row]) -> dict[str, Any]:
     """The figures of the supplied columns, under the names that Spark's catalog has for them."""
 
@@ -102,6 +149,7 @@ def _for_optimizer(table: Table, columns: list[Row]) -> dict[str, Any]:
             "max": column.max_value,
             "avgLen": column.mean_length,
             "maxLen": column.max_length,
+            "histogram": _histogram(column),
         }
         return {key: value for key, value in figures.items() if value is not None}
 

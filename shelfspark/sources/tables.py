@@ -27,7 +27,9 @@ from shelfspark.sources.warehouse import Commit, Snapshot
 BY_MONTH = ("month", "date")
 # A row group is what a Bloom filter can rule out. At this size its filter needs at most 1 MB.
 ROWS_PER_ROW_GROUP = 250_000
+TILE_ROWS = ROWS_PER_ROW_GROUP // 10
 
+_PAGES_PER_TILE = 25
 _LOOKUP_COLUMNS = ("order_id", "product_id")
 _BLOOM_FALSE_POSITIVES = 0.001
 
@@ -39,10 +41,16 @@ class Layout(NamedTuple):
     order opens only its bucket. ``by_product`` sorts each file's few stores by product instead. It
     suits a catalog so small that every row group would have every product, and no Bloom filter
     could rule one out.
+
+    ``tile_rows`` serves stores and products at once. A file is cut, in store order, into tiles of
+    so many rows, and each tile is sorted by product and cut into small Parquet pages. By the pages'
+    statistics, a filter on a store reads its tiles, and one on a product a page of each tile. Both
+    cuts are by rank, so gaps in the ids and hot keys don't matter. It excludes the other options.
     """
 
     order_buckets: int = 0
     by_product: bool = False
+    tile_rows: int = 0
 
 
 def append_rows(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
@@ -109,6 +117,8 @@ def compact(commit: Commit, table: Table) -> None:
 
 def start_clustered(commit: Commit, table: Table, layout: Layout = Layout()) -> None:
     """Start a table of facts anew, empty and in the clustered layout."""
+    if layout.tile_rows < 0 or layout.tile_rows and (layout.order_buckets or layout.by_product):
+        raise ValueError(f"tiles need a positive size, and no other option: {layout}")
     bucket_by = ("order_id", layout.order_buckets) if layout.order_buckets else None
     parts = {"partition_by": BY_MONTH, "month_of": table.day_column, "bucket_by": bucket_by}
     commit.create(table.name, table.schema, **parts)
@@ -155,7 +165,7 @@ def _write(
     if not is_clustered(commit, table):
         return commit.append(table.name, rows)
     month, order = month_of(table.day_column), ["store_id", table.day_column]
-    buckets, by_product = layout_of(commit, table)
+    buckets, by_product, tile_rows = layout_of(commit, table)
     bucket = [F.pmod(F.hash("order_id"), F.lit(buckets))] if buckets else []
     # With the key last, even one store's rows of one day can be cut into several tasks.
     rows = rows.withColumn("month", month).repartitionByRange("month", *bucket, *order, *table.keys)
@@ -166,10 +176,21 @@ def _write(
     for column in _LOOKUP_COLUMNS:
         options[f"parquet.bloom.filter.enabled#{column}"] = "true"
         options[f"parquet.bloom.filter.fpp#{column}"] = str(_BLOOM_FALSE_POSITIVES)
+    if tile_rows:
+        options["parquet.page.row.count.limit"] = str(max(tile_rows // _PAGES_PER_TILE, 1))
+        return commit.append(table.name, _in_tiles(rows, order, tile_rows), **options)
     in_file = ["product_id", *order] if by_product else order
     return commit.append(table.name, rows, in_file, **options)
 
 
+def _in_tiles(rows: DataFrame, order: list[str], tile_rows: int) -> DataFrame:
+    """Sort-tile-recursive packing (Leutenegger et al., 1997) by two sorts within each task."""
+    place_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    ranked = rows.sortWithinPartitions("month", *order)
+    tiled = ranked.withColumn("tile", F.floor(place_in_task / tile_rows))
+    return tiled.sortWithinPartitions("month", "tile", "product_id", *order).drop("tile")
+
+
 def _note(commit: Commit, table: Table, changed_before: int, signed: DataFrame | None) -> None:
     change_log.record(commit, table, changed_before, signed)
     _keep_statistics(commit, table)

@@ -112,6 +112,46 @@ def test_a_product_that_is_in_every_basket_needs_files_sorted_by_product(spark,
     assert read[0] == 900_000 and read[1] < 100_000
 
 
+def test_tiles_serve_stores_and_products_alike_also_after_changes(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path))
+    warehouse.spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    orders = fill_with_history(warehouse, 900_000).read("orders")
+    warehouse.publish("orders", orders.withColumn("product_id", orders.order_id % 97))
+
+    def assert_skips(matches: dict[str, int]) -> None:
+        for condition, count in matches.items():
+            with measured(spark) as work:
+                assert warehouse.read("orders").where(condition).count() == count
+            assert work.rows_read < 110_000, condition
+
+    cluster_facts(warehouse, Layout(tile_rows=tables.TILE_ROWS))
+    assert_skips({"product_id = 1": 9278, "store_id = 3": 9000})
+    merge_feed(warehouse, feed_of(warehouse.spark, [order(2, 3, 1, APRIL), order(1, 3, 1, MAY)]))
+    assert_skips({"product_id = 1": 9280})
+    maintain_facts(warehouse, "tiled")
+    assert_skips({"product_id = 1": 9280, "store_id = 3": 9002})
+    assert warehouse.read("orders").count() == 900_001
+    with pytest.raises(ValueError, match="no other option"):
+        cluster_facts(warehouse, Layout(order_buckets=2, tile_rows=100))
+
+
+def test_the_optimizer_knows_of_a_hot_store_and_a_long_tail_that_an_append_brings(spark, warehouse):
+    cluster_facts(fill_with_history(warehouse, 9000))
+    analyze_tables(warehouse, [ORDERS], "skewed")
+    lines = [order(-at, 7, value=1_000_000 if at == 1 else 20) for at in range(1, 4501)]
+    with warehouse.commit() as commit:
+        tables.append_rows(commit, ORDERS, frame(spark, ORDERS, lines))
+
+    def estimated_rows(condition: str) -> float:
+        statement = f"EXPLAIN COST SELECT * FROM orders WHERE {condition}"
+        plan = run_sql(warehouse, statement, "skewed").first().plan
+        return float(re.search(r"rowCount=([^)]+)", plan.splitlines()[1])[1])
+
+    assert estimated_rows("store_id = 7") == pytest.approx(4590, rel=0.15)
+    assert estimated_rows("store_id = 50") < 300
+    assert estimated_rows("total_value > 1000") < 300
+
+
 def test_an_append_analyzes_only_its_rows_and_the_optimizer_knows(spark, warehouse):
     cluster_facts(fill_with_history(warehouse, 9000))
     analyze_tables(warehouse, [ORDERS, PRODUCTS], "analyzed")
@@ -181,7 +221,7 @@ def test_both_quarantines_keep_the_layout(spark, warehouse):
     assert sorted(row.row_id for row in remove_broken_rows(warehouse, "sound").collect()) == [2, 4]
     assert folders_of(warehouse, "orders", APRIL) == april
     assert quarantine_broken_rows(Star.from_warehouse(warehouse), warehouse, "sound").count() == 0
-    assert tables.layout_of(warehouse, ORDERS) == (2, True)
+    assert tables.layout_of(warehouse, ORDERS) == Layout(2, by_product=True)
     assert all(len(folders_of(warehouse, "orders", month)) == 1 for month in (MARCH, APRIL))
     assert sorted(rows_of(spark.table("sound.orders").select("order_id"))) == [(1,), (3,)]
 
