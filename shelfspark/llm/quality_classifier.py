@@ -9,8 +9,9 @@ mark, since a mean cannot otherwise tell stuffing from prose.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import tee
 
 import numpy as np
 import pyarrow as pa
@@ -123,24 +124,40 @@ def _bag(text: bytes, lengths: range) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _buckets(text: bytes, lengths: range) -> Iterator[np.ndarray]:
-    """The buckets of all words and character n-grams, for one piece of the text at a time."""
-    for piece in pieces(text):
-        codes = code_points(b" " + piece + b" ")
-        in_word = kinds_of(codes) != SPACE
-        hashes, is_word = run_hashes(codes, in_word)
+    """The buckets of all words and character n-grams, a piece at a time, wherever pieces end."""
+    decoded = map(code_points, pieces(b" %b " % text))
+    for_words, for_ngrams = tee((codes, kinds_of(codes) != SPACE) for codes in decoded)
+    for words, ngrams in zip(_words(for_words, len(lengths)), _ngrams(for_ngrams, lengths)):
+        yield np.concatenate([*words, *ngrams]) >> (32 - _BUCKET_BITS)
+
+
+def _words(parts: Iterable[tuple[np.ndarray, np.ndarray]], dittos: int) -> Iterator[list]:
+    """Each part's word hashes, and so many ditto marks for each word that repeats the last."""
+    last = None
+    for hashes, is_word in run_hashes(parts):
         words = (hashes[:, 0][is_word] >> np.uint64(32)).astype(np.uint32)
         echoes = np.count_nonzero(words[1:] == words[:-1])
-        found = [words, np.full(echoes * len(lengths), _DITTO)]
-        characters = codes.astype(np.uint32) * in_word + 1
-        grams = characters * _GOLDEN
-        within_word = in_word[:-1] | in_word[1:]
+        if len(words):
+            echoes, last = echoes + (int(words[0]) == last), int(words[-1])
+        yield [words, np.full(echoes * dittos, _DITTO)]
+
+
+def _ngrams(parts: Iterable[tuple[np.ndarray, np.ndarray]], lengths: range) -> Iterator[list]:
+    """The hashes of the n-grams that end in each part, as an array for each length."""
+    earlier = np.empty(0, np.uint32)
+    for codes, is_visible in parts:
+        characters = np.concatenate([earlier, (codes.astype(np.uint32) + 1) * is_visible])
+        seen, earlier = len(earlier), characters[-lengths.stop :]
+        in_word, characters = characters > 0, np.maximum(characters, 1)
+        grams, within_word, found = characters * _GOLDEN, in_word[:-1] | in_word[1:], []
         for length in range(2, lengths.stop):
             grams = ((grams ^ grams >> 15)[:-1] + characters[length - 1 :]) * _GOLDEN
             if length in lengths:
-                found.append(grams[within_word])
+                first = max(seen - length + 1, 0)
+                found.append(grams[first:][within_word[first:]])
             # The next longer n-grams have these ones' last character inside them.
             within_word = within_word[:-1] & in_word[length - 1 : -1]
-        yield np.concatenate(found) >> (32 - _BUCKET_BITS)
+        yield found
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -15,6 +15,7 @@ PIECE_BYTES = 1 << 17
 SPACE, LETTER, SYMBOL = 0, 1, 2
 
 _STEM_LETTERS = (4, 6)
+_WHOLE_RUN = 1 << 62
 _POWER_TABLES: dict[int, np.ndarray] = {}
 _WHITE_SPACE = re.compile(rb"\s")
 _CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
@@ -56,20 +57,40 @@ def kinds_of(codes: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(
-    codes: np.ndarray, kinds: np.ndarray, prefixes: Sequence[int] = ()
-) -> tuple[np.ndarray, np.ndarray]:
-    """A row of 64-bit hashes for each run of characters of one kind, and each run's kind.
+    parts: Iterable[tuple[np.ndarray, np.ndarray]], prefixes: Sequence[int] = ()
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each part of a text, as codes and kinds, the hashes and kinds of the runs that end in it.
 
-    The first hash is of the whole run, and the others are of its ``prefixes``.
+    A run is a stretch of characters of one kind, and may span any number of parts. Its row of
+    64-bit hashes has that of the whole run first, and then those of its ``prefixes``.
     """
-    starts, lengths = runs(changes(kinds))
+    limits = np.array([_WHOLE_RUN, *prefixes])
+    held, held_kinds, last_length = None, None, 0
+    for codes, kinds in parts:
+        starts, lengths = runs(changes(kinds))
+        taken = np.minimum.outer(limits, lengths)
+        goes_on = held is not None and held_kinds[-1] == kinds[0]
+        if goes_on:
+            taken[:, 0] = np.clip(limits - last_length, 0, lengths[0])
+        hashes = _polynomial_hashes(codes, starts, starts + taken)
+        if goes_on:
+            hashes[:, 0] *= np.uint64(pow(int(GOLDEN), last_length, 1 << 64))
+            hashes[:, 0] += held[:, -1]
+            lengths[0] += last_length
+            held, held_kinds = held[:, :-1], held_kinds[:-1]
+        if held is not None:
+            yield scrambled(held).T, held_kinds
+        held, held_kinds, last_length = hashes, kinds.take(starts), int(lengths[-1])
+    if held is not None:
+        yield scrambled(held).T, held_kinds
+
+
+def _polynomial_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch is a difference of prefix sums, scaled back to its start."""
     powers, inverses = _powers(len(codes))
-    # A polynomial hash of any stretch is a difference of prefix sums, scaled back to its start.
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes.view(np.uint64) * powers, out=sums[1:])
-    ends = starts + np.minimum.outer([len(codes), *prefixes], lengths)
-    hashes = (sums.take(ends) - sums.take(starts)) * inverses.take(starts)
-    return scrambled(hashes).T, kinds.take(starts)
+    return (sums.take(ends) - sums.take(starts)) * inverses.take(starts)
 
 
 def _powers(count: int) -> np.ndarray:
@@ -94,6 +115,6 @@ def word_and_stem_hashes(text: bytes) -> np.ndarray:
 
 
 def _lower_cased_runs(text: bytes, *prefixes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for piece in pieces(text):
-        codes = code_points(piece)
-        yield run_hashes(codes + _TO_LOWER.take(codes, mode="clip"), kinds_of(codes), prefixes)
+    decoded = map(code_points, pieces(text))
+    parts = ((codes + _TO_LOWER.take(codes, mode="clip"), kinds_of(codes)) for codes in decoded)
+    return run_hashes(parts, prefixes)

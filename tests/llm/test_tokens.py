@@ -2,9 +2,20 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from shelfspark.llm import tokens
+from shelfspark.llm.quality_classifier import QualityModel
 from shelfspark.llm.tokens import PIECE_BYTES, pieces, token_hashes, word_and_stem_hashes
 from tests.llm.corpora import prose
 
+RANDOM_MODEL = QualityModel(
+    np.random.default_rng(0).normal(size=(2, 1 << 19)), np.zeros(2), range(2, 5)
+)
+
 
 def test_pieces_are_bounded_and_cut_no_character():
     text = "a " + "二" * 300_000 + " b" * 100_000
@@ -27,3 +38,25 @@ def test_inflected_forms_share_their_stems_and_punctuation_is_dropped():
 def test_bytes_that_are_not_text_count_as_symbols():
     # Made-up broken UTF-8.
     assert len(token_hashes(b"one\xff\xfetwo")) == 3
+
+
+def test_a_word_of_many_pieces_is_one_token():
+    word = "二x" * 200_000
+    first, _, again, other = token_hashes(f"{word} and {word} {word[:-1]}y".encode())
+    assert first == again != other
+
+
+# Made-up scraps, among them broken UTF-8.
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from([b"a", b"Bc", b" ", b" ab ab", b"!", b"\0", b"\xe4", "二".encode()])),
+    st.integers(1, 5),
+)
+def test_tokens_and_features_do_not_depend_on_where_pieces_end(scraps, piece_bytes):
+    text = b"".join(scraps) * 2
+    words, stems, score = token_hashes(text), word_and_stem_hashes(text), RANDOM_MODEL.score(text)
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(tokens, "PIECE_BYTES", piece_bytes)
+        assert np.array_equal(token_hashes(text), words)
+        assert np.array_equal(word_and_stem_hashes(text), stems)
+        assert RANDOM_MODEL.score(text) == pytest.approx(score, abs=1e-12)
