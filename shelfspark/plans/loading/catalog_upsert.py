@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.changes import Changes
+from shelfspark.operators.lookups import narrowed_to
 from shelfspark.plans.loading.csv_loads import parse_records, with_raw_text
 from shelfspark.schema import PRODUCTS
-from shelfspark.scratch import materialize
+from shelfspark.scratch import materialize, materialize_counted
 from shelfspark.session import run_together
 from shelfspark.sources.tables import apply_changes
 from shelfspark.sources.warehouse import Warehouse
@@ -20,7 +21,8 @@ def upsert_products(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Apply each product's latest usable record, and return the catalog with each row's action.
 
     A latest record whose ``sku_code`` also belongs to another product is dropped. It is
-    quarantined along with the unusable records, none of which harms the rest of its file.
+    quarantined along with the unusable records, none of which harms the rest of its file. Of the
+    stored products, only those whose id or code a record may name are shuffled.
     """
     parsed = parse_records(records, PRODUCTS).rows
     usable = parsed.where(F.col("fault").isNull())
@@ -28,9 +30,10 @@ def upsert_products(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     latest = usable.join(latest_ids, "record_id", "left_semi")
 
     owners = ["sku_code", "product_id"]
+    claims, count = materialize_counted(latest.select(*owners))
+    held = narrowed_to(warehouse.read(PRODUCTS.name).select(*owners), claims, count, "sku_code")
     contested = (
-        latest.select(*owners)
-        .unionByName(warehouse.read(PRODUCTS.name).select(*owners))
+        claims.unionByName(held)
         .groupBy("sku_code")
         .agg((F.min("product_id") != F.max("product_id")).alias("contested"))
         .where("contested")

@@ -16,7 +16,7 @@ from shelfspark.plans.maintenance.layout import cluster_facts
 from shelfspark.plans.maintenance.mart import MONTHLY_MART
 from shelfspark.schema import CSV_SOURCES, ORDER_FEED, PRODUCTS, STORES, TRANSACTIONS
 from shelfspark.sources.warehouse import Warehouse
-from tests.comparison import rows_of
+from tests.comparison import measured, rows_of
 from tests.datasets import (
     POSTED,
     csv_records,
@@ -142,6 +142,17 @@ def test_upsert_stamps_only_real_changes_and_quarantines_the_rest(spark, warehou
     assert quarantined == list(zip(refused, ["range", "duplicate"]))
 
 
+def test_upsert_shuffles_only_the_products_that_its_records_name(spark, warehouse):
+    fill(warehouse, products=[product(at) for at in range(1, 5001)])
+    revisions = [product_record(2, price="7"), product_record(9000, code="SKU3")]
+    with measured(spark) as work:
+        merged = upsert_products(warehouse, records(spark, PRODUCTS, {1: revisions}))
+    assert work.rows_shuffled < 500
+    assert rows_of(merged.where("action != 'unchanged'").select("product_id")) == [(2,)]
+    quarantined = column(warehouse, PRODUCT_QUARANTINE, "record", "reason")
+    assert quarantined == [(revisions[1], "duplicate")]
+
+
 def test_screening_appends_once_and_strict_mode_writes_nothing(spark, warehouse):
     fill(warehouse, stores=[store(1)], orders=[order(1)])
     lines = [order(1), order(2, 404, quantity=0), order(2), order(2, quantity=5)]
