@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.changes import SIGN
-from shelfspark.schema import Table
+from shelfspark.operators.joins import stack
+from shelfspark.schema import STAR_TABLES, Table
 from shelfspark.sources.catalog import COMMIT_NO, commit_of
 from shelfspark.sources.warehouse import Commit, Snapshot
 
 _READER = "reader "
+_BACKLOG = "reader string, table_name string, position long, can_follow boolean, unread_rows long"
 
 
 def log_name(table: Table) -> str:
@@ -64,13 +66,16 @@ class Reader:
         return rows.select(*self._tables.state(name).schema.fieldNames())
 
     def advance(self, commit: Commit, *followed: Table) -> None:
-        """Save that the reader has seen all so far, and ask for a log of the tables it follows.
-
-        A reader that is no longer needed advances once without tables, or their logs keep growing.
-        """
+        """Save that the reader has seen all so far, and ask for a log of the tables it follows."""
         own = {"position": self._tables.number, "follows": [table.name for table in followed]}
         commit.set_mark(self._mark, own)
 
+    def retire(self, commit: Commit) -> None:
+        """Stop holding back the logs. If the reader ever runs again, it starts as a new one."""
+        if self._mark not in self._tables.mark_names:
+            raise ValueError(f"the warehouse has no {self._mark}")
+        commit.set_mark(self._mark, {"position": 0, "follows": []})
+
     def _is_logged(self, table: Table) -> bool:
         since, through = _logged_span(self._tables, table)
         return 0 < since <= self.position and self._tables.state(table.name).changed <= through
@@ -97,6 +102,21 @@ def trim(commit: Commit, table: Table) -> None:
         commit.drop_partitions(log_name(table), lambda partition: commit_of(partition) <= seen)
 
 
+def backlog(tables: Snapshot) -> DataFrame:
+    """For each reader and each table that it follows, its position and the logged rows after that.
+
+    A reader that never runs keeps those rows from being trimmed, until it is retired.
+    """
+    lags = [tables.spark.createDataFrame([], _BACKLOG)]
+    for mark in (name for name in tables.mark_names if name.startswith(_READER)):
+        name = mark.removeprefix(_READER)
+        reader = Reader(tables, name)
+        for table in (each for each in STAR_TABLES if each.name in tables.mark(mark)["follows"]):
+            labels = map(F.lit, (name, table.name, reader.position, reader.can_follow(table)))
+            lags.append(reader.changes(table).select(*labels, F.count("*")).toDF(*lags[0].columns))
+    return stack(*lags).orderBy("reader", "table_name")
+
+
 def _positions(tables: Snapshot, table: Table) -> list[int]:
     readers = [tables.mark(name) for name in tables.mark_names if name.startswith(_READER)]
     return [reader["position"] for reader in readers if table.name in reader["follows"]]
