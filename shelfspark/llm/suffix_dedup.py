@@ -7,6 +7,9 @@ repeats. Bytes are compared, never hashes, so the result is exact.
 A suffix's bucket is chosen by the least hash among the short anchors within its first ``min_bytes``
 bytes. Suffixes that agree that far thus meet, as they would in buckets by leading bytes. But about
 twenty suffixes in a row share their anchor, and travel as one *run* of text instead of twenty.
+
+Runs are shuffled in compressed *packets*, one for each bin of buckets. With very many bins these
+would be too small to compress, so then a packet holds all bins of a task, which parts them again.
 """
 
 from __future__ import annotations
@@ -31,7 +34,10 @@ from shelfspark.session import task_count
 
 BIN_SUFFIXES = 6 << 20
 BUCKET_SUFFIXES = 1 << 15
+FAN_OUT = 1 << 13
 
+_BINS_PER_TASK = 128
+_UNPACKED_BYTES_PER_SUFFIX = 4
 _ANCHOR_BYTES = 12
 _LONGEST_RUN = 255
 _SLICE_BYTES = 1 << 16
@@ -41,11 +47,19 @@ _SAMPLED_SUFFIXES = 8000
 _MOST_HOT_ANCHORS = 1 << 20
 
 _RUN = np.dtype(
-    [("id", "i8"), ("digest", "i4"), ("offset", "i4"), ("suffixes", "u1"), ("bucket", "u1")]
+    {
+        "names": ["id", "digest", "offset", "bin_in_packet", "suffixes", "bucket"],
+        "formats": ["i8", "i4", "i4", "u2", "u1", "u1"],
+    }
 )
 # A shuffled row is either a bin's packet of runs, or a span that is already known to be repeated.
 _SPANS = "id long, digest int, start int, end int"
 _SHUFFLED = f"{_SPANS}, bin long, packet binary"
+_SHUFFLED_SCHEMA = pa.schema(
+    {"id": pa.int64()}
+    | dict.fromkeys(("digest", "start", "end"), pa.int32())
+    | {"bin": pa.int64(), "packet": pa.binary()}
+)
 
 
 def remove_repeated_passages(
@@ -56,6 +70,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     bin_suffixes: int = BIN_SUFFIXES,
     bucket_suffixes: int = BUCKET_SUFFIXES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte inside a string of ``min_bytes`` that a document of smaller id also has.
 
@@ -69,7 +84,9 @@ def remove_repeated_passages(
 
     A task holds one bin of about ``bin_suffixes`` at a time, and sorts it in buckets of about
     ``bucket_suffixes``. Equal runs are settled before the shuffle, so copies make no bin large, and
-    the suffixes of a very common anchor are spread over all bins. Neither size changes the result.
+    the suffixes of a very common anchor are spread over all bins. The number of tasks follows the
+    bytes, up to ``fan_out``, and a few megabytes of text make at most about so many packets. None
+    of these sizes changes the result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
@@ -79,11 +96,12 @@ def remove_repeated_passages(
     texts = texts.where(F.col("id").isNotNull() & (F.length("text") >= min_bytes))
 
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = task_count(docs.sparkSession)
-    bins = tasks * max(1, math.ceil(total_bytes / bin_suffixes / tasks))
+    spread = _Spread.of(total_bytes / bin_suffixes, task_count(docs.sparkSession), fan_out)
     hot = _hot_anchors(texts, min_bytes, bin_suffixes // 4)
-    dealt = texts.mapInArrow(partial(_deal, width=min_bytes, hot=hot, bins=bins), _SHUFFLED)
-    binned = dealt.repartitionById(tasks, F.pmod("bin", F.lit(tasks)).cast("int"))
+    dealt = texts.mapInArrow(partial(_deal, width=min_bytes, hot=hot, spread=spread), _SHUFFLED)
+    binned = dealt.repartitionById(spread.tasks, F.pmod("bin", F.lit(spread.tasks)).cast("int"))
+    if spread.bins_per_packet > 1:
+        binned = binned.mapInArrow(partial(_part, width=min_bytes, lot=bin_suffixes), _SHUFFLED)
     search = partial(_search, width=min_bytes, bin_size=bin_suffixes, bucket_size=bucket_suffixes)
     spans = binned.sortWithinPartitions("bin").mapInArrow(search, _SPANS)
     by_document = spans.groupBy(F.struct("id", "digest").alias("key")).agg(
@@ -100,6 +118,22 @@ def remove_repeated_passages(
     return attach(docs, key, removals, outcome)
 
 
+class _Spread(NamedTuple):
+    """How many tasks sort, how many addresses packets have, and how many bins share an address."""
+
+    tasks: int
+    addresses: int
+    bins_per_packet: int
+
+    @classmethod
+    def of(cls, bins: float, least_tasks: int, fan_out: int) -> _Spread:
+        tasks = max(least_tasks, min(fan_out, math.ceil(bins / _BINS_PER_TASK)))
+        bins_per_task = max(1, math.ceil(bins / tasks))
+        if bins <= fan_out:
+            return cls(tasks, tasks * bins_per_task, 1)
+        return cls(tasks, tasks, min(bins_per_task, np.iinfo(_RUN["bin_in_packet"]).max))
+
+
 class _Runs(NamedTuple):
     """Runs of consecutive suffixes: where each comes from, and its text up to the last's depth."""
 
@@ -120,11 +154,14 @@ class _Runs(NamedTuple):
         return cls(np.concatenate(places, dtype=_RUN), pa.concat_arrays(texts))
 
     @classmethod
-    def unpacked(cls, packet: bytes, width: int) -> _Runs:
-        data = np.frombuffer(zstandard.decompress(packet), np.uint8)
-        end = 4 + int.from_bytes(data[:4], "big") * _RUN.itemsize
-        places = data[4:end].reshape(_RUN.itemsize, -1).T.copy().view(_RUN).ravel()
-        return cls.of(places, data[end:], width)
+    def unpacked(cls, packets: list[bytes], width: int) -> _Runs:
+        planes, texts = [], []
+        for data in map(zstandard.ZstdDecompressor().decompress, packets):
+            count = int.from_bytes(data[:4], "big")
+            planes.append(np.ndarray((_RUN.itemsize, count), np.uint8, data, offset=4))
+            texts.append(data[4 + count * _RUN.itemsize :])
+        places = np.concatenate(planes, axis=1).T.copy().view(_RUN).ravel()
+        return cls.of(places, b"".join(texts), width)
 
     def packed(self, compressor: zstandard.ZstdCompressor) -> bytes:
         """The places go byte plane by byte plane, which compresses far better than row by row."""
@@ -172,7 +209,7 @@ def _slices(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[np.
         for doc_id, digest, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             text = text.as_py()
             for offset in range(0, len(text) - width + 1, _SLICE_BYTES):
-                places.append((doc_id, digest, offset, 0, 0))
+                places.append((doc_id, digest, offset, 0, 0, 0))
                 pieces.append(text[offset : offset + _SLICE_BYTES + width - 1])
                 size += len(pieces[-1])
                 if size >= _SLICE_BYTES:
@@ -255,25 +292,51 @@ def _hot_anchors(texts: DataFrame, width: int, limit: int) -> HashIndex:
 
 
 def _deal(
-    batches: Iterable[pa.RecordBatch], width: int, hot: HashIndex, bins: int
+    batches: Iterable[pa.RecordBatch], width: int, hot: HashIndex, spread: _Spread
 ) -> Iterator[pa.RecordBatch]:
     """Send each run to the bin of its label, or just its span if it is a copy."""
-    compressor = zstandard.ZstdCompressor(level=1)
     for found, labels in _gathered_runs(batches, width, hot):
         sent, spans = found.sifted(width)
-        anywhere = (scrambled(spans["id"].to_numpy().view(np.uint64)) >> 16) % bins
+        anywhere = (scrambled(spans["id"].to_numpy().view(np.uint64)) >> 16) % spread.addresses
         spans = spans.append_column("bin", pa.array(anywhere, pa.int64()))
         yield spans.append_column("packet", pa.nulls(len(spans), pa.binary()))
 
         mixed = scrambled(labels.astype(np.uint64))
+        rest, addresses = np.divmod((mixed >> 16).astype(np.int64), spread.addresses)
         found.places["bucket"] = mixed >> 56
-        targets = ((mixed >> 16) % bins).astype(np.int64)
-        sent = sent[np.argsort(targets[sent], kind="stable")]
-        heads = changes(targets[sent])
-        packets = [part.packed(compressor) for part in found.take(sent).split(heads)]
-        columns = {field.name: pa.nulls(len(packets), field.type) for field in spans.schema}
-        columns |= {"bin": targets[sent][heads], "packet": pa.array(packets, pa.binary())}
-        yield pa.record_batch(columns)
+        found.places["bin_in_packet"] = rest % spread.bins_per_packet
+        yield _packets(found, sent, addresses)
+
+
+def _part(batches: Iterable[pa.RecordBatch], width: int, lot: int) -> Iterator[pa.RecordBatch]:
+    """Repack a task's packets bin by bin, about ``lot`` suffixes at a time. Spans pass through."""
+
+    def repacked(packets: list[bytes]) -> pa.RecordBatch:
+        found = _Runs.unpacked(packets, width)
+        return _packets(found, np.arange(len(found.places)), found.places["bin_in_packet"])
+
+    held, size = [], 0
+    for batch in batches:
+        yield batch.filter(batch["packet"].is_null()).cast(_SHUFFLED_SCHEMA)
+        for packet in batch["packet"].drop_null().to_pylist():
+            held.append(packet)
+            size += zstandard.frame_content_size(packet)
+            if size > lot * _UNPACKED_BYTES_PER_SUFFIX:
+                yield repacked(held)
+                held, size = [], 0
+    if held:
+        yield repacked(held)
+
+
+def _packets(found: _Runs, sent: np.ndarray, bins: np.ndarray) -> pa.RecordBatch:
+    """The runs of the indexes ``sent``, as a row for each of their bins."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    sent = sent[np.argsort(bins[sent], kind="stable")]
+    heads = changes(bins[sent])
+    packets = [part.packed(compressor) for part in found.take(sent).split(heads)]
+    columns = {field.name: pa.nulls(len(packets), field.type) for field in _SHUFFLED_SCHEMA}
+    columns |= {"bin": bins[sent][heads].astype(np.int64), "packet": pa.array(packets, pa.binary())}
+    return pa.record_batch(columns)
 
 
 def _search(
@@ -289,7 +352,7 @@ def _search(
             if number != current:
                 yield from _repeats_in_bin(parts, width, bucket_size)
                 current, held, limit = number, 0, 2 * bin_size
-            parts.append(_Runs.unpacked(packet.as_py(), width))
+            parts.append(_Runs.unpacked([packet.as_py()], width))
             held += int(parts[-1].places["suffixes"].sum())
             if held > limit:
                 yield _drop_copies(parts, width)

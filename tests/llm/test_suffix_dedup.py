@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfspark.llm import queries, suffix_sort
+from shelfspark.llm import queries, suffix_dedup, suffix_sort
 from shelfspark.llm.suffix_dedup import remove_repeated_passages
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, prose
@@ -52,7 +52,12 @@ def test_suffixes_are_sorted_as_slices_are(pieces, depth):
 
 @pytest.mark.parametrize(
     "width, sizes",
-    [(50, {}), (50, {"bin_suffixes": 400, "bucket_suffixes": 64}), (9, {"bin_suffixes": 5000})],
+    [
+        (50, {}),
+        (50, {"bin_suffixes": 400, "bucket_suffixes": 64}),
+        (50, {"bin_suffixes": 3000, "fan_out": 16}),
+        (9, {"bin_suffixes": 5000}),
+    ],
 )
 def test_removal_matches_brute_force(spark, width, sizes):
     chance = random.Random(width)
@@ -85,3 +90,11 @@ def test_the_sample_corpus_matches_brute_force(spark, small_data):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows_of(remove_repeated_passages(documents(spark, []))) == []
+
+
+@pytest.mark.parametrize("gigabytes", [0, 0.5, 30, 300, 3000, 100_000])
+def test_neither_bins_nor_the_number_of_packets_outgrow_their_bounds(gigabytes):
+    bins = gigabytes * 1e9 / suffix_dedup.BIN_SUFFIXES
+    tasks, addresses, bins_per_packet = suffix_dedup._Spread.of(bins, 8, suffix_dedup.FAN_OUT)
+    assert addresses * bins_per_packet >= bins and addresses <= suffix_dedup.FAN_OUT
+    assert tasks >= min(gigabytes, suffix_dedup.FAN_OUT)
