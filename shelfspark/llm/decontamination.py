@@ -10,6 +10,9 @@ Windows move a few words at a time, and their sizes are rounded down to whole st
 for that, an item is indexed at every offset within a stride: wherever a copy starts, one of the
 document's windows lines up with one of the item's. Everything is built from Spark's own functions,
 and the search runs inside the scan, so only candidates are shuffled.
+
+The index of a large suite is kept small by flipping fewer of the bits in it, and the others in each
+window that probes it. That finds the same pairs, and spares further scans of the documents.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ _SIEVE_BITS = 1 << 23
 _STRIDES_PER_TILE = 256
 _STRIDES_PER_STRETCH = 10
 _INDEX_ROW_BYTES = 24
+_WINDOW_ROW_BYTES = 48
 _SHINGLE_ROW_BYTES = 56
 
 
@@ -92,14 +96,15 @@ def find_contamination(
     a shingle must occur whole. Null and wordless texts match nothing, and items with the same words
     are one item with the least id. In a script without spaces, each character counts as a word.
 
-    The items are broadcast in batches of about ``index_bytes``, each of which costs one scan of the
-    documents. An item takes about 50 kB at radius 11, 7 kB at 7, and 0.4 kB at 3. Every near
-    alignment is verified whole, so a match costs up to the square of the item's length.
+    Each size class of items costs one scan of the documents, and broadcasts about ``index_bytes``
+    at most. At radius 11, a short item takes 50 kB of that in the quickest index, and 0.6 kB in the
+    smallest. Only a class that outgrows even the smallest is searched in several batches. Every
+    near alignment is verified whole, so a match costs up to the square of the item's length.
     """
     texts = docs.select(document_key(id_column, text_column).alias("key"), text_column)
     texts = texts.toDF("key", "text")
     items = benchmark.select(item_id_column, terms(item_text_column)).toDF("item_id", "words")
-    items = _batched_items(items, len(_flips(radius)), shingle_words, index_bytes)
+    items = _batched_items(items, shingle_words, index_bytes)
     weights = _shingle_weights(items, shingle_words)
 
     def search(batch: Row) -> DataFrame:
@@ -107,12 +112,17 @@ def find_contamination(
         scale = _SCALES[batch["scale"]]
         windows = _document_windows(texts, scale, batch["sizes"], batch["most_words"])
         item_windows = materialize(_item_windows(items.where(in_batch), scale))
-        candidates = _candidates(windows, item_windows, radius)
-        scored = _similarities(candidates, weights.where(in_batch), shingle_words)
+        bits, used = _quickest_index(batch["items"] * scale.stride, radius, index_bytes)
+        candidates = _candidates(windows, item_windows, radius, bits)
+        weights_fit = used + batch["shingle_bytes"] <= index_bytes
+        scored = _similarities(candidates, weights.where(in_batch), shingle_words, weights_fit)
         return materialize(scored.where(F.col("similarity") >= min_similarity))
 
     batches = items.groupBy("scale", "batch").agg(
-        F.sort_array(F.collect_set("strides")).alias("sizes"), F.max("n_words").alias("most_words")
+        F.sort_array(F.collect_set("strides")).alias("sizes"),
+        F.max("n_words").alias("most_words"),
+        F.count("*").alias("items"),
+        F.sum("shingle_bytes").alias("shingle_bytes"),
     )
     nothing = texts.limit(0).select("key", F.lit(0).cast("long"), F.lit(0), F.lit(0.0))
     matches = stack(
@@ -162,18 +172,29 @@ def flag_contaminated(
     return attach(docs, document_key(id_column, text_column), findings, outcome, at_most=count)
 
 
-def within_radius(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+def within_radius(
+    probes: DataFrame, indexed: DataFrame, radius: int, indexed_bits: int | None = None
+) -> DataFrame:
     """Join ``probes`` to every ``match``: a fingerprint in ``indexed`` that has the same
-    ``strides`` and is within ``radius``. A pair comes once for each block that finds it."""
+    ``strides`` and is within ``radius``. A pair comes once for each way in which it is found.
+
+    Of the bits in which a block may differ, the index covers ``indexed_bits``, by default all, and
+    the probes try the rest.
+    """
+    indexed_bits = radius // _BLOCKS if indexed_bits is None else indexed_bits
     entries = indexed.select("strides", "fingerprint").distinct()
     entries = _with_blocks(entries).select(F.col("fingerprint").alias("match"), "block")
-    entries = entries.withColumn("flip", F.explode(F.lit(_flips(radius))))
+    entries = entries.withColumn("flip", F.explode(F.lit(_flips(indexed_bits))))
     index = entries.select("match", F.col("block").bitwiseXOR(F.col("flip")).alias("entry"))
     is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("match"))) <= radius
     # Most probes miss. A bit set that fits the processor's cache tells so faster than the join.
     word = F.get(_sieve(index, "entry"), _sieve_word("block").cast("int"))
     is_indexed = word.bitwiseAND(bit_of("block")) != 0
-    keyed = _with_blocks(probes).where(is_indexed)
+    keyed = _with_blocks(probes)
+    if probed_bits := radius // _BLOCKS - indexed_bits:
+        keyed = keyed.withColumn("flip", F.explode(F.lit(_flips(probed_bits))))
+        keyed = keyed.withColumn("block", F.col("block").bitwiseXOR(F.col("flip"))).drop("flip")
+    keyed = keyed.where(is_indexed)
     return keyed.join(F.broadcast(index), (F.col("block") == F.col("entry")) & is_near)
 
 
@@ -190,13 +211,25 @@ def _sieve_word(column: str) -> Column:
     return word_of(column).bitwiseAND(_SIEVE_BITS // WORD_BITS - 1)
 
 
-def _flips(radius: int) -> list[int]:
-    """Every way in which the closest block of a fingerprint within the radius can differ."""
-    counts = range(radius // _BLOCKS + 1)
+def _flips(most_bits: int) -> list[int]:
+    """Every way in which a block can differ in at most so many bits."""
+    counts = range(most_bits + 1)
     choices = (bits for count in counts for bits in combinations(range(_BLOCK_BITS), count))
     return [sum(1 << bit for bit in bits) for bits in choices]
 
 
+def _window_bytes(indexed_bits: int) -> int:
+    """What is broadcast for each window of an item."""
+    return _WINDOW_ROW_BYTES + _BLOCKS * len(_flips(indexed_bits)) * _INDEX_ROW_BYTES
+
+
+def _quickest_index(windows: int, radius: int, limit: int) -> tuple[int, int]:
+    """The most flipped bits that an index of ``limit`` bytes can cover, and its bytes then."""
+    sizes = [windows * _window_bytes(bits) for bits in range(radius // _BLOCKS + 1)]
+    bits = sum(size <= limit for size in sizes[1:])
+    return bits, sizes[bits]
+
+
 def _with_blocks(rows: DataFrame) -> DataFrame:
     """A row per ``block`` of the fingerprint: window size, block number and bits in one long."""
     number = F.col("block_number")
@@ -207,7 +240,7 @@ def _with_blocks(rows: DataFrame) -> DataFrame:
     return numbered.withColumn("block", block)
 
 
-def _batched_items(items: DataFrame, flips: int, shingle_words: int, limit: int) -> DataFrame:
+def _batched_items(items: DataFrame, shingle_words: int, limit: int) -> DataFrame:
     """The distinct items with their scale, window size in strides, and broadcast batch."""
     items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
     n_words = F.size("words")
@@ -221,7 +254,8 @@ def _batched_items(items: DataFrame, flips: int, shingle_words: int, limit: int)
         "n_words": n_words,
         "scale": scale,
         "strides": F.floor((features - stride + 1) / stride).cast("int"),
-        "bytes": shingle_bytes + stride * (_BLOCKS * flips * _INDEX_ROW_BYTES),
+        "shingle_bytes": shingle_bytes,
+        "bytes": stride.cast("long") * _window_bytes(0),
     }
     items, count = materialize_counted(items.where(n_words > 0).withColumns(described))
     end = RunningTotal("end", "bytes", within=["scale"])
@@ -342,13 +376,16 @@ def _document_windows(
     return _with_fingerprint(windows, F.col("step"), scale)
 
 
-def _candidates(windows: DataFrame, item_windows: DataFrame, radius: int) -> DataFrame:
+def _candidates(
+    windows: DataFrame, item_windows: DataFrame, radius: int, indexed_bits: int
+) -> DataFrame:
     """Each passage, exactly as long as an item, that a near fingerprint lines up with the item.
 
     Its ``start`` may lie before the text, and then the passage is what the text has of it.
     """
     owners = F.broadcast(item_windows.withColumnRenamed("fingerprint", "match"))
-    near = within_radius(windows, item_windows, radius).join(owners, ["strides", "match"])
+    near = within_radius(windows, item_windows, radius, indexed_bits)
+    near = near.join(owners, ["strides", "match"])
     aligned = F.col("position") - F.col("offset")
     start = F.greatest(aligned, F.lit(0))
     passage = F.slice("words", start - F.col("origin") + 1, aligned + F.col("n_words") - start)
@@ -372,12 +409,20 @@ def _shingle_weights(items: DataFrame, length: int) -> DataFrame:
     return weighted.withColumn("item_weight", item_weight)
 
 
-def _similarities(candidates: DataFrame, weights: DataFrame, length: int) -> DataFrame:
+def _similarities(
+    candidates: DataFrame, weights: DataFrame, length: int, weights_fit: bool
+) -> DataFrame:
     """Weighted Jaccard similarity of shingle multisets. A shingle foreign to the item weighs 1."""
     candidate = ["key", "item", "start"]
     shingle = F.explode(_shingles_or_whole(F.split("passage", " "), length))
     counted = candidates.withColumn("shingle", shingle).groupBy(*candidate, "shingle").count()
-    compared = counted.join(F.broadcast(weights), ["item", "shingle"], "left")
+    if weights_fit:
+        compared = counted.join(F.broadcast(weights), ["item", "shingle"], "left")
+    else:
+        held = F.struct("item", "shingle").alias("held")
+        counted = materialize(counted.select(*candidate, held, "count"), columnar=True)
+        weights = weights.select(held, "in_item", "weight", "item_weight")
+        compared = join_dimension(counted, weights, "held", "left", spread_by="key")
     compared = compared.fillna({"in_item": 0, "weight": 1})
     shared = F.sum(F.least("count", "in_item") * F.col("weight"))
     either = F.sum(F.col("count") * F.col("weight")) + F.max("item_weight") - shared

@@ -3,13 +3,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.llm import decontamination, queries
 from shelfspark.llm.decontamination import find_contamination, flag_contaminated, within_radius
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, no_broadcasts, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, frame, prose
 
 ITEMS = "item_id long, text string"
@@ -52,8 +53,8 @@ def test_each_window_has_the_simhash_of_its_features(spark, scale):
     assert_same_rows(rows_of(windows.select("position", "strides", "fingerprint")), expected)
 
 
-@pytest.mark.parametrize("strides", [3, 1_000_003])
-def test_the_index_finds_every_fingerprint_within_the_radius(spark, strides):
+@pytest.mark.parametrize("strides, indexed_bits", [(3, None), (1_000_003, None), (3, 1), (3, 0)])
+def test_the_index_finds_every_fingerprint_within_the_radius(spark, strides, indexed_bits):
     chance = random.Random(1)
     indexed = [chance.getrandbits(63) for _ in range(20)]
     probes = {
@@ -63,7 +64,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(spark, strides):
     }
     sides = ([(strides, value) for value in side] for side in (probes, indexed))
     tables = (frame(spark, side, "strides int, fingerprint long") for side in sides)
-    found = within_radius(*tables, radius=11).select("fingerprint", "match").distinct()
+    found = within_radius(*tables, 11, indexed_bits).select("fingerprint", "match").distinct()
     expected = [(a, b) for a in probes for b in indexed if (a ^ b).bit_count() <= 11]
     assert_same_rows(rows_of(found), expected)
 
@@ -83,6 +84,23 @@ def test_copies_of_every_size_are_found_wherever_they_start(spark):
     assert_same_rows(rows_of(found.select("key.id", "item_id", "similarity", "start")), expected)
 
 
+@pytest.mark.parametrize("index_bytes, scans", [(700_000, 1), (60_000, 1), (30_000, 2)])
+def test_a_suite_that_outgrows_the_quickest_index_needs_few_scans(spark, index_bytes, scans):
+    chance = random.Random(5)
+    items = [prose(chance, chance.randrange(40, 60)) for _ in range(100)]
+    texts = [f"{prose(chance, at)} {items[at]} {prose(chance, 5)}" for at in range(0, 100, 9)]
+    texts += [items[1].rsplit(" ", 1)[0] + " edited words follow", prose(chance, 200)]
+    expected = [(number, 9 * number, 1.0) for number in range(12)]
+    expected.append((12, 1, best_similarity(texts[12], items[1], items)))
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
+    windows = decontamination._document_windows
+    with patch.object(decontamination, "_document_windows", wraps=windows) as scan:
+        with no_broadcasts(spark):
+            found = find_contamination(docs, benchmark, index_bytes=index_bytes)
+    assert_same_rows(rows_of(found.select("key.id", "item_id", "similarity")), expected)
+    assert scan.call_count == scans
+
+
 def test_an_item_as_long_as_an_article_is_found(spark):
     chance = random.Random(4)
     article = prose(chance, 3000)
