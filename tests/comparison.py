@@ -8,7 +8,7 @@ import math
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
@@ -28,10 +28,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-@contextmanager
-def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+def no_broadcasts(spark: SparkSession) -> AbstractContextManager[None]:
     """As if every table were too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return broadcast_limit(spark, -1)
+
+
+@contextmanager
+def broadcast_limit(spark: SparkSession, size: int) -> Iterator[None]:
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(size))
     try:
         yield
     finally:
