@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.logic import any_of
 from shelfspark.functions.measures import month_of
-from shelfspark.functions.money import MONEY_TOTAL
+from shelfspark.functions.money import MONEY_TOTAL, price_per_unit
 from shelfspark.operators.changes import Changes, action_taken, whole_row
 from shelfspark.operators.constraints import ConstraintViolation
-from shelfspark.operators.joins import stack
-from shelfspark.operators.lookups import narrowing
-from shelfspark.operators.ordering import with_position
+from shelfspark.operators.joins import join_dimension, stack
+from shelfspark.operators.lookups import narrowed_to, narrowing
+from shelfspark.operators.ordering import RunningTotal, with_running_totals
 from shelfspark.plans.audits.balance import current_extent
 from shelfspark.plans.audits.ledger import ledger_totals
 from shelfspark.plans.generation.ledger import ledger_rows
@@ -36,6 +37,7 @@ LEDGER_QUARANTINE = "transaction_quarantine"
 
 # The ledger's names for the values of an order line.
 _POSTED = ["order_id", "store_id", "product_id", "date", "quantity", "value"]
+_COPIES = [f"copy_{number + 1}" for number in range(LEDGER_COPIES)]
 
 
 def refresh_warehouse(
@@ -93,30 +95,78 @@ def _changed_orders(reader: Reader) -> Callable[[DataFrame], DataFrame]:
 
 def _ledger_changes(star: Star, last_id: int) -> Changes:
     """Keep and correct each order's two oldest rows, add what it lacks, and remove the rest."""
-    ledger, posted = star.transactions, F.col("posted")
+    lacks_rows, has_surplus = F.col("lacking") > 0, F.col("lacking") < 0
+    unsound, measured = materialize_measured(
+        _unsound_orders(star),
+        columnar=True,
+        incomplete=F.count_if(lacks_rows),
+        overfull=F.count_if(has_surplus),
+    )
+    row, nothing = whole_row(TRANSACTIONS), F.lit(None).cast(TRANSACTIONS.schema)
+
+    counted = with_running_totals(
+        unsound.where(lacks_rows).select(*ORDERS.supplied_columns, "lacking"),
+        ["order_id"],
+        RunningTotal("added", of="lacking"),
+        row_count=measured["incomplete"],
+    )
+    added = ledger_rows(counted, F.col("added") + last_id, F.col("lacking"))
+
+    outdated = unsound.withColumn("old", F.explode(F.array(*_COPIES)))
+    corrected = outdated.where(F.col("old").isNotNull()).withColumns(
+        {
+            "transaction_id": F.col("old.transaction_id"),
+            "date": F.col("order_date"),
+            "value": F.col("total_value"),
+            "unit_price": price_per_unit("total_value", "quantity"),
+        }
+    )
+
+    overfull = unsound.where(has_surplus).select("order_id", "last_kept")
+    removed = _surplus_rows(star.transactions, overfull, measured["overfull"])
+    versions = [(added, nothing, row), (corrected, F.col("old"), row), (removed, row, nothing)]
+    parts = (rows.select(old.alias("old"), new.alias("new")) for rows, old, new in versions)
+    return Changes(TRANSACTIONS, stack(*parts))
+
+
+def _unsound_orders(star: Star) -> DataFrame:
+    """The order ids whose ledger rows must change, from one shuffle of each table.
+
+    ``lacking`` counts the rows to add, and is negative if those after the id ``last_kept`` must go.
+    Without an order, none is kept. Each of ``_COPIES`` is a kept row if that is out of date.
+    """
     # Spark applies this limit before the shuffle too, so an order with many rows is no hot spot.
     copy = F.row_number().over(Window.partitionBy("order_id").orderBy("transaction_id"))
-    oldest = ledger.withColumn("copy", copy).where(F.col("copy") <= LEDGER_COPIES)
-    oldest = oldest.select("order_id", "copy", whole_row(TRANSACTIONS).alias("posted"))
-    due = star.orders.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(LEDGER_COPIES))))
-    copied = (posted[old].alias(name) for old, name in zip(_POSTED, ORDERS.supplied_columns))
-    outdated = F.when(F.struct(*ORDERS.supplied_columns) != F.struct(*copied), posted)
-    slots, measured = materialize_measured(
-        due.join(oldest, ["order_id", "copy"], "left").select(
-            *ORDERS.supplied_columns, "copy", "posted.transaction_id", outdated.alias("outdated")
-        ),
-        columnar=True,
-        lacking=F.count_if(F.col("transaction_id").isNull()),
+    oldest = star.transactions.withColumn("copy", copy).where(F.col("copy") <= LEDGER_COPIES + 1)
+    fields = TRANSACTIONS.schema.fieldNames()
+    picked = (
+        F.first(F.when(F.col("copy") == number, F.struct(*fields)), ignorenulls=True).alias(name)
+        for number, name in enumerate(_COPIES, start=1)
+    )
+    posted = oldest.groupBy("order_id").agg(F.max("copy").alias("copies"), *picked)
+    matched = star.orders.withColumn("due", F.lit(LEDGER_COPIES)).join(posted, "order_id", "full")
+    is_order = F.col("due").isNotNull()
+
+    def is_outdated(name: str) -> Column:
+        copied = (F.col(name)[old].alias(new) for old, new in zip(_POSTED, ORDERS.supplied_columns))
+        differs = F.struct(*ORDERS.supplied_columns) != F.struct(*copied)
+        return is_order & F.col(name).isNotNull() & differs
+
+    lacking = F.coalesce("due", F.lit(0)) - F.coalesce("copies", F.lit(0))
+    return matched.where((lacking != 0) | any_of(map(is_outdated, _COPIES))).select(
+        *ORDERS.supplied_columns,
+        lacking.alias("lacking"),
+        F.when(is_order, F.col(_COPIES[-1])["transaction_id"]).alias("last_kept"),
+        *(F.when(is_outdated(name), F.col(name)).alias(name) for name in _COPIES),
     )
 
-    lacking = slots.where(F.col("transaction_id").isNull())
-    lacking = with_position(lacking, ["order_id", "copy"], "position", measured["lacking"])
-    added = ledger_rows(lacking, F.col("position") + last_id, copies=1)
-    differing = slots.where(F.col("outdated").isNotNull())
-    corrected = ledger_rows(differing, F.col("transaction_id"), copies=1)
-    removed = ledger.join(slots.select("transaction_id").dropna(), "transaction_id", "left_anti")
-    before, after = stack(differing.select("outdated.*"), removed), stack(added, corrected)
-    return Changes.between(TRANSACTIONS, before, after, "transaction_id")
+
+def _surplus_rows(ledger: DataFrame, overfull: DataFrame, count: int) -> DataFrame:
+    """The rows of ``count`` overfull orders after their ``last_kept``, and those of no order."""
+    theirs = narrowed_to(ledger, overfull, count, "order_id")
+    theirs = join_dimension(theirs, overfull, "order_id", spread_by="transaction_id", at_most=count)
+    is_kept = (F.col("transaction_id") <= F.col("last_kept")).eqNullSafe(True)
+    return stack(theirs.where(~is_kept), ledger.where(F.col("order_id").isNull()))
 
 
 def _report(changes: Changes, after: DataFrame, label: str) -> DataFrame:
