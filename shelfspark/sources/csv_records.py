@@ -72,7 +72,7 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line with its split, its place, and whether it ``toggles`` the quoting.
 
     They have a session of their own, in which both passes get the same splits even if executors
-    come and go meanwhile.
+    come and go meanwhile. It stores the parsed rows compactly, with ids as differences.
     """
     scratch_root(spark)
     session = spark.newSession()
@@ -80,6 +80,8 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         if session.conf.isModifiable(key):
             session.conf.set(key, value)
     session.conf.set("spark.sql.files.minPartitionNum", task_count(spark))
+    session.conf.set("spark.sql.parquet.compression.codec", "zstd")
+    session.conf.set("parquet.writer.version", "v2")
     quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
     return session.read.text(paths, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
