@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import threading
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from functools import reduce
 from weakref import WeakKeyDictionary
 
@@ -15,6 +17,9 @@ from shelfspark.session import fits_broadcast, task_count
 
 _HOT_KEYS = 256
 _HOT_KEY_SAMPLE = 0.01
+# About what one task sorts, and what it holds in a hash table, in a few hundred MB.
+_FACTS_PER_TASK = 3_000_000
+_DIMENSION_ROWS_PER_TASK = 200_000
 
 _frequent_hashes: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDictionary()
 _sampling = threading.Lock()
@@ -71,6 +76,31 @@ def join_dimension(
     return dealt.join(dimension.withColumn(salt, _every_salt(salts)), [key, salt], how).drop(salt)
 
 
+def widened_in_order(
+    facts: DataFrame, dimension: DataFrame, key: str, order: Sequence[str], spread_by: str
+) -> DataFrame:
+    """A left join to a wide dimension, sorted by ``order`` within each task.
+
+    The facts are shuffled once and sorted while they are still narrow. If the dimension fits a
+    broadcast, a task has a range of the order. Otherwise it has a share of the keys, with hot keys
+    dealt as in ``join_dimension``.
+    """
+
+    def in_order(dealt: DataFrame) -> DataFrame:
+        # Spark drops a sort that feeds a join directly, but keeps one whose rows are observed.
+        return dealt.sortWithinPartitions(*order).observe(uuid.uuid4().hex, F.count("*"))
+
+    if fits_broadcast(dimension):
+        ranges = facts.repartitionByRange(*order, spread_by)
+        return in_order(ranges).join(F.broadcast(dimension), key, "left")
+    needed = max(facts.count() / _FACTS_PER_TASK, dimension.count() / _DIMENSION_ROWS_PER_TASK)
+    tasks = max(math.ceil(needed), facts.sparkSession.sparkContext.defaultParallelism)
+    salts, salt = _salt_count(facts, key), unused_name("salt", facts, dimension)
+    dealt = facts.withColumn(salt, _one_salt(salts, spread_by)).repartition(tasks, key, salt)
+    shares = dimension.withColumn(salt, _every_salt(salts)).repartition(tasks, key, salt)
+    return in_order(dealt).join(shares.hint("shuffle_hash"), [key, salt], "left").drop(salt)
+
+
 def repeated_join(
     facts: DataFrame, key: str, like: DataFrame, at_most: int, spread_by: str
 ) -> Callable[[DataFrame], DataFrame]:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.measures import month_of
 from shelfspark.functions.money import MONEY_TOTAL
+from shelfspark.operators.joins import widened_in_order
 from shelfspark.schema import Table
+from shelfspark.session import fits_broadcast
 from shelfspark.sources.sql_catalog import DEFAULT_DATABASE, register_table
 from shelfspark.sources.star import Star
-from shelfspark.sources.tables import append_rows, start_clustered
+from shelfspark.sources.tables import append_sorted, start_clustered
 from shelfspark.sources.warehouse import Warehouse
 
 SALES_DETAIL = "sales_detail"
@@ -30,18 +32,30 @@ def publish_sales_detail(
     """Replace the table of every line with its store's and product's columns, and return it.
 
     A line whose store or product is unknown has nulls there. The table is laid out by month and
-    store. A run that fails leaves the previous edition.
+    store, and lines get their texts only once they are in that order. A run that fails leaves the
+    previous edition.
     """
-    lines = star.lines(store=_STORE_COLUMNS, product=[*_PRODUCT_COLUMNS, "unit_price"], how="left")
+    stores = star.stores.select("store_id", *_STORE_COLUMNS)
+    products = star.products.select("product_id", *_PRODUCT_COLUMNS, "unit_price")
+
+    def with_products(lines: DataFrame) -> DataFrame:
+        dated = lines.withColumn("month", month_of("order_date"))
+        order = ["month", "store_id", "order_date"]
+        return widened_in_order(dated, products, "product_id", order, spread_by="order_id")
+
+    if fits_broadcast(stores):
+        lines = with_products(star.orders).join(F.broadcast(stores), "store_id", "left")
+    else:
+        lines = with_products(star.lines(store=_STORE_COLUMNS, how="left"))
     detail = lines.select(
-        *("order_id", "store_id", "product_id", "order_date", month_of("order_date")),
+        *("order_id", "store_id", "product_id", "order_date", "month"),
         *("quantity", "total_value", *_STORE_COLUMNS, *_PRODUCT_COLUMNS),
         F.col("unit_price").alias("list_price"),
     )
     table = Table(SALES_DETAIL, detail.schema, keys=("order_id",), day_column="order_date")
     with warehouse.commit() as commit:
         start_clustered(commit, table)
-        published = append_rows(commit, table, detail)
+        published = append_sorted(commit, table, detail)
     register_table(warehouse, SALES_DETAIL, database)
     return published
 

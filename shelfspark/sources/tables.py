@@ -61,6 +61,20 @@ def append_rows(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     return written
 
 
+def append_sorted(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
+    """``append_rows`` to a clustered table, for wide rows that are too costly to shuffle.
+
+    Each task must have its rows by ``month``, store and day. A file may then span all stores, so it
+    gets small row groups and pages, by whose statistics a filter on the store skips the others.
+    """
+    before = commit.state(table.name).changed
+    options = _file_options(TILE_ROWS) | {"compression": "zstd"}
+    options["parquet.page.row.count.limit"] = str(TILE_ROWS // _PAGES_PER_TILE)
+    written = commit.append(table.name, rows, **options)
+    _note(commit, table, before, written.withColumn(SIGN, F.lit(1)))
+    return written
+
+
 def replace_rows(commit: Commit, table: Table, rows: DataFrame) -> DataFrame:
     """Replace all rows, in the layout that the table has. Its readers will start again."""
     if table.name in commit.table_names and is_clustered(commit, table):
@@ -171,11 +185,7 @@ def _write(
     rows = rows.withColumn("month", month).repartitionByRange("month", *bucket, *order, *table.keys)
     if in_order is not None:
         rows = rows.unionByName(in_order.withColumn("month", month))
-    options = {"parquet.block.row.count.limit": str(ROWS_PER_ROW_GROUP)}
-    options["parquet.bloom.filter.adaptive.enabled"] = "true"
-    for column in _LOOKUP_COLUMNS:
-        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
-        options[f"parquet.bloom.filter.fpp#{column}"] = str(_BLOOM_FALSE_POSITIVES)
+    options = _file_options(ROWS_PER_ROW_GROUP)
     if tile_rows:
         options["parquet.page.row.count.limit"] = str(max(tile_rows // _PAGES_PER_TILE, 1))
         return commit.append(table.name, _in_tiles(rows, order, tile_rows), **options)
@@ -183,6 +193,15 @@ def _write(
     return commit.append(table.name, rows, in_file, **options)
 
 
+def _file_options(rows_per_row_group: int) -> dict[str, str]:
+    options = {"parquet.block.row.count.limit": str(rows_per_row_group)}
+    options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    for column in _LOOKUP_COLUMNS:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.fpp#{column}"] = str(_BLOOM_FALSE_POSITIVES)
+    return options
+
+
 def _in_tiles(rows: DataFrame, order: list[str], tile_rows: int) -> DataFrame:
     """Sort-tile-recursive packing (Leutenegger et al., 1997) by two sorts within each task."""
     place_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
