@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfspark.functions.logic import all_of
 from shelfspark.operators.joins import repeated_join, stack
-from shelfspark.scratch import materialize, materialize_counted, materialize_measured
+from shelfspark.scratch import materialize, materialize_bucketed, materialize_measured
+from shelfspark.session import fits_lookup
 from shelfspark.sources.star import Star
 
 _STATE = ["lines", "effect", "residual", "direction", "direction_image"]
@@ -29,23 +30,15 @@ def store_price_levels(star: Star, tolerance: float = 1e-9, max_passes: int = 10
     """
     value, quantity, price = map(F.col, ("total_value", "quantity", "unit_price"))
     markup = F.log(value.cast("double") / (price.cast("double") * quantity))
-    pairs = materialize(
+    pairs = (
         star.lines(store=[], product=["unit_price"])
         .where(all_of(column > 0 for column in (value, quantity, price)))
         .groupBy("store_id", "product_id")
-        .agg(F.count("*").alias("weight"), F.avg(markup).alias("markup")),
-        columnar=True,
-    )
-    store_means, store_count = materialize_counted(
-        pairs.groupBy("store_id").agg(
-            F.sum("weight").alias("lines"), _weighted_mean(F.col("markup")).alias("effect")
-        )
-    )
-    one_number = store_means.select("store_id", "effect")
-    cells = _Cells(
-        repeated_join(pairs, "store_id", one_number, store_count, spread_by="product_id"),
-        repeated_join(pairs, "product_id", one_number, star.products.count(), spread_by="store_id"),
+        .agg(F.count("*").alias("weight"), F.avg(markup).alias("markup"))
     )
+    cells = _Cells.of(pairs, star)
+    means = F.sum("weight").alias("lines"), _weighted_mean(F.col("markup")).alias("effect")
+    store_means = materialize(cells.by_store(cells.pairs).agg(*means))
     effects = _settle(cells, store_means, tolerance, max_passes)
     return effects.join(star.stores, "store_id").select(
         "store_id", "lines", "avg_sales_multiplier", F.exp("effect").alias("price_level")
@@ -59,8 +52,35 @@ class _Cells:
     The pairs stay where they are, and a pass brings one number per store or product to them.
     """
 
+    pairs: DataFrame
     join_stores: Callable[[DataFrame], DataFrame]
     join_products: Callable[[DataFrame], DataFrame]
+    by_store: Callable[[DataFrame], GroupedData]
+
+    @classmethod
+    def of(cls, pairs: DataFrame, star: Star) -> _Cells:
+        """Store the pairs, in buckets of products if a number per store can be broadcast.
+
+        That bounds a product's pairs too. Its mean is then taken and used inside its bucket, and a
+        pass shuffles only a sum per store from each core, however many the pairs are.
+        """
+        one_number, store_count = star.stores.select("store_id", F.lit(0.0)), star.stores.count()
+        if fits_lookup(one_number, store_count):
+            pairs = materialize_bucketed(pairs, "product_id")
+            cores = pairs.sparkSession.sparkContext.defaultParallelism
+            return cls(
+                pairs,
+                lambda per_store: pairs.join(F.broadcast(per_store), "store_id"),
+                lambda per_product: pairs.join(per_product.hint("shuffle_hash"), "product_id"),
+                lambda rows: rows.coalesce(cores).groupBy("store_id"),
+            )
+        pairs, product_count = materialize(pairs, columnar=True), star.products.count()
+        return cls(
+            pairs,
+            repeated_join(pairs, "store_id", one_number, store_count, spread_by="product_id"),
+            repeated_join(pairs, "product_id", one_number, product_count, spread_by="store_id"),
+            lambda rows: rows.groupBy("store_id"),
+        )
 
     def with_average(self, state: DataFrame, store_column: str, value: Column) -> DataFrame:
         """Add ``averaged``: over a store's lines, the mean of their products' mean ``value``."""
@@ -69,10 +89,8 @@ class _Cells:
             .groupBy("product_id")
             .agg(_weighted_mean(value).alias("product_mean"))
         )
-        averaged = (
-            self.join_products(per_product)
-            .groupBy("store_id")
-            .agg(_weighted_mean(F.col("product_mean")).alias("averaged"))
+        averaged = self.by_store(self.join_products(per_product)).agg(
+            _weighted_mean(F.col("product_mean")).alias("averaged")
         )
         # A join would square Spark's size estimate of the state on every pass.
         both = stack(state.select("store_id", *_STATE), averaged).groupBy("store_id")

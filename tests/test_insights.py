@@ -19,7 +19,7 @@ from shelfspark.plans.insights.segments import place_stores, segment_stores
 from shelfspark.plans.sql_fragments import LATEST_DAY, WITH_BOTH, WITH_PRODUCT
 from shelfspark.schema import ORDERS, PRODUCTS, STORES
 from shelfspark.sources.star import Star
-from tests.comparison import assert_same_rows, connect, no_broadcasts, rows_of, table_of
+from tests.comparison import assert_same_rows, connect, measured, no_broadcasts, rows_of, table_of
 from tests.datasets import CATEGORIES, DAY, order, product, star_of, store, write_tables
 
 
@@ -311,3 +311,19 @@ def test_recommendations_learn_a_marked_taste(spark, tmp_path):
     in_order = picks.sort_values(["store_id", "score", "psku_code"], ascending=[True, False, True])
     assert list(in_order.position) == list(range(1, 11)) * 60
     assert picks.merge(known_lines(data, "age >= 90"), on=["store_id", "psku_code"]).empty
+
+
+def test_a_pass_over_the_price_levels_shuffles_nothing_per_product(spark, tmp_path):
+    # Each product is sold by two neighbours in a chain of stores, which takes a pass per store.
+    products = range(2000)
+    sold = [(at % 5 + side, at) for at in products for side in (0, 1)]
+    tables = {
+        ORDERS: [order(at, *pair, value=10 * (pair[0] + 1)) for at, pair in enumerate(sold)],
+        PRODUCTS: [product(at) for at in products],
+        STORES: [store(at) for at in range(6)],
+    }
+    star = Star.from_folder(spark, write_tables(tmp_path, tables))
+    with measured(spark) as work:
+        levels = table_of(store_price_levels(star)).sort_values("store_id").price_level
+    assert list(levels / levels.min()) == pytest.approx([1, 2, 3, 4, 5, 6])
+    assert work.rows_shuffled < 2.5 * len(sold)
