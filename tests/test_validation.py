@@ -7,11 +7,12 @@ from datetime import timedelta
 
 import pytest
 
+from shelfspark.plans.audits.ledger import ledger_totals
 from shelfspark.plans.audits.orders import price_variance_audit
 from shelfspark.plans.audits.validation import Thresholds, validate
 from shelfspark.schema import BRAND_POLICY
 from shelfspark.sources.policy import allowed_categories
-from tests.comparison import rows_of
+from tests.comparison import measured, no_broadcasts, rows_of
 from tests.datasets import DAY, frame, order, policy_document, product, star_of, store, transaction
 
 THRESHOLDS = Thresholds(min_products=2, min_orders=3, min_families=1, first_day=DAY, last_day=DAY)
@@ -65,3 +66,12 @@ def test_a_price_exactly_on_a_limit_passes(spark):
     star = star_of(spark, products=[product(1, 10.1)], stores=[store(1)], orders=lines)
     flagged = price_variance_audit(star).select("order_id", "direction")
     assert sorted(rows_of(flagged)) == [(0, "low"), (3, "high")]
+
+
+def test_orphans_among_ids_with_gaps_are_counted_without_shuffling_each_id(spark):
+    lines = [order(at) for at in range(-5000, 5000, 2)]
+    posted = [*lines, order(-3), order(-3), order(2**40), order(None)]
+    ledger = [transaction(at, line) for at, line in enumerate(posted)]
+    with no_broadcasts(spark), measured(spark) as work:
+        totals = rows_of(ledger_totals(star_of(spark, orders=lines, transactions=ledger)))
+    assert totals == [(5004, 4)] and work.rows_shuffled < len(lines) / 5
