@@ -20,7 +20,7 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 
@@ -32,11 +32,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfspark.functions.draws import DEFAULT_SEED
 from shelfspark.functions.measures import total_of
-from shelfspark.llm.arrays import HashIndex, changes, ragged_range, reuse_freed_memory, runs
+from shelfspark.llm.arrays import HashIndex, changes, reuse_freed_memory, runs
 from shelfspark.llm.columns import attach, document_key, or_empty
 from shelfspark.llm.tokens import PIECE_BYTES, token_hashes
 from shelfspark.operators.joins import join_dimension
 from shelfspark.scratch import materialize, materialize_measured
+from shelfspark.session import task_count
 
 _TOKENS_PER_COUNT = 1 << 21
 _TOKENS_AT_ONCE = 8192
@@ -44,6 +45,7 @@ _SHUFFLED_EXAMPLES = 1 << 17
 _BATCH_EXAMPLES = 512
 _TOP_NODES = 64
 _MAX_TASKS = 1 << 17
+_HASHED_TYPES_PER_TASK = 1 << 20
 _WEIGHTS_PER_SLICE = 1 << 13
 # The tokens of a class that the corpus lacks count as this much together: less than any it has.
 _UNSEEN_COUNT = 0.5
@@ -116,8 +118,9 @@ class Vocabulary:
         return len(self.path_lengths)
 
     @cached_property
-    def parted(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each leaf's signs at the busiest nodes, 0 off its path, and the length of the rest.
+    def parted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each leaf's route through the busiest nodes, each route's signs at them, 0 off its path,
+        and the length of the rest of each leaf's path.
 
         A path is listed from its leaf up, and its first step always counts to the rest.
         """
@@ -125,14 +128,33 @@ class Vocabulary:
         is_top = self.nodes >= first_top
         is_top[self.path_starts] = False
         leaves = np.repeat(np.arange(self.edge), self.path_lengths)[is_top]
-        signs = np.zeros((self.edge, len(self.log_odds) - first_top), np.int8)
-        signs[leaves, self.nodes[is_top] - first_top] = self.signs[is_top]
-        return signs, (self.path_lengths - np.abs(signs).sum(axis=1)).astype(np.int8)
+        nodes, branches = self.nodes[is_top] - first_top, self.signs[is_top]
+        # The lowest of a leaf's steps at these nodes settles all the others.
+        lowest, routes = changes(leaves), np.zeros(self.edge, np.int16)
+        routes[leaves[lowest]] = 1 + 2 * nodes[lowest] + (branches[lowest] > 0)
+        signs = np.zeros((2 * _TOP_NODES + 1, len(self.log_odds) - first_top), np.float32)
+        signs[routes[leaves], nodes] = branches
+        rest = self.path_lengths - np.bincount(leaves, minlength=self.edge)
+        return routes, signs, rest.astype(np.int8)
 
     def encode(self, tokens: np.ndarray) -> np.ndarray:
         """The leaf, which is also the embedding, of each token's hash."""
         found = self.hashes.find(tokens)
-        return np.where(found < len(self.hashes), found, found + tokens % self.classes)
+        tail = np.nonzero(found == len(self.hashes))
+        found[tail] += tokens[tail] % self.classes
+        return found
+
+
+@dataclass(frozen=True)
+class PathMatrices:
+    """For each leaf, the vectors of its path's nodes, each pointing against the branch taken.
+
+    One product then makes all of a token's decisions. Matrices of one length are stacked, and
+    ``places`` has each leaf's place in its stack. They take about 35 MB at the default sizes.
+    """
+
+    stacks: dict[int, np.ndarray]
+    places: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -187,30 +209,45 @@ class WindowNetwork:
     def log_likelihood(self, windows: np.ndarray) -> float:
         return float(self.log_probabilities(windows).sum())
 
-    def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The log-probability of each middle token, with those of the tail as if unseen."""
+    def path_matrices(self) -> PathMatrices:
+        """The tree as it stands now, laid out for scoring."""
         vocabulary, tree = self.vocabulary, self.layers()[2]
-        order, walkers = _longest_first(vocabulary.path_lengths.take(windows[:, self.reach]))
-        windows = windows.take(order, axis=0)
-        targets, (_, hidden) = windows[:, self.reach], self._hidden(windows)
-        # One over the probability of each decision. A token's are multiplied, and logged once.
-        starts, odds_against = vocabulary.path_starts.take(targets), np.ones(len(windows))
-        for step, count in enumerate(walkers.tolist()):
-            vectors = tree.take(vocabulary.nodes[step:].take(starts[:count]), axis=0)
-            margins = np.einsum("ij,ij->i", vectors, hidden[:count])
-            margins *= -vocabulary.signs[step:].take(starts[:count])
-            odds_against[:count] *= np.exp(margins) + 1
+        either_way = np.concatenate([tree, -tree])
+        steps = vocabulary.nodes + len(tree) * (vocabulary.signs > 0)
+        stacks, places = {}, np.empty(vocabulary.edge, int)
+        for length in np.unique(vocabulary.path_lengths).tolist():
+            leaves = np.flatnonzero(vocabulary.path_lengths == length)
+            paths = steps.take(vocabulary.path_starts[leaves, None] + np.arange(length))
+            stacks[length], places[leaves] = either_way.take(paths, axis=0), np.arange(len(leaves))
+        return PathMatrices(stacks, places)
+
+    def log_probabilities(
+        self, windows: np.ndarray, paths: PathMatrices | None = None
+    ) -> np.ndarray:
+        """The log-probability of each middle token, with those of the tail as if unseen."""
+        vocabulary, paths = self.vocabulary, paths or self.path_matrices()
+        lengths = vocabulary.path_lengths.take(windows[:, self.reach]).astype(np.int8)
+        order = np.argsort(lengths, kind="stable")
+        windows, lengths = windows.take(order, axis=0), lengths.take(order)
+        targets, (_, hidden) = windows[:, self.reach], self._hidden(self._contexts(windows))
+        places, in_order = paths.places.take(targets), vocabulary.log_shares.take(targets)
+        for first, count in zip(*runs(changes(lengths))):
+            some, length = slice(first, first + count), int(lengths[first])
+            margins = paths.stacks[length].take(places[some], axis=0) @ hidden[some, :, None]
+            # One over the probability of each decision. A token's are multiplied, and logged once.
+            odds_against = np.exp(margins[:, :, 0]) + 1
+            in_order[some] -= np.log(odds_against.T.astype(float, order="C").prod(axis=0))
         found = np.empty(len(windows))
-        found[order] = vocabulary.log_shares.take(targets) - np.log(odds_against)
+        found[order] = in_order
         return found
 
-    def score(self, texts: list[bytes]) -> pa.StructArray:
+    def score(self, texts: list[bytes], paths: PathMatrices) -> pa.StructArray:
         """Each text's token count and ``log_likelihood``, and its tail tokens with their counts."""
         windows, tokens, owners = self.windows_of(texts)
         each = np.empty(len(windows))
         for first in range(0, len(windows), _TOKENS_AT_ONCE):
             some = slice(first, first + _TOKENS_AT_ONCE)
-            each[some] = self.log_probabilities(windows[some])
+            each[some] = self.log_probabilities(windows[some], paths)
         totals = [np.bincount(owners, weights, len(texts)) for weights in (None, each)]
 
         tail = np.flatnonzero(windows[:, self.reach] >= len(self.vocabulary.hashes))
@@ -223,41 +260,45 @@ class WindowNetwork:
     def learn(self, windows: np.ndarray, rate: float) -> None:
         """One step up the gradient of a batch's log-likelihood."""
         embeddings, mixer, tree = self.layers()
-        vocabulary, (top_signs, lower_lengths) = self.vocabulary, self.vocabulary.parted
+        vocabulary, (routes, top_signs, lower_lengths) = self.vocabulary, self.vocabulary.parted
         order, walkers = _longest_first(lower_lengths.take(windows[:, self.reach]))
         windows = windows.take(order, axis=0)
-        targets, (inputs, hidden) = windows[:, self.reach], self._hidden(windows)
+        targets, contexts = windows[:, self.reach].copy(), self._contexts(windows)
+        inputs, hidden = self._hidden(contexts)
 
         # Half of all decisions are at the top of the tree, where matrix products serve a batch.
-        top, signs = tree[-top_signs.shape[1] :], top_signs.take(targets, axis=0).astype(np.float32)
-        on_path, errors = np.abs(signs), hidden @ (top.T / 2)
+        top, signs = tree[-top_signs.shape[1] :], top_signs.take(routes.take(targets), axis=0)
+        on_path, errors = np.abs(signs), hidden @ np.divide(top.T, 2, order="C")
         np.tanh(errors, out=errors)
         np.subtract(signs, np.multiply(errors, on_path, out=errors), out=errors)
         hidden_steps = errors @ (rate / 2 * top)
-        visits = np.maximum(np.ones(len(windows), np.float32) @ on_path, 1)
+        visits = np.maximum(_ones(len(windows)) @ on_path, 1)
         top += (hidden.T @ errors * (rate / 2 / np.sqrt(visits))).T
 
-        owners = ragged_range(np.zeros_like(walkers), walkers)
-        steps = np.arange(len(walkers)).repeat(walkers) + vocabulary.path_starts[targets][owners]
+        counts, starts = walkers.tolist(), vocabulary.path_starts.take(targets)
+        steps = np.concatenate([starts[:count] for count in counts])
+        steps += np.arange(len(walkers)).repeat(walkers)
         nodes, signs = vocabulary.nodes.take(steps).astype(int), vocabulary.signs.take(steps)
-        vectors, repeated = tree.take(nodes, axis=0), hidden.take(owners, axis=0)
-        errors = rate / 2 * (signs - np.tanh(np.einsum("ij,ij->i", vectors, repeated) / 2))
-        vectors *= errors[:, None]
-        for end, count in zip(accumulate(walkers.tolist()), walkers.tolist()):
-            hidden_steps[:count] += vectors[end - count : end]
+        vectors = tree.take(nodes, axis=0)
+        repeated = np.concatenate([hidden[:count] for count in counts])
+        errors = rate / 2 * (signs - np.tanh((vectors * repeated) @ _ones(self.dimensions) / 2))
+        _scale_rows(vectors, errors)
+        for end, count in zip(accumulate(counts), counts):
+            walking = hidden_steps[:count]
+            walking += vectors[end - count : end]
 
         hidden_steps *= np.square(1 - np.abs(hidden))
-        input_steps = (hidden_steps @ mixer.T).reshape(-1, self.dimensions)
+        input_steps = (hidden_steps @ mixer.T.copy()).reshape(-1, self.dimensions)
         _add_rows(tree, nodes, repeated, errors)
-        _add_rows(embeddings, self._contexts(windows).ravel(), input_steps)
+        _add_rows(embeddings, contexts.ravel(), input_steps)
         mixer += inputs.T @ hidden_steps / math.sqrt(len(windows))
 
     def _contexts(self, windows: np.ndarray) -> np.ndarray:
         return windows.take([at for at in range(2 * self.reach + 1) if at != self.reach], axis=1)
 
-    def _hidden(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embeddings, mixer, _ = self.layers()
-        inputs = embeddings.take(self._contexts(windows), axis=0).reshape(len(windows), -1)
+        inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
         hidden = inputs @ mixer
         hidden /= 1 + np.abs(hidden)
         hidden[:, 0] = 1
@@ -335,7 +376,8 @@ def score_pseudo_likelihood(
 
     def score_all(texts):
         reuse_freed_memory()
-        return pa.concat_arrays([*map(network.score, _lots(text.as_py() for text in texts))])
+        lots, paths = _lots(text.as_py() for text in texts), network.path_matrices()
+        return pa.concat_arrays([network.score(lot, paths) for lot in lots])
 
     score = F.arrow_udf(score_all, from_arrow_type(_SCORE))(or_empty(text_column).cast("binary"))
     scores = docs.select(key.alias("key"), score.alias("score")).select("key", "score.*")
@@ -343,7 +385,10 @@ def score_pseudo_likelihood(
 
     # The network took every tail token as unseen. Those of the corpus gain by their own count.
     uses = scores.select("row", F.inline(F.arrays_zip("token", "times")))
-    seen = join_dimension(uses, model.tail, "token", spread_by="row", at_most=model.tail_types)
+    # While a task's share of the tail fits a hash table, its far more numerous uses need no sort.
+    is_hashed = model.tail_types <= _HASHED_TYPES_PER_TASK * task_count(docs.sparkSession)
+    tail = model.tail.hint("shuffle_hash") if is_hashed else model.tail
+    seen = join_dimension(uses, tail, "token", spread_by="row", at_most=model.tail_types)
     gain = (F.log(F.col("count") / _UNSEEN_COUNT) / _NAT_UNIT).cast("long")
     gains = seen.groupBy("row").agg(F.sum(F.col("times") * gain).alias("gain"))
     whole = F.col("log_likelihood") + F.coalesce("gain", F.lit(0)) * _NAT_UNIT
@@ -476,13 +521,27 @@ def _longest_first(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, len(lengths) - np.bincount(lengths).cumsum()[:-1]
 
 
+@lru_cache(maxsize=8)
+def _ones(*shape: int) -> np.ndarray:
+    return np.ones(shape, np.float32)
+
+
+def _scale_rows(rows: np.ndarray, factors: np.ndarray) -> None:
+    """``rows *= factors[:, None]``, which NumPy would run as one tiny loop for each row."""
+    rows *= np.dot(factors[:, None], _ones(1, rows.shape[1]))
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, steps: np.ndarray, factors=1) -> None:
-    """Add each row's steps over the root of their number, so that busy rows don't overshoot."""
-    visits = np.zeros(len(table), np.float32)
+    """Add each row's steps over the root of their number, so that busy rows don't overshoot.
+
+    ``steps`` is overwritten.
+    """
+    visits = np.empty(len(table), np.float32)
+    visits[rows] = 0
     np.add.at(visits, rows, np.float32(1))
-    factors = factors / np.sqrt(visits.take(rows))
+    _scale_rows(steps, factors / np.sqrt(visits.take(rows)))
     # Taken as complex numbers, the weights are added two at a time.
-    pairs = table.view(np.complex64)
-    cells = np.arange(pairs.shape[1])[:, None] + rows * pairs.shape[1]
-    steps = np.multiply(steps.view(np.complex64).T, factors.astype(np.complex64), order="C")
-    np.add.at(pairs.ravel(), cells.ravel(), steps.ravel())
+    cells, columns = table.view(np.complex64).ravel(), steps.view(np.complex64).T
+    firsts = rows * len(columns)
+    for offset, column in enumerate(columns):
+        np.add.at(cells[offset:], firsts, column)

@@ -10,7 +10,7 @@ import pytest
 from shelfspark.llm import queries
 from shelfspark.llm.pseudo_likelihood import fit_language_model, score_pseudo_likelihood
 from shelfspark.llm.tokens import token_hashes
-from tests.comparison import no_broadcasts, rows_of
+from tests.comparison import no_broadcasts, plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, assert_extras_survive, documents, prose
 
 
@@ -157,3 +157,18 @@ def test_an_empty_corpus_gives_a_uniform_model(spark):
     assert rows_of(score_pseudo_likelihood(empty, model)) == []
     one, other = likelihoods(spark, model, ["any words", "two others"])
     assert one == other
+
+
+def test_path_matrices_give_what_a_walk_down_the_tree_gives(model):
+    network, vocabulary = model.network, model.network.vocabulary
+    paths, tree = network.path_matrices(), network.layers()[2]
+    for leaf, (start, length) in enumerate(zip(vocabulary.path_starts, vocabulary.path_lengths)):
+        steps = slice(start, start + length)
+        walked = -vocabulary.signs[steps, None] * tree[vocabulary.nodes[steps]]
+        assert np.array_equal(paths.stacks[length][paths.places[leaf]], walked)
+
+
+def test_the_uses_of_tail_tokens_are_joined_without_a_sort(spark, model):
+    with no_broadcasts(spark):
+        scored = score_pseudo_likelihood(documents(spark, [(1, "open1 close1")]), model)
+        assert "ShuffledHashJoin [token" in plan_of(scored, "simple")
